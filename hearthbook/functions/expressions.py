@@ -1,0 +1,79 @@
+"""Small builders of Spark SQL expressions, with the null handling that the reports agree on."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(value: str | float | date) -> str:
+    """A constant. Any text that comes from outside the library must pass through here."""
+    if isinstance(value, str):
+        # Spark would take an unescaped ${name} for a variable, even inside quotes.
+        escaped = value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{")
+        return f"'{escaped}'"
+    if isinstance(value, date):
+        return f"DATE '{value:%Y-%m-%d}'"
+    return f"{value!r}D" if isinstance(value, float) else str(int(value))
+
+
+def named(**expressions: str) -> list[Column]:
+    """The expressions as columns under their keyword names, for ``select`` and ``agg``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def columns(**expressions: str) -> dict[str, Column]:
+    """The expressions by their keyword names, for ``withColumns``."""
+    return {name: F.expr(expression) for name, expression in expressions.items()}
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True if any condition is, and false if there are none."""
+    return f"({' OR '.join(f'({condition})' for condition in conditions) or 'false'})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    """True if every condition is, also if there are none."""
+    return f"({' AND '.join(f'({condition})' for condition in conditions) or 'true'})"
+
+
+def one_of(expression: str, values: Iterable[str | int]) -> str:
+    """Whether the expression equals one of the constants."""
+    choices = ", ".join(map(literal, values))
+    return f"({expression} IN ({choices}))" if choices else "false"
+
+
+def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """The result of the first case whose condition is true. A null condition is not true."""
+    branches = " ".join(f"WHEN {condition} THEN {result}" for condition, result in cases)
+    return f"CASE {branches} ELSE {otherwise} END" if branches else otherwise
+
+
+def look_up(expression: str, table: Mapping, otherwise: str = "NULL") -> str:
+    """The constant that a small mapping gives for the expression's value."""
+    cases = [(f"{expression} = {literal(key)}", literal(value)) for key, value in table.items()]
+    return first_match(cases, otherwise)
+
+
+def total(amount: str = "amount_abs", where: str | None = None) -> str:
+    """Aggregate: the sum over the rows that fit. Nulls count as 0, and so does no row at all."""
+    return f"coalesce(sum({amount if where is None else f'if({where}, {amount}, NULL)'}), 0)"
+
+
+def share(part: str, whole: str) -> str:
+    """``part`` over ``whole``, 0 when there is no whole."""
+    return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+
+def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    """The window clause that follows a window function."""
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    order_by = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER ({partition_by} {order_by} {frame})"
+
+
+def as_rows(rows: Iterable[Mapping[str, str]]) -> str:
+    """Generator: turns one row into several, each given as its columns' expressions."""
+    structs = [", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows]
+    return f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))"

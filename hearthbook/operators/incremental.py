@@ -1,0 +1,203 @@
+"""Stored tables that take in new rows without a rebuild.
+
+Each ``absorb`` takes one load or micro-batch under a label. The result does not depend on how rows
+are cut into loads or on their order. A table that has finished a label passes it over, and the next
+table works from what that one stored, so a load can be retried after a stop at any point.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from hearthbook.functions.expressions import first_match, literal, named, total
+from hearthbook.functions.transactions import IS_INCOME
+from hearthbook.operators import canonical, review, statements
+from hearthbook.operators.groups import stack
+from hearthbook.operators.households import household_sums
+from hearthbook.policy import DEFAULT_POLICY, Policy
+from hearthbook.sources import schemas
+from hearthbook.sources.statements import LineStore
+from hearthbook.sources.tables import no_rows
+from hearthbook.sources.warehouse import Warehouse
+from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
+
+
+def split_by_run_start(
+    silver: DataFrame, runs: DataFrame, boundaries: Sequence[date]
+) -> list[DataFrame]:
+    """Silver cut into the loads before each boundary, and a last one that takes unlisted runs too."""
+    cases = [(f"started_at < {literal(day)}", str(no)) for no, day in enumerate(boundaries)]
+    load_of_run = runs.selectExpr("run_id", f"{first_match(cases)} AS load_no")
+    return [
+        *(
+            silver.join(load_of_run.where(f"load_no = {no}"), "run_id", "left_semi")
+            for no in range(len(boundaries))
+        ),
+        silver.join(load_of_run.where("load_no IS NOT NULL"), "run_id", "left_anti"),
+    ]
+
+
+class DedupedStore:
+    """The deduped stage, with the load that first brought each key and the one whose copy won."""
+
+    def __init__(self, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY):
+        self.policy = policy
+        schema = self._best_copies(no_rows(warehouse.spark, schemas.SILVER), 0).schema
+        self.table = warehouse.keyed_table("canonical_deduped_store", schema, [KEY])
+
+    def absorb(self, silver_rows: DataFrame, load_no: int) -> None:
+        """Merge one numbered load."""
+        best = self._best_copies(silver_rows, load_no)
+        self.table.merge(best, f"load-{load_no}", canonical.COPY_ORDER, lowest=["first_load"])
+
+    def _best_copies(self, silver_rows: DataFrame, load_no: int) -> DataFrame:
+        loads = named(first_load=literal(load_no), winning_load=literal(load_no))
+        return canonical.build_deduped(silver_rows, self.policy).select("*", *loads)
+
+
+class LiveLedger:
+    """The ledger. Rows keep their loaded values, on which later copies compete with them."""
+
+    def __init__(self, warehouse: Warehouse, name: str, policy: Policy = DEFAULT_POLICY):
+        self.policy = policy
+        schema = self._classified(no_rows(warehouse.spark, schemas.SILVER)).schema
+        self.table = warehouse.keyed_table(name, schema, [KEY])
+
+    def absorb(self, silver_rows: DataFrame, label: str) -> None:
+        """Insert new keys, and replace stored rows by copies that beat them."""
+        self.table.merge(self._classified(silver_rows), label, canonical.CLASSIFIED_COPY_ORDER)
+
+    def read(self) -> DataFrame:
+        """The ledger of all rows absorbed so far."""
+        return self.table.read().selectExpr(*canonical.LEDGER_COLUMNS)
+
+    def _classified(self, silver_rows: DataFrame) -> DataFrame:
+        return canonical.classify(canonical.build_deduped(silver_rows, self.policy), self.policy)
+
+
+class LiveCashflow:
+    """Income, spend and transaction count per household and month.
+
+    A load adds what its winning copies bring and takes back what the copies they replace had
+    brought. The totals are decimals, so taking back leaves no rounding residue. An account must not
+    move to another household while the table is in use.
+    """
+
+    _FIGURES = ("income_amount", "real_spend_amount", "txn_count")
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, accounts: DataFrame, policy: Policy = DEFAULT_POLICY
+    ):
+        self.accounts = accounts
+        self.ledger = LiveLedger(warehouse, f"{name}_ledger", policy)
+        self.table = warehouse.keyed_table(name, schemas.RUNNING_CASHFLOW, [HOUSEHOLD, MONTH])
+
+    def absorb(self, silver_rows: DataFrame, label: str) -> None:
+        """Bring the months up to date that the rows touch. A month left empty is removed."""
+        self.ledger.absorb(silver_rows, label)
+        if not self.table.has(label):
+            self.table.accumulate(self._movement(label), label, self._add_up, "txn_count = 0")
+
+    def read(self) -> DataFrame:
+        """The figures of all rows absorbed so far."""
+        return self.table.read().selectExpr(
+            *(HOUSEHOLD, MONTH, "double(income_amount)", "double(real_spend_amount)"),
+            *("double(income_amount - real_spend_amount) AS net_cashflow", "txn_count"),
+        )
+
+    def restated_by(self, label: str, tolerance: float = 0.01) -> DataFrame:
+        """The months that one load added, removed, or moved by at least ``tolerance``."""
+        changes = self.table.changes(label)
+        old = self.table.lookup(changes, before=label).selectExpr(
+            HOUSEHOLD, MONTH, "income_amount AS old_income", "real_spend_amount AS old_spend"
+        )
+        new = changes.selectExpr(
+            *(HOUSEHOLD, MONTH, "if(_deleted, NULL, income_amount) AS new_income"),
+            "if(_deleted, NULL, real_spend_amount) AS new_spend",
+        )
+        moved = "greatest(abs(new_income - old_income), abs(new_spend - old_spend))"
+        action = first_match(
+            [
+                ("old_income IS NULL", "'insert'"),
+                ("new_income IS NULL", "'delete'"),
+                (f"{moved} >= {literal(tolerance)}", "'update'"),
+            ]
+        )
+        figures = ("old_income", "old_spend", "new_income", "new_spend")
+        return (
+            new.join(old, [HOUSEHOLD, MONTH], "left")
+            .selectExpr(HOUSEHOLD, MONTH, f"{action} AS action", *(f"double({f})" for f in figures))
+            .where("action IS NOT NULL")
+        )
+
+    def _movement(self, label: str) -> DataFrame:
+        winners = self.ledger.table.changes(label)
+        replaced = self.ledger.table.lookup(winners, before=label)
+        signed = stack(
+            rows.selectExpr(
+                *("source_name", MONTH, "transaction_kind", "is_spend_target", f"{sign} AS sign"),
+                f"CAST({sign} * amount_abs AS {schemas.MONEY.simpleString()}) AS money",
+            )
+            for rows, sign in [(winners, 1), (replaced, -1)]
+        )
+        sums = (total("money", IS_INCOME), total("money", "is_spend_target"), "sum(sign)")
+        return household_sums(signed, self.accounts, [MONTH], dict(zip(self._FIGURES, sums)))
+
+    def _add_up(self, parts: DataFrame) -> DataFrame:
+        sums = named(**{name: f"sum({name})" for name in self._FIGURES})
+        return parts.groupBy(HOUSEHOLD, MONTH).agg(*sums)
+
+
+class LiveReviewQueue:
+    """The open review queue.
+
+    The best copy and the winning decision of every key are both kept for good, so it does not matter
+    which of the two comes first, or how much later the other does.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, policy: Policy = DEFAULT_POLICY):
+        self.ledger = LiveLedger(warehouse, f"{name}_ledger", policy)
+        no_winners = review.winning_decisions(no_rows(warehouse.spark, schemas.DECISIONS))
+        self.decisions = warehouse.keyed_table(f"{name}_decisions", no_winners.schema, [KEY])
+        self.table = warehouse.keyed_table(name, schemas.REVIEW_QUEUE, [KEY])
+
+    def absorb(self, silver_rows: DataFrame, decisions: DataFrame, label: str) -> None:
+        """Judge again every key whose copy or decision changed."""
+        self.ledger.absorb(silver_rows, label)
+        self.decisions.merge(review.winning_decisions(decisions), label, review.DECISION_ORDER)
+        if self.table.has(label):
+            return
+        sides = (self.ledger.table, self.decisions)
+        touched = stack(side.changes(label).select(KEY) for side in sides)
+        entries = review.queue_entries(*(side.lookup(touched) for side in sides))
+        queued = self.table.lookup(touched).selectExpr(KEY, "true AS was_open")
+        changes = entries.join(queued, KEY, "left").where("is_open OR was_open")
+        self.table.upsert(changes, label, delete_where="NOT is_open")
+
+    def read(self) -> DataFrame:
+        """The rows that wait for a person."""
+        return self.table.read()
+
+
+class LiveReceipts:
+    """Bronze, and for each statement file a receipt of what it has delivered so far."""
+
+    def __init__(self, warehouse: Warehouse, files: DataFrame):
+        self.files, self.lines = files, LineStore(warehouse)
+        schema = statements.line_receipts(no_rows(warehouse.spark, schemas.PARSED_LINES)).schema
+        self.table = warehouse.keyed_table("statement_receipts", schema, ["file_id"])
+
+    def absorb(self, lines: DataFrame, label: str) -> None:
+        """Store the lines that are new, and count every write to Bronze that is not counted yet."""
+        if not self.lines.table.has(label):
+            self.lines.load(lines, self.files, label)
+        for version in self.lines.table.versions:
+            if not self.table.has(version.label):
+                parts = statements.line_receipts(self.lines.table.added_by(version.label))
+                receipts = statements.add_receipts(parts)
+                self.table.accumulate(receipts, version.label, statements.add_receipts)
+
+    def read(self) -> DataFrame:
+        """One receipt per file."""
+        return self.table.read()

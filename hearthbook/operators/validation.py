@@ -1,0 +1,285 @@
+"""Checks that a person reads: of raw Silver, of the ledger's promises, and of the Gold tables."""
+
+from collections.abc import Mapping
+from itertools import zip_longest
+
+from pyspark.sql import DataFrame
+
+from hearthbook.functions.dates import month_of, read_date
+from hearthbook.functions.expressions import (
+    as_rows,
+    columns,
+    literal,
+    named,
+    one_of,
+    over,
+    share,
+    total,
+)
+from hearthbook.functions.rules import lacks_category
+from hearthbook.functions.transactions import (
+    HAS_ID,
+    IS_REAL_SPEND,
+    is_inflow_expense,
+    queue_reason,
+)
+from hearthbook.operators import gold
+from hearthbook.operators.groups import stack
+from hearthbook.policy import DEFAULT_POLICY, Policy
+from hearthbook.sources.schemas import DASHBOARD_TABLES
+from hearthbook.vocabulary import (
+    BUILD_SUFFIX,
+    DIRECTIONS,
+    KEY,
+    KINDS,
+    MONTH,
+    NON_SPEND_KINDS,
+    OTHER,
+    OWNER_SCOPES,
+    SOURCE_TYPES,
+    UNCLASSIFIED,
+)
+
+# What a well-formed Silver row satisfies, by check name.
+_ROW_RULES = {
+    "kind": one_of("transaction_kind", KINDS),
+    "direction": one_of("lower(direction)", DIRECTIONS),
+    "source_type": one_of("lower(source_type)", SOURCE_TYPES),
+    "owner_scope": one_of("owner_scope", OWNER_SCOPES),
+    "amount": "amount IS NOT NULL",
+    "txn_date": f"{read_date('txn_date')} IS NOT NULL",
+}
+
+# The spend figure that each Gold table shows to users.
+_SPEND_FIGURES = {
+    "monthly_cashflow": "real_spend_amount",
+    "monthly_savings_estimate": "real_spend_amount",
+    "monthly_spend_by_category": "spend_amount",
+    "monthly_spend_by_owner": "spend_amount",
+    "review_queue_detail": "amount_abs",
+}
+
+
+def silver_violations(silver: DataFrame, accounts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows and accounts that break each vocabulary or are missing from a register.
+
+    Silver is scanned once and summed per account and run before it meets the registers.
+    """
+    broken = {f"bad_{name}": f"count_if(({rule}) IS NOT TRUE)" for name, rule in _ROW_RULES.items()}
+    per_account = (
+        silver.groupBy("source_name", "run_id")
+        .agg(*named(rows="count(*)", **broken))
+        .join(runs.selectExpr("run_id", "true AS known_run"), "run_id", "left")
+        .groupBy("source_name")
+        .agg(
+            *named(**{name: f"sum({name})" for name in ["rows", *broken]}),
+            *named(bad_run_id=total("rows", "known_run IS NULL")),
+        )
+        .join(accounts.selectExpr("source_name", "true AS known_account"), "source_name", "left")
+        .withColumns(columns(bad_source_name="if(known_account, 0, rows)"))
+    )
+    results = ", ".join(
+        f"struct('{name}' AS check_name, {total(f'bad_{name}')} AS row_count,"
+        f" count_if(bad_{name} > 0 AND source_name IS NOT NULL) AS source_count,"
+        f" {share(f'sum(bad_{name})', 'sum(rows)')} AS row_share)"
+        for name in [*_ROW_RULES, "source_name", "run_id"]
+    )
+    return per_account.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
+
+
+def run_quality(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The known defects of each loading run. Works on a table and on a stream."""
+    counts = named(
+        row_count="count(*)",
+        bad_date_count="count_if(day IS NULL)",
+        before_window_count=f"count_if(day < {literal(policy.window_start)})",
+        no_id_count=f"count_if(NOT {HAS_ID})",
+        inflow_expense_count=f"count_if({is_inflow_expense()})",
+        flagged_count="count_if(needs_review_flag)",
+    )
+    rows = silver.withColumns(
+        columns(day=read_date("txn_date"), run_id="coalesce(run_id, 'missing')")
+    )
+    return rows.groupBy("run_id").agg(*counts)
+
+
+def scope_range(silver: DataFrame, cashflow: DataFrame) -> DataFrame:
+    """The first and last month of Gold next to those of Silver."""
+    days = silver.selectExpr(f"{read_date('txn_date')} AS day")
+    span = days.selectExpr("min(day) AS first_day", "max(day) AS last_day")
+    return stack([cashflow.select(MONTH), span]).selectExpr(
+        f"min({MONTH}) AS min_month",
+        f"max({MONTH}) AS max_month",
+        f"count({MONTH}) AS month_count",
+        f"{month_of('min(first_day)')} AS silver_min_month",
+        f"{month_of('max(last_day)')} AS silver_max_month",
+    )
+
+
+def copy_histogram(**keyed_stages: DataFrame) -> DataFrame:
+    """For each stage, how many keys occur once, twice and so on."""
+    return stack(
+        rows.groupBy(KEY)
+        .agg(*named(copies="count(*)"))
+        .groupBy(*named(stage=literal(stage)), "copies")
+        .agg(*named(key_count="count(*)", row_count="sum(copies)"))
+        for stage, rows in keyed_stages.items()
+    )
+
+
+def duplicate_key_count(keyed: DataFrame) -> DataFrame:
+    """One row: how many keys occur more than once."""
+    return keyed.groupBy(KEY).count().selectExpr("count_if(count > 1) AS duplicate_key_count")
+
+
+def inflow_expense_count(rows: DataFrame) -> DataFrame:
+    """One row: how many inflows are booked as expenses."""
+    return rows.selectExpr(f"count_if({is_inflow_expense()}) AS inflow_expense_anomaly_count")
+
+
+def spend_exclusion(classified: DataFrame) -> DataFrame:
+    """Per non-spend kind, the money kept out of spend and the rows wrongly marked as spend."""
+    after_and_before = as_rows(
+        {
+            "kind": f"transaction_kind{suffix}",
+            "marked": f"is_spend_target{suffix}",
+            "after": "false" if suffix else "true",
+        }
+        for suffix in ("", "_before")
+    )
+    found = classified.selectExpr("amount_abs", after_and_before)
+    every_kind = classified.sparkSession.sql(
+        f"SELECT {as_rows({'kind': literal(kind)} for kind in NON_SPEND_KINDS)}"
+    )
+    counts = named(
+        row_count="count_if(after)",
+        excluded_amount=total(where="after"),
+        bad_rows="count_if(marked AND after)",
+        bad_rows_before="count_if(marked AND NOT after)",
+    )
+    return (
+        stack([found.where(one_of("kind", NON_SPEND_KINDS)), every_kind])
+        .groupBy(*named(transaction_kind="kind"))
+        .agg(*counts)
+    )
+
+
+def recomputed_cashflow(cashflow: DataFrame) -> DataFrame:
+    """The monthly cashflow next to what its own formula gives."""
+    return (
+        cashflow.withColumns(columns(recomputed_net="income_amount - real_spend_amount"))
+        .withColumns(columns(mismatch="(net_cashflow != recomputed_net) IS TRUE"))
+        .orderBy(MONTH)
+    )
+
+
+def catch_all_share(classified: DataFrame) -> DataFrame:
+    """The share of each month's spend that has no telling category, after and before the rules."""
+    other = f"category_lv1 = {literal(OTHER)}"
+
+    def part(condition: str) -> str:
+        return share(total(where=condition), total())
+
+    shares = named(
+        total_spend=total(),
+        other_spend=total(where=other),
+        other_share=part(other),
+        unclassified_share=part(one_of("category_lv1", [OTHER, UNCLASSIFIED])),
+        other_share_before=part(lacks_category("category_lv1_before")),
+    )
+    return classified.where(IS_REAL_SPEND).groupBy(MONTH).agg(*shares).orderBy(MONTH)
+
+
+def review_distribution(classified: DataFrame) -> DataFrame:
+    """Review reasons ranked per month, with the size that the queue had before the rules."""
+    after_and_before = as_rows(
+        {
+            "review_reason": queue_reason(suffix),
+            "flagged": f"needs_review_flag{suffix}",
+            "after": "false" if suffix else "true",
+        }
+        for suffix in ("", "_before")
+    )
+    rank = f"row_number() {over([MONTH], ['review_count DESC', 'review_reason'])}"
+    return (
+        classified.selectExpr(MONTH, after_and_before)
+        .where("flagged")
+        .groupBy(MONTH, "review_reason")
+        .agg(*named(review_count="count_if(after)", review_count_before="count_if(NOT after)"))
+        .withColumns(columns(reason_rank=rank))
+        .orderBy(MONTH, "reason_rank")
+    )
+
+
+def stored_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each column of the dashboard tables, and whether it is the one expected at its position."""
+    listing = as_rows(
+        {
+            "table_name": literal(name + BUILD_SUFFIX),
+            "column_no": literal(number),
+            "column_name": literal(found[0].lower()),
+            "data_type": literal(found[1]),
+            "as_expected": str((found[0].lower(), found[1]) == expected),
+        }
+        for name, schema in DASHBOARD_TABLES.items()
+        for number, (found, expected) in enumerate(
+            zip_longest(tables[name].dtypes, [(f.name, f.dataType.simpleString()) for f in schema]),
+            start=1,
+        )
+        if found is not None
+    )
+    return tables["monthly_cashflow"].sparkSession.sql(f"SELECT {listing}")
+
+
+def spend_signs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per Gold table, how many of its spend figures are negative or null, and the smallest."""
+    return stack(
+        tables[name].selectExpr(
+            f"{literal(name)} AS table_name",
+            "count(*) AS row_count",
+            f"count_if({figure} < 0) AS negative_count",
+            f"count_if({figure} IS NULL) AS null_count",
+            f"min({figure}) AS min_value",
+        )
+        for name, figure in _SPEND_FIGURES.items()
+    )
+
+
+def monthly_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The monthly totals of all seven Gold tables side by side, to show that they agree."""
+    as_stored = ("income_amount", "real_spend_amount", "net_cashflow", "estimated_savings")
+    summed = {
+        "category_spend": ("monthly_spend_by_category", "spend_amount"),
+        "owner_spend": ("monthly_spend_by_owner", "spend_amount"),
+        "ledger_rows": ("data_completeness", "row_count"),
+        "review_count": ("review_queue_count", "review_count"),
+        "review_detail_rows": ("review_queue_detail", "1"),
+    }
+    parts = [
+        tables["monthly_cashflow"].selectExpr("*", "true AS reported"),
+        tables["monthly_savings_estimate"].select(MONTH, "estimated_savings"),
+        *(
+            tables[table].selectExpr(MONTH, f"{figure} AS {name}")
+            for name, (table, figure) in summed.items()
+        ),
+    ]
+    figures = {name: f"max({name})" for name in as_stored} | {name: total(name) for name in summed}
+    return (
+        stack(parts)
+        .groupBy(MONTH)
+        .agg(*named(**figures, reported="any(reported)"))
+        .where("reported")
+        .drop("reported")
+    )
+
+
+def monthly_headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per Gold table and month, its number of rows and the total of its main figure."""
+    figures = stack(
+        tables[name].selectExpr(
+            f"{literal(name)} AS published_name", MONTH, f"double({figure}) AS figure"
+        )
+        for name, figure in gold.HEADLINE_FIGURES.items()
+    )
+    sums = named(row_count="count(*)", total=total("figure"))
+    return figures.groupBy("published_name", MONTH).agg(*sums)

@@ -1,0 +1,133 @@
+"""Uploaded CSV statements: their layouts, the reading of their lines, and the store they go to."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from hearthbook.functions import csv_fields
+from hearthbook.functions.expressions import columns, first_match, literal, look_up, one_of
+from hearthbook.sources import schemas
+from hearthbook.sources.warehouse import Warehouse
+
+LINE = ["file_id", "line_no"]
+ACCEPTED_COLUMNS = (
+    *(*LINE, "source_name", "layout", "txn_date", "amount", "balance"),
+    *("merchant_raw", "description_raw"),
+)
+REJECTED_COLUMNS = (*LINE, "source_name", "reason", "line_text")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The type of account that exports a layout, and the layout's fields in order."""
+
+    source_type: str
+    fields: tuple[str, ...]
+
+
+LAYOUTS = {
+    "bank_a": Layout("bank", ("day", "money_out", "money_in", "description", "balance")),
+    "bank_b": Layout("bank", ("day", "money_in", "money_out", "description", "balance")),
+    "card_a": Layout("card", ("day", "merchant", "description", "money_out")),
+    "card_b": Layout("card", ("day", "merchant", "money_out", "description")),
+    "card_c": Layout("card", ("merchant", "day", "money_out")),
+}
+_FIELDS = sorted({field for layout in LAYOUTS.values() for field in layout.fields})
+
+
+def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Read each line by its file's layout, giving it the ``outcome`` skipped, accepted or rejected.
+
+    All layouts are read in one pass, and each line by itself, so a file of any size is spread over
+    the cluster. Store the result before filtering it; Spark would repeat the parsing in the filter.
+    """
+    width = look_up("layout", {name: len(layout.fields) for name, layout in LAYOUTS.items()})
+    well_formed = f"size(fields) = {width} AND {csv_fields.is_whole_record('fields', 'line_text')}"
+    skipped = "line_no = 1 OR trim(line_text) = ''"
+    unreadable_amount = (
+        "coalesce(amount_in, amount_out) IS NULL"
+        " OR amount_in IS NULL AND trim(money_in) != ''"
+        " OR amount_out IS NULL AND trim(money_out) != ''"
+    )
+    reason = first_match(
+        [
+            (skipped, "NULL"),
+            (f"{one_of('layout', LAYOUTS)} IS NOT TRUE", "'unknown_layout'"),
+            (f"NOT ({well_formed})", "'malformed'"),
+            ("txn_date IS NULL", "'bad_date'"),
+            (unreadable_amount, "'bad_amount'"),
+        ]
+    )
+    outcome = first_match([(skipped, "'skipped'"), ("reason IS NULL", "'accepted'")], "'rejected'")
+    values = columns(
+        txn_date=csv_fields.read_day("day"),
+        amount_in=csv_fields.read_number("money_in"),
+        amount_out=csv_fields.read_number("money_out"),
+        balance=csv_fields.read_number("balance"),
+        merchant_raw="nullif(merchant, '')",
+        description_raw="nullif(description, '')",
+    )
+    results = columns(
+        amount="0 - coalesce(amount_out, 0) + coalesce(amount_in, 0)",
+        line_text="if(reason IS NULL, NULL, line_text)",
+        outcome=outcome,
+    )
+    return (
+        lines.join(files.select("file_id", "source_name", "layout"), "file_id", "left")
+        .withColumns(columns(fields=csv_fields.split_record("line_text")))
+        .withColumns(columns(**{field: f"get(fields, {_position(field)})" for field in _FIELDS}))
+        .withColumns(columns(**{field: csv_fields.unquote(field) for field in _FIELDS}))
+        .withColumns(values)
+        .withColumns(columns(reason=reason))
+        .withColumns(results)
+        .selectExpr(*schemas.PARSED_LINES.names)
+    )
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The lines that could be read, typed."""
+    return parsed.where("outcome = 'accepted'").selectExpr(*ACCEPTED_COLUMNS)
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The lines that could not be read, as they came, with the reason."""
+    return parsed.where("outcome = 'rejected'").selectExpr(*REJECTED_COLUMNS)
+
+
+class LineStore:
+    """Bronze: every statement line that ever arrived, once.
+
+    The accepted lines and the quarantine are separate partitions of one table. So a load is parsed
+    once, and either both get their share of it or neither does.
+    """
+
+    JOB = "statements"
+
+    def __init__(self, warehouse: Warehouse):
+        self.table = warehouse.append_table("statement_bronze", schemas.PARSED_LINES)
+
+    def load(self, lines: DataFrame, files: DataFrame, label: str | None = None) -> None:
+        """Parse and store those of the lines that are not stored yet."""
+        new_lines = lines.distinct()
+        if self.table.versions:
+            new_lines = new_lines.join(self._stored_near(lines), LINE, "left_anti")
+        label = label or f"upload-{len(self.table.versions) + 1}"
+        self.table.write(parse_lines(new_lines, files), label, partition_by=["outcome"])
+
+    def accepted(self) -> DataFrame:
+        """The stored lines that could be read."""
+        return accepted(self.table.read())
+
+    def quarantine(self) -> DataFrame:
+        """The stored lines that could not."""
+        return rejected(self.table.read())
+
+    def _stored_near(self, lines: DataFrame) -> DataFrame:
+        """The stored lines in the load's range of file ids. Parquet skips the other row groups."""
+        low, high = lines.selectExpr("ifnull(min(file_id), 1)", "ifnull(max(file_id), 0)").first()
+        return self.table.read().where(f"file_id >= {literal(low)} AND file_id <= {literal(high)}")
+
+
+def _position(field: str) -> str:
+    having = {name: layout.fields for name, layout in LAYOUTS.items() if field in layout.fields}
+    return look_up("layout", {name: fields.index(field) for name, fields in having.items()})
