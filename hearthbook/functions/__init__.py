@@ -1,6 +1 @@
-"""Spark SQL expressions for dates, amounts, keys, text matching and the classification rules.
-
-Expressions are written as SQL text. Spark then receives each in one call, where a tree of
-``Column`` objects takes several calls per node; for the rules that is over a second per query, and
-again per micro-batch.
-"""
+"""Column expressions for dates, amounts, keys, text matching and the classification rules."""

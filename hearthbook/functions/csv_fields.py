@@ -4,37 +4,37 @@ Spark's CSV reader repairs misplaced quotes and pads short records. A statement
 defect may hold a wrong amount, so these expressions refuse it instead.
 """
 
-from hearthbook.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # One RFC 4180 field and its comma, starting where the previous one ended. The quantifiers are
 # possessive, so a field of any length is matched in linear time and without recursion.
-_FIELD = literal(r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),')
-_DAY = literal(r"\A *(\d{4})(?:/(\d\d?)/(\d\d?)|(\d\d)(\d\d)) *\z")
-_NUMBER = literal(r"\A *-?(?:\d{1,3}(?:,\d{3})++|\d++) *\z")
+_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
+_DAY = r"\A *(\d{4})(?:/(\d\d?)/(\d\d?)|(\d\d)(\d\d)) *\z"
+_NUMBER = r"\A *-?(?:\d{1,3}(?:,\d{3})++|\d++) *\z"
 
 
-def split_record(line: str) -> str:
+def split_record(line: Column) -> Column:
     """The line's fields, still quoted, up to the first one that breaks the quoting rules."""
-    return f"regexp_extract_all(concat({line}, ','), {_FIELD}, 1)"
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
 
 
-def is_whole_record(fields: str, line: str) -> str:
+def is_whole_record(fields: Column, line: Column) -> Column:
     """Whether ``split_record`` got to the end of the line."""
-    return f"(array_join({fields}, ',') = {line})"
+    return F.array_join(fields, ",") == line
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """A field's text without its enclosing and doubled quotes."""
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def read_day(text: str) -> str:
+def read_day(text: Column) -> Column:
     """A real day written ``yyyy/M/d`` or ``yyyyMMdd``, otherwise null."""
-    hyphenated = f"regexp_replace({text}, {_DAY}, '$1-$2$4-$3$5')"
-    return f"if({text} RLIKE {_DAY}, try_cast({hyphenated} AS date), NULL)"
+    return F.when(text.rlike(_DAY), F.regexp_replace(text, _DAY, "$1-$2$4-$3$5").try_cast("date"))
 
 
-def read_number(text: str) -> str:
+def read_number(text: Column) -> Column:
     """A whole number in ASCII digits, with correct thousands commas or none, otherwise null."""
-    return f"if({text} RLIKE {_NUMBER}, try_cast(replace({text}, ',') AS double), NULL)"
+    return F.when(text.rlike(_NUMBER), F.replace(text, F.lit(",")).try_cast("double"))

@@ -1,31 +1,42 @@
 """Reading dates that arrive as text, and calendar-month arithmetic."""
 
-from hearthbook.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# yyyy, yyyy-M or yyyy-M-d, the last with any text after a space or T. Spark's own cast is more
-# lenient: it also takes signs and years of up to seven digits.
-_READABLE_DATE = literal(r"(?s)\A\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z")
+from hearthbook.functions.reuse import built_once
 
+# yyyy, yyyy-M or yyyy-M-d, the last with any text after a space or T.
+_DATE_FORM = r"(?s)\A\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
 
-def read_date(text: str) -> str:
+
+def has_date_form(column: str) -> Column:
+    """Whether the text is written as a date. Spark's cast also takes signs and longer years."""
+    return F.col(column).rlike(_DATE_FORM)
+
+
+@built_once
+def read_date(column: str) -> Column:
     """The day that a Silver date text names, null if it is unreadable. Never fails the job."""
-    return f"if({text} RLIKE {_READABLE_DATE}, try_cast({text} AS date), NULL)"
+    return F.when(has_date_form(column), F.col(column).try_cast("date"))
 
 
-def may_be_in_or_after(text: str, year_month: str) -> str:
+def may_be_from(column: str, year_month: str) -> Column:
     """A test on the raw text that every readable date from that ``yyyy-MM`` on passes.
 
     Plain comparisons reach the Parquet scan, which a comparison of the parsed date cannot. Texts
     that sort below the digits begin with white space and have to be parsed to tell.
     """
-    return f"({text} >= {literal(year_month.removesuffix('-01'))} OR {text} < '0')"
+    text = F.col(column)
+    return (text >= year_month.removesuffix("-01")) | (text < "0")
 
 
-def month_of(day: str) -> str:
-    """The ``yyyy-MM`` of a date."""
-    return f"substring(cast({day} AS string), 1, 7)"
+def month_of(day: Column) -> Column:
+    """The ``yyyy-MM`` of a date, whatever the session's time zone."""
+    return day.cast("string").substr(1, 7)
 
 
-def month_number(year_month: str) -> str:
+@built_once
+def month_number(column: str) -> Column:
     """A ``yyyy-MM`` as a count of months, so that neighbouring months differ by one."""
-    return f"(int(substring({year_month}, 1, 4)) * 12 + int(substring({year_month}, 6, 2)))"
+    text = F.col(column)
+    return text.substr(1, 4).cast("int") * 12 + text.substr(6, 2).cast("int")

@@ -4,10 +4,20 @@ Classification has two steps. The first finds which rules fit a row, the second
 rules give. So each text is searched once, and every outcome can be traced to a rule.
 """
 
-from hearthbook.functions.expressions import all_of, any_of, first_match, literal, look_up, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearthbook.functions.choices import first_match, look_up
+from hearthbook.functions.reuse import built_once
 from hearthbook.functions.text import mentions
-from hearthbook.functions.transactions import IS_BANK, IS_EXPENSE, IS_INFLOW, is_inflow_expense
-from hearthbook.policy import GENERAL_SUBCATEGORY, SUBCATEGORY_BY_SOURCE_TYPE, CategoryRule, Policy
+from hearthbook.functions.transactions import is_bank, is_inflow, is_inflow_expense, is_kind
+from hearthbook.policy import (
+    BANK_WORDING,
+    GENERAL_SUBCATEGORY,
+    SUBCATEGORY_BY_SOURCE_TYPE,
+    CategoryRule,
+    Policy,
+)
 from hearthbook.vocabulary import OTHER
 
 # Values of ``kind_rule`` besides the names of the policy's inflow rules.
@@ -28,66 +38,76 @@ def numbered_category_rules(policy: Policy) -> dict[int, CategoryRule]:
     return dict(enumerate(policy.category_rules, FIRST_POLICY_RULE))
 
 
-def placed_by_fallback(policy: Policy) -> str:
+def placed_by_fallback(policy: Policy) -> Column:
     """Whether a classified expense got its category from a rule that has no keywords."""
     rules = numbered_category_rules(policy).items()
-    return one_of("rule_no", [number for number, rule in rules if not rule.has_keywords])
+    return F.col("rule_no").isin([number for number, rule in rules if not rule.has_keywords])
 
 
-def lacks_category(column: str = "category_lv1") -> str:
+def lacks_category(column: str) -> Column:
     """Whether the category is absent or the catch-all. Never null."""
-    return one_of(f"coalesce({column}, '')", ["", OTHER])
+    return F.coalesce(column, F.lit("")).isin("", OTHER)
+
 
+@built_once
+def kind_by_wording() -> Column:
+    """The non-spend kind that a bank's description points to, null if it points to none."""
+    description = F.col("description_raw")
+    return first_match((description.contains(word), kind) for kind, word in BANK_WORDING.items())
 
-def fitting_rules(policy: Policy) -> dict[str, str]:
+
+@built_once
+def fitting_rules(policy: Policy) -> dict[str, Column]:
     """``kind_rule``, ``rule_no`` and ``raised_reason``: the first rules that fit a loaded row."""
     kind_cases, review_cases = [], []
     for rule in policy.inflow_rules:
-        wording = mentions("description_raw", rule.keywords, rule.prefixes)
-        fits = all_of([IS_BANK, IS_INFLOW, wording])
-        kind_cases.append((fits, literal(rule.name)))
+        fits = is_inflow() & is_bank() & mentions("description_raw", rule.keywords, rule.prefixes)
+        kind_cases.append((fits, rule.name))
         if rule.review_reason is not None:
-            review_cases.append((fits, literal(rule.review_reason)))
-    kind_cases.append((is_inflow_expense(), literal(MISLABELLED)))
+            review_cases.append((fits, rule.review_reason))
     category_cases = [
-        (f"NOT {IS_EXPENSE}", literal(NO_CATEGORY_RULE)),
-        (f"NOT {lacks_category()}", literal(ALREADY_CATEGORISED)),
-        *((_fits(rule), literal(no)) for no, rule in numbered_category_rules(policy).items()),
+        (~is_kind("expense"), NO_CATEGORY_RULE),
+        (~lacks_category("category_lv1"), ALREADY_CATEGORISED),
+        *((_fits(rule), number) for number, rule in numbered_category_rules(policy).items()),
     ]
     return {
-        "kind_rule": first_match(kind_cases, literal(NO_RULE)),
-        "rule_no": first_match(category_cases, literal(NO_CATEGORY_RULE)),
-        "raised_reason": first_match(review_cases, "string(NULL)"),
+        "kind_rule": first_match([*kind_cases, (is_inflow_expense(), MISLABELLED)], NO_RULE),
+        "rule_no": first_match(category_cases, NO_CATEGORY_RULE),
+        "raised_reason": first_match(review_cases).cast("string"),
     }
 
 
-def rule_outcomes(policy: Policy) -> dict[str, str]:
+@built_once
+def rule_outcomes(policy: Policy) -> dict[str, Column]:
     """The six repaired columns. All read the loaded values, so apply them in one projection."""
-    kinds = {**{rule.name: rule.kind for rule in policy.inflow_rules}, MISLABELLED: "income"}
-    categories = {no: rule.category for no, rule in numbered_category_rules(policy).items()}
-    subcategory = look_up(
-        "lower(source_type)", SUBCATEGORY_BY_SOURCE_TYPE, literal(GENERAL_SUBCATEGORY)
+    kinds = {rule.name: rule.kind for rule in policy.inflow_rules} | {MISLABELLED: "income"}
+    categories = {NO_CATEGORY_RULE: F.lit(None).cast("string")} | {
+        number: rule.category for number, rule in numbered_category_rules(policy).items()
+    }
+    expense = is_kind("expense")
+    lacks_subcategory = expense & (F.coalesce("category_lv2", F.lit("")) == "")
+    subcategory = F.coalesce(
+        look_up(F.lower("source_type"), SUBCATEGORY_BY_SOURCE_TYPE), F.lit(GENERAL_SUBCATEGORY)
     )
-    needs_subcategory = f"{IS_EXPENSE} AND coalesce(category_lv2, '') = ''"
-    settled = f"({IS_EXPENSE} AND ({IS_INFLOW} OR review_reason <=> {literal(LOADER_DOUBT)}))"
-    still_flagged = f"needs_review_flag <=> true AND NOT {settled}"
+    settled = expense & (is_inflow() | F.col("review_reason").eqNullSafe(LOADER_DOUBT))
+    still_flagged = F.col("needs_review_flag").eqNullSafe(True) & ~settled
     return {
-        "category_lv1": look_up("rule_no", categories, f"coalesce(category_lv1, {literal(OTHER)})"),
-        "category_lv2": f"if({needs_subcategory}, {subcategory}, category_lv2)",
-        "transaction_kind": look_up("kind_rule", kinds, "transaction_kind"),
-        "is_spend_target": f"{IS_EXPENSE} AND NOT {IS_INFLOW} AND is_spend_target IS NOT FALSE",
-        "needs_review_flag": any_of(["raised_reason IS NOT NULL", still_flagged]),
-        "review_reason": "coalesce(raised_reason, review_reason)",
+        "category_lv1": F.coalesce(look_up("rule_no", categories), "category_lv1", F.lit(OTHER)),
+        "category_lv2": F.when(lacks_subcategory, subcategory).otherwise(F.col("category_lv2")),
+        "transaction_kind": F.coalesce(look_up("kind_rule", kinds), "transaction_kind"),
+        "is_spend_target": expense & ~is_inflow() & ~F.col("is_spend_target").eqNullSafe(False),
+        "needs_review_flag": F.isnotnull("raised_reason") | still_flagged,
+        "review_reason": F.coalesce("raised_reason", "review_reason"),
     }
 
 
-def _fits(rule: CategoryRule) -> str:
-    conditions = []
+def _fits(rule: CategoryRule) -> Column:
+    fits = F.lit(True)
     if rule.source_type is not None:
-        conditions.append(f"lower(source_type) = {literal(rule.source_type)}")
+        fits &= F.lower("source_type") == rule.source_type
     if rule.owner_scope is not None:
-        conditions.append(f"owner_scope = {literal(rule.owner_scope)}")
+        fits &= F.col("owner_scope") == rule.owner_scope
     if rule.has_keywords:
-        in_description = mentions("description_raw", rule.in_description)
-        conditions.append(any_of([in_description, mentions("merchant_raw", rule.in_merchant)]))
-    return all_of(conditions)
+        in_merchant = mentions("merchant_raw", rule.in_merchant)
+        fits &= in_merchant | mentions("description_raw", rule.in_description)
+    return fits

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from hearthbook.functions import in_task
-from hearthbook.functions.expressions import any_of, literal
 
 _WHITE_SPACE = r"(?U)\s+"
 
 
-def mentions(text: str, keywords: Sequence[str], prefixes: Sequence[str] = ()) -> str:
-    """Whether the text holds a keyword anywhere or starts with a prefix, all taken literally."""
-    anywhere = [f"contains({text}, {literal(keyword)})" for keyword in keywords]
-    return any_of(anywhere + [f"startswith({text}, {literal(prefix)})" for prefix in prefixes])
+def mentions(column: str, keywords: Sequence[str], prefixes: Sequence[str] = ()) -> Column:
+    """Whether the text holds a keyword anywhere or starts with a prefix, all taken literally.
+
+    This is one pattern rather than one ``contains`` per keyword. Dozens of those make Spark
+    generate a method too long for the JVM to compile, and the whole stage runs at half speed.
+    """
+    choices = [*map(_escaped, keywords), *(rf"\A{_escaped(prefix)}" for prefix in prefixes)]
+    return F.col(column).rlike("|".join(choices)) if choices else F.lit(False)
 
 
 def folded(column: str, separator: str) -> Column:
@@ -29,6 +32,10 @@ def folded(column: str, separator: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(nfkc(column)), _WHITE_SPACE, separator))
 
 
-def digest(text: str) -> str:
+def digest(text: Column) -> Column:
     """SHA-256 as 32 bytes, never null: stands in for long text where only equality matters."""
-    return f"coalesce(unhex(sha2({text}, 256)), X'')"
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
+
+
+def _escaped(word: str) -> str:
+    return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in word)

@@ -1,27 +1,15 @@
-"""What a transaction row means: its direction, its identity and its defects."""
+"""What a transaction row means: its direction, its identity and its defects.
 
-from hearthbook.functions.expressions import first_match, literal, one_of
-from hearthbook.vocabulary import INFLOW_AS_EXPENSE, NON_SPEND_AS_SPEND, NON_SPEND_KINDS
+The ``is_`` and ``has_`` tests are never null. Direction and source type ignore case but not spaces;
+kinds and statuses match exactly. The ``suffix`` ``_before`` asks about the loaded values of a
+classified row.
+"""
 
-# These tests are never null. Direction and source type ignore case but not spaces; kinds and
-# statuses match exactly.
-IS_INFLOW = "(lower(direction) <=> 'inflow')"
-IS_OUTFLOW = "(lower(direction) <=> 'outflow')"
-IS_BANK = "(lower(source_type) <=> 'bank')"
-IS_CARD = "(lower(source_type) <=> 'card')"
-IS_INCOME = "(transaction_kind <=> 'income')"
-IS_EXPENSE = "(transaction_kind <=> 'expense')"
-IS_REAL_SPEND = f"({IS_EXPENSE} AND is_spend_target <=> true)"
-IS_COMPLETE = "(data_completeness_status <=> 'complete')"
-HAS_ID = "(coalesce(trim(txn_id), '') != '')"
-
-# Who was paid: the merchant, or for bank rows, which have none, the description.
-PAYEE = "coalesce(merchant_raw, description_raw)"
-
-# Positive for inflows and negative for outflows. Without a direction, the source's sign stands.
-SIGNED_AMOUNT = first_match(
-    [(IS_INFLOW, "abs(amount_raw)"), (IS_OUTFLOW, "-abs(amount_raw)")], "amount_raw"
-)
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearthbook.functions.reuse import built_once
+from hearthbook.vocabulary import INFLOW_AS_EXPENSE, NON_SPEND_AS_SPEND, NON_SPEND_KINDS
 
 # What identifies a transaction that has no id, in the order in which the fields are hashed.
 BUSINESS_FIELDS = (
@@ -33,31 +21,95 @@ BUSINESS_FIELDS = (
     "transaction_kind",
 )
 
+# What a statement shows of a transaction. It stays the same whatever id, kind or sign a loader gives.
+PRINTED_FIELDS = ("source_name", "txn_date", "amount_abs", "merchant_raw", "description_raw")
 
-def dedup_key() -> str:
-    """What copies of one transaction share: the id, or else a hash of the business fields."""
-    fields = ", ".join(f"string({name})" for name in BUSINESS_FIELDS)
-    content_hash = f"sha2(array_join(array({fields}), '||', ''), 256)"
-    # The key is never null. Saying so keeps joins on it from hashing every row once more.
-    return f"coalesce(if({HAS_ID}, trim(txn_id), {content_hash}), '')"
+
+@built_once
+def is_inflow() -> Column:
+    """Whether the money arrived."""
+    return F.lower("direction").eqNullSafe("inflow")
+
+
+@built_once
+def is_outflow() -> Column:
+    """Whether the money left."""
+    return F.lower("direction").eqNullSafe("outflow")
+
+
+@built_once
+def is_bank() -> Column:
+    """Whether the row comes from a bank account."""
+    return F.lower("source_type").eqNullSafe("bank")
+
+
+@built_once
+def is_card() -> Column:
+    """Whether the row comes from a card."""
+    return F.lower("source_type").eqNullSafe("card")
+
+
+@built_once
+def is_kind(kind: str, suffix: str = "") -> Column:
+    """Whether the transaction is of this kind."""
+    return F.col(f"transaction_kind{suffix}").eqNullSafe(kind)
 
 
-def is_inflow_expense(kind: str = "transaction_kind") -> str:
-    """Whether arriving money is booked as an expense. Never null."""
-    return f"({kind} <=> 'expense' AND {IS_INFLOW})"
+@built_once
+def is_real_spend() -> Column:
+    """Whether a ledger row counts as spend."""
+    return is_kind("expense") & F.col("is_spend_target").eqNullSafe(True)
+
+
+@built_once
+def is_inflow_expense(suffix: str = "") -> Column:
+    """Whether arriving money is booked as an expense."""
+    return is_kind("expense", suffix) & is_inflow()
+
+
+@built_once
+def is_complete() -> Column:
+    """Whether the row comes from data that its loader took to be complete."""
+    return F.col("data_completeness_status").eqNullSafe("complete")
+
+
+@built_once
+def has_id() -> Column:
+    """Whether ``txn_id`` holds anything but spaces."""
+    return F.coalesce(F.trim("txn_id"), F.lit("")) != ""
+
+
+@built_once
+def payee() -> Column:
+    """Who was paid: the merchant, or for bank rows, which have none, the description."""
+    return F.coalesce("merchant_raw", "description_raw")
+
+
+def signed_amount() -> Column:
+    """Positive for inflows, negative for outflows. Without a direction the source's sign stands."""
+    size = F.abs("amount_raw")
+    return F.when(is_inflow(), size).when(is_outflow(), -size).otherwise(F.col("amount_raw"))
+
+
+@built_once
+def dedup_key() -> Column:
+    """What copies of one transaction share: the id, or else a hash of the business fields."""
+    fields = F.array(*(F.col(name).cast("string") for name in BUSINESS_FIELDS))
+    content_hash = F.sha2(F.array_join(fields, "||", null_replacement=""), 256)
+    # The key is never null. Saying so keeps joins on it from hashing every row once more.
+    return F.coalesce(F.when(has_id(), F.trim("txn_id")), content_hash, F.lit(""))
 
 
-def qa_issue(suffix: str = "") -> str:
-    """The semantic defect of a row, null if it has none. ``_before`` asks about loaded values."""
-    kind, spend_flag = f"transaction_kind{suffix}", f"is_spend_target{suffix}"
-    return first_match(
-        [
-            (is_inflow_expense(kind), literal(INFLOW_AS_EXPENSE)),
-            (f"{spend_flag} AND {one_of(kind, NON_SPEND_KINDS)}", literal(NON_SPEND_AS_SPEND)),
-        ]
+@built_once
+def qa_issue(suffix: str = "") -> Column:
+    """The semantic defect of a row, null if it has none."""
+    moves_money = F.col(f"transaction_kind{suffix}").isin(*NON_SPEND_KINDS)
+    return F.when(is_inflow_expense(suffix), INFLOW_AS_EXPENSE).when(
+        F.col(f"is_spend_target{suffix}") & moves_money, NON_SPEND_AS_SPEND
     )
 
 
-def queue_reason(suffix: str = "") -> str:
-    """The reason under which a flagged row is counted. ``_before`` asks about the loaded value."""
-    return f"coalesce(review_reason{suffix}, 'unspecified')"
+@built_once
+def queue_reason(suffix: str = "") -> Column:
+    """The reason under which a flagged row is counted."""
+    return F.coalesce(f"review_reason{suffix}", F.lit("unspecified"))

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where the data lives."""
+"""Transformations from frames to frames. They know nothing of where the frames are kept."""

@@ -1,12 +1,13 @@
 """Audits of duplicate removal and of the loading runs that make it necessary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import columns, first_match, literal, named, over, total
-from hearthbook.functions.transactions import HAS_ID
+from hearthbook.functions.measures import row_count, sums, total
+from hearthbook.functions.transactions import has_id
 from hearthbook.operators import canonical
 from hearthbook.operators.groups import first_per_group, stack
-from hearthbook.operators.households import INCOME, SPEND
+from hearthbook.operators.households import income, spend
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.vocabulary import KEY, MONTH
 
@@ -23,80 +24,102 @@ COMPARED = (
 
 def key_counts(keyed: DataFrame) -> DataFrame:
     """Per key, its copies, how many of them have an id, and how many runs delivered it."""
-    per_run = keyed.groupBy(KEY, "run_id").agg(*named(rows="count(*)", ids=f"count_if({HAS_ID})"))
-    counts = named(row_count="sum(rows)", rows_with_id="sum(ids)", run_count="count(run_id)")
-    return per_run.groupBy(KEY).agg(*counts)
+    return keyed.groupBy(KEY).agg(
+        row_count().alias("row_count"),
+        F.count_if(has_id()).alias("rows_with_id"),
+        F.count_distinct("run_id").alias("run_count"),
+    )
 
 
 def conflicting_copies(keyed: DataFrame) -> DataFrame:
     """The keys whose copies disagree, and in which columns. Null differs from every value."""
-    conflicts = ", ".join(
-        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
-        for name in COMPARED
+
+    def name_if_disputed(column: str) -> Column:
+        partly_null = F.count(column).between(1, row_count() - 1)
+        return F.when((F.min(column) != F.max(column)) | partly_null, column)
+
+    versions = keyed.groupBy(KEY, *COMPARED).agg(
+        row_count().alias("row_count"), F.max("run_id").alias("run_id")
     )
-    versions = keyed.groupBy(KEY, *COMPARED).agg(*named(rows="count(*)", last_run="max(run_id)"))
-    summary = named(
-        conflicting_columns=f"concat_ws(',', {conflicts})",
-        row_count="sum(rows)",
-        version_count="count(*)",
-        amount_spread="max(abs(amount_raw)) - min(abs(amount_raw))",
-        kept_run_id="max(last_run)",
+    size = F.abs("amount_raw")
+    return (
+        versions.groupBy(KEY)
+        .agg(
+            F.concat_ws(",", *map(name_if_disputed, COMPARED)).alias("conflicting_columns"),
+            F.sum("row_count").alias("row_count"),
+            row_count().alias("version_count"),
+            (F.max(size) - F.min(size)).alias("amount_spread"),
+            F.max("run_id").alias("kept_run_id"),
+        )
+        .where("version_count > 1")
     )
-    return versions.groupBy(KEY).agg(*summary).where("version_count > 1")
 
 
 def unstable_ids(typed: DataFrame) -> DataFrame:
     """The ids that occur with more than one combination of account, merchant and description."""
     identities = (
-        typed.where(HAS_ID)
-        .groupBy(*named(txn_id="trim(txn_id)"), "source_name", "merchant_raw", "description_raw")
-        .agg(*named(rows="count(*)", first_day="min(txn_date)", last_day="max(txn_date)"))
+        typed.where(has_id())
+        .groupBy(F.trim("txn_id").alias("txn_id"), "source_name", "merchant_raw", "description_raw")
+        .agg(
+            row_count().alias("row_count"),
+            F.min("txn_date").alias("first_date"),
+            F.max("txn_date").alias("last_date"),
+        )
     )
-    sources = "count(DISTINCT source_name)"
-    problem = [(f"{sources} > 2", "'placeholder'"), (f"{sources} = 2", "'shared'")]
-    summary = named(
-        identity_count="count(*)",
-        row_count="sum(rows)",
-        source_count=sources,
-        problem=first_match(problem, "'reused'"),
-        first_date="min(first_day)",
-        last_date="max(last_day)",
+    sources = F.count_distinct("source_name")
+    problem = F.when(sources > 2, "placeholder").when(sources == 2, "shared").otherwise("reused")
+    return (
+        identities.groupBy("txn_id")
+        .agg(
+            row_count().alias("identity_count"),
+            F.sum("row_count").alias("row_count"),
+            sources.alias("source_count"),
+            problem.alias("problem"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+        .where("identity_count > 1")
     )
-    return identities.groupBy("txn_id").agg(*summary).where("identity_count > 1")
 
 
 def late_arrivals(keyed: DataFrame, runs: DataFrame, late_after_days: int = 31) -> DataFrame:
-    """Per listed run, the rows it delivered, the keys it was first to bring, and how late."""
-    deliveries = keyed.select(KEY, "run_id", "txn_date").join(
-        runs.select("run_id", "started_at"), "run_id"
-    )
-    arrivals = first_per_group(deliveries, [KEY], ["started_at", "run_id", "txn_date"]).selectExpr(
-        "run_id", "datediff(date(started_at), txn_date) AS lag"
+    """Per listed run, the rows it delivered, the keys it was first to bring, and how late.
+
+    The window sees one row per run that delivered a key, however many copies there were.
+    """
+    in_time = Window.partitionBy(KEY).orderBy("started_at", "run_id")
+    lag = F.datediff(F.col("started_at").cast("date"), "first_date")
+    deliveries = (
+        keyed.groupBy(KEY, "run_id")
+        .agg(row_count().alias("rows"), F.min("txn_date").alias("first_date"))
+        .join(runs.select("run_id", "started_at"), "run_id")
+        .select("run_id", "rows", F.when(F.row_number().over(in_time) == 1, lag).alias("lag"))
     )
-    counts = named(
-        delivered_rows="count(delivered)",
-        new_keys="count(lag)",
-        late_keys=f"count_if(lag > {literal(late_after_days)})",
-        max_lag_days="max(lag)",
+    return (
+        stack([deliveries, runs.select("run_id")])
+        .groupBy("run_id")
+        .agg(
+            total("rows").alias("delivered_rows"),
+            F.count("lag").alias("new_keys"),
+            F.count_if(F.col("lag") > late_after_days).alias("late_keys"),
+            F.max("lag").alias("max_lag_days"),
+        )
     )
-    parts = [runs.select("run_id"), deliveries.selectExpr("run_id", "true AS delivered"), arrivals]
-    return stack(parts).groupBy("run_id").agg(*counts)
 
 
 def outdated_winners(keyed: DataFrame, runs: DataFrame) -> DataFrame:
     """The keys whose kept copy has the greatest run id but was not the last one loaded."""
-    # Only the start of the copy order bears on the columns reported, so no others are read.
+    # Only the start of the copy order bears on the columns reported, so no others are shuffled.
     deciding = ("run_id", "txn_date", "txn_id", "source_name")
-    order = canonical.COPY_ORDER[1 : len(deciding)]
+    order = canonical.BEST_COPY.best_first()[: len(deciding)]
     per_run = first_per_group(keyed.select(KEY, *deciding), [KEY, "run_id"], order)
-    ends = named(
-        kept="max(struct(run_id, started_at, source_name, txn_date))",
-        newest="max(struct(started_at, run_id))",
-    )
     return (
         per_run.join(runs.select("run_id", "started_at"), "run_id", "left")
         .groupBy(KEY)
-        .agg(*ends)
+        .agg(
+            F.max(F.struct("run_id", "started_at", "source_name", "txn_date")).alias("kept"),
+            F.max(F.struct("started_at", "run_id")).alias("newest"),
+        )
         .where("kept.started_at < newest.started_at")
         .selectExpr(
             KEY,
@@ -116,30 +139,32 @@ def restatements(keyed: DataFrame, runs: DataFrame, policy: Policy = DEFAULT_POL
     too. The copies are summed per month and span of runs, and only those sums are spread over the
     runs. No window sees more than one row per run, and the run log does not grow with the data.
     """
-    in_time = over([], ["started_at", "run_id"])
-    log = runs.selectExpr("run_id", f"row_number() {in_time} AS step", "count(*) OVER () AS steps")
+    log = runs.select(
+        "run_id",
+        F.row_number().over(Window.orderBy("started_at", "run_id")).alias("step"),
+        row_count().over(Window.partitionBy()).cast("int").alias("final_step"),
+    )
     per_run = first_per_group(
-        keyed.drop(*canonical.DERIVED), [KEY, "run_id"], canonical.COPY_ORDER[1:]
+        keyed.drop(*canonical.DERIVED), [KEY, "run_id"], canonical.BEST_COPY.best_first()
     )
-    so_far = over([KEY], ["step"])
-    holders = (
-        per_run.join(log, "run_id")
-        .selectExpr("*", f"max(run_id) {so_far} AS holding_run")
+    so_far = Window.partitionBy(KEY).orderBy("step")
+    spans = (
+        canonical.classify(canonical.with_derived(per_run), policy)
+        .join(log, "run_id")
+        .withColumn("holding_run", F.max("run_id").over(so_far))
         .where("run_id = holding_run")
-        .selectExpr("*", f"coalesce(lead(step) {so_far} - 1, int(steps)) AS last_step")
+        .withColumn("last_step", F.coalesce(F.lead("step").over(so_far) - 1, "final_step"))
+        .groupBy(MONTH, "step", "last_step")
+        .agg(income().alias("income_amount"), spend().alias("real_spend_amount"))
     )
-    run_before = over([MONTH], ["step"], "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+    figures = ["income_amount", "real_spend_amount"]
+    run_before = Window.partitionBy(MONTH).orderBy("step").rangeBetween(-1, -1)
+    change = F.col("real_spend_amount") - F.zeroifnull(F.max("real_spend_amount").over(run_before))
     return (
-        canonical.classify(holders.withColumns(columns(**canonical.DERIVED)), policy)
-        .groupBy(MONTH, "step", "last_step")
-        .agg(*named(income=INCOME, spend=SPEND))
-        .selectExpr(MONTH, "explode(sequence(step, last_step)) AS step", "income", "spend")
+        spans.withColumn("step", F.explode(F.sequence("step", "last_step")))
         .groupBy(MONTH, "step")
-        .agg(*named(income_amount=total("income"), real_spend_amount=total("spend")))
-        .selectExpr("*", f"coalesce(max(real_spend_amount) {run_before}, 0) AS spend_before")
+        .agg(*sums(figures))
+        .withColumn("spend_change", change)
         .join(log, "step")
-        .selectExpr(
-            *("run_id", MONTH, "income_amount", "real_spend_amount"),
-            "real_spend_amount - spend_before AS spend_change",
-        )
+        .select("run_id", MONTH, *figures, "spend_change")
     )

@@ -3,63 +3,77 @@
 The whole chain is one scan and one shuffle, and runs no Python on the executors.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions import rules
-from hearthbook.functions.dates import may_be_in_or_after, month_of, read_date
-from hearthbook.functions.expressions import columns, literal
-from hearthbook.functions.transactions import SIGNED_AMOUNT, dedup_key, qa_issue
+from hearthbook.functions.dates import has_date_form, may_be_from, month_of
+from hearthbook.functions.preference import Preference
+from hearthbook.functions.reuse import built_once
+from hearthbook.functions.transactions import dedup_key, qa_issue, signed_amount
 from hearthbook.operators.groups import first_per_group
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources.schemas import SILVER
 from hearthbook.vocabulary import KEY, MONTH
 
-CARRIED = tuple(name for name in SILVER.names if name not in ("txn_date", "amount"))
-DERIVED = {
-    MONTH: month_of("txn_date"),
-    "amount_abs": "abs(amount_raw)",
-    "amount_signed": SIGNED_AMOUNT,
-}
-TYPED_COLUMNS = (*CARRIED, "txn_date", "amount_raw", *DERIVED)
-
+_CARRIED = tuple(name for name in SILVER.names if name not in ("txn_date", "amount"))
 _VERDICTS = ("transaction_kind", "is_spend_target", "needs_review_flag", "review_reason")
+
+DERIVED = (MONTH, "amount_abs", "amount_signed")
 REPAIRED = ("category_lv1", "category_lv2", *_VERDICTS)
 LEDGER_COLUMNS = (
-    *(name for name in CARRIED if name not in _VERDICTS),
-    *("txn_date", MONTH, "amount_raw", "amount_abs", "amount_signed", KEY),
+    *(name for name in _CARRIED if name not in _VERDICTS),
+    "txn_date",
+    MONTH,
+    "amount_raw",
+    "amount_abs",
+    "amount_signed",
+    KEY,
     *_VERDICTS,
 )
 
-# The order of a key's copies, best first: greatest run id, then latest date. The other columns
-# settle what is left, so the winner never depends on the order of the input.
-_NEWEST = ("run_id DESC NULLS LAST", "txn_date DESC")
-_TIE_BREAKERS = (*(name for name in CARRIED if name != "run_id"), "amount_raw")
-COPY_ORDER = (*_NEWEST, *(f"{name} NULLS LAST" for name in _TIE_BREAKERS))
+# The best of a key's copies has the greatest run id, then the latest date. The other columns settle
+# what is left, so the winner never depends on the order of the input.
+BEST_COPY = Preference(
+    highest=("run_id", "txn_date"),
+    lowest=(*(name for name in _CARRIED if name != "run_id"), "amount_raw"),
+)
 
-# The same order for rows that went through ``classify``, which must compete on loaded values.
-CLASSIFIED_COPY_ORDER = (
-    *_NEWEST,
-    *(f"{name}{'_before' if name in REPAIRED else ''} NULLS LAST" for name in _TIE_BREAKERS),
+# The same for rows that went through ``classify``, which must compete on their loaded values.
+BEST_CLASSIFIED_COPY = Preference(
+    highest=BEST_COPY.highest,
+    lowest=tuple(f"{name}_before" if name in REPAIRED else name for name in BEST_COPY.lowest),
 )
 
 
+def near_window(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Silver without the rows that are plainly too old. Parquet skips whole row groups of them."""
+    return silver.where(may_be_from("txn_date", f"{policy.window_start:%Y-%m}"))
+
+
 def in_window(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The Silver rows of the analysis window, with ``txn_date`` as a date and ``amount_raw``."""
     return (
-        silver.where(may_be_in_or_after("txn_date", f"{policy.window_start:%Y-%m}"))
-        .selectExpr(*CARRIED, f"{read_date('txn_date')} AS txn_date", "amount AS amount_raw")
-        .where(f"txn_date >= {literal(policy.window_start)}")
+        near_window(silver, policy)
+        .where(has_date_form("txn_date"))
+        .selectExpr(*_CARRIED, "try_cast(txn_date AS date) AS txn_date", "amount AS amount_raw")
+        .where(F.col("txn_date") >= policy.window_start)
     )
 
 
+def with_derived(rows: DataFrame) -> DataFrame:
+    """Add the month key and the absolute and signed amounts."""
+    return rows.withColumns(_derived_columns())
+
+
 def typed(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The typed stage: every in-scope row, repeats included, with its month and amounts."""
-    return in_window(silver, policy).withColumns(columns(**DERIVED))
+    return with_derived(in_window(silver, policy))
 
 
 def with_key(typed_rows: DataFrame) -> DataFrame:
     """Add the key that the copies of one transaction share."""
-    return typed_rows.selectExpr("*", f"{dedup_key()} AS {KEY}")
+    return typed_rows.withColumn(KEY, dedup_key())
 
 
 def deduplicate(keyed: DataFrame) -> DataFrame:
@@ -67,9 +81,8 @@ def deduplicate(keyed: DataFrame) -> DataFrame:
 
     Derived columns are computed again afterwards, which is cheaper than shuffling them.
     """
-    kept = first_per_group(keyed.drop(*DERIVED), [KEY], COPY_ORDER)
-    derived = [f"{expression} AS {name}" for name, expression in DERIVED.items()]
-    return kept.selectExpr(f"* EXCEPT ({KEY})", *derived, KEY)
+    kept = first_per_group(keyed.drop(*DERIVED), [KEY], BEST_COPY.best_first())
+    return with_derived(kept).selectExpr(f"* EXCEPT ({KEY})", KEY)
 
 
 def classify(deduped: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -78,22 +91,21 @@ def classify(deduped: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     Next to the ledger's columns stand ``kind_rule`` and ``rule_no``, the rules that decided, and
     the loaded value of each repaired column as ``<column>_before``.
     """
-    loaded = {f"{name}_before": name for name in REPAIRED}
     return (
-        deduped.withColumns(columns(**rules.fitting_rules(policy), **loaded))
-        .withColumns(columns(**rules.rule_outcomes(policy)))
+        deduped.withColumns(rules.fitting_rules(policy) | _loaded_values())
+        .withColumns(rules.rule_outcomes(policy))
         .drop("raised_reason")
     )
 
 
-def reclassify(deduped: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The reclassified stage: the ledger that all reports read."""
-    return classify(deduped, policy).selectExpr(*LEDGER_COLUMNS)
+def as_ledger(classified: DataFrame) -> DataFrame:
+    """The reclassified stage: the ledger that all reports read, without the evidence."""
+    return classified.selectExpr(*LEDGER_COLUMNS)
 
 
 def with_qa_issue(ledger: DataFrame) -> DataFrame:
     """The QA stage: the ledger with the defect of each row, which correct rules leave null."""
-    return ledger.selectExpr("*", f"{qa_issue()} AS qa_issue")
+    return ledger.withColumn("qa_issue", qa_issue())
 
 
 def build_deduped(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -103,4 +115,14 @@ def build_deduped(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 def build_ledger(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """From Silver to the ledger in one call."""
-    return reclassify(build_deduped(silver, policy), policy)
+    return as_ledger(classify(build_deduped(silver, policy), policy))
+
+
+@built_once
+def _derived_columns() -> dict[str, Column]:
+    return dict(zip(DERIVED, [month_of(F.col("txn_date")), F.abs("amount_raw"), signed_amount()]))
+
+
+@built_once
+def _loaded_values() -> dict[str, Column]:
+    return {f"{name}_before": F.col(name) for name in REPAIRED}

@@ -1,66 +1,80 @@
 """A Naive Bayes classifier for short texts with a few categorical traits.
 
-Training is one aggregation of whole-number counts, so it is exactly repeatable. The model has a
-fixed size, whatever the amount of data, and scoring needs no shuffle.
+Training is one aggregation of whole-number counts, so it is exactly repeatable. The model's size
+does not depend on the amount of data, and scoring needs no shuffle.
 """
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import columns, literal
-
-# The model holds one weight per label and hash bucket: 64 MB at the very most.
-MAX_LABELS = 128
-HASH_BUCKETS = 2**16
+# The model goes to every executor. It holds one weight per label and hash bucket, 64 MB at most:
+# where there are many labels, each gets fewer buckets.
+_MAX_WEIGHTS = 2**23
+_MAX_BUCKETS = 2**16
+_MIN_BUCKETS = 2**9
 
 # Small, because it is added to every bucket and most buckets are empty.
-SMOOTHING = 0.03
+_SMOOTHING = 0.03
 
 
-def character_pairs(*texts: str) -> str:
+def character_pairs(*columns: str) -> Column:
     """The distinct pairs of neighbouring characters, as Japanese has no spaces between words.
 
     Digits are dropped: they are slip and branch numbers, which say nothing about a purchase.
     """
-    joined = f"lower(concat_ws(' ', '', {', '.join(texts)}, ''))"
-    cleaned = f"regexp_replace({joined}, {literal(r'(?U)[\d\s]+')}, ' ')"
-    return f"array_distinct(regexp_extract_all({cleaned}, '(?=(..))', 1))"
+    text = F.lower(F.concat_ws(" ", F.lit(""), *columns, F.lit("")))
+    cleaned = F.regexp_replace(text, r"(?U)[\d\s]+", " ")
+    return F.array_distinct(F.regexp_extract_all(cleaned, F.lit("(?=(..))"), 1))
 
 
-def traits(weight: int = 1, **values: str) -> str:
+def traits(weight: int = 1, **values: Column) -> Column:
     """One ``name=value`` token per trait, repeated ``weight`` times to count for more."""
-    tokens = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in values.items())
-    return f"flatten(array_repeat(array({tokens}), {literal(weight)}))"
+    tokens = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+    return F.flatten(F.array_repeat(tokens, weight))
 
 
-def fit_and_predict(rows: DataFrame, tokens: str, label: str, training: str) -> DataFrame:
+def fit_and_predict(rows: DataFrame, tokens: Column, label: str, training: Column) -> DataFrame:
     """Learn ``label`` from the rows that fit ``training``, and predict it for all the others.
 
-    Adds ``predicted`` and its ``confidence``, both null if there was nothing to learn from. Only the
-    ``MAX_LABELS`` most frequent labels are ever predicted. ``rows`` is read more than once, so pass a
-    stored frame.
+    Adds ``predicted`` and its ``confidence``, both null if there was nothing to learn from.
+    ``rows`` is read more than once, so pass a stored frame.
     """
-    is_example = f"({label} IS NOT NULL AND ({training}) IS TRUE)"
-    examples, others = rows.where(is_example), rows.where(f"NOT {is_example}")
-    by_frequency = examples.groupBy(label).count().orderBy(F.desc("count"), label)
-    labels = [row[label] for row in by_frequency.take(MAX_LABELS)]
+    is_example = F.isnotnull(label) & training.eqNullSafe(True)
+    examples, others = rows.where(is_example), rows.where(~is_example)
+    labels = _distinct_labels(examples, label)
     if not labels:
         return others.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
 
-    label_list = f"array({', '.join(map(literal, labels))})"
-    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=HASH_BUCKETS)
-    numbered = examples.withColumns(
-        columns(_tokens=tokens, _label_no=f"array_position({label_list}, {label}) - 1")
+    label_list = F.lit(labels)
+    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(labels))
+    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=buckets)
+    bayes = NaiveBayes(
+        featuresCol="_features",
+        labelCol="_label_no",
+        probabilityCol="_chances",
+        rawPredictionCol="",
+        predictionCol="",
+        smoothing=_SMOOTHING,
     )
-    model = NaiveBayes(featuresCol="_features", labelCol="_label_no", smoothing=SMOOTHING).fit(
-        hashing.transform(numbered.where("_label_no >= 0"))
+    label_no = F.array_position(label_list, F.col(label)) - 1
+    model = bayes.fit(
+        hashing.transform(examples.withColumns({"_tokens": tokens, "_label_no": label_no}))
     )
-    scored = model.transform(hashing.transform(others.withColumns(columns(_tokens=tokens))))
-    return scored.select(
-        *rows.columns,
-        F.expr(f"{label_list}[int(prediction)] AS predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    confidence = F.array_max("_chances")
+    predicted = F.element_at(label_list, F.array_position("_chances", confidence).cast("int"))
+    return (
+        model.transform(hashing.transform(others.withColumn("_tokens", tokens)))
+        .withColumn("_chances", vector_to_array(F.col("_chances")))
+        .select(*rows.columns, predicted.alias("predicted"), confidence.alias("confidence"))
     )
+
+
+def _distinct_labels(examples: DataFrame, label: str) -> list[str]:
+    most = _MAX_WEIGHTS // _MIN_BUCKETS
+    found = examples.select(label).distinct().take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"{label} has over {most} values, so it is free text and not a label.")
+    return sorted(row[label] for row in found)

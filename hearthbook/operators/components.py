@@ -3,33 +3,33 @@
 from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions import in_task
-from hearthbook.functions.expressions import named
 from hearthbook.operators.groups import with_group_summary
 from hearthbook.sources.folders import materialize
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 500_000
 
-# Of the roots that tasks gave a node, the one from the task that held the node's own edges.
-_HOME_ROOT = "min_by(root, struct(away, root))"
-
 
 def edges_between_sharers(
-    rows: DataFrame, node: str, link: str, hub: str | None = None
+    rows: DataFrame, node: str, link: str, hub: Column | None = None
 ) -> DataFrame:
     """Edges that connect all nodes which share a value of ``link``.
 
     Each sharer is tied to one ``hub``, by default the smallest, rather than to all the others, so
     there are never more edges than rows.
     """
-    summary = {"neighbour": hub or f"min({node})", "shared": f"min({node}) != max({node})"}
+    summary = {
+        "neighbour": F.min(node) if hub is None else hub,
+        "is_shared": F.min(node) != F.max(node),
+    }
     return (
-        with_group_summary(rows, [link], node, summary, having="shared")
-        .where(f"{node} != neighbour")
-        .selectExpr(f"{node} AS node", "neighbour")
+        with_group_summary(rows, [link], node, summary, having=F.col("is_shared"))
+        .select(F.col(node).alias("node"), "neighbour")
+        .where("node != neighbour")
         .distinct()
     )
 
@@ -42,35 +42,40 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     on what is left between tasks. A level removes a constant share of the nodes, so their number
     grows with the logarithm of the graph's size. Each is written to the shared folder.
     """
+    # Of the roots that tasks gave a node, the one from the task that held the node's own edges.
+    home_root = F.min_by("root", F.struct("away", "root"))
     parents = []
     for level in count():
-        contract = partial(in_task.contract_edges, seed=level, max_edges=edges_per_chunk)
-        # Rebalancing keeps a node's edges together, but splits them if they are too many.
-        stars = materialize(
-            edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-            .hint("rebalance", "node")
-            .sortWithinPartitions("node")
-            .mapInPandas(contract, "node string, root string, away boolean")
-        )
-        if stars.groupBy("node").agg(*named(torn="min(root) != max(root)")).where("torn").isEmpty():
+        stars = materialize(_contract(edges, level, edges_per_chunk))
+        is_torn = F.min("root") != F.max("root")
+        if stars.groupBy("node").agg(is_torn.alias("is_torn")).where("is_torn").isEmpty():
             break
-        parents.append(stars.groupBy("node").agg(*named(parent=_HOME_ROOT)))
-        edges = edges_between_sharers(stars, "root", "node", hub=_HOME_ROOT)
+        parents.append(stars.groupBy("node").agg(home_root.alias("parent")))
+        edges = edges_between_sharers(stars, "root", "node", hub=home_root)
 
-    labels = stars.selectExpr("node", "root AS component").distinct()
+    labels = stars.select("node", F.col("root").alias("component")).distinct()
     for children in reversed(parents):
         # Written out so that both sides of the join are plain shuffles, which Spark can split when
         # one parent has most of the children.
         known = materialize(labels.withColumnRenamed("node", "parent"))
-        labels = children.join(known, "parent", "left").selectExpr(
-            "node", "coalesce(component, parent) AS component"
+        labels = children.join(known, "parent", "left").select(
+            "node", F.coalesce("component", "parent").alias("component")
         )
     return labels
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add each row's ``component``. A node without edges is a component of its own."""
-    labels = connected_components(edges).selectExpr(f"node AS {node}", "component AS _label")
-    return rows.join(labels, node, "left").selectExpr(
-        "* EXCEPT (_label)", f"coalesce(_label, {node}) AS component"
+    labels = connected_components(edges).withColumnRenamed("node", node)
+    return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
+
+
+def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
+    """Rebalancing keeps a node's edges together, but splits them if they are too many."""
+    contract = partial(in_task.contract_edges, seed=level, max_edges=edges_per_chunk)
+    return (
+        edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+        .hint("rebalance", "node")
+        .sortWithinPartitions("node")
+        .mapInPandas(contract, "node string, root string, away boolean")
     )

@@ -1,8 +1,9 @@
 """Estimates from sketches, which are small, merge in any order and need no shuffle of the rows."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import named, total
+from hearthbook.functions.measures import row_count, total
 from hearthbook.vocabulary import KEY, MONTH
 
 # A quantile is off by at most 1/2000 of the rows in rank.
@@ -14,11 +15,11 @@ _LOG_BUCKETS = 14
 
 def spend_quantiles(ledger: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of single expenses per month and category."""
-    quantiles = f"percentile_approx(amount_abs, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("amount_abs", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         ledger.where("is_spend_target AND amount_abs IS NOT NULL")
         .groupBy(MONTH, "category_lv1")
-        .agg(*named(txn_count="count(*)", found=quantiles))
+        .agg(row_count().alias("txn_count"), quantiles.alias("found"))
         .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
     )
 
@@ -26,24 +27,22 @@ def spend_quantiles(ledger: DataFrame) -> DataFrame:
 def duplicate_factor(keyed: DataFrame) -> DataFrame:
     """Rows per distinct key, by month and for ``all``, which merges the months' sketches."""
     # Hashed first because a sketch would pass over an empty merchant name.
-    merchant = "if(merchant_raw IS NULL, NULL, xxhash64(merchant_raw))"
+    merchant = F.when(F.isnotnull("merchant_raw"), F.xxhash64("merchant_raw"))
     months = keyed.groupBy(MONTH).agg(
-        *named(
-            row_count="count(*)",
-            keys=f"hll_sketch_agg({KEY}, {_LOG_BUCKETS})",
-            merchants=f"hll_sketch_agg({merchant}, {_LOG_BUCKETS})",
-        )
+        row_count().alias("row_count"),
+        F.hll_sketch_agg(KEY, _LOG_BUCKETS).alias("keys"),
+        F.hll_sketch_agg(merchant, _LOG_BUCKETS).alias("merchants"),
     )
-    overall = months.selectExpr(
-        "'all'", total("row_count"), "hll_union_agg(keys)", "hll_union_agg(merchants)"
+    overall = months.agg(
+        F.lit("all"), total("row_count"), F.hll_union_agg("keys"), F.hll_union_agg("merchants")
     )
     return (
         months.union(overall)
-        .selectExpr(
+        .select(
             MONTH,
             "row_count",
-            "coalesce(hll_sketch_estimate(keys), 0) AS key_estimate",
-            "coalesce(hll_sketch_estimate(merchants), 0) AS merchant_estimate",
+            F.zeroifnull(F.hll_sketch_estimate("keys")).alias("key_estimate"),
+            F.zeroifnull(F.hll_sketch_estimate("merchants")).alias("merchant_estimate"),
         )
-        .selectExpr("*", "try_divide(row_count, key_estimate) AS duplicate_factor")
+        .withColumn("duplicate_factor", F.try_divide("row_count", "key_estimate"))
     )

@@ -1,11 +1,14 @@
 """Reports that explain what the canonical layer did: what it dropped, changed and kept."""
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions import rules
 from hearthbook.functions.dates import month_of, read_date
-from hearthbook.functions.expressions import as_rows, first_match, literal, named, total
-from hearthbook.functions.transactions import IS_EXPENSE, IS_INFLOW, qa_issue
+from hearthbook.functions.measures import named, row_count, total
+from hearthbook.functions.transactions import is_inflow, is_kind, qa_issue
 from hearthbook.operators.groups import stack
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.vocabulary import KEY, MONTH, QA_ISSUES
@@ -13,89 +16,67 @@ from hearthbook.vocabulary import KEY, MONTH, QA_ISSUES
 
 def issues_before_and_after(classified: DataFrame) -> DataFrame:
     """Each transaction's defect as it was loaded and as it stands in the ledger."""
-    return classified.selectExpr(
-        *(KEY, MONTH, "source_name", "transaction_kind", "amount_abs"),
-        f"{qa_issue('_before')} AS qa_issue_before",
-        f"{qa_issue()} AS qa_issue",
-    )
+    issues = named(qa_issue_before=qa_issue("_before"), qa_issue=qa_issue())
+    return classified.select(KEY, MONTH, "source_name", "transaction_kind", "amount_abs", *issues)
 
 
 def issue_counts(typed: DataFrame, classified: DataFrame) -> DataFrame:
     """Rows and money per stage, defect and month, with zeros where nothing is found."""
-    labelled = stack(
-        [
-            typed.select(MONTH, "amount_abs", *named(typed=qa_issue())),
-            classified.select(
-                MONTH, "amount_abs", *named(deduped=qa_issue("_before"), reclassified=qa_issue())
-            ),
-        ]
-    )
-    cells = ", ".join(
-        f"struct('{stage}' AS stage, '{issue}' AS qa_issue, {MONTH},"
-        f" count_if({stage} = '{issue}') AS row_count,"
-        f" {total(where=f'{stage} = {literal(issue)}')} AS amount)"
-        for stage in ("typed", "deduped", "reclassified")
-        for issue in QA_ISSUES
+    loaded = typed.select(MONTH, "amount_abs", qa_issue().alias("typed"))
+    kept = classified.select(
+        MONTH, "amount_abs", qa_issue("_before").alias("deduped"), qa_issue().alias("reclassified")
     )
-    return labelled.groupBy(MONTH).agg(*named(cells=f"array({cells})")).selectExpr("inline(cells)")
+
+    def cell(stage: str, issue: str) -> Column:
+        found = F.col(stage) == issue
+        return F.struct(
+            F.lit(stage).alias("stage"),
+            F.lit(issue).alias("qa_issue"),
+            MONTH,
+            F.count_if(found).alias("row_count"),
+            total(where=found).alias("amount"),
+        )
+
+    cells = [cell(*pair) for pair in product(["typed", "deduped", "reclassified"], QA_ISSUES)]
+    months = stack([loaded, kept]).groupBy(MONTH)
+    return months.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
 
 
 def loaded_issue_counts(deduped: DataFrame) -> DataFrame:
     """Defects as the loader delivered them, per account, to show whose loader needs repair."""
     return (
-        deduped.selectExpr("source_name", f"{qa_issue()} AS qa_issue", "amount_abs")
+        deduped.withColumn("qa_issue", qa_issue())
         .where("qa_issue IS NOT NULL")
         .groupBy("source_name", "qa_issue")
-        .agg(*named(row_count="count(*)", amount=total()))
+        .agg(row_count().alias("row_count"), total().alias("amount"))
     )
 
 
 def rule_hits(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Transactions and money that each category rule decided, also for rules that never fire."""
-    hits = classified.selectExpr(
-        "rule_no", "amount_abs", "NOT category_lv1 <=> category_lv1_before AS changed"
+    changed = ~F.equal_null("category_lv1", "category_lv1_before")
+    hits = classified.select("rule_no", "amount_abs", changed.alias("changed"))
+    numbers = list(range(rules.FIRST_POLICY_RULE + len(policy.category_rules)))
+    every_rule = classified.sparkSession.tvf.explode(F.lit(numbers)).toDF("rule_no")
+    return (
+        stack([hits, every_rule])
+        .groupBy("rule_no")
+        .agg(
+            F.count("changed").alias("row_count"),
+            total().alias("amount"),
+            F.count_if("changed").alias("changed_count"),
+        )
     )
-    last_rule = rules.FIRST_POLICY_RULE + len(policy.category_rules) - 1
-    every_rule = classified.sparkSession.sql(f"SELECT explode(sequence(0, {last_rule})) AS rule_no")
-    counts = named(row_count="count(changed)", amount=total(), changed_count="count_if(changed)")
-    return stack([hits, every_rule]).groupBy("rule_no").agg(*counts)
 
 
 def kind_transitions(classified: DataFrame) -> DataFrame:
     """How many transactions each kind rule moved from which kind to which."""
-    move = named(
-        rule="kind_rule",
-        kind_before="coalesce(transaction_kind_before, 'missing')",
-        kind_after="coalesce(transaction_kind, 'missing')",
-    )
-    return classified.groupBy(*move).agg(*named(row_count="count(*)", amount=total()))
-
-
-def scope_problem(policy: Policy = DEFAULT_POLICY) -> str:
-    """Why the typed stage drops a Silver row, null if it keeps it."""
-    early = f"{read_date('txn_date')} < {literal(policy.window_start)}"
-    cases = [
-        ("txn_date IS NULL", "'missing_date'"),
-        (f"NOT {early}", "NULL"),
-        (early, "'before_window'"),
-    ]
-    return first_match(cases, "'unreadable_date'")
-
-
-def undated(silver: DataFrame) -> DataFrame:
-    """The Silver rows without a readable date, whole, with the reason."""
-    rows = silver.where(f"{read_date('txn_date')} IS NULL")
-    return rows.selectExpr("*", f"{scope_problem()} AS reason")
-
-
-def scope_reject_counts(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Rows and money that the typed stage drops, per run and reason."""
-    keys = named(run_id="coalesce(run_id, 'missing')", reason=scope_problem(policy))
-    return (
-        silver.where(f"({read_date('txn_date')} >= {literal(policy.window_start)}) IS NOT TRUE")
-        .groupBy(*keys)
-        .agg(*named(row_count="count(*)", amount=total("abs(amount)")))
+    moves = classified.groupBy(
+        F.col("kind_rule").alias("rule"),
+        F.coalesce("transaction_kind_before", F.lit("missing")).alias("kind_before"),
+        F.coalesce("transaction_kind", F.lit("missing")).alias("kind_after"),
     )
+    return moves.agg(row_count().alias("row_count"), total().alias("amount"))
 
 
 def spend_bridge(
@@ -106,30 +87,28 @@ def spend_bridge(
     All in-scope rows start out as duplicates, and each kept copy is then moved to its own bucket.
     Numbering the copies instead would send all of a placeholder id's rows to one task.
     """
-    early = f"day < {literal(policy.window_start)}"
-    scope = first_match([("day IS NULL", "'no_date'"), (early, "'before_window'")], "'duplicate'")
+
+    def entry(bucket: Column, sign: int) -> list[Column]:
+        return named(bucket=bucket, rows=F.lit(sign), money=F.col("amount_abs") * sign)
+
+    day, duplicate = F.col("day"), F.lit("duplicate")
+    scope = F.when(F.isnull(day), "no_date").when(day < policy.window_start, "before_window")
     loaded = (
-        silver.where(IS_EXPENSE)
-        .selectExpr(f"{read_date('txn_date')} AS day", "abs(amount) AS money")
-        .selectExpr(
-            f"coalesce({month_of('day')}, 'unknown') AS {MONTH}",
-            f"{scope} AS bucket",
-            "1 AS rows",
-            "money",
-        )
-    )
-    fate = first_match(
-        [(IS_INFLOW, "'inflow'"), ("NOT is_spend_target", "'not_spend_target'")], "'real_spend'"
+        silver.where(is_kind("expense"))
+        .select(read_date("txn_date").alias("day"), F.abs("amount").alias("amount_abs"))
+        .select(month_of(day).alias(MONTH), *entry(scope.otherwise(duplicate), +1))
+        .fillna({MONTH: "unknown"})
     )
-    move = as_rows(
-        [
-            {"bucket": "'duplicate'", "rows": "-1", "money": "-amount_abs"},
-            {"bucket": fate, "rows": "1", "money": "amount_abs"},
-        ]
+    fate = (
+        F.when(is_inflow(), "inflow")
+        .when(~F.col("is_spend_target"), "not_spend_target")
+        .otherwise("real_spend")
     )
+    move = F.array(F.struct(*entry(duplicate, -1)), F.struct(*entry(fate, +1)))
+    kept = deduped.where(is_kind("expense")).select(MONTH, F.inline(move))
     return (
-        stack([loaded, deduped.where(IS_EXPENSE).selectExpr(MONTH, move)])
+        stack([loaded, kept])
         .groupBy(MONTH, "bucket")
-        .agg(*named(row_count="sum(rows)", amount=total("money")))
+        .agg(F.sum("rows").alias("row_count"), total("money").alias("amount"))
         .where("row_count > 0")
     )

@@ -1,28 +1,23 @@
 """The acceptance gate: ten checks that judge a build, as a whole or household by household.
 
-Each table is first reduced to a few rows of evidence. These are stacked and aggregated once, so the
-gate needs no join and no check has a pass of its own over the ledger.
+What is judged is first reduced to a few rows of evidence per month. These are stacked and
+aggregated once, so the gate needs no join and no check has a pass of its own over the ledger.
 """
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from hearthbook.functions.expressions import (
-    as_rows,
-    first_match,
-    literal,
-    look_up,
-    named,
-    one_of,
-    over,
-    total,
-)
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hearthbook.functions.choices import look_up
+from hearthbook.functions.measures import named, row_count, sums, total
+from hearthbook.functions.reuse import built_once
 from hearthbook.functions.transactions import qa_issue
-from hearthbook.operators import gold
+from hearthbook.operators import households
 from hearthbook.operators.groups import stack
-from hearthbook.operators.households import with_household
+from hearthbook.operators.ledger_checks import duplicate_key_count
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import (
@@ -35,161 +30,187 @@ from hearthbook.vocabulary import (
     UNCLASSIFIED,
 )
 
-MONTH_METRIC = "min_year_month"
-UNCLASSIFIED_SPEND = total("spend_amount", one_of("category_lv1", [OTHER, UNCLASSIFIED]))
-STATUS_COUNTS = tuple(
-    f"count_if(status = '{status}') AS {status.lower()}_count"
-    for status in ("FAIL", "WARN", "PASS")
-)
-
+STATUSES = ("FAIL", "WARN", "PASS")
 
-@dataclass(frozen=True)
-class Check:
-    """Passes if ``observed``, an aggregate of the evidence, meets ``limit``. Null does not."""
+_MONTH_METRIC = "min_year_month"
+_SHARE_METRIC = "max_unclassified_share"
 
-    check_id: str
-    metric: str
-    observed: str
-    limit: str
-    severity: str = "FAIL"
+# The ids and metric names that dashboards know the checks by.
+METRICS = {
+    "A1_scope_min_month": _MONTH_METRIC,
+    "B1_duplicate_keys": "duplicate_keys",
+    "C1_inflow_expense_anomaly": "rows",
+    "C2_excluded_kind_spend": "rows",
+    "D2_cashflow_formula": "mismatch_months",
+    "E1_unclassified_ratio_le_20pct": _SHARE_METRIC,
+    "F1_review_queue_le_20": "max_monthly_review_count",
+    "F2_owner_coverage_check": "min_owner_scope_count",
+    "X1_data_completeness_presence": "distinct_status",
+    "X2_spend_scale_sanity": "months_over_5m",
+}
 
 
-def checks(policy: Policy = DEFAULT_POLICY) -> tuple[Check, ...]:
-    """The ten checks, under the ids and metric names that dashboards know them by."""
-    return (
-        Check("A1_scope_min_month", MONTH_METRIC, "min(month)", f">= {policy.window_start:%Y%m}"),
-        Check("B1_duplicate_keys", "duplicate_keys", total("repeated_keys"), "= 0"),
-        Check("C1_inflow_expense_anomaly", "rows", total("inflow_expenses"), "= 0"),
-        Check("C2_excluded_kind_spend", "rows", total("false_spend"), "= 0"),
-        Check(
-            "D2_cashflow_formula",
-            "mismatch_months",
-            "count_if(net_cashflow != income_amount - real_spend_amount)",
-            "= 0",
-        ),
-        Check(
-            "E1_unclassified_ratio_le_20pct",
-            "max_unclassified_share",
-            "max(if(month_spend = 0, 0, unclassified_spend / month_spend))",
-            f"<= {literal(policy.max_unclassified_share)}",
-        ),
-        Check(
-            "F1_review_queue_le_20",
-            "max_monthly_review_count",
-            "max(reviews)",
-            f"<= {literal(policy.max_monthly_reviews)}",
-        ),
-        Check("F2_owner_coverage_check", "min_owner_scope_count", "min(owners)", ">= 1"),
-        Check("X1_data_completeness_presence", "distinct_status", total("statuses"), ">= 1"),
-        Check(
-            "X2_spend_scale_sanity",
-            "months_over_5m",
-            f"count_if(real_spend_amount > {literal(policy.max_monthly_spend)})",
-            "= 0",
-            severity="WARN",
-        ),
-    )
+@dataclass(frozen=True)
+class Check:
+    """Passes if ``observed``, an aggregate of the evidence, ``meets`` the limit. Null does not."""
+
+    observed: Column
+    meets: Callable[[Column, float], Column] = operator.eq
+    limit: float = 0
+    otherwise: str = "FAIL"
+
+
+@built_once
+def checks(policy: Policy) -> dict[str, Check]:
+    """The ten checks, by the code that their ids start with."""
+    first_month = F.replace(F.min(MONTH), F.lit("-"))
+    spend = F.col("real_spend_amount")
+    wrong_net = F.col("net_cashflow") != F.col("income_amount") - spend
+    known_spend = F.col("known_spend")
+    unclassified_share = F.when(known_spend == 0, 0).otherwise(F.col("unclassified") / known_spend)
+    return {
+        "A1": Check(first_month, operator.ge, int(f"{policy.window_start:%Y%m}")),
+        "B1": Check(total("duplicate_key_count")),
+        "C1": Check(total("inflow_expenses")),
+        "C2": Check(total("false_spend")),
+        "D2": Check(F.count_if(wrong_net)),
+        "E1": Check(F.max(unclassified_share), operator.le, policy.max_unclassified_share),
+        "F1": Check(F.nullifzero(F.max("review_count")), operator.le, policy.max_monthly_reviews),
+        "F2": Check(F.min(F.nullifzero("owners")), operator.ge, 1),
+        "X1": Check(total("statuses"), operator.ge, 1),
+        "X2": Check(F.count_if(spend > policy.max_monthly_spend), otherwise="WARN"),
+    }
 
 
 def judge_build(
     ledger: DataFrame, tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Ten verdicts on a stored ledger and the Gold tables that were written from it."""
-    repeated = ledger.groupBy(KEY).count().selectExpr("count_if(count > 1) AS repeated_keys")
-    return _verdicts([repeated, *_evidence(ledger, tables, [])], [], policy)
 
+    def per_month(table: str, **facts: Column) -> DataFrame:
+        return tables[table].groupBy(MONTH).agg(*named(**facts))
+
+    evidence = [
+        duplicate_key_count(ledger),
+        ledger.agg(F.min(MONTH).alias(MONTH), *named(**_defect_counts())),
+        tables["monthly_cashflow"],
+        per_month("monthly_spend_by_category", **_category_spend(F.col("spend_amount"))),
+        per_month("review_queue_count", review_count=F.sum("review_count")),
+        per_month("monthly_spend_by_owner", owners=row_count()),
+        _statuses(tables["data_completeness"]),
+    ]
+    return _verdicts(evidence, [], policy)
 
-def household_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """All that the households' gate and report need, taken from the ledger in one pass and stored."""
-    numbered = ledger.selectExpr("*", f"row_number() {over([KEY], ['run_id DESC'])} AS copy_no")
-    per_account = gold.monthly_totals(
-        numbered, ["source_name"], repeated_keys="count_if(copy_no = 2)"
-    )
-    return materialize(with_household(per_account, accounts))
+
+def household_totals(
+    ledger: DataFrame, accounts: DataFrame, with_report: bool = False
+) -> DataFrame:
+    """All that the households' gate needs, taken from the ledger in one pass and stored.
+
+    ``with_report`` splits the totals by category too, for ``households.report_from_totals``.
+    """
+    is_spend = F.col("is_spend_target")
+    copy_no = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("run_id")))
+    keys = [
+        *(households.report_keys() if with_report else [MONTH]),
+        F.when(is_spend, F.coalesce("owner_scope", F.lit("unknown"))).alias("spend_owner"),
+        "data_completeness_status",
+    ]
+    measures = {
+        **households.report_measures(),
+        **_defect_counts(),
+        **_category_spend(F.when(is_spend, F.col("amount_abs"))),
+        "duplicate_key_count": F.count_if(F.col("copy_no") == 2),
+    }
+    numbered = ledger.withColumn("copy_no", copy_no)
+    return materialize(households.account_sums(numbered, accounts, keys, measures))
 
 
 def judge_households(
     totals: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Ten verdicts for every registered household, also for those without a transaction."""
-    evidence = _evidence(totals, gold.monthly_tables(totals, [HOUSEHOLD]), [HOUSEHOLD])
-    everyone = [accounts.select(HOUSEHOLD), totals.select(HOUSEHOLD, "repeated_keys")]
-    return _verdicts([*everyone, *evidence], [HOUSEHOLD], policy).drop("metric")
+    money = ["income_amount", "real_spend_amount", "known_spend", "unclassified"]
+    counts = ["duplicate_key_count", "inflow_expenses", "false_spend", "review_count"]
+    months = (
+        totals.groupBy(HOUSEHOLD, MONTH)
+        .agg(*sums(money + counts), F.count_distinct("spend_owner").alias("owners"))
+        .withColumn("net_cashflow", F.col("income_amount") - F.col("real_spend_amount"))
+    )
+    evidence = [accounts.select(HOUSEHOLD), months, _statuses(totals, HOUSEHOLD)]
+    return _verdicts(evidence, [HOUSEHOLD], policy).drop("metric")
+
+
+def failed_checks(household_verdicts: DataFrame) -> DataFrame:
+    """Per household, the ids of its failing checks, ten at most, as one text."""
+    failing = F.collect_list(F.when(F.col("status") == "FAIL", F.col("check_id")))
+    listing = F.array_join(F.sort_array(failing), ",")
+    return household_verdicts.groupBy(HOUSEHOLD).agg(listing.alias("failed_checks"))
 
 
 def to_record(verdicts: DataFrame) -> DataFrame:
     """The verdicts as they are stored: one time for all, and the detail as ``metric=value``."""
-    whole = "string(bigint(observed))"
-    value = first_match(
-        [
-            (f"metric = '{MONTH_METRIC}'", f"concat(left({whole}, 4), '-', right({whole}, 2))"),
-            ("endswith(metric, '_share')", "string(observed)"),
-        ],
-        whole,
+    metric, observed = F.col("metric"), F.col("observed")
+    digits = observed.cast("bigint").cast("string")
+    value = (
+        F.when(metric == _MONTH_METRIC, F.overlay(digits, F.lit("-"), pos=5, len=0))
+        .when(metric == _SHARE_METRIC, observed.cast("string"))
+        .otherwise(digits)
     )
-    return verdicts.selectExpr(
-        "current_timestamp() AS checked_at",
+    return verdicts.select(
+        F.current_timestamp().alias("checked_at"),
         "check_id",
         "status",
-        f"concat(metric, '=', {value}) AS detail",
+        F.concat(metric, F.lit("="), value).alias("detail"),
     )
 
 
 def from_record(record: DataFrame) -> DataFrame:
     """Stored verdicts with their observed values as numbers again."""
-    metrics = {check.check_id: check.metric for check in checks()}
-    parts = record.selectExpr(
-        "*", f"{look_up('check_id', metrics)} AS metric", "split_part(detail, '=', 2) AS value"
+    metric, value = look_up("check_id", METRICS), F.substring_index("detail", "=", -1)
+    number = F.when(metric == _MONTH_METRIC, F.replace(value, F.lit("-"))).otherwise(value)
+    return record.select(
+        "check_id", "status", metric.alias("metric"), number.cast("double").alias("observed")
     )
-    number = f"double(if(metric = '{MONTH_METRIC}', replace(value, '-'), value))"
-    return parts.selectExpr("check_id", "status", "metric", f"{number} AS observed")
 
 
-def failed_checks(household_verdicts: DataFrame) -> DataFrame:
-    """Per household, the ids of its failing checks as one text, empty if it has none."""
-    failing = "collect_list(if(status = 'FAIL', check_id, NULL))"
-    listing = named(failed_checks=f"array_join(sort_array({failing}), ',')")
-    return household_verdicts.groupBy(HOUSEHOLD).agg(*listing)
-
-
-def _evidence(
-    ledger: DataFrame, tables: Mapping[str, DataFrame], by: Sequence[str]
-) -> list[DataFrame]:
-    def per_month(rows: DataFrame, **facts: str) -> DataFrame:
-        return rows.groupBy(*by, MONTH).agg(*named(**facts))
-
-    def rows_with(issue: str) -> str:
-        return gold.transaction_count(ledger, f"{qa_issue()} = {literal(issue)}")
-
-    statuses = tables["data_completeness"].select(*by, "data_completeness_status").distinct()
-    return [
-        per_month(
-            ledger,
-            month=f"int(replace({MONTH}, '-'))",
-            inflow_expenses=rows_with(INFLOW_AS_EXPENSE),
-            false_spend=rows_with(NON_SPEND_AS_SPEND),
-        ),
-        tables["monthly_cashflow"],
-        per_month(
-            tables["monthly_spend_by_category"],
-            month_spend="sum(spend_amount)",
-            unclassified_spend=UNCLASSIFIED_SPEND,
-        ),
-        per_month(tables["review_queue_count"], reviews="sum(review_count)"),
-        per_month(tables["monthly_spend_by_owner"], owners="count(*)"),
-        statuses.selectExpr(*by, "1 AS statuses"),
-    ]
+@built_once
+def _defect_counts() -> dict[str, Column]:
+    return {
+        "inflow_expenses": F.count_if(qa_issue() == INFLOW_AS_EXPENSE),
+        "false_spend": F.count_if(qa_issue() == NON_SPEND_AS_SPEND),
+    }
+
+
+def _category_spend(spend: Column) -> dict[str, Column]:
+    """``known_spend`` stays null for a month without any amount, which then has no share."""
+    says_nothing = F.col("category_lv1").isin(OTHER, UNCLASSIFIED)
+    return {"known_spend": F.sum(spend), "unclassified": total(spend, where=says_nothing)}
+
+
+def _statuses(rows: DataFrame, *by: str) -> DataFrame:
+    return rows.select(*by, "data_completeness_status").distinct().withColumn("statuses", F.lit(1))
 
 
 def _verdicts(evidence: Sequence[DataFrame], by: Sequence[str], policy: Policy) -> DataFrame:
-    observed = {check.check_id: f"double({check.observed})" for check in checks(policy)}
-    verdicts = as_rows(
-        {
-            "check_id": literal(check.check_id),
-            "status": f"if({check.check_id} {check.limit}, 'PASS', {literal(check.severity)})",
-            "metric": literal(check.metric),
-            "observed": check.check_id,
-        }
-        for check in checks(policy)
+    observations = [check.observed.cast("double") for check in checks(policy).values()]
+    return (
+        stack(evidence)
+        .groupBy(*by)
+        .agg(*named(**dict(zip(checks(policy), observations))))
+        .select(*by, F.inline(_verdict_list(policy)))
     )
-    return stack(evidence).groupBy(*by).agg(*named(**observed)).selectExpr(*by, verdicts)
+
+
+@built_once
+def _verdict_list(policy: Policy) -> Column:
+    verdicts = []
+    for check_id, metric in METRICS.items():
+        code = check_id.partition("_")[0]
+        check, observed = checks(policy)[code], F.col(code)
+        status = F.when(check.meets(observed, check.limit), "PASS").otherwise(check.otherwise)
+        fields = named(
+            check_id=F.lit(check_id), status=status, metric=F.lit(metric), observed=observed
+        )
+        verdicts.append(F.struct(*fields))
+    return F.array(*verdicts)

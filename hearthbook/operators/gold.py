@@ -1,100 +1,76 @@
-"""The seven Gold tables that dashboards read, and the small reports on top of them.
+"""The seven Gold tables that dashboards read, and two small monthly reports beside them."""
 
-The monthly tables take the ledger, or its ``monthly_totals``. ``by`` names further key columns,
-such as the household.
-"""
+from collections.abc import Callable
+from typing import NamedTuple
 
-from collections.abc import Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from hearthbook.functions.expressions import columns, literal, named, share, total
-from hearthbook.functions.transactions import IS_INCOME, IS_REAL_SPEND, queue_reason
+from hearthbook.functions.measures import row_count, share, total
+from hearthbook.functions.transactions import is_kind, is_real_spend, queue_reason
 from hearthbook.operators.groups import leaders
 from hearthbook.vocabulary import MONTH, OTHER, UNCLASSIFIED
 
-# Each Gold table with the column that carries its main figure.
-HEADLINE_FIGURES = {
-    "monthly_cashflow": "net_cashflow",
-    "monthly_spend_by_category": "spend_amount",
-    "monthly_spend_by_owner": "spend_amount",
-    "monthly_savings_estimate": "estimated_savings",
-    "data_completeness": "row_count",
-    "review_queue_count": "review_count",
-    "review_queue_detail": "amount_abs",
-}
-TABLE_NAMES = tuple(HEADLINE_FIGURES)
-
 # What a person sees of a transaction in the review queue.
 REVIEW_COLUMNS = (
-    *(MONTH, "txn_date", "source_name", "source_type", "owner_scope", "direction"),
-    *("transaction_kind", "amount_abs", "merchant_raw", "description_raw", "review_reason"),
+    MONTH,
+    "txn_date",
+    "source_name",
+    "source_type",
+    "owner_scope",
+    "direction",
+    "transaction_kind",
+    "amount_abs",
+    "merchant_raw",
+    "description_raw",
+    "review_reason",
     "run_id",
 )
 
-# Every ledger column by which a monthly table or an acceptance check groups or filters.
-_TRAITS = (
-    *(MONTH, "transaction_kind", "direction", "is_spend_target", "category_lv1", "category_lv2"),
-    *("owner_scope", "data_completeness_status", "needs_review_flag", "review_reason"),
-)
-
-
-def monthly_totals(ledger: DataFrame, by: Sequence[str] = (), **measures: str) -> DataFrame:
-    """The ledger summed as far as the monthly tables allow, so that one pass serves them all."""
-    sums = named(amount_abs="sum(amount_abs)", txn_count="count(*)", **measures)
-    return ledger.groupBy(*by, *_TRAITS).agg(*sums)
-
-
-def transaction_count(rows: DataFrame, where: str | None = None) -> str:
-    """Aggregate: how many transactions the rows of a ledger or of its totals stand for."""
-    return total("txn_count" if "txn_count" in rows.columns else "1L", where)
-
 
-def cashflow(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cashflow(ledger: DataFrame) -> DataFrame:
     """Income, real spend and their difference per month.
 
     Rows of other kinds add 0, so a sum is null only if every row belongs to it and lacks an amount.
     """
-    sums = named(
-        income_amount=f"sum(if({IS_INCOME}, amount_abs, 0))",
-        real_spend_amount=f"sum(if({IS_REAL_SPEND}, amount_abs, 0))",
+
+    def sum_of(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("amount_abs")).otherwise(0))
+
+    income, spend = sum_of(is_kind("income")), sum_of(is_real_spend())
+    return ledger.groupBy(MONTH).agg(
+        income.alias("income_amount"),
+        spend.alias("real_spend_amount"),
+        (income - spend).alias("net_cashflow"),
     )
-    net = columns(net_cashflow="income_amount - real_spend_amount")
-    return ledger.groupBy(*by, MONTH).agg(*sums).withColumns(net)
 
 
-def savings_estimate(monthly_cashflow: DataFrame) -> DataFrame:
+def savings_estimate(ledger: DataFrame) -> DataFrame:
     """Savings, taken conservatively as net cashflow: investing is neither spend nor saving."""
-    return monthly_cashflow.withColumnRenamed("net_cashflow", "estimated_savings")
+    return cashflow(ledger).withColumnRenamed("net_cashflow", "estimated_savings")
 
 
-def spend_by_category(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def spend_by_category(ledger: DataFrame) -> DataFrame:
     """Real spend per month and two-level category."""
-    return _spend_by(
-        ledger,
-        by,
-        category_lv1=f"coalesce(category_lv1, {literal(OTHER)})",
-        category_lv2=f"coalesce(category_lv2, {literal(UNCLASSIFIED)})",
-    )
+    return _spend_by(ledger, category_lv1=OTHER, category_lv2=UNCLASSIFIED)
 
 
-def spend_by_owner(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def spend_by_owner(ledger: DataFrame) -> DataFrame:
     """Real spend per month and owner scope."""
-    return _spend_by(ledger, by, owner_scope="coalesce(owner_scope, 'unknown')")
+    return _spend_by(ledger, owner_scope="unknown")
 
 
-def completeness(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def completeness(ledger: DataFrame) -> DataFrame:
     """Transactions of every kind per month and completeness status, null being a status too."""
-    statuses = ledger.groupBy(*by, MONTH, "data_completeness_status")
-    return statuses.agg(*named(row_count=transaction_count(ledger)))
+    return ledger.groupBy(MONTH, "data_completeness_status").agg(row_count().alias("row_count"))
 
 
-def review_counts(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def review_counts(ledger: DataFrame) -> DataFrame:
     """Flagged transactions per month and reason."""
     return (
         ledger.where("needs_review_flag")
-        .groupBy(*by, MONTH, *named(review_reason=queue_reason()))
-        .agg(*named(review_count=transaction_count(ledger)))
+        .groupBy(MONTH, queue_reason().alias("review_reason"))
+        .agg(row_count().alias("review_count"))
     )
 
 
@@ -103,45 +79,53 @@ def review_detail(ledger: DataFrame) -> DataFrame:
     return ledger.where("needs_review_flag").selectExpr(*REVIEW_COLUMNS)
 
 
-def monthly_tables(ledger: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The six aggregated Gold tables by name."""
-    monthly_cashflow = cashflow(ledger, by)
-    return {
-        "monthly_cashflow": monthly_cashflow,
-        "monthly_spend_by_category": spend_by_category(ledger, by),
-        "monthly_spend_by_owner": spend_by_owner(ledger, by),
-        "monthly_savings_estimate": savings_estimate(monthly_cashflow),
-        "data_completeness": completeness(ledger, by),
-        "review_queue_count": review_counts(ledger, by),
-    }
+class GoldTable(NamedTuple):
+    """How a Gold table is made from the ledger, and the column that carries its main figure."""
+
+    build: Callable[[DataFrame], DataFrame]
+    headline: str
 
 
-def all_tables(ledger: DataFrame) -> dict[str, DataFrame]:
-    """All seven Gold tables by name. Each reads the ledger, so pass a stored one."""
-    return {**monthly_tables(ledger), "review_queue_detail": review_detail(ledger)}
+TABLES = {
+    "monthly_cashflow": GoldTable(cashflow, "net_cashflow"),
+    "monthly_spend_by_category": GoldTable(spend_by_category, "spend_amount"),
+    "monthly_spend_by_owner": GoldTable(spend_by_owner, "spend_amount"),
+    "monthly_savings_estimate": GoldTable(savings_estimate, "estimated_savings"),
+    "data_completeness": GoldTable(completeness, "row_count"),
+    "review_queue_count": GoldTable(review_counts, "review_count"),
+    "review_queue_detail": GoldTable(review_detail, "amount_abs"),
+}
 
 
 def top_category(ledger: DataFrame) -> DataFrame:
     """The broad category with the most spend in each month, and its share of the month."""
-    spend = ledger.where(IS_REAL_SPEND)
-    return leaders(spend, [MONTH], "category_lv1", {"spend_amount": total()}, 1).select(
+    spend = ledger.where(is_real_spend())
+    return leaders(spend, [MONTH], "category_lv1", {"spend_amount": total()}, limit=1).select(
         MONTH,
         "category_lv1",
         "spend_amount",
-        *named(spend_share=share("spend_amount", "group_total")),
+        share("spend_amount", "group_total").alias("spend_share"),
     )
 
 
 def kind_distribution(ledger: DataFrame) -> DataFrame:
     """Transactions and money per month, kind and direction."""
-    keys = named(
-        transaction_kind="coalesce(transaction_kind, 'missing')",
-        direction="coalesce(lower(direction), 'missing')",
+    return (
+        ledger.withColumn("direction", F.lower("direction"))
+        .fillna("missing", ["transaction_kind", "direction"])
+        .groupBy(MONTH, "transaction_kind", "direction")
+        .agg(
+            row_count().alias("row_count"),
+            total("amount_abs").alias("amount_abs"),
+            total("amount_signed").alias("amount_signed"),
+        )
     )
-    sums = named(row_count="count(*)", amount_abs=total(), amount_signed=total("amount_signed"))
-    return ledger.groupBy(MONTH, *keys).agg(*sums)
 
 
-def _spend_by(ledger: DataFrame, by: Sequence[str], **keys: str) -> DataFrame:
-    groups = ledger.where(IS_REAL_SPEND).groupBy(*by, MONTH, *named(**keys))
-    return groups.agg(*named(spend_amount="sum(amount_abs)"))
+def _spend_by(ledger: DataFrame, **keys_with_defaults: str) -> DataFrame:
+    return (
+        ledger.where(is_real_spend())
+        .fillna(keys_with_defaults)
+        .groupBy(MONTH, *keys_with_defaults)
+        .agg(F.sum("amount_abs").alias("spend_amount"))
+    )

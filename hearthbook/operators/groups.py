@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import columns, named, over
+from hearthbook.functions.measures import named
 
 # The most pieces that one group is cut into when its rows meet a summary of it; a power of two.
 SALTS = 4096
@@ -23,24 +24,26 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int, rank: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark plans a filtered ``row_number`` as a group limit on both sides of the shuffle, so each
     task sends at most ``limit`` rows of a group, however many it holds.
     """
-    numbered = rows.selectExpr("*", f"row_number() {over(group, order)} AS {rank}")
-    return numbered.where(f"{rank} <= {limit}")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
 
 def leaders(
-    rows: DataFrame, group: Sequence[str], item: str, measures: Mapping[str, str], limit: int
+    rows: DataFrame, group: Sequence[str], item: str, measures: Mapping[str, Column], limit: int
 ) -> DataFrame:
     """The ``limit`` items of each group with the largest first measure, ties going by name.
 
@@ -49,12 +52,13 @@ def leaders(
     """
     size = next(iter(measures))
     totals = rows.groupingSets([[*group, item], [*group]], *group, item).agg(
-        *named(**measures, _is_total=f"grouping({item})")
+        *named(**measures), F.grouping(item).alias("_is_total")
     )
-    order = ["_is_total DESC", f"{size} DESC", item]
+    order = [F.desc("_is_total"), F.desc(size), item]
+    group_total = F.first(size).over(Window.partitionBy(*group).orderBy(*order))
     return (
         top_per_group(totals, group, order, limit + 1, "rank")
-        .withColumns(columns(group_total=f"first({size}) {over(group, order)}", rank="rank - 1"))
+        .withColumns({"group_total": group_total, "rank": F.col("rank") - 1})
         .where("rank > 0")
         .drop("_is_total")
     )
@@ -64,22 +68,20 @@ def with_group_summary(
     rows: DataFrame,
     group: Sequence[str],
     member: str,
-    summary: Mapping[str, str],
-    having: str = "true",
+    summary: Mapping[str, Column],
+    having: Column | None = None,
 ) -> DataFrame:
     """Give each row aggregates of its group, and keep only groups that satisfy ``having``.
 
     A window would pull a whole group into one task. Here the summary is pre-aggregated, and joined
     back on the group and a salt taken from ``member``. It is copied only to the salts that occur,
-    at most ``SALTS``, so small groups pay next to nothing. The group columns must not be null.
+    at most ``SALTS``. ``rows`` is read twice, and its group columns must not be null.
     """
-    salted = rows.selectExpr("*", f"hash({member}) & {SALTS - 1} AS _salt")
-    per_salt = (
-        salted.groupBy(*group)
-        .agg(*named(**summary, _salt="collect_set(_salt)"))
-        .where(having)
-        .withColumns(columns(_salt="explode(_salt)"))
-    )
+    salted = rows.withColumn("_salt", F.hash(member).bitwiseAND(SALTS - 1))
+    summaries = salted.groupBy(*group).agg(*named(**summary), F.collect_set("_salt").alias("_salt"))
+    if having is not None:
+        summaries = summaries.where(having)
+    per_salt = summaries.withColumn("_salt", F.explode("_salt"))
     return salted.join(per_salt, [*group, "_salt"]).drop("_salt")
 
 
@@ -87,7 +89,7 @@ def with_previous(
     rows: DataFrame,
     group: Sequence[str],
     position: str,
-    value: str,
+    value: Column,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` at an earlier position of the row's group.
@@ -95,19 +97,24 @@ def with_previous(
     A group is cut into blocks of positions. Rows look back within their block, and otherwise take
     what a second window, over one row per block, carries in from the blocks before.
     """
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def last_before(partition: Sequence[str], order: str) -> Column:
+        in_order = Window.partitionBy(*partition).orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("_value", ignorenulls=True).over(earlier)
+
     block = [*group, "_block"]
-    blocked = rows.withColumns(columns(_block=f"floor({position} / {block_size})", _value=value))
+    blocked = rows.withColumns({"_block": F.floor(F.col(position) / block_size), "_value": value})
     carried = (
         blocked.groupBy(*block)
-        .agg(*named(_last=f"max_by(_value, if(_value IS NULL, NULL, {position}))"))
-        .select(*block, *named(_value=f"last(_last, true) {over(group, ['_block'], earlier)}"))
+        .agg(F.max_by("_value", F.when(F.isnotnull("_value"), F.col(position))).alias("_value"))
+        .withColumn("_value", last_before(group, "_block"))
         .where("_value IS NOT NULL")
     )
     # A carried row has no position, so it sorts first in its block.
     return (
         stack([blocked, carried])
-        .withColumns(columns(previous=f"last(_value, true) {over(block, [position], earlier)}"))
-        .where(f"{position} IS NOT NULL")
+        .withColumn("previous", last_before(block, position))
+        .where(F.isnotnull(position))
         .drop("_block", "_value")
     )

@@ -8,26 +8,30 @@ the calendar bounds what one task sees of a household.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_number, month_of
-from hearthbook.functions.expressions import (
-    columns,
-    first_match,
-    literal,
-    named,
-    one_of,
-    over,
-    share,
-    total,
-)
-from hearthbook.functions.transactions import IS_COMPLETE, IS_INCOME, IS_OUTFLOW, PAYEE
-from hearthbook.operators.gold import monthly_totals
+from hearthbook.functions.measures import named, row_count, share, sums, total
+from hearthbook.functions.reuse import built_once
+from hearthbook.functions.transactions import is_complete, is_kind, is_outflow, payee
 from hearthbook.operators.groups import leaders
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
 
-INCOME = total(where=IS_INCOME)
-SPEND = total(where="is_spend_target")
+_REPORT_MONEY = ("income_amount", "real_spend_amount", "family_spend", "personal_spend")
+_REPORT_COUNTS = ("txn_count", "review_count", "incomplete_count")
+
+
+@built_once
+def income() -> Column:
+    """Aggregate: the income among ledger rows."""
+    return total(where=is_kind("income"))
+
+
+@built_once
+def spend() -> Column:
+    """Aggregate: the real spend among ledger rows."""
+    return total(where=F.col("is_spend_target"))
 
 
 def with_household(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -35,18 +39,28 @@ def with_household(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.join(accounts.select("source_name", HOUSEHOLD), "source_name")
 
 
+def account_sums(
+    rows: DataFrame,
+    accounts: DataFrame,
+    keys: Sequence[Column | str],
+    measures: Mapping[str, Column],
+) -> DataFrame:
+    """Aggregates per registered account and ``keys``, each with the account's household."""
+    return with_household(rows.groupBy("source_name", *keys).agg(*named(**measures)), accounts)
+
+
 def household_sums(
-    rows: DataFrame, accounts: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
+    rows: DataFrame, accounts: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Additive aggregates per household and ``keys``."""
-    per_account = rows.groupBy("source_name", *keys).agg(*named(**measures))
-    return with_household(per_account, accounts).groupBy(HOUSEHOLD, *keys).agg(*_summed(measures))
+    per_account = account_sums(rows, accounts, keys, measures)
+    return per_account.groupBy(HOUSEHOLD, *keys).agg(*sums(measures))
 
 
 def monthly_cashflow(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Income, spend, their difference, and the number of all and of flagged transactions."""
-    money = {"income_amount": INCOME, "real_spend_amount": SPEND}
-    counts = {"txn_count": "count(*)", "review_count": "count_if(needs_review_flag)"}
+    money = {"income_amount": income(), "real_spend_amount": spend()}
+    counts = {"txn_count": row_count(), "review_count": F.count_if("needs_review_flag")}
     return household_sums(ledger, accounts, [MONTH], money | counts).selectExpr(
         HOUSEHOLD, MONTH, *money, "income_amount - real_spend_amount AS net_cashflow", *counts
     )
@@ -54,64 +68,72 @@ def monthly_cashflow(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def monthly_report(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """What a household asks of a month: spend and by whom, savings, top category, open points."""
-    return report_from_totals(with_household(monthly_totals(ledger, ["source_name"]), accounts))
+    return report_from_totals(account_sums(ledger, accounts, report_keys(), report_measures()))
+
+
+def report_keys() -> list[Column | str]:
+    """What the ledger is summed by for the monthly report."""
+    return [MONTH, F.when(F.col("is_spend_target"), F.col("category_lv1")).alias("spend_category")]
+
+
+@built_once
+def report_measures() -> dict[str, Column]:
+    """What is summed for the monthly report."""
+    spend_owner = F.when(F.col("is_spend_target"), F.col("owner_scope"))
+    return {
+        "income_amount": income(),
+        "real_spend_amount": spend(),
+        "family_spend": total(where=spend_owner == "family"),
+        "personal_spend": total(where=spend_owner == "personal"),
+        "txn_count": row_count(),
+        "review_count": F.count_if("needs_review_flag"),
+        "incomplete_count": F.count_if(~is_complete()),
+    }
 
 
 def report_from_totals(totals: DataFrame) -> DataFrame:
-    """The monthly report, from ``monthly_totals`` that already have their household."""
-    money = {
-        "income_amount": INCOME,
-        "real_spend_amount": SPEND,
-        "family_spend": total(where="is_spend_target AND owner_scope = 'family'"),
-        "personal_spend": total(where="is_spend_target AND owner_scope = 'personal'"),
-    }
-    counts = {
-        "txn_count": total("txn_count"),
-        "review_count": total("txn_count", "needs_review_flag"),
-        "incomplete_count": total("txn_count", f"NOT {IS_COMPLETE}"),
-    }
-    most_spend = "if(category IS NULL, NULL, struct(-real_spend_amount, category))"
-    conclusions = named(
-        estimated_savings="sum(income_amount) - sum(real_spend_amount)",
-        top_category=f"min_by(category, {most_spend})",
-    )
+    """The monthly report, from ``report_measures`` summed by ``report_keys`` or more finely."""
+    most_spend_first = F.struct(-F.col("real_spend_amount"), "spend_category")
+    top_category = F.min_by("spend_category", F.when(F.isnotnull("spend_category"), most_spend_first))
     return (
-        totals.groupBy(HOUSEHOLD, MONTH, *named(category="if(is_spend_target, category_lv1, NULL)"))
-        .agg(*named(**money, **counts))
+        totals.groupBy(HOUSEHOLD, MONTH, "spend_category")
+        .agg(*sums(_REPORT_MONEY + _REPORT_COUNTS))
         .groupBy(HOUSEHOLD, MONTH)
-        .agg(*_summed(money), *conclusions, *_summed(counts))
+        .agg(
+            *sums(_REPORT_MONEY),
+            (F.sum("income_amount") - F.sum("real_spend_amount")).alias("estimated_savings"),
+            top_category.alias("top_category"),
+            *sums(_REPORT_COUNTS),
+        )
     )
 
 
 def outflow_breakdown(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """All money that left the accounts each month, split into real spend and the other reasons."""
     kinds = ("card_payment", "internal_transfer", "investment", "emoney_transfer", "fee")
-    explained = f"is_spend_target OR {one_of('transaction_kind', kinds)}"
+    explained = F.col("is_spend_target") | F.col("transaction_kind").isin(*kinds)
     parts = {
         "raw_outflow": total(),
-        "real_spend": SPEND,
-        **{kind: total(where=f"transaction_kind = {literal(kind)}") for kind in kinds},
-        "other_outflow": total(where=f"({explained}) IS NOT TRUE"),
+        "real_spend": spend(),
+        **{kind: total(where=is_kind(kind)) for kind in kinds},
+        "other_outflow": total(where=~explained.eqNullSafe(True)),
     }
-    return household_sums(ledger.where(IS_OUTFLOW), accounts, [MONTH], parts)
+    return household_sums(ledger.where(is_outflow()), accounts, [MONTH], parts)
 
 
 def savings_trend(cashflow: DataFrame) -> DataFrame:
     """Savings so far, and spend against the months before. Absent months are not filled in."""
-
-    def months(first: str, last: str) -> str:
-        return over([HOUSEHOLD], ["month_no"], f"RANGE BETWEEN {first} AND {last}")
-
-    month_before = f"max(real_spend_amount) {months('1 PRECEDING', '1 PRECEDING')}"
-    return cashflow.withColumns(columns(month_no=month_number(MONTH))).selectExpr(
+    months = Window.partitionBy(HOUSEHOLD).orderBy("month_no")
+    month_before = F.max("real_spend_amount").over(months.rangeBetween(-1, -1))
+    return cashflow.withColumn("month_no", month_number(MONTH)).select(
         HOUSEHOLD,
         MONTH,
-        "net_cashflow AS estimated_savings",
+        F.col("net_cashflow").alias("estimated_savings"),
         "real_spend_amount",
-        f"sum(net_cashflow) {months('UNBOUNDED PRECEDING', 'CURRENT ROW')} AS cumulative_savings",
-        "try_divide(net_cashflow, income_amount) AS savings_rate",
-        f"real_spend_amount - {month_before} AS spend_change",
-        f"avg(real_spend_amount) {months('2 PRECEDING', 'CURRENT ROW')} AS spend_3m_average",
+        F.sum("net_cashflow").over(months).alias("cumulative_savings"),
+        F.try_divide("net_cashflow", "income_amount").alias("savings_rate"),
+        (F.col("real_spend_amount") - month_before).alias("spend_change"),
+        F.avg("real_spend_amount").over(months.rangeBetween(-2, 0)).alias("spend_3m_average"),
     )
 
 
@@ -120,39 +142,34 @@ def month_to_date(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     days = household_sums(
         ledger.where("is_spend_target"), accounts, ["txn_date"], {"day_spend": total()}
     )
-    # Months lie 100 positions apart. So the 30 positions before a day cover its month and no
-    # other, and the same day number of the month before is 100 back, whether that day exists or not.
-    position = "(year(txn_date) * 12 + month(txn_date)) * 100 + day(txn_date)"
+    # Months lie 100 positions apart. So the 30 positions before a day cover its month and no other,
+    # and the same day number of the month before is 100 back, whether that day exists or not.
+    position = (F.year("txn_date") * 12 + F.month("txn_date")) * 100 + F.day("txn_date")
+    calendar = Window.partitionBy(HOUSEHOLD).orderBy("position")
 
-    def spend_through(back: int) -> str:
-        frame = f"RANGE BETWEEN {back + 30} PRECEDING AND {back} PRECEDING"
-        return f"coalesce(sum(day_spend) {over([HOUSEHOLD], ['position'], frame)}, 0)"
+    def spend_through(offset: int) -> Column:
+        return F.zeroifnull(F.sum("day_spend").over(calendar.rangeBetween(offset - 30, offset)))
 
-    return (
-        days.withColumns(columns(position=position))
-        .withColumns(
-            columns(month_to_date=spend_through(0), previous_month_to_date=spend_through(100))
-        )
-        .drop("position")
-    )
+    so_far = {"month_to_date": spend_through(0), "previous_month_to_date": spend_through(-100)}
+    return days.withColumn("position", position).withColumns(so_far).drop("position")
 
 
 def top_payees(ledger: DataFrame, accounts: DataFrame, limit: int = 5) -> DataFrame:
     """The payees that a household spent most on in each month."""
-    per_account = (
-        ledger.where("is_spend_target")
-        .groupBy("source_name", MONTH, *named(payee=f"coalesce({PAYEE}, 'unknown')"))
-        .agg(*named(spend=total(), purchases="count(*)"))
+    per_account = account_sums(
+        ledger.where("is_spend_target"),
+        accounts,
+        [MONTH, F.coalesce(payee(), F.lit("unknown")).alias("payee")],
+        {"spend": total(), "purchases": row_count()},
     )
-    measures = {"spend_amount": "sum(spend)", "txn_count": "sum(purchases)"}
-    payees = with_household(per_account, accounts)
-    return leaders(payees, [HOUSEHOLD, MONTH], "payee", measures, limit).selectExpr(
+    measures = {"spend_amount": F.sum("spend"), "txn_count": F.sum("purchases")}
+    return leaders(per_account, [HOUSEHOLD, MONTH], "payee", measures, limit).select(
         HOUSEHOLD,
         MONTH,
-        "rank AS payee_rank",
+        F.col("rank").alias("payee_rank"),
         "payee",
         *measures,
-        f"{share('spend_amount', 'group_total')} AS spend_share",
+        share("spend_amount", "group_total").alias("spend_share"),
     )
 
 
@@ -160,54 +177,49 @@ def account_coverage(
     ledger: DataFrame, accounts: DataFrame, first_month: date, last_month: date
 ) -> DataFrame:
     """For each account and each month in which it was open, whether its data is all there."""
-    first, last = (literal(month.replace(day=1)) for month in (first_month, last_month))
+    first, last = (F.lit(month.replace(day=1)) for month in (first_month, last_month))
     open_months = (
-        accounts.selectExpr("*", f"explode(sequence({first}, {last}, INTERVAL 1 MONTH)) AS start")
+        accounts.withColumn("start", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
         .where("(opened_on > last_day(start) OR closed_on < start) IS NOT TRUE")
-        .selectExpr("source_name", f"{month_of('start')} AS {MONTH}", HOUSEHOLD)
+        .select("source_name", month_of(F.col("start")).alias(MONTH), HOUSEHOLD)
     )
     found = ledger.groupBy("source_name", MONTH).agg(
-        *named(found="count(*)", last_txn_date="max(txn_date)", whole=f"every({IS_COMPLETE})")
-    )
-    status = first_match([("whole", "'complete'"), ("NOT whole", "'incomplete'")], "'missing'")
-    return open_months.join(found, ["source_name", MONTH], "left").selectExpr(
-        "source_name",
-        MONTH,
-        HOUSEHOLD,
-        "coalesce(found, 0) AS row_count",
-        "last_txn_date",
-        f"{status} AS status",
+        row_count().alias("row_count"),
+        F.max("txn_date").alias("last_txn_date"),
+        F.when(F.every(is_complete()), "complete").otherwise("incomplete").alias("status"),
     )
+    coverage = open_months.join(found, ["source_name", MONTH], "left")
+    return coverage.fillna({"row_count": 0, "status": "missing"})
 
 
 def unusual_months(
     ledger: DataFrame, accounts: DataFrame, min_months: int = 5, min_score: float = 5
 ) -> DataFrame:
     """Months whose spend lies far above the household's median, in median absolute deviations."""
-    by_size = f"struct(-amount_abs AS rank, {KEY} AS key, amount_abs AS amount)"
-    largest = f"min(if(is_spend_target AND amount_abs IS NOT NULL, {by_size}, NULL))"
-    per_account = ledger.groupBy("source_name", MONTH).agg(*named(spend=SPEND, largest=largest))
-    history, excess = over([HOUSEHOLD]), "(real_spend_amount - median_spend)"
+    expense = F.when(
+        F.col("is_spend_target") & F.isnotnull("amount_abs"),
+        F.struct((-F.col("amount_abs")).alias("largest_first"), KEY, "amount_abs"),
+    )
+    measures = {"real_spend_amount": spend(), "largest": F.min(expense)}
+    history = Window.partitionBy(HOUSEHOLD)
+    excess, deviation = F.col("real_spend_amount") - F.col("median_spend"), F.col("deviation")
     return (
-        with_household(per_account, accounts)
+        account_sums(ledger, accounts, [MONTH], measures)
         .groupBy(HOUSEHOLD, MONTH)
-        .agg(*named(real_spend_amount="sum(spend)", largest="min(largest)"))
-        .selectExpr(
-            "*",
-            f"count(*) {history} AS month_count",
-            f"median(real_spend_amount) {history} AS median_spend",
-        )
-        .selectExpr("*", f"median(abs({excess})) {history} AS deviation")
-        .where(f"month_count >= {literal(min_months)} AND deviation > 0")
-        .where(f"{excess} > {literal(min_score)} * deviation")
-        .selectExpr(
-            *(HOUSEHOLD, MONTH, "real_spend_amount", "median_spend", "deviation"),
-            f"{excess} / deviation AS score",
-            "largest.key AS largest_key",
-            "largest.amount AS largest_amount",
+        .agg(*sums(["real_spend_amount"]), F.min("largest").alias("largest"))
+        .withColumn("month_count", row_count().over(history))
+        .withColumn("median_spend", F.median("real_spend_amount").over(history))
+        .withColumn("deviation", F.median(F.abs(excess)).over(history))
+        .where(F.col("month_count") >= min_months)
+        .where((deviation > 0) & (excess > deviation * min_score))
+        .select(
+            HOUSEHOLD,
+            MONTH,
+            "real_spend_amount",
+            "median_spend",
+            "deviation",
+            (excess / deviation).alias("score"),
+            F.col("largest")[KEY].alias("largest_key"),
+            F.col("largest.amount_abs").alias("largest_amount"),
         )
     )
-
-
-def _summed(measures: Mapping[str, str]) -> list[Column]:
-    return named(**{name: f"sum({name})" for name in measures})

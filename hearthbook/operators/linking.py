@@ -1,9 +1,11 @@
 """Groups that only show through chains: surviving duplicates, related accounts, merchant aliases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import literal, named
+from hearthbook.functions.measures import row_count
 from hearthbook.functions.text import digest, folded
+from hearthbook.functions.transactions import PRINTED_FIELDS
 from hearthbook.operators.components import (
     connected_components,
     edges_between_sharers,
@@ -11,20 +13,17 @@ from hearthbook.operators.components import (
 )
 from hearthbook.operators.groups import stack, with_group_summary
 from hearthbook.operators.households import with_household
+from hearthbook.session import shuffle_partitions
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY
 
-# What stays the same when a transaction is loaded again under another id, kind or sign.
-LOOKALIKE_FIELDS = ("source_name", "txn_date", "amount_abs", "merchant_raw", "description_raw")
-
 
 def duplicate_chains(keyed: DataFrame) -> DataFrame:
     """The keys that stand for the same transaction as another key, with their group."""
-    looks = keyed.selectExpr(KEY, f"struct({', '.join(LOOKALIKE_FIELDS)}) AS look").distinct()
-    labels = connected_components(edges_between_sharers(looks, KEY, "look"))
-    summary = {"group_key": "min(node)", "group_size": "count(*)"}
+    labels = connected_components(edges_between_sharers(_shared_looks(keyed), KEY, "look"))
+    summary = {"group_key": F.min("node"), "group_size": row_count()}
     groups = with_group_summary(labels, ["component"], "node", summary)
-    return groups.selectExpr(f"node AS {KEY}", *summary)
+    return groups.select(F.col("node").alias(KEY), *summary)
 
 
 def linked_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -40,9 +39,9 @@ def linked_accounts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     households = with_household(members, accounts).select("component", HOUSEHOLD).distinct()
     summary = {
-        "group_name": "min(source_name)",
-        "group_size": "count(source_name)",
-        "household_count": f"count({HOUSEHOLD})",
+        "group_name": F.min("source_name"),
+        "group_size": F.count("source_name"),
+        "household_count": F.count(HOUSEHOLD),
     }
     return (
         with_group_summary(stack([members, households]), ["component"], "source_name", summary)
@@ -60,30 +59,59 @@ def merchant_aliases(ledger: DataFrame, min_typo_length: int = 6) -> DataFrame:
     spellings = materialize(
         ledger.where("merchant_raw IS NOT NULL")
         .groupBy("merchant_raw")
-        .agg(*named(txn_count="count(*)"))
+        .agg(row_count().alias("txn_count"))
         .withColumn("form", folded("merchant_raw", separator=""))
         .where("form != ''")
+        .withColumn("node", _shortened(F.col("form")))
     )
-    forms = spellings.where(f"length(form) >= {literal(min_typo_length)}").select("form").distinct()
-    members = with_component(spellings, "form", one_edit_edges(forms, "form"))
+    forms = spellings.where(F.length("form") >= min_typo_length).select("node", "form").distinct()
+    members = with_component(spellings, "node", _one_edit_edges(forms))
+    most_used_first = F.struct(-F.col("txn_count"), "merchant_raw")
     summary = {
-        "canonical_merchant": "min_by(merchant_raw, struct(-txn_count, merchant_raw))",
-        "alias_count": "count(*)",
+        "canonical_merchant": F.min_by("merchant_raw", most_used_first),
+        "alias_count": row_count(),
     }
     groups = with_group_summary(members, ["component"], "merchant_raw", summary)
     return groups.select("merchant_raw", "txn_count", *summary)
 
 
-def one_edit_edges(texts: DataFrame, column: str) -> DataFrame:
-    """Edges that connect all texts which are one inserted, deleted or replaced character apart.
+def _shared_looks(keyed: DataFrame) -> DataFrame:
+    """Each key with a digest of its printed fields, wherever another key may have the same ones.
+
+    Few transactions have a second key. A first pass over 64-bit hashes finds those that may, so the
+    texts of all the others are never shuffled. A collision there only lets a row too many through.
+    """
+    rows = keyed.withColumn("fingerprint", F.xxhash64(*PRINTED_FIELDS))
+    suspects = materialize(
+        rows.groupBy("fingerprint")
+        .agg((F.min(KEY) != F.max(KEY)).alias("is_shared"))
+        .where("is_shared")
+    )
+    look = digest(F.to_json(F.struct(*PRINTED_FIELDS)))
+    looks = rows.join(suspects, "fingerprint", "left_semi").select(KEY, look.alias("look"))
+    return materialize(looks.distinct())
+
+
+def _one_edit_edges(forms: DataFrame) -> DataFrame:
+    """Edges that connect all forms which are one inserted, deleted or replaced character apart.
 
-    Each text is written once with a gap in place of each character, and once with a gap added at
-    each position. Two texts share such a pattern exactly when they are one edit apart, so no pair
-    is ever compared. The gap is a space, which the texts must not hold.
+    Each form is written once with a gap in place of each character, and once with a gap added at
+    each position. Two forms share such a pattern exactly when they are one edit apart, so no pair
+    is ever compared. A pattern has at most one form per letter of the alphabet.
     """
-    head, tail = f"left({column}, int(cut DIV 2))", f"substring({column}, int((cut + 3) DIV 2))"
-    gapped = f"concat({head}, ' ', {tail})"
-    patterns = texts.selectExpr(
-        column, f"explode(sequence(0, 2 * length({column}))) AS cut"
-    ).selectExpr(column, f"{digest(gapped)} AS pattern")
-    return edges_between_sharers(patterns, column, "pattern")
+    head = F.expr("left(form, int(cut DIV 2))")
+    tail = F.expr("substring(form, int((cut + 3) DIV 2))")
+    return (
+        # Spread out first: Spark would size the tasks by the forms, and not by their many patterns.
+        forms.repartition(shuffle_partitions(forms.sparkSession), "node")
+        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("form") * 2)))
+        .select("node", _shortened(F.concat(head, F.lit(" "), tail)).alias("pattern"))
+        .select("node", F.min("node").over(Window.partitionBy("pattern")).alias("neighbour"))
+        .where("node != neighbour")
+    )
+
+
+def _shortened(text: Column) -> Column:
+    """The text, or its hash behind a tab if it is long. No form holds white space of its own."""
+    hashed = F.concat(F.lit("\t"), F.sha2(text, 256))
+    return F.when(F.octet_length(text) > 128, hashed).otherwise(text)

@@ -1,217 +1,115 @@
 """Rows that belong together: card bills and their debits, transfer legs, refunds and purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_number, month_of, read_date
-from hearthbook.functions.expressions import (
-    as_rows,
-    columns,
-    first_match,
-    literal,
-    named,
-    over,
-    share,
-    total,
-)
-from hearthbook.functions.text import mentions
-from hearthbook.functions.transactions import IS_BANK, IS_CARD, IS_INFLOW, IS_OUTFLOW
-from hearthbook.operators.groups import stack
+from hearthbook.functions.measures import row_count, share, total
+from hearthbook.functions.transactions import is_bank, is_card, is_inflow, is_kind, is_outflow
 from hearthbook.operators.households import with_household
 from hearthbook.operators.pairing import pair_in_order
-from hearthbook.operators.statements import BANK_WORDING
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
 
-# What a card row adds to its bill: a refund takes away.
-_BILLED = f"if({IS_INFLOW}, -amount_abs, amount_abs)"
-_YEAR_MONTH = literal(r"\A\d{4}-(?:0[1-9]|1[0-2])\z")
+_YEAR_MONTH = r"\A\d{4}-(?:0[1-9]|1[0-2])\z"
+
+
+def billed_amount() -> Column:
+    """What a card row adds to its bill: a refund takes away."""
+    return F.when(is_inflow(), -F.col("amount_abs")).otherwise(F.col("amount_abs"))
 
 
 def reconcile_settlements(ledger: DataFrame) -> DataFrame:
     """Per bank account and day, what the cards billed against what the bank debited."""
-    status = first_match(
-        [
-            ("usage_count = 0", "'no_usage'"),
-            ("debit_count = 0", "'no_debit'"),
-            ("abs(billed_amount - debited_amount) < 1", "'matched'"),
-        ],
-        "'mismatch'",
-    )
-    settlement = columns(
-        account_name=f"if({IS_CARD}, funding_account, source_name)",
-        due_date=f"if({IS_CARD}, {read_date('payment_due_date')}, txn_date)",
-    )
-    sides = named(
-        usage_count=f"count_if({IS_CARD})",
-        billed_amount=total(_BILLED, IS_CARD),
-        debit_count=f"count_if({IS_BANK})",
-        debited_amount=total(where=IS_BANK),
+    usage, debit = is_card(), is_bank() & is_kind("card_payment")
+    settlement = {
+        "account_name": F.when(usage, F.col("funding_account")).when(debit, F.col("source_name")),
+        "due_date": F.when(usage, read_date("payment_due_date")).otherwise(F.col("txn_date")),
+    }
+    status = (
+        F.when(F.col("usage_count") == 0, "no_usage")
+        .when(F.col("debit_count") == 0, "no_debit")
+        .when(F.abs(F.col("billed_amount") - F.col("debited_amount")) < 1, "matched")
+        .otherwise("mismatch")
     )
     return (
-        ledger.where(f"{IS_CARD} OR {IS_BANK} AND transaction_kind = 'card_payment'")
-        .withColumns(settlement)
+        ledger.withColumns(settlement)
         .where("account_name IS NOT NULL AND due_date IS NOT NULL")
-        .groupBy("account_name", "due_date")
-        .agg(*sides)
-        .withColumns(columns(status=status))
+        .groupBy(*settlement)
+        .agg(
+            F.count_if(usage).alias("usage_count"),
+            total(billed_amount(), where=usage).alias("billed_amount"),
+            F.count_if(~usage).alias("debit_count"),
+            total(where=~usage).alias("debited_amount"),
+        )
+        .withColumn("status", status)
     )
 
 
 def transfer_pairs(ledger: DataFrame, accounts: DataFrame, max_days: int = 3) -> DataFrame:
     """Each outgoing transfer with the leg that arrived on another account of the household."""
-    transfers = ledger.where(
-        "transaction_kind = 'internal_transfer' AND amount_abs IS NOT NULL"
-        f" AND ({IS_INFLOW} OR {IS_OUTFLOW})"
-    )
+    is_leg = is_kind("internal_transfer") & F.isnotnull("amount_abs") & (is_inflow() | is_outflow())
     legs = materialize(
-        with_household(transfers, accounts).selectExpr(
-            f"{KEY} AS leg",
-            f"to_json(array(string({HOUSEHOLD}), string(amount_abs))) AS pool",
-            "source_name AS account",
-            f"{IS_OUTFLOW} AS seeks",
-            *(HOUSEHOLD, "txn_date", "amount_abs"),
+        with_household(ledger.where(is_leg), accounts).select(
+            F.col(KEY).alias("leg"),
+            F.concat_ws(" ", HOUSEHOLD, "amount_abs").alias("pool"),
+            F.col("source_name").alias("account"),
+            is_outflow().alias("seeks"),
+            HOUSEHOLD,
+            "txn_date",
+            "amount_abs",
         )
     )
     pairs = pair_in_order(legs, max_days).toDF("outflow_key", "inflow_key", "days_apart")
-    outflows = legs.where("seeks").selectExpr(
-        "leg AS outflow_key", HOUSEHOLD, "txn_date", "amount_abs"
-    )
-    return outflows.join(pairs, "outflow_key", "left")
-
-
-def assign_matched_groups(ledger: DataFrame, accounts: DataFrame, max_days: int = 5) -> DataFrame:
-    """Work out ``matched_group_id`` for every ledger row, without looking at the loaded one.
-
-    A card's rows with one due date form a bill. A bill is tied to a debit of its amount on the
-    funding account, up to ``max_days`` days late. Failing that, it takes a debit that is still free
-    on those days, since bills often lack rows. Transfer legs are tied by household and amount.
-    Debits and transfers are also told by their wording, as loaders book many of them as expenses.
-    """
-    rows = materialize(_with_match_role(ledger, accounts))
-    units = rows.where("match_role IS NOT NULL").groupBy("leg", "venue", "account", "seeks", "day")
-    legs = materialize(
-        units.agg(*named(amount=total("leg_amount"), is_transfer="any(is_transfer)")).selectExpr(
-            "* EXCEPT (day)", "day AS txn_date", "concat(round(amount) + 0D, venue) AS pool"
-        )
-    )
-    by_amount = materialize(_memberships(pair_in_order(legs, max_days), "amount_and_date"))
-    open_legs = legs.where("NOT is_transfer").join(by_amount, "leg", "left_anti")
-    by_date = _memberships(
-        pair_in_order(open_legs.withColumns(columns(pool="venue")), max_days), "date"
-    )
-    return rows.join(stack([by_amount, by_date]), "leg", "left").selectExpr(
-        *(KEY, "source_name", "txn_date", "amount_signed"),
-        *("match_role", "matched_group_id", "matched_by"),
-    )
-
-
-def _with_match_role(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each row with its part in a match, and the leg (a bill, or the row itself) it belongs to."""
-
-    def looks_like(kind: str) -> str:
-        wording = mentions("description_raw", [BANK_WORDING[kind]])
-        return f"(transaction_kind = {literal(kind)} OR {wording})"
-
-    transfer = f"{looks_like('internal_transfer')} AND {HOUSEHOLD} IS NOT NULL AND amount_abs > 0"
-    role = first_match(
-        [
-            ("source_name IS NULL", "NULL"),
-            ("is_card", "if(payer IS NULL OR due_date IS NULL, NULL, 'card_usage')"),
-            (f"{looks_like('card_payment')} AND NOT {IS_INFLOW}", "'card_debit'"),
-            (transfer, "if(amount_signed < 0, 'transfer_out', 'transfer_in')"),
-        ]
-    )
-    register = accounts.selectExpr(
-        "source_name", HOUSEHOLD, "source_type AS listed_type", "funding_account AS listed_payer"
-    )
-    facts = columns(
-        is_card="lower(coalesce(listed_type, source_type)) = 'card'",
-        payer="coalesce(funding_account, listed_payer)",
-        due_date=read_date("payment_due_date"),
-    )
-    usage, is_transfer = "match_role <=> 'card_usage'", "startswith(match_role, 'transfer')"
-    bill = "array(source_name, payer, string(due_date))"
-    leg = named(
-        leg=f"to_json(if({usage}, {bill}, array({KEY})))",
-        is_transfer=is_transfer,
-        venue=f"if({is_transfer}, ' in ' || {HOUSEHOLD}, ' at ' || if({usage}, payer, source_name))",
-        account="source_name",
-        seeks="match_role IN ('card_usage', 'transfer_out')",
-        day=f"if({usage}, due_date, txn_date)",
-        leg_amount=f"if({usage}, {_BILLED}, amount_abs)",
-    )
     return (
-        ledger.join(register, "source_name", "left")
-        .withColumns(facts)
-        .withColumns(columns(match_role=role))
-        .select(KEY, "source_name", "txn_date", "amount_signed", "match_role", *leg)
+        legs.where("seeks")
+        .select(F.col("leg").alias("outflow_key"), HOUSEHOLD, "txn_date", "amount_abs")
+        .join(pairs, "outflow_key", "left")
     )
 
 
-def _memberships(pairs: DataFrame, matched_by: str) -> DataFrame:
-    return pairs.selectExpr(
-        "explode(array(seeker, offer)) AS leg",
-        "concat('g', left(sha2(seeker, 256), 32)) AS matched_group_id",
-        f"{literal(matched_by)} AS matched_by",
-    )
-
-
-def audit_matched_groups(ledger: DataFrame) -> DataFrame:
-    """Per matched group, whether its money balances and whether it counts as spend twice."""
-    card_spend = total(where=f"is_spend_target AND {IS_CARD}")
-    bank_spend = total(where=f"is_spend_target AND {IS_BANK}")
-    findings = named(
-        member_count="count(*)",
-        source_count="count(DISTINCT source_name)",
-        card_spend=card_spend,
-        bank_spend=bank_spend,
-        double_counted=f"{card_spend} > 0 AND {bank_spend} > 0",
-        imbalance=f"{total('amount_signed', IS_BANK)} - {total('amount_signed', IS_CARD)}",
-    )
-    return ledger.where("matched_group_id != ''").groupBy("matched_group_id").agg(*findings)
-
-
 def refunded_purchases(ledger: DataFrame, max_days: int = 90) -> DataFrame:
     """Each refund with the latest like purchase of the ``max_days`` days before it.
 
     An as-of join by days: a window runs over one row per day of an account, merchant and amount,
     however many purchases and refunds those days hold, and the refunds then look up their day.
     """
-    alike, is_refund = ["source_name", "merchant_raw", "amount_abs"], "transaction_kind = 'refund'"
-    latest = "last(if(bought IS NULL, NULL, struct(txn_date, bought)), true)"
+    alike, is_purchase = ["source_name", "merchant_raw", "amount_abs"], F.col("is_spend_target")
+    purchase = F.when(F.isnotnull(KEY), F.struct("txn_date", KEY))
+    latest = F.last(purchase, ignorenulls=True).over(Window.partitionBy(*alike).orderBy("txn_date"))
+    days_since = F.datediff("txn_date", "purchase.txn_date")
     purchase_by_day = (
-        ledger.where(f"is_spend_target OR {is_refund}")
+        ledger.where(is_purchase | is_kind("refund"))
         .groupBy(*alike, "txn_date")
-        .agg(*named(bought=f"min(if(is_spend_target, {KEY}, NULL))", refunded=f"any({is_refund})"))
-        .selectExpr("*", f"{latest} {over(alike, ['txn_date'])} AS purchase")
-        .where(f"refunded AND purchase.txn_date >= txn_date - {literal(max_days)}")
+        .agg(F.min(F.when(is_purchase, F.col(KEY))).alias(KEY), F.some(~is_purchase).alias("asked"))
+        .withColumn("purchase", latest)
+        .where(F.col("asked") & (days_since <= max_days))
         .select(*alike, "txn_date", "purchase")
     )
     return (
-        ledger.where(is_refund)
+        ledger.where(is_kind("refund"))
         .join(purchase_by_day, [*alike, "txn_date"], "left")
-        .selectExpr(
-            *(f"{KEY} AS refund_key", "source_name", "txn_date", "amount_abs"),
-            "purchase.bought AS purchase_key",
-            f"{month_of('purchase.txn_date')} AS purchase_month",
-            "datediff(txn_date, purchase.txn_date) AS days_since_purchase",
+        .select(
+            F.col(KEY).alias("refund_key"),
+            "source_name",
+            "txn_date",
+            "amount_abs",
+            F.col("purchase")[KEY].alias("purchase_key"),
+            month_of(F.col("purchase.txn_date")).alias("purchase_month"),
+            days_since.alias("days_since_purchase"),
         )
     )
 
 
 def billing_crosswalk(ledger: DataFrame) -> DataFrame:
     """How the card spend of each month spreads over the months in which it is billed."""
-    billed_in = f"if(statement_month RLIKE {_YEAR_MONTH}, statement_month, NULL)"
+    stated = F.col("statement_month")
+    month_total = F.sum("spend_amount").over(Window.partitionBy(MONTH))
     return (
-        ledger.where(f"is_spend_target AND {IS_CARD}")
-        .groupBy(MONTH, *named(billed_in=billed_in))
-        .agg(*named(txn_count="count(*)", spend_amount=total()))
-        .selectExpr(
-            MONTH,
-            "coalesce(billed_in, 'unknown') AS statement_month",
-            "txn_count",
-            "spend_amount",
-            f"{month_number('billed_in')} - {month_number(MONTH)} AS month_offset",
-            f"{share('spend_amount', f'sum(spend_amount) {over([MONTH])}')} AS spend_share",
-        )
+        ledger.where(F.col("is_spend_target") & is_card())
+        .groupBy(MONTH, F.when(stated.rlike(_YEAR_MONTH), stated).alias("statement_month"))
+        .agg(row_count().alias("txn_count"), total().alias("spend_amount"))
+        .withColumn("month_offset", month_number("statement_month") - month_number(MONTH))
+        .withColumn("spend_share", share("spend_amount", month_total))
+        .fillna({"statement_month": "unknown"})
     )

@@ -2,61 +2,58 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_number
-from hearthbook.functions.expressions import columns, literal, named, one_of, total
+from hearthbook.functions.measures import total
 from hearthbook.operators.classifier import character_pairs, fit_and_predict, traits
 from hearthbook.operators.review import winning_decisions
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH, OTHER, UNCLASSIFIED
 
-_SIZE_CLASS = "floor(log2(amount_abs + 1))"
-
 
 def suggest_categories(classified: DataFrame, train_before: date) -> DataFrame:
     """A category for each expense, learnt from earlier ones that were loaded with their own.
 
     The categories that the rules gave are not learnt from: the model would only repeat the rules.
     """
-    says_nothing = one_of("category_lv1_before", ["", OTHER, UNCLASSIFIED])
-    expenses = classified.where("is_spend_target").selectExpr(
-        *(KEY, "txn_date", "merchant_raw", "description_raw", "source_type", "amount_abs"),
-        f"if({says_nothing}, NULL, category_lv1_before) AS known_category",
+    loaded = F.col("category_lv1_before")
+    label = F.when(~loaded.isin("", OTHER, UNCLASSIFIED), loaded).alias("known_category")
+    expenses = classified.where("is_spend_target").select(
+        KEY, "txn_date", "merchant_raw", "description_raw", "source_type", "amount_abs", label
     )
-    wording = character_pairs("merchant_raw", "description_raw")
+    booking = traits(account=F.lower("source_type"), size=_size_class())
     return fit_and_predict(
         materialize(expenses),
-        tokens=f"concat({wording}, {traits(account='lower(source_type)', size=_SIZE_CLASS)})",
+        tokens=F.concat(character_pairs("merchant_raw", "description_raw"), booking),
         label="known_category",
-        training=f"txn_date < {literal(train_before)}",
+        training=F.col("txn_date") < train_before,
     ).selectExpr(KEY, "known_category", "predicted AS suggested_category", "confidence")
 
 
 def predict_review_kinds(ledger: DataFrame, decisions: DataFrame, train_before: date) -> DataFrame:
     """The kind that a person is likely to give each flagged row, learnt from earlier decisions."""
+    features = ("description_raw", "source_type", "direction", "amount_abs", "review_reason")
     flagged = (
         ledger.where("needs_review_flag")
         .join(winning_decisions(decisions), KEY, "left")
-        .selectExpr(
-            *(KEY, "txn_date", "description_raw", "source_type", "direction", "amount_abs"),
-            *("review_reason", "transaction_kind AS current_kind", "decided_kind"),
-        )
+        .selectExpr(KEY, "txn_date", *features, "transaction_kind AS current_kind", "decided_kind")
     )
     # A description yields a dozen tokens, so the traits are weighted to be heard beside them.
     booking = traits(
         weight=3,
-        size=_SIZE_CLASS,
-        flow="array(lower(source_type), lower(direction))",
-        kind="current_kind",
-        reason="review_reason",
-        case="array(current_kind, review_reason, lower(direction))",
+        size=_size_class(),
+        flow=F.array(F.lower("source_type"), F.lower("direction")),
+        kind=F.col("current_kind"),
+        reason=F.col("review_reason"),
+        case=F.array("current_kind", "review_reason", F.lower("direction")),
     )
     return fit_and_predict(
         materialize(flagged),
-        tokens=f"concat({character_pairs('description_raw')}, {booking})",
+        tokens=F.concat(character_pairs("description_raw"), booking),
         label="decided_kind",
-        training=f"txn_date < {literal(train_before)}",
+        training=F.col("txn_date") < train_before,
     ).selectExpr(KEY, "current_kind", "decided_kind", "predicted AS predicted_kind", "confidence")
 
 
@@ -66,17 +63,19 @@ def forecast_spend(cashflow: DataFrame, month: date) -> DataFrame:
     Spend varies around a steady level, with rare large purchases and with months whose data is
     incomplete. The median is moved by neither, unlike the mean or last month's figure.
     """
-    spend, earlier = "real_spend_amount", "months_back > 0"
-    figures = named(
-        history_months=f"count_if({earlier})",
-        last_month_spend=total(spend, "months_back = 1"),
-        actual_spend=total(spend, "months_back = 0"),
-        forecast_spend=f"median(if({earlier}, {spend}, NULL))",
-    )
-    months_back = f"{month_number(literal(f'{month:%Y-%m}'))} - {month_number(MONTH)}"
+    months_back = month.year * 12 + month.month - month_number(MONTH)
+    spend = F.col("real_spend_amount")
     return (
-        cashflow.withColumns(columns(months_back=months_back))
-        .groupBy(HOUSEHOLD)
-        .agg(*figures)
+        cashflow.groupBy(HOUSEHOLD)
+        .agg(
+            F.count_if(months_back > 0).alias("history_months"),
+            total(spend, where=months_back == 1).alias("last_month_spend"),
+            total(spend, where=months_back == 0).alias("actual_spend"),
+            F.median(F.when(months_back > 0, spend)).alias("forecast_spend"),
+        )
         .where("history_months > 0")
     )
+
+
+def _size_class() -> Column:
+    return F.floor(F.log2(F.col("amount_abs") + 1))

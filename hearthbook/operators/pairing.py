@@ -1,38 +1,58 @@
 """First-come, first-served pairing of two kinds of legs, each leg being used at most once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions import in_task
-from hearthbook.functions.expressions import literal
+from hearthbook.session import shuffle_partitions
 from hearthbook.sources.folders import materialize
 
 # A pool with more legs than this is not walked leg by leg.
-LEGS_PER_POOL = 200_000
+LEGS_PER_POOL = 100_000
 
-_LEG = "pool string, seeks boolean, day int, account string, leg string"
-_ALLOCATION = (
+_BUNDLED = (
+    "pool string, seeks boolean, day int, account string, leg string,"
+    " bundle string, size int, place int"
+)
+_ALLOCATED = (
     "seeker string, seeker_place int, offer string, offer_place int, size int, days_apart int"
 )
 
 
-def pair_in_order(
-    legs: DataFrame, max_days: int, legs_per_pool: int = LEGS_PER_POOL
-) -> DataFrame:
+def pair_in_order(legs: DataFrame, max_days: int, legs_per_pool: int = LEGS_PER_POOL) -> DataFrame:
     """Pair legs that seek a partner with legs on offer, as ``seeker, offer, days_apart``.
 
-    ``legs`` is read twice, so pass a stored frame. It has a unique text ``leg``, the text ``pool``
-    that partners share, ``account``, ``txn_date`` and the flag ``seeks``, none of them null. Seekers
-    choose in order of date, then ``leg``. Each takes the first free offer, in the same order, that
-    belongs to another account and is dated 0 to ``max_days`` days later.
+    ``legs`` has a unique text ``leg``, the text ``pool`` that partners share, ``account``,
+    ``txn_date`` and the flag ``seeks``, none of them null. It is read more than once, so pass a
+    stored frame. Seekers choose in order of date, then ``leg``. Each takes the first free offer, in
+    the same order, that belongs to another account and is dated 0 to ``max_days`` days later.
 
     Every choice depends on those before it, so a pool is walked once, in order, and no candidate
     pairs are formed. Where a pool is very large, its legs are first bundled across the cluster.
     """
-    rows = legs.selectExpr("pool", "seeks", "unix_date(txn_date) AS day", "account", "leg")
-    if rows.groupBy("pool").count().where(f"count > {literal(legs_per_pool)}").isEmpty():
-        singles = rows.selectExpr("* EXCEPT (leg)", "leg AS bundle", "1 AS size")
+    rows = legs.select("pool", "seeks", F.unix_date("txn_date").alias("day"), "account", "leg")
+    if rows.groupBy("pool").count().where(F.col("count") > legs_per_pool).isEmpty():
+        singles = rows.withColumnRenamed("leg", "bundle").withColumn("size", F.lit(1))
         return _allocate(singles, max_days).select("seeker", "offer", "days_apart")
-    return _pair_in_bundles(rows, max_days)
+    return _pair_in_bundles(_split_by_direction(rows, legs_per_pool), max_days)
+
+
+def _split_by_direction(rows: DataFrame, legs_per_pool: int) -> DataFrame:
+    """Halve the large pools of two accounts: money going one way never meets money going back."""
+    two_way = materialize(
+        rows.groupBy("pool", "account")
+        .count()
+        .groupBy("pool")
+        .agg(
+            ((F.sum("count") > legs_per_pool) & (F.count("account") == 2)).alias("is_two_way"),
+            F.min("account").alias("first_account"),
+        )
+        .where("is_two_way")
+    )
+    leaves_first = F.col("seeks") == (F.col("account") == F.col("first_account"))
+    half = F.when(leaves_first, ">").when(~leaves_first, "<").otherwise("=")
+    halved = rows.join(two_way, "pool", "left").withColumn("pool", F.concat("pool", half))
+    return halved.select(*rows.columns)
 
 
 def _pair_in_bundles(rows: DataFrame, max_days: int) -> DataFrame:
@@ -45,17 +65,17 @@ def _pair_in_bundles(rows: DataFrame, max_days: int) -> DataFrame:
     bundled = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInPandas(in_task.bundle_legs, f"{_LEG}, bundle string, size int, place int")
+        .mapInPandas(in_task.bundle_legs, _BUNDLED)
     )
     pairs = (
         _allocate(bundled.where("place = 0").drop("leg", "place"), max_days)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "seeker")
-        .selectExpr("*", "explode(sequence(0, size - 1)) AS step")
+        .repartition(shuffle_partitions(rows.sparkSession), "seeker")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
     )
     for side in ("seeker", "offer"):
-        places = bundled.selectExpr(f"bundle AS {side}", "place", "leg")
+        places = bundled.select(F.col("bundle").alias(side), "place", "leg")
         pairs = (
-            pairs.selectExpr("*", f"{side}_place + step AS place")
+            pairs.withColumn("place", F.col(f"{side}_place") + F.col("step"))
             .join(places, [side, "place"])
             .drop(side, "place")
             .withColumnRenamed("leg", side)
@@ -64,9 +84,10 @@ def _pair_in_bundles(rows: DataFrame, max_days: int) -> DataFrame:
 
 
 def _allocate(bundles: DataFrame, max_days: int) -> DataFrame:
+    day = F.col("day")
     return (
-        bundles.selectExpr("*", f"if(seeks, day, day - {literal(max_days)}) AS turn")
+        bundles.withColumn("turn", F.when(F.col("seeks"), day).otherwise(day - max_days))
         .repartition("pool")
         .sortWithinPartitions("pool", "turn", "seeks", "bundle")
-        .mapInPandas(in_task.allocate_offers, _ALLOCATION)
+        .mapInPandas(in_task.allocate_offers, _ALLOCATED)
     )

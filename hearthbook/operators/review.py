@@ -2,99 +2,101 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import columns, first_match, literal, named, one_of, total
+from hearthbook.functions.measures import row_count, total
+from hearthbook.functions.preference import Preference
 from hearthbook.functions.transactions import queue_reason
 from hearthbook.operators.groups import first_per_group, stack
+from hearthbook.sources.folders import materialize
+from hearthbook.sources.schemas import REVIEW_QUEUE, WINNING_DECISIONS
 from hearthbook.vocabulary import KEY, KINDS
 
-# The order of a transaction's decisions, the one that counts first.
-DECISION_ORDER = ("decided_at DESC", "decision_id DESC")
+LATEST_DECISION = Preference(highest=("decided_at", "decision_id"))
 
-_IS_VALID = f"({one_of('decided_kind', KINDS)} IS TRUE)"
+_DECISION_FIELDS = [field for field in WINNING_DECISIONS if field.name != KEY]
 
 
 def winning_decisions(decisions: DataFrame) -> DataFrame:
     """For each key that has valid decisions, the latest."""
-    valid = decisions.where(f"{_IS_VALID} AND txn_id IS NOT NULL")
-    keyed = valid.selectExpr(f"trim(txn_id) AS {KEY}", "* EXCEPT (txn_id)")
-    return first_per_group(keyed, [KEY], DECISION_ORDER)
+    valid = _keyed(decisions).where(_is_usable()).select(*WINNING_DECISIONS.names)
+    return first_per_group(valid, [KEY], LATEST_DECISION.best_first())
 
 
 def unusable_decisions(decisions: DataFrame, ledger: DataFrame) -> DataFrame:
     """The decisions that cannot be applied to the ledger, each once, with the reason."""
-    unmatched = (
-        decisions.where(f"{_IS_VALID} AND txn_id IS NOT NULL")
-        .selectExpr("*", f"trim(txn_id) AS {KEY}")
-        .join(ledger.select(KEY), KEY, "left_anti")
-        .drop(KEY)
+    usable = _keyed(decisions).where(_is_usable())
+    # Only distinct ids meet the ledger, so an id that is decided again and again costs nothing.
+    unknown_ids = materialize(usable.select(KEY).distinct().join(ledger, KEY, "left_anti"))
+    unmatched = usable.join(unknown_ids, KEY, "left_semi")
+    reason = (
+        F.when(~_has_valid_kind(), "invalid_kind")
+        .when(F.isnull("txn_id"), "missing_id")
+        .otherwise("unknown_transaction")
     )
-    reason = first_match(
-        [(f"NOT {_IS_VALID}", "'invalid_kind'"), ("txn_id IS NULL", "'missing_id'")],
-        "'unknown_transaction'",
-    )
-    invalid = decisions.where(f"NOT {_IS_VALID} OR txn_id IS NULL")
-    return stack([invalid, unmatched]).distinct().withColumns(columns(reason=reason))
+    set_aside = stack([decisions.where(~_is_usable()), unmatched.drop(KEY)])
+    return set_aside.distinct().withColumn("reason", reason)
 
 
 def undecided(ledger: DataFrame) -> DataFrame:
     """The ledger with room for a decision, and with what the rules gave before any."""
-    return ledger.selectExpr(
-        "*",
-        "transaction_kind AS kind_before",
-        "category_lv1 AS category_before",
-        "CAST(NULL AS bigint) AS decision_id",
-        "CAST(NULL AS timestamp_ntz) AS decided_at",
-    )
+    before = {"kind_before": F.col("transaction_kind"), "category_before": F.col("category_lv1")}
+    room = {field.name: F.lit(None).cast(field.dataType) for field in _DECISION_FIELDS}
+    return ledger.withColumns(before | room)
 
 
-def newly_decided(reviewed: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows that have a later decision than the one they carry, with that one applied."""
-    latest = winning_decisions(decisions).selectExpr(KEY, f"struct(* EXCEPT ({KEY})) AS latest")
-    is_later = "(latest.decided_at, latest.decision_id) > (decided_at, decision_id)"
-    verdict = columns(
-        transaction_kind="latest.decided_kind",
-        category_lv1="coalesce(nullif(latest.decided_category, ''), category_before)",
-        is_spend_target="latest.decided_kind = 'expense'",
-        needs_review_flag="latest.decided_kind = 'unknown'",
-        decision_id="latest.decision_id",
-        decided_at="latest.decided_at",
-    )
-    return (
-        reviewed.join(latest, KEY)
-        .where(f"decision_id IS NULL OR {is_later}")
-        .withColumns(verdict)
-        .drop("latest")
-    )
+def verdict(prefix: str) -> dict[str, Column]:
+    """What a row of ``undecided`` becomes under the decision, if any, in the prefixed columns."""
+    decision = {field.name: F.col(prefix + field.name) for field in _DECISION_FIELDS}
+    kind, category = decision["decided_kind"], F.nullif(decision["decided_category"], F.lit(""))
+    return {
+        "transaction_kind": F.coalesce(kind, "kind_before"),
+        "category_lv1": F.coalesce(category, "category_before"),
+        "is_spend_target": F.coalesce(kind == "expense", "is_spend_target"),
+        "needs_review_flag": F.coalesce(kind == "unknown", "needs_review_flag"),
+        **decision,
+    }
 
 
-def queue_entries(ledger: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each ledger row as the review queue shows it, and whether it ``is_open``.
+def decide(rows: DataFrame, winners: DataFrame, how: str = "left") -> DataFrame:
+    """Rows of ``undecided`` with their winning decisions applied. ``inner`` leaves out the rest."""
+    renamed = {field.name: f"winning_{field.name}" for field in _DECISION_FIELDS}
+    paired = rows.join(winners.withColumnsRenamed(renamed), KEY, how)
+    return paired.withColumns(verdict("winning_")).drop(*renamed.values())
 
-    A decision overrules the flag: ``unknown`` keeps a row open, and any other kind closes it.
-    """
-    return ledger.join(winners, KEY, "left").selectExpr(
-        *(KEY, "source_name", "txn_date", "amount_abs", "review_reason", "decision_id"),
-        "coalesce(decided_kind = 'unknown', needs_review_flag) AS is_open",
-    )
+
+def queue_entries(ledger: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each ledger row as the review queue shows it, and whether it ``is_open``."""
+    reviewed = decide(undecided(ledger), winners)
+    return reviewed.selectExpr(*REVIEW_QUEUE.names, "needs_review_flag AS is_open")
 
 
 def backlog_aging(ledger: DataFrame, decisions: DataFrame, as_of: date) -> DataFrame:
     """The flagged rows that were still open when the day ``as_of`` began, by reason and age."""
-    day = literal(as_of)
-    age = f"datediff({day}, txn_date)"
-    band = first_match([(f"{age} <= 30", "'1-30'"), (f"{age} <= 90", "'31-90'")], "'91+'")
-    flagged = ledger.where(f"needs_review_flag AND txn_date < {day}")
-    backlog = named(
-        open_count="count(*)",
-        open_amount=total(),
-        source_count="count(DISTINCT source_name)",
-        oldest_date="min(txn_date)",
-    )
+    age = F.datediff(F.lit(as_of), "txn_date")
+    band = F.when(age <= 30, "1-30").when(age <= 90, "31-90").otherwise("91+")
+    flagged = ledger.where(F.col("needs_review_flag") & (F.col("txn_date") < as_of))
     return (
-        queue_entries(flagged, winning_decisions(decisions.where(f"decided_at < {day}")))
+        queue_entries(flagged, winning_decisions(decisions.where(F.col("decided_at") < as_of)))
         .where("is_open")
-        .groupBy(*named(review_reason=queue_reason(), age_band=band))
-        .agg(*backlog)
+        .groupBy(queue_reason().alias("review_reason"), band.alias("age_band"))
+        .agg(
+            row_count().alias("open_count"),
+            total().alias("open_amount"),
+            F.count_distinct("source_name").alias("source_count"),
+            F.min("txn_date").alias("oldest_date"),
+        )
     )
+
+
+def _keyed(decisions: DataFrame) -> DataFrame:
+    return decisions.withColumn(KEY, F.trim("txn_id"))
+
+
+def _has_valid_kind() -> Column:
+    return F.col("decided_kind").isin(*KINDS).eqNullSafe(True)
+
+
+def _is_usable() -> Column:
+    return _has_valid_kind() & F.isnotnull("txn_id")

@@ -1,12 +1,13 @@
 """Finding and trying category rules for the spend that only the fallback rules place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_number
-from hearthbook.functions.expressions import columns, literal, named, over, share, total
+from hearthbook.functions.measures import row_count, share, total
 from hearthbook.functions.rules import placed_by_fallback
 from hearthbook.functions.text import folded
-from hearthbook.functions.transactions import PAYEE
+from hearthbook.functions.transactions import payee
 from hearthbook.operators.groups import leaders, stack
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.vocabulary import KEY, MONTH
@@ -14,41 +15,50 @@ from hearthbook.vocabulary import KEY, MONTH
 
 def unplaced_spend(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The spend that no keyword accounts for."""
-    return classified.where(f"is_spend_target AND {placed_by_fallback(policy)}")
+    return classified.where(F.col("is_spend_target") & placed_by_fallback(policy))
 
 
-def rule_impact(spend: DataFrame, proposed: DataFrame) -> DataFrame:
-    """Per proposed rule, the rows it would match, win and move to another category.
+def rule_matches(spend: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Each row once for every active rule that matches it, and whether that rule ``wins``.
 
-    A row meets only the rules whose keyword starts with one of its characters. That makes the search
-    an equi-join, which works for a rule table of any size.
+    A row meets only the rules whose keyword starts with one of its characters. That makes the
+    search an equi-join, which works for a rule table of any size.
     """
-    active = proposed.where("enabled AND keyword != ''").selectExpr(
-        "left(keyword, 1) AS initial", "* EXCEPT (category_lv1)", "category_lv1 AS new_category"
-    )
-    characters = "array_distinct(split(concat_ws('', merchant_raw, description_raw), ''))"
-    found = " OR ".join(
-        f"match_field IN ('{field}', 'both') AND contains({field}_raw, keyword)"
-        for field in ("merchant", "description")
+
+    def found_in(field: str) -> Column:
+        searched = F.col("match_field").isin(field, "both")
+        return searched & F.contains(f"{field}_raw", "keyword")
+
+    active = (
+        proposed.where("enabled AND keyword != ''")
+        .withColumnRenamed("category_lv1", "new_category")
+        .withColumn("initial", F.substring("keyword", 1, 1))
     )
-    matches = (
-        spend.selectExpr("*", f"explode({characters}) AS initial")
+    characters = F.array_distinct(F.split(F.concat_ws("", "merchant_raw", "description_raw"), ""))
+    by_priority = Window.partitionBy(KEY).orderBy("priority", "rule_id")
+    return (
+        spend.withColumn("initial", F.explode(characters))
         .join(active, "initial")
-        .where(found)
-        .selectExpr(
-            "rule_id",
-            "amount_abs",
-            "category_lv1 != new_category AS changes",
-            f"row_number() {over([KEY], ['priority', 'rule_id'])} = 1 AS wins",
-        )
+        .where(found_in("merchant") | found_in("description"))
+        .withColumn("wins", F.row_number().over(by_priority) == 1)
+    )
+
+
+def rule_impact(spend: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per proposed rule, the rows it would match, win and move to another category."""
+    matches = rule_matches(spend, proposed).selectExpr(
+        "rule_id", "amount_abs", "wins", "wins AND category_lv1 != new_category AS moves"
     )
-    impact = named(
-        matched_count="count(wins)",
-        won_count="count_if(wins)",
-        won_amount=total(where="wins"),
-        changed_count="count_if(wins AND changes)",
+    return (
+        stack([matches, proposed.select("rule_id")])
+        .groupBy("rule_id")
+        .agg(
+            F.count("wins").alias("matched_count"),
+            F.count_if("wins").alias("won_count"),
+            total(where=F.col("wins")).alias("won_amount"),
+            F.count_if("moves").alias("changed_count"),
+        )
     )
-    return stack([matches, proposed.select("rule_id")]).groupBy("rule_id").agg(*impact)
 
 
 def candidate_merchants(spend: DataFrame, limit: int = 100) -> DataFrame:
@@ -56,49 +66,53 @@ def candidate_merchants(spend: DataFrame, limit: int = 100) -> DataFrame:
     spellings = (
         spend.where("merchant_raw IS NOT NULL")
         .groupBy("merchant_raw")
-        .agg(*named(spend=total(), purchases="count(*)"))
+        .agg(total().alias("spend"), row_count().alias("purchases"))
         .withColumn("merchant_name", folded("merchant_raw", separator=" "))
         .where("merchant_name != ''")
     )
     measures = {
-        "spend_amount": "sum(spend)",
-        "txn_count": "sum(purchases)",
-        "spelling_count": "count(*)",
+        "spend_amount": F.sum("spend"),
+        "txn_count": F.sum("purchases"),
+        "spelling_count": row_count(),
     }
-    return leaders(spellings, [], "merchant_name", measures, limit).selectExpr(
-        "rank AS merchant_rank",
+    spend_so_far = F.sum("spend_amount").over(Window.orderBy("rank"))
+    return leaders(spellings, [], "merchant_name", measures, limit).select(
+        F.col("rank").alias("merchant_rank"),
         "merchant_name",
         *measures,
-        f"{share('sum(spend_amount) ' + over([], ['rank']), 'group_total')} AS cumulative_share",
+        share(spend_so_far, "group_total").alias("cumulative_share"),
     )
 
 
-def recurring_charges(
-    ledger: DataFrame, min_months: int = 4, max_spread: float = 1.5
-) -> DataFrame:
+def recurring_charges(ledger: DataFrame, min_months: int = 4, max_spread: float = 1.5) -> DataFrame:
     """Unbroken runs of months in which an account paid a payee exactly once, and about as much."""
     payments = ["source_name", "payee"]
-    # Along an unbroken run, the month and its position grow together, so their difference names it.
-    streak = f"{month_number(MONTH)} - row_number() {over(payments, [MONTH])}"
-    summary = named(
-        first_month=f"min({MONTH})",
-        last_month=f"max({MONTH})",
-        month_count="count(*)",
-        average_amount="avg(amount)",
-        last_amount=f"max_by(amount, {MONTH})",
-        category_lv1=f"max_by(category, {MONTH})",
-        steady=f"max(amount) <= {literal(max_spread)} * min(amount)",
-    )
-    return (
-        ledger.withColumns(columns(payee=PAYEE))
-        .where("is_spend_target AND amount_abs > 0 AND source_name IS NOT NULL")
-        .where("payee IS NOT NULL")
+    single_charges = (
+        ledger.withColumn("payee", payee())
+        .where("is_spend_target AND amount_abs > 0")
+        .dropna(subset=payments)
         .groupBy(*payments, MONTH)
-        .agg(*named(charges="count(*)", amount="max(amount_abs)", category="max(category_lv1)"))
+        .agg(
+            row_count().alias("charges"),
+            F.max("amount_abs").alias("amount"),
+            F.max("category_lv1").alias("category"),
+        )
         .where("charges = 1")
-        .withColumns(columns(streak=streak))
+    )
+    # Along an unbroken run, the month and its position grow together, so their difference names it.
+    position = F.row_number().over(Window.partitionBy(*payments).orderBy(MONTH))
+    return (
+        single_charges.withColumn("streak", month_number(MONTH) - position)
         .groupBy(*payments, "streak")
-        .agg(*summary)
-        .where(f"month_count >= {literal(min_months)} AND steady")
-        .drop("streak", "steady")
+        .agg(
+            F.min(MONTH).alias("first_month"),
+            F.max(MONTH).alias("last_month"),
+            row_count().alias("month_count"),
+            F.avg("amount").alias("average_amount"),
+            F.max_by("amount", MONTH).alias("last_amount"),
+            F.max_by("category", MONTH).alias("category_lv1"),
+            (F.max("amount") <= F.min("amount") * max_spread).alias("is_steady"),
+        )
+        .where(F.col("is_steady") & (F.col("month_count") >= min_months))
+        .drop("streak", "is_steady")
     )

@@ -1,99 +1,75 @@
-"""From statement lines to Silver rows, and checks of the uploads themselves."""
+"""From statement lines to Silver rows, with a receipt of what each file delivered."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.dates import may_be_in_or_after, month_of, read_date
-from hearthbook.functions.expressions import (
-    all_of,
-    columns,
-    first_match,
-    literal,
-    look_up,
-    named,
-    one_of,
-    total,
-)
-from hearthbook.functions.text import mentions
-from hearthbook.operators.groups import (
-    BLOCK_SIZE,
-    first_per_group,
-    stack,
-    with_group_summary,
-    with_previous,
-)
+from hearthbook.functions.choices import look_up
+from hearthbook.functions.dates import may_be_from, month_of, read_date
+from hearthbook.functions.measures import total
+from hearthbook.functions.rules import kind_by_wording
+from hearthbook.functions.transactions import PRINTED_FIELDS, is_kind
+from hearthbook.operators.groups import first_per_group, stack
 from hearthbook.sources.schemas import SILVER
-from hearthbook.sources.statements import LAYOUTS, LINE
-
-# Bank wording of money that moves without being spend or income. The first one found decides.
-BANK_WORDING = {
-    "card_payment": "カード引落",
-    "internal_transfer": "振替",
-    "investment": "証券",
-    "emoney_transfer": "チャージ",
-    "fee": "手数料",
-}
-
-# What a statement line and a Silver row must share to be the same transaction.
-_IDENTITY = ("source_name", "txn_date", "amount_abs", "merchant_raw", "description_raw")
+from hearthbook.sources.statements import LAYOUTS, LINE, OUTCOMES
 
 
 def normalize(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
     """Give each accepted line the direction, kind and flags of the unified transaction model."""
     source_type = look_up("layout", {name: layout.source_type for name, layout in LAYOUTS.items()})
-    by_wording = [
-        (mentions("description_raw", [word]), literal(kind)) for kind, word in BANK_WORDING.items()
-    ]
-    kind = first_match(
-        [(f"{source_type} = 'card'", "if(amount > 0, 'refund', 'expense')"), *by_wording],
-        "if(amount > 0, 'income', 'expense')",
-    )
+    arrived = F.col("amount") > 0
+    card_kind = F.when(arrived, "refund").otherwise("expense")
+    bank_kind = F.coalesce(kind_by_wording(), F.when(arrived, "income").otherwise("expense"))
+    flags = {
+        "is_spend_target": is_kind("expense"),
+        "needs_review_flag": is_kind("emoney_transfer"),
+        "review_reason": F.when(is_kind("emoney_transfer"), "emoney_ambiguous"),
+    }
     register = accounts.select("source_name", "owner_scope", "funding_account")
     return (
         accepted.join(register, "source_name", "left")
-        .selectExpr(
-            *(*LINE, "source_name", f"{source_type} AS source_type", "owner_scope"),
-            *("funding_account", "txn_date", "amount"),
-            "if(amount > 0, 'inflow', 'outflow') AS direction",
-            *("merchant_raw", "description_raw", f"{kind} AS transaction_kind"),
-        )
-        .selectExpr(
-            "*",
-            "transaction_kind = 'expense' AS is_spend_target",
-            "transaction_kind = 'emoney_transfer' AS needs_review_flag",
-            "if(transaction_kind = 'emoney_transfer', 'emoney_ambiguous', NULL) AS review_reason",
+        .select(
+            *LINE,
+            "source_name",
+            source_type.alias("source_type"),
+            "owner_scope",
+            "funding_account",
+            "txn_date",
+            "amount",
+            F.when(arrived, "inflow").otherwise("outflow").alias("direction"),
+            "merchant_raw",
+            "description_raw",
+            F.when(source_type == "card", card_kind).otherwise(bank_kind).alias("transaction_kind"),
         )
+        .withColumns(flags)
     )
 
 
 def as_silver(normalized: DataFrame, run_id: str | None = None) -> DataFrame:
     """The rows in Silver's 21 columns, with null for what a statement does not tell."""
-    values = {name: name for name in normalized.columns}
-    if run_id is not None:
-        values["run_id"] = literal(run_id)
-    return normalized.selectExpr(
-        *(
-            f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) {field.name}"
-            for field in SILVER
-        )
-    )
+    as_text = {"txn_date": F.col("txn_date").cast("string"), "run_id": F.lit(run_id).cast("string")}
+    return normalized.withColumns(as_text).to(SILVER)
+
+
+def without_counterpart(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose printed fields none of the others has. Null text equals null text."""
+    same = [F.equal_null(f"row.{name}", f"other.{name}") for name in PRINTED_FIELDS]
+    counterparts = others.select(*PRINTED_FIELDS).distinct()
+    return rows.alias("row").join(counterparts.alias("other"), same, "left_anti")
 
 
 def unknown_lines(normalized: DataFrame, silver: DataFrame) -> DataFrame:
     """The lines for which Silver has no row. Silver's older months are not read."""
-    (first_month,) = normalized.selectExpr(f"ifnull({month_of('min(txn_date)')}, '9999')").first()
-    known = silver.where(may_be_in_or_after("txn_date", first_month)).withColumns(
-        columns(txn_date=read_date("txn_date"), amount_abs="abs(amount)")
-    )
-    lines = normalized.selectExpr("*", "abs(amount) AS amount_abs").alias("line")
-    same = F.expr(all_of(f"line.{name} <=> known.{name}" for name in _IDENTITY))
-    return lines.join(known.select(*_IDENTITY).distinct().alias("known"), same, "left_anti")
+    (first_month,) = normalized.agg(month_of(F.min("txn_date"))).first()
+    size = F.abs("amount")
+    recent = silver.where(may_be_from("txn_date", first_month or "9999-12"))
+    known = recent.withColumns({"txn_date": read_date("txn_date"), "amount_abs": size})
+    return without_counterpart(normalized.withColumn("amount_abs", size), known)
 
 
 def latest_uploads(unknown: DataFrame, files: DataFrame) -> DataFrame:
     """Of the unknown lines that tell of the same transaction, the one uploaded last."""
     dated = unknown.join(files.select("file_id", "uploaded_at"), "file_id")
-    return first_per_group(dated, _IDENTITY, ["uploaded_at DESC", "file_id DESC", "line_no DESC"])
+    return first_per_group(dated, PRINTED_FIELDS, [F.desc(name) for name in ["uploaded_at", *LINE]])
 
 
 def merge_receipts(
@@ -102,93 +78,29 @@ def merge_receipts(
     """Per file, how many lines Silver knew, took over, or got from another line."""
     lines = [
         files.select("file_id"),
-        accepted.selectExpr("file_id", "1 AS accepted"),
-        unknown.selectExpr("file_id", "1 AS unknown_line"),
-        inserted.selectExpr("file_id", "1 AS inserted", "amount_abs"),
+        accepted.selectExpr("file_id", "true AS is_accepted"),
+        unknown.selectExpr("file_id", "true AS is_unknown"),
+        inserted.selectExpr("file_id", "true AS is_inserted", "amount_abs"),
     ]
-    counts = named(
-        known_count="count(accepted) - count(unknown_line)",
-        inserted_count="count(inserted)",
-        repeated_count="count(unknown_line) - count(inserted)",
-        inserted_amount=total(),
-    )
-    return stack(lines).groupBy("file_id").agg(*counts)
-
-
-def line_receipts(parsed: DataFrame) -> DataFrame:
-    """Each parsed line as a receipt of its own, for ``add_receipts``."""
-    return parsed.select(
-        "file_id",
-        *named(
-            skipped_count="bigint(outcome = 'skipped')",
-            accepted_count="bigint(outcome = 'accepted')",
-            rejected_count="bigint(outcome = 'rejected')",
-            net_amount="if(outcome = 'accepted', amount, 0)",
-            first_date="if(outcome = 'accepted', txn_date, NULL)",
-            last_date="if(outcome = 'accepted', txn_date, NULL)",
-        ),
-    )
-
-
-def add_receipts(receipts: DataFrame) -> DataFrame:
-    """One receipt per file out of any number of partial ones."""
-    sums = ("skipped_count", "accepted_count", "rejected_count", "net_amount")
-    return receipts.groupBy("file_id").agg(
-        *named(**{name: f"sum({name})" for name in sums}),
-        *named(first_date="min(first_date)", last_date="max(last_date)"),
-    )
-
-
-def reuploads(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each file, the first upload of the same account with the same lines.
-
-    Content is compared by the XOR of its lines' SHA-256, 240 bits of it. That can be combined in any
-    order, so no file is ever gathered in one place.
-    """
-    pieces = ", ".join(
-        f"bit_xor(bigint(conv(substring(line_hash, {start}, 15), 16, 10)))"
-        for start in (1, 16, 31, 46)
-    )
-    contents = (
-        lines.distinct()
-        .selectExpr("file_id", "sha2(concat(line_no, ':', line_text), 256) AS line_hash")
+    return (
+        stack(lines)
         .groupBy("file_id")
-        .agg(*named(content=f"array(count(*), {pieces})"))
-    )
-    uploads = files.join(contents, "file_id", "left").selectExpr(
-        "file_id", "source_name", "uploaded_at", "coalesce(content, array(0L)) AS content"
-    )
-    summary = {
-        "original_file_id": "min_by(file_id, struct(uploaded_at, file_id))",
-        "copy_count": "count(*)",
-    }
-    return with_group_summary(uploads, ["source_name", "content"], "file_id", summary).selectExpr(
-        "file_id",
-        "original_file_id",
-        "file_id != original_file_id AS is_reupload",
-        "copy_count",
-        "content[0] AS line_count",
+        .agg(
+            (F.count("is_accepted") - F.count("is_unknown")).alias("known_count"),
+            F.count("is_inserted").alias("inserted_count"),
+            (F.count("is_unknown") - F.count("is_inserted")).alias("repeated_count"),
+            total().alias("inserted_amount"),
+        )
     )
 
 
-def balance_breaks(accepted: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """The lines whose balance is not the previous balance plus the amounts since.
-
-    All lines that look back to the same balance form one stretch, and only the last line of a
-    stretch has a balance of its own. So the check is a plain aggregate per stretch.
-    """
-    with_balances = [name for name, layout in LAYOUTS.items() if "balance" in layout.fields]
-    lines = accepted.where(one_of("layout", with_balances))
-    opening = "if(balance IS NULL, NULL, struct(line_no, balance))"
-    closing = "if(balance IS NULL, NULL, struct(line_no, source_name, txn_date, balance))"
-    return (
-        with_previous(lines, ["file_id"], "line_no", opening, block_size)
-        .groupBy("file_id", *named(previous_line_no="previous.line_no", opening="previous.balance"))
-        .agg(*named(closing=f"max({closing})", moved="sum(amount)"))
-        .selectExpr(
-            *("file_id", "closing.line_no", "closing.source_name", "closing.txn_date"),
-            *("previous_line_no", "closing.balance", "opening + moved AS expected_balance"),
-        )
-        .where("balance != expected_balance")
-        .selectExpr("*", "balance - expected_balance AS missing_amount")
+def line_receipts(parsed: DataFrame) -> DataFrame:
+    """Per file, its lines by outcome, and the money and dates of those that were accepted."""
+    outcome = F.col("outcome")
+    day = F.when(outcome == "accepted", F.col("txn_date"))
+    return parsed.groupBy("file_id").agg(
+        *(F.count_if(outcome == name).alias(f"{name}_count") for name in OUTCOMES),
+        total("amount", where=outcome == "accepted").alias("net_amount"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
     )

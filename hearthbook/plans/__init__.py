@@ -1,6 +1,5 @@
-"""Ready-made queries and jobs, by area. Each takes a session and the folder of the input tables.
+"""Ready-made queries and jobs, by area.
 
-A job that stores something also takes a ``Warehouse``. Without one it makes a trial run in a new,
-empty warehouse. The ``.sql`` file beside a query states the same result for DuckDB, and the tests
-hold the two against each other.
+Each takes a session, the folder of the input tables and a ``Setup``. The ``.sql`` file beside a
+query states the same result for DuckDB, and the tests hold the two against each other.
 """

@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import audits
-from hearthbook.plans.books import Books
+from hearthbook.plans.books import TRIAL, Books, Setup
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The transactions whose copies disagree, so that keeping one discards other values."""
-    return audits.conflicting_copies(Books(spark, data_dir).keyed)
+    return audits.conflicting_copies(Books(spark, data_dir, setup).keyed)
 
 
-def unstable_txn_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def unstable_txn_ids(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The ids that stand for several transactions, which duplicate removal collapses into one."""
-    return audits.unstable_ids(Books(spark, data_dir).typed)
+    return audits.unstable_ids(Books(spark, data_dir, setup).typed)
 
 
-def late_arrivals_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrivals_by_run(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """What each loading run really added, and how late its new transactions came."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return audits.late_arrivals(books.keyed, books.runs)
 
 
-def run_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_order_audit(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The transactions for which comparing run ids as text kept an older copy than the last."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return audits.outdated_winners(books.keyed, books.runs)
 
 
-def cashflow_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+def cashflow_restatements(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Monthly income and spend as of each loading run, to show when a month settled."""
-    books = Books(spark, data_dir)
-    return audits.restatements(books.keyed, books.runs)
+    books = Books(spark, data_dir, setup)
+    return audits.restatements(books.keyed, books.runs, books.policy)

@@ -5,87 +5,67 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.functions.expressions import literal
-from hearthbook.operators import gate, validation
-from hearthbook.operators.groups import stack
+from hearthbook.operators import gate, gold_checks
 from hearthbook.plans.batch import steps
-from hearthbook.sources.inputs import Inputs
-from hearthbook.sources.warehouse import Warehouse
-from hearthbook.vocabulary import BUILD_SUFFIX
+from hearthbook.plans.books import TRIAL, Books, Setup
 
 
 def manual_batch_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, enforce_gate: bool = False
 ) -> DataFrame:
     """Build, gate and cut over, then total what each stable name shows per month."""
-    warehouse = warehouse or Warehouse.for_trial(spark)
-    published = steps.refresh(Inputs(spark, data_dir).verified("silver_transactions"), warehouse)
-    failures = warehouse.read(steps.GATE_SUMMARY).select("fail_count").scalar()
-    return validation.monthly_headlines(published).withColumn("gate_fail_count", failures)
+    books = Books(spark, data_dir, setup)
+    silver = books.verified("silver_transactions")
+    published = steps.refresh(silver, books.warehouse, books.policy, enforce_gate)
+    failures = books.warehouse.read(steps.GATE_SUMMARY).select("fail_count").scalar()
+    return gold_checks.monthly_headlines(published).withColumn("gate_fail_count", failures)
 
 
-def gold_rebuild(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def gold_rebuild(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild the ledger and all Gold tables, and show that they agree month by month."""
-    with _rebuilt(spark, data_dir, warehouse) as (built, _):
-        return validation.monthly_agreement(built.tables)
+    with _rebuilt(Books(spark, data_dir, setup)) as build:
+        return gold_checks.monthly_agreement(build.tables)
 
 
-def acceptance_gate(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def acceptance_gate(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild, judge the written tables by the ten acceptance checks, and store the verdicts."""
-    with _rebuilt(spark, data_dir, warehouse) as (built, warehouse):
-        return gate.from_record(steps.run_gate(built, warehouse))
+    books = Books(spark, data_dir, setup)
+    with _rebuilt(books) as build:
+        return gate.from_record(steps.run_gate(build, books.warehouse, books.policy))
 
 
-def acceptance_gate_summary(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def acceptance_gate_summary(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild and gate, and tell how many checks failed, warned and passed."""
-    with _rebuilt(spark, data_dir, warehouse) as (built, warehouse):
-        steps.run_gate(built, warehouse)
-        return warehouse.read(steps.GATE_SUMMARY).drop("checked_at")
+    books = Books(spark, data_dir, setup)
+    with _rebuilt(books) as build:
+        steps.run_gate(build, books.warehouse, books.policy)
+        return books.warehouse.read(steps.GATE_SUMMARY).drop("checked_at")
 
 
-def publish_stable_names(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def publish_stable_names(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild, make the names that dashboards use aliases of the new tables, and describe each."""
-    with _rebuilt(spark, data_dir, warehouse) as (_, warehouse):
-        return stack(
-            rows.selectExpr(
-                f"{literal(name)} AS published_name",
-                f"{literal(name + BUILD_SUFFIX)} AS target_name",
-                f"{literal(','.join(sorted(rows.columns)))} AS column_names",
-                "count(*) AS row_count",
-            )
-            for name, rows in steps.cut_over(warehouse).items()
-        )
-
-
-def val_schema_contract(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+    books = Books(spark, data_dir, setup)
+    with _rebuilt(books):
+        return gold_checks.published_contents(steps.cut_over(books.warehouse))
+
+
+def val_schema_contract(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild, and check the stored columns and types against those that dashboards rely on."""
-    with _rebuilt(spark, data_dir, warehouse) as (built, _):
-        return validation.stored_columns(built.tables)
+    books = Books(spark, data_dir, setup)
+    with _rebuilt(books):
+        return gold_checks.stored_columns(steps.built_tables(books.warehouse))
 
 
-def spend_positivity(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def spend_positivity(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild, and check that no spend figure is negative, however the sources sign amounts."""
-    with _rebuilt(spark, data_dir, warehouse) as (built, _):
-        return validation.spend_signs(built.tables)
+    with _rebuilt(Books(spark, data_dir, setup)) as build:
+        return gold_checks.spend_signs(build.tables)
 
 
 @contextmanager
-def _rebuilt(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None
-) -> Iterator[tuple[steps.Build, Warehouse]]:
-    silver = Inputs(spark, data_dir).verified("silver_transactions")
-    warehouse = warehouse or Warehouse.for_trial(spark)
-    with warehouse.exclusive(steps.JOB):
-        yield steps.build(silver, warehouse), warehouse
+def _rebuilt(books: Books) -> Iterator[steps.Build]:
+    silver = books.verified("silver_transactions")
+    with books.warehouse.exclusive(steps.JOB):
+        build = steps.Build(silver, books.warehouse, books.policy)
+        build.commit()
+        yield build

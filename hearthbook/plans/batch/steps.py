@@ -4,23 +4,19 @@ Every step replaces what it writes, so after a stop at any point the refresh is
 """
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hearthbook.functions.transactions import qa_issue
 from hearthbook.operators import canonical, gate, gold
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources import schemas
+from hearthbook.sources.tables import ReplacedTable
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.vocabulary import BUILD_SUFFIX
 
 JOB = "batch_refresh"
 
-TYPED_VIEW = f"canonical_typed{BUILD_SUFFIX}"
-DEDUPED_VIEW = f"canonical_deduped{BUILD_SUFFIX}"
 LEDGER_TABLE = f"canonical_reclassified{BUILD_SUFFIX}"
-QA_VIEW = f"canonical_qa{BUILD_SUFFIX}"
 GATE_TABLE = f"acceptance_gate{BUILD_SUFFIX}"
 GATE_SUMMARY = f"{GATE_TABLE}_summary"
 
@@ -31,42 +27,59 @@ class GateFailed(RuntimeError):
     """The gate was enforced and at least one check failed."""
 
 
-@dataclass(frozen=True)
 class Build:
-    """The stored ledger and the stored Gold tables, the latter by their stable names."""
+    """The ledger and the seven Gold tables, written in full but not in use before ``commit``.
 
-    ledger: DataFrame
-    tables: dict[str, DataFrame]
-
-
-def build(silver: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> Build:
-    """Rebuild the canonical layer and the seven Gold tables in full.
-
-    Silver is scanned and shuffled once, into the ledger table. The Gold tables then read only the
-    few columns of it that they need. The stages before the ledger are views of this session.
+    Silver is scanned and shuffled once, into the ledger. The Gold tables then read only the few
+    columns of it that they need.
     """
-    schemas.require_columns("Silver", silver.schema, schemas.SILVER)
-    typed = canonical.typed(silver, policy)
-    deduped = canonical.deduplicate(canonical.with_key(typed))
-    typed.createOrReplaceTempView(TYPED_VIEW)
-    deduped.createOrReplaceTempView(DEDUPED_VIEW)
-    ledger = warehouse.replace(LEDGER_TABLE, canonical.reclassify(deduped, policy))
-    warehouse.define_view(
-        QA_VIEW, f"SELECT *, {qa_issue()} AS qa_issue FROM {warehouse.full_name(LEDGER_TABLE)}"
-    )
-    planned = gold.all_tables(ledger)
-    written = warehouse.replace_all({name + BUILD_SUFFIX: rows for name, rows in planned.items()})
-    return Build(ledger, dict(zip(planned, written.values())))
 
-
-def run_gate(built: Build, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    def __init__(self, silver: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY):
+        schemas.require_columns("Silver", silver.schema, schemas.SILVER)
+        self._silver, self._policy = silver, policy
+        ledger = ReplacedTable(warehouse, LEDGER_TABLE).draft(canonical.build_ledger(silver, policy))
+        drafts = warehouse.draft_all(
+            {name + BUILD_SUFFIX: table.build(ledger.rows) for name, table in gold.TABLES.items()}
+        )
+        self._drafts = [ledger, *drafts.values()]
+        self.ledger = ledger.rows
+        self.tables = {name: drafts[name + BUILD_SUFFIX].rows for name in gold.TABLES}
+
+    def commit(self) -> None:
+        """Switch the tables over, one right after the other, and expose the canonical stages."""
+        for draft in self._drafts:
+            draft.commit()
+        expose_stages(self._silver, self._policy, self.ledger)
+
+
+def expose_stages(
+    silver: DataFrame, policy: Policy = DEFAULT_POLICY, stored_ledger: DataFrame | None = None
+) -> None:
+    """Make the four canonical stages views of this session, such as ``canonical_typed_v2``."""
+    ledger = canonical.build_ledger(silver, policy) if stored_ledger is None else stored_ledger
+    stages = {
+        "typed": canonical.typed(silver, policy),
+        "deduped": canonical.build_deduped(silver, policy),
+        "reclassified": ledger,
+        "qa": canonical.with_qa_issue(ledger),
+    }
+    for stage, rows in stages.items():
+        rows.createOrReplaceTempView(f"canonical_{stage}{BUILD_SUFFIX}")
+
+
+def built_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The Gold tables of the last build as the catalog has them, by their stable names."""
+    return {name: warehouse.read(name + BUILD_SUFFIX) for name in gold.TABLES}
+
+
+def run_gate(build: Build, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge a build, replace the gate table and its summary, and return the stored verdicts."""
-    verdicts = gate.judge_build(built.ledger, built.tables, policy)
+    verdicts = gate.judge_build(build.ledger, build.tables, policy)
     record = warehouse.replace(GATE_TABLE, gate.to_record(verdicts))
+    counts = ", ".join(f"count_if(status = '{s}') AS {s.lower()}_count" for s in gate.STATUSES)
     warehouse.define_view(
         GATE_SUMMARY,
-        f"SELECT checked_at, {', '.join(gate.STATUS_COUNTS)}"
-        f" FROM {warehouse.full_name(GATE_TABLE)} GROUP BY checked_at",
+        f"SELECT checked_at, {counts} FROM {warehouse.full_name(GATE_TABLE)} GROUP BY checked_at",
     )
     return record
 
@@ -76,21 +89,36 @@ def cut_over(warehouse: Warehouse) -> dict[str, DataFrame]:
 
     A legacy table under such a name is renamed, not dropped, so there is a way back.
     """
-    for name in gold.TABLE_NAMES:
+    for name in gold.TABLES:
         warehouse.define_view(name, f"SELECT * FROM {warehouse.full_name(name + BUILD_SUFFIX)}")
-    return {name: warehouse.read(name) for name in gold.TABLE_NAMES}
+    return {name: warehouse.read(name) for name in gold.TABLES}
 
 
 def refresh(
     silver: DataFrame,
     warehouse: Warehouse,
     policy: Policy = DEFAULT_POLICY,
+    enforce_gate: bool = False,
 ) -> dict[str, DataFrame]:
-    """Build, gate and cut over, one run at a time, and return what the stable names show."""
+    """Build, gate and cut over, one run at a time, and return what the stable names show.
+
+    The gate only advises, unless it is enforced. Then a failing build raises ``GateFailed`` once
+    its verdicts are stored, and dashboards go on showing the build before it.
+    """
     with warehouse.exclusive(JOB):
-        _log.info("Building the ledger and Gold in %s", warehouse.database)
-        built = build(silver, warehouse, policy)
-        _log.info("Running the acceptance gate")
-        run_gate(built, warehouse, policy)
-        _log.info("Pointing the stable names at the new tables")
+        _log.info("Building the ledger and Gold in %s", warehouse.name)
+        build = Build(silver, warehouse, policy)
+        if enforce_gate:
+            _require_pass(run_gate(build, warehouse, policy))
+            build.commit()
+        else:
+            build.commit()
+            run_gate(build, warehouse, policy)
+        _log.info("Verdicts are in %s; pointing the stable names at the build", GATE_TABLE)
         return cut_over(warehouse)
+
+
+def _require_pass(record: DataFrame) -> None:
+    failures = record.where("status = 'FAIL'").take(len(gate.METRICS))
+    if failures:
+        raise GateFailed(", ".join(f"{row.check_id} ({row.detail})" for row in failures))

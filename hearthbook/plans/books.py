@@ -1,20 +1,46 @@
-"""The inputs of a query together with the canonical stages built on them."""
+"""What a query works with: the inputs, the canonical stages built on them, and a warehouse."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import canonical
+from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources.inputs import Inputs
+from hearthbook.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class Setup:
+    """The rules that apply, and where tables are stored.
+
+    Without a warehouse, a job makes a trial run: it does all its work in a new, empty one.
+    """
+
+    warehouse: Warehouse | None = None
+    policy: Policy = DEFAULT_POLICY
+
+
+TRIAL = Setup()
 
 
 class Books(Inputs):
     """Every stage is a lazy plan, so a query pays only for the stages and columns that it uses."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, setup: Setup = TRIAL):
+        super().__init__(spark, data_dir)
+        self.policy, self._warehouse = setup.policy, setup.warehouse
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where tables are stored."""
+        return self._warehouse or Warehouse.for_trial(self.spark)
+
     @cached_property
     def typed(self) -> DataFrame:
         """The rows of the analysis window, typed, repeats included."""
-        return canonical.typed(self.silver)
+        return canonical.typed(self.silver, self.policy)
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -24,14 +50,14 @@ class Books(Inputs):
     @cached_property
     def deduped(self) -> DataFrame:
         """One copy of each transaction."""
-        return canonical.build_deduped(self.silver)
+        return canonical.build_deduped(self.silver, self.policy)
 
     @cached_property
     def classified(self) -> DataFrame:
         """The ledger with the rules that decided and the values that were loaded."""
-        return canonical.classify(self.deduped)
+        return canonical.classify(self.deduped, self.policy)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger that all reports read."""
-        return self.classified.selectExpr(*canonical.LEDGER_COLUMNS)
+        return canonical.as_ledger(self.classified)

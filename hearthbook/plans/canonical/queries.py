@@ -2,74 +2,74 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import audits, explanations
-from hearthbook.plans.books import Books
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.operators import audits, explanations, silver_checks
+from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.vocabulary import KEY
 
+QUARANTINE_TABLE = "silver_quarantine"
 
-def canonical_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def canonical_typed(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The Silver rows of the analysis window, with real dates, a month key and signed amounts."""
-    return Books(spark, data_dir).typed
+    return Books(spark, data_dir, setup).typed
 
 
-def canonical_dedup_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_dedup_key(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each duplicate key with the number of its copies and of the runs that delivered them."""
-    return audits.key_counts(Books(spark, data_dir).keyed)
+    return audits.key_counts(Books(spark, data_dir, setup).keyed)
 
 
-def canonical_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_deduped(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """One copy of each repeatedly loaded transaction: that of the greatest run id."""
-    return Books(spark, data_dir).deduped
+    return Books(spark, data_dir, setup).deduped
 
 
-def canonical_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_categories(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each transaction's two categories, and the number of the rule that decided."""
-    classified = Books(spark, data_dir).classified
-    return classified.selectExpr(KEY, "rule_no", "category_lv1", "category_lv2")
+    classified = Books(spark, data_dir, setup).classified
+    return classified.select(KEY, "rule_no", "category_lv1", "category_lv2")
 
 
-def canonical_reclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_reclassified(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The ledger: one row per transaction, its kind, spend flag, review and category repaired."""
-    return Books(spark, data_dir).ledger
+    return Books(spark, data_dir, setup).ledger
 
 
-def canonical_qa(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_qa(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each transaction's semantic defect before and after the rules, so repairs stay visible."""
-    return explanations.issues_before_and_after(Books(spark, data_dir).classified)
+    return explanations.issues_before_and_after(Books(spark, data_dir, setup).classified)
 
 
-def qa_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_issue_counts(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Both semantic defects counted per month at the typed, deduped and reclassified stage."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return explanations.issue_counts(books.typed, books.classified)
 
 
-def qa_issue_counts_before(spark: SparkSession, data_dir: str) -> DataFrame:
+def qa_issue_counts_before(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The defects that the rules had to repair, per account, to show whose loader is at fault."""
-    return explanations.loaded_issue_counts(Books(spark, data_dir).deduped)
+    return explanations.loaded_issue_counts(Books(spark, data_dir, setup).deduped)
 
 
-def category_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_rule_hits(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """How many transactions and how much money each category rule decides."""
-    return explanations.rule_hits(Books(spark, data_dir).classified)
+    return explanations.rule_hits(Books(spark, data_dir, setup).classified, setup.policy)
 
 
-def kind_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def kind_transitions(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Which rule moved how many transactions from which kind to which."""
-    return explanations.kind_transitions(Books(spark, data_dir).classified)
+    return explanations.kind_transitions(Books(spark, data_dir, setup).classified)
 
 
-def scope_rejects(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def scope_rejects(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Count the rows that never reach the ledger, and quarantine those without a readable date."""
-    silver, warehouse = Books(spark, data_dir).silver, warehouse or Warehouse.for_trial(spark)
-    warehouse.refresh("silver_quarantine", explanations.undated(silver))
-    return explanations.scope_reject_counts(silver)
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(QUARANTINE_TABLE):
+        books.warehouse.replace(QUARANTINE_TABLE, silver_checks.undated(books.silver))
+    return silver_checks.scope_reject_counts(books.silver, books.policy)
 
 
-def legacy_spend_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_spend_bridge(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The way from the sum of all loaded expenses to real spend, month by month."""
-    books = Books(spark, data_dir)
-    return explanations.spend_bridge(books.silver, books.deduped)
+    books = Books(spark, data_dir, setup)
+    return explanations.spend_bridge(books.silver, books.deduped, books.policy)

@@ -1,80 +1,62 @@
-"""The monthly Gold tables, one at a time. Each of the seven replaces its table and reads it back."""
+"""The Gold tables one at a time. Each of the seven replaces its table and reads it back."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import gold
 from hearthbook.plans.batch.steps import JOB
-from hearthbook.plans.books import Books
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.vocabulary import BUILD_SUFFIX
 
 
-def monthly_cashflow(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def monthly_cashflow(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Income, real spend and net cashflow per month, free of duplicates and moved money."""
-    return _replace("monthly_cashflow", gold.cashflow(Books(spark, data_dir).ledger), warehouse)
+    return _replace("monthly_cashflow", Books(spark, data_dir, setup))
 
 
 def monthly_spend_by_category(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 ) -> DataFrame:
     """Real spend per month and two-level category."""
-    spend = gold.spend_by_category(Books(spark, data_dir).ledger)
-    return _replace("monthly_spend_by_category", spend, warehouse)
+    return _replace("monthly_spend_by_category", Books(spark, data_dir, setup))
 
 
-def monthly_spend_by_owner(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def monthly_spend_by_owner(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Real spend per month, for the family and for personal use."""
-    spend = gold.spend_by_owner(Books(spark, data_dir).ledger)
-    return _replace("monthly_spend_by_owner", spend, warehouse)
+    return _replace("monthly_spend_by_owner", Books(spark, data_dir, setup))
 
 
-def monthly_savings_estimate(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def monthly_savings_estimate(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each month's savings, taken conservatively as income minus real spend."""
-    savings = gold.savings_estimate(gold.cashflow(Books(spark, data_dir).ledger))
-    return _replace("monthly_savings_estimate", savings, warehouse)
+    return _replace("monthly_savings_estimate", Books(spark, data_dir, setup))
 
 
-def data_completeness(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def data_completeness(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """How many of each month's transactions come from complete and from incomplete data."""
-    counts = gold.completeness(Books(spark, data_dir).ledger)
-    return _replace("data_completeness", counts, warehouse)
+    return _replace("data_completeness", Books(spark, data_dir, setup))
 
 
-def review_queue_count(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def review_queue_count(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """How many transactions need a human look, per month and reason."""
-    counts = gold.review_counts(Books(spark, data_dir).ledger)
-    return _replace("review_queue_count", counts, warehouse)
+    return _replace("review_queue_count", Books(spark, data_dir, setup))
 
 
-def review_queue_detail(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def review_queue_detail(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each transaction that needs a human look, with what it takes to judge it."""
-    queue = gold.review_detail(Books(spark, data_dir).ledger)
-    return _replace("review_queue_detail", queue, warehouse)
+    return _replace("review_queue_detail", Books(spark, data_dir, setup))
 
 
-def top_category_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_category_by_month(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """What most was spent on in each month."""
-    return gold.top_category(Books(spark, data_dir).ledger)
+    return gold.top_category(Books(spark, data_dir, setup).ledger)
 
 
-def transaction_kind_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_kind_distribution(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
+) -> DataFrame:
     """How each month's transactions and money spread over kinds and directions."""
-    return gold.kind_distribution(Books(spark, data_dir).ledger)
+    return gold.kind_distribution(Books(spark, data_dir, setup).ledger)
 
 
-def _replace(name: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
-    warehouse = warehouse or Warehouse.for_trial(rows.sparkSession)
-    with warehouse.exclusive(JOB):
-        return warehouse.replace(name + BUILD_SUFFIX, rows)
+def _replace(name: str, books: Books) -> DataFrame:
+    with books.warehouse.exclusive(JOB):
+        return books.warehouse.replace(name + BUILD_SUFFIX, gold.TABLES[name].build(books.ledger))

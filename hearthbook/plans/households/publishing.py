@@ -1,12 +1,13 @@
 """Publishing each household's figures only once they have passed the gate."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthbook.functions.expressions import named, total
+from hearthbook.functions.measures import total
 from hearthbook.operators import gate, households
 from hearthbook.operators.groups import stack
 from hearthbook.policy import DEFAULT_POLICY, Policy
-from hearthbook.sources.tables import no_rows
+from hearthbook.sources.tables import ReplacedTable, no_rows
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.vocabulary import HOUSEHOLD, MONTH
 
@@ -27,51 +28,54 @@ def publish(
     households switch in one step, and ``roll_back`` undoes it. Returns the decision per household.
     """
     with warehouse.exclusive(JOB):
-        totals = gate.household_totals(ledger, accounts)
-        candidates, verdicts = warehouse.replace_all(
+        totals = gate.household_totals(ledger, accounts, with_report=True)
+        candidates, verdicts = warehouse.draft_all(
             {
                 REPORT_TABLE: households.report_from_totals(totals),
                 GATE_TABLE: gate.judge_households(totals, accounts, policy),
             }
         ).values()
-        failures = gate.failed_checks(verdicts)
+        candidates.commit()
+        verdicts.commit()
+        failures = gate.failed_checks(verdicts.rows)
         held = warehouse.replace(HELD_TABLE, failures.where("failed_checks != ''"))
-        return _decisions(failures, _replace_passing(candidates, held, warehouse))
+        return _decisions(failures, _replace_passing(candidates.rows, held, warehouse))
 
 
 def roll_back(warehouse: Warehouse) -> DataFrame:
     """Publish again what was published before the last change."""
     with warehouse.exclusive(JOB):
-        return warehouse.roll_back(PUBLISHED_TABLE)
+        return ReplacedTable(warehouse, PUBLISHED_TABLE).roll_back()
 
 
 def _replace_passing(candidates: DataFrame, held: DataFrame, warehouse: Warehouse) -> DataFrame:
-    table = warehouse.table(PUBLISHED_TABLE)
+    table = ReplacedTable(warehouse, PUBLISHED_TABLE)
     passing = candidates.join(held, HOUSEHOLD, "left_anti")
     if not table.versions:
         # An empty first version, so that even the first publication can be taken back.
-        table.write(no_rows(warehouse.spark, candidates.schema), "empty")
-        return warehouse.replace(PUBLISHED_TABLE, passing)
-    present = warehouse.register(PUBLISHED_TABLE, table, candidates.schema)
+        table.replace(no_rows(warehouse.spark, candidates.schema))
+        return table.replace(passing)
+    present = table.reopen()
     wanted = stack([passing, present.join(held, HOUSEHOLD, "left_semi")])
-    # Publishing the same figures again would push the real previous version out of reach.
-    if _differences(present, wanted).isEmpty():
-        return present
-    return warehouse.replace(PUBLISHED_TABLE, wanted)
+    # Publishing the same figures again would make them their own previous version.
+    return present if _differences(present, wanted).isEmpty() else table.replace(wanted)
 
 
 def _differences(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows found on one side only, ignoring the last digits that the order of a sum decides."""
-    rounded = [f"round({name}, 4)" if kind == "double" else name for name, kind in left.dtypes]
-    rows = stack([left, right]).selectExpr(*rounded).toDF(*left.columns)
-    return rows.groupBy(*left.columns).count().where("count = 1")
+    rounded = [F.round(name, 4) if kind == "double" else name for name, kind in left.dtypes]
+    return stack([left, right]).groupBy(*rounded).count().where("count = 1")
 
 
 def _decisions(failures: DataFrame, published: DataFrame) -> DataFrame:
-    outcome = named(
-        decision="if(max(failed_checks) = '', 'published', 'held')",
-        failed_checks="max(failed_checks)",
-        published_months=f"count({MONTH})",
-        published_spend=total("real_spend_amount"),
+    failed = F.max("failed_checks")
+    return (
+        stack([failures, published])
+        .groupBy(HOUSEHOLD)
+        .agg(
+            F.when(failed == "", "published").otherwise("held").alias("decision"),
+            failed.alias("failed_checks"),
+            F.count(MONTH).alias("published_months"),
+            total("real_spend_amount").alias("published_spend"),
+        )
     )
-    return stack([failures, published]).groupBy(HOUSEHOLD).agg(*outcome)

@@ -5,74 +5,71 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import gate, households
-from hearthbook.plans.books import Books
+from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.households import publishing
-from hearthbook.sources.warehouse import Warehouse
-from hearthbook.vocabulary import WINDOW_START
 
 
-def household_monthly_report(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def household_monthly_report(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Store each household's month at a glance: spend, savings, top category and open points."""
-    books, warehouse = Books(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    with warehouse.exclusive(publishing.JOB):
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(publishing.JOB):
         report = households.monthly_report(books.ledger, books.accounts)
-        return warehouse.replace(publishing.REPORT_TABLE, report)
+        return books.warehouse.replace(publishing.REPORT_TABLE, report)
 
 
 def household_acceptance_gate(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 ) -> DataFrame:
     """Store the ten acceptance checks for each household, the size their limits were set for."""
-    books, warehouse = Books(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    with warehouse.exclusive(publishing.JOB):
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(publishing.JOB):
         totals = gate.household_totals(books.ledger, books.accounts)
-        verdicts = gate.judge_households(totals, books.accounts)
-        return warehouse.replace(publishing.GATE_TABLE, verdicts)
+        verdicts = gate.judge_households(totals, books.accounts, books.policy)
+        return books.warehouse.replace(publishing.GATE_TABLE, verdicts)
 
 
-def gated_household_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def gated_household_publish(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Publish the figures of the households that pass the gate, and hold the others back."""
-    books = Books(spark, data_dir)
-    return publishing.publish(books.ledger, books.accounts, warehouse or Warehouse.for_trial(spark))
+    books = Books(spark, data_dir, setup)
+    return publishing.publish(books.ledger, books.accounts, books.warehouse, books.policy)
 
 
-def household_outflow_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_outflow_breakdown(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
+) -> DataFrame:
     """Why a household's real spend is lower than the money that left its accounts."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return households.outflow_breakdown(books.ledger, books.accounts)
 
 
-def household_savings_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_savings_trend(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """How much each household has saved so far, and where its spend is heading."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return households.savings_trend(households.monthly_cashflow(books.ledger, books.accounts))
 
 
-def month_to_date_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_to_date_spend(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each household's spend so far in the month, against the same point of the month before."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return households.month_to_date(books.ledger, books.accounts)
 
 
-def household_top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+def household_top_payees(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The five payees that each household spent most on in each month."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return households.top_payees(books.ledger, books.accounts)
 
 
 def source_month_gaps(
-    spark: SparkSession, data_dir: str, last_month: date = date(2026, 4, 1)
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, last_month: date = date(2026, 4, 1)
 ) -> DataFrame:
     """Which months up to ``last_month`` lack data for which account, empty months included."""
-    books = Books(spark, data_dir)
-    return households.account_coverage(books.ledger, books.accounts, WINDOW_START, last_month)
+    books = Books(spark, data_dir, setup)
+    first_month = books.policy.window_start
+    return households.account_coverage(books.ledger, books.accounts, first_month, last_month)
 
 
-def unusual_spend_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_spend_months(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The months in which a household spent far more than usual, with the largest expense."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return households.unusual_months(books.ledger, books.accounts)

@@ -1,54 +1,64 @@
-"""Batch jobs that work through Silver load by load, merging each into stored tables."""
+"""Batch jobs that work through Silver load by load, merging each into stored tables.
+
+A load that ends at a boundary is merged once and passed over from then on. The last load is still
+growing, so every run merges it again, which writes only what is new.
+"""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators.incremental import DedupedStore, LiveCashflow, split_by_run_start
-from hearthbook.sources.inputs import Inputs
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.operators.loads import split_by_run_start
+from hearthbook.plans.books import TRIAL, Books, Setup
+from hearthbook.plans.incremental.stores import DedupedStore, LiveCashflow
 from hearthbook.vocabulary import KEY
 
+DEDUPED_TABLE = "canonical_deduped_store"
+CASHFLOW_TABLE = "household_cashflow"
+
 
 def canonical_incremental_upsert(
     spark: SparkSession,
     data_dir: str,
-    warehouse: Warehouse | None = None,
+    setup: Setup = TRIAL,
     boundaries: Sequence[date] = (date(2026, 1, 1), date(2026, 4, 1)),
 ) -> DataFrame:
     """Merge Silver into a stored duplicate-free table one load at a time, without a rebuild.
 
-    ``boundaries`` cut the loads by the day on which a row's run started. Loads that the warehouse
-    has on record are passed over.
+    ``boundaries`` cut the loads by the day on which a row's run started.
     """
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    with warehouse.exclusive("deduped_store"):
-        store = DedupedStore(warehouse)
-        loads = split_by_run_start(inputs.silver, inputs.runs, boundaries)
-        for load_no, load in enumerate(loads, start=1):
-            store.absorb(load, load_no)
-        return store.table.read().selectExpr(
-            *(KEY, "run_id", "source_name", "txn_date", "amount_raw", "transaction_kind"),
-            *("category_lv1", "first_load", "winning_load"),
+    books = Books(spark, data_dir, setup)
+    loads = split_by_run_start(books.silver, books.runs, boundaries)
+    labels = [*(f"before-{day}" for day in sorted(boundaries)), None]
+    with books.warehouse.exclusive(DEDUPED_TABLE):
+        store = DedupedStore(books.warehouse, DEDUPED_TABLE, books.policy)
+        for load_no, (load, label) in enumerate(zip(loads, labels), start=1):
+            store.absorb(load, load_no, label)
+        return store.table.read().select(
+            KEY,
+            "run_id",
+            "source_name",
+            "txn_date",
+            "amount_raw",
+            "transaction_kind",
+            "category_lv1",
+            "first_load",
+            "winning_load",
         )
 
 
 def gold_incremental_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    since: date = date(2026, 4, 1),
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, since: date = date(2026, 4, 1)
 ) -> DataFrame:
     """Bring stored household cashflow up to date with the runs from ``since`` on.
 
     Returns the months that those runs added, restated or removed.
     """
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    name = "household_cashflow"
-    with warehouse.exclusive(name):
-        cashflow = LiveCashflow(warehouse, name, inputs.accounts)
-        earlier, recent = split_by_run_start(inputs.silver, inputs.runs, [since])
+    books = Books(spark, data_dir, setup)
+    earlier, recent = split_by_run_start(books.silver, books.runs, [since])
+    with books.warehouse.exclusive(CASHFLOW_TABLE):
+        cashflow = LiveCashflow(books.warehouse, CASHFLOW_TABLE, books.accounts, books.policy)
         cashflow.absorb(earlier, f"before-{since}")
-        cashflow.absorb(recent, f"since-{since}")
-        return cashflow.restated_by(f"since-{since}")
+        cashflow.absorb(recent)
+        return cashflow.restated_since(f"before-{since}")

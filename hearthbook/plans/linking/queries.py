@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import linking
-from hearthbook.plans.books import Books
+from hearthbook.plans.books import TRIAL, Books, Setup
 
 
-def duplicate_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_chains(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Duplicates that survive removal because their id, kind or sign changed between runs."""
-    return linking.duplicate_chains(Books(spark, data_dir).keyed)
+    return linking.duplicate_chains(Books(spark, data_dir, setup).keyed)
 
 
-def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that settlements and transfers tie together, and how many households they span."""
-    books = Books(spark, data_dir)
+def linked_account_groups(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """The accounts that settlements and transfers tie together, and the households they span."""
+    books = Books(spark, data_dir, setup)
     return linking.linked_accounts(books.ledger, books.accounts)
 
 
-def merchant_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchant_alias_groups(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The spellings of each merchant, grouped so that one category rule can cover them all."""
-    return linking.merchant_aliases(Books(spark, data_dir).ledger)
+    return linking.merchant_aliases(Books(spark, data_dir, setup).ledger)

@@ -2,37 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import matching
-from hearthbook.plans.books import Books
+from hearthbook.operators import matched_groups, matching
+from hearthbook.plans.books import TRIAL, Books, Setup
 
 
-def card_settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_settlement_reconciliation(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
+) -> DataFrame:
     """Each card bill against its bank debit, to show that leaving debits out loses no spend."""
-    return matching.reconcile_settlements(Books(spark, data_dir).ledger)
+    return matching.reconcile_settlements(Books(spark, data_dir, setup).ledger)
 
 
-def internal_transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def internal_transfer_pairs(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Pair the legs of transfers within a household, and show those that never arrived."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return matching.transfer_pairs(books.ledger, books.accounts)
 
 
-def matched_group_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_group_assignment(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Fill ``matched_group_id`` from scratch: bills with their debits, transfers leg with leg."""
-    books = Books(spark, data_dir)
-    return matching.assign_matched_groups(books.ledger, books.accounts)
+    books = Books(spark, data_dir, setup)
+    return matched_groups.assign(books.ledger, books.accounts)
 
 
-def matched_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_group_audit(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The loaded matched groups, checked for money that doesn't balance or counts twice."""
-    return matching.audit_matched_groups(Books(spark, data_dir).ledger)
+    return matched_groups.audit(Books(spark, data_dir, setup).ledger)
 
 
-def refund_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund_purchase_match(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Trace each refund to the purchase it reverses, which real spend still includes."""
-    return matching.refunded_purchases(Books(spark, data_dir).ledger)
+    return matching.refunded_purchases(Books(spark, data_dir, setup).ledger)
 
 
-def billing_month_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_month_crosswalk(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Card spend by month of use and month of billing, which is why the two reports differ."""
-    return matching.billing_crosswalk(Books(spark, data_dir).ledger)
+    return matching.billing_crosswalk(Books(spark, data_dir, setup).ledger)

@@ -5,40 +5,40 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import estimates, households, models
-from hearthbook.plans.books import Books
+from hearthbook.plans.books import TRIAL, Books, Setup
 
 # Models learn from the months before this one, so that later months can test them.
-FIRST_UNSEEN_MONTH = date(2026, 3, 1)
+FIRST_UNSEEN = date(2026, 3, 1)
 
 
-def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_spend_quantiles(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Typical and extreme expense sizes per month and category, for setting limits."""
-    return estimates.spend_quantiles(Books(spark, data_dir).ledger)
+    return estimates.spend_quantiles(Books(spark, data_dir, setup).ledger)
 
 
-def approx_duplicate_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_duplicate_factor(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """How inflated each month of Silver is, estimated in one scan and without a rebuild."""
-    return estimates.duplicate_factor(Books(spark, data_dir).keyed)
+    return estimates.duplicate_factor(Books(spark, data_dir, setup).keyed)
 
 
 def category_suggestion_model(
-    spark: SparkSession, data_dir: str, train_before: date = FIRST_UNSEEN_MONTH
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, train_before: date = FIRST_UNSEEN
 ) -> DataFrame:
     """Learn categories from the expenses that were loaded with one, and suggest the others'."""
-    return models.suggest_categories(Books(spark, data_dir).classified, train_before)
+    return models.suggest_categories(Books(spark, data_dir, setup).classified, train_before)
 
 
 def review_kind_model(
-    spark: SparkSession, data_dir: str, train_before: date = FIRST_UNSEEN_MONTH
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, train_before: date = FIRST_UNSEEN
 ) -> DataFrame:
     """Learn from past decisions which kind a flagged transaction will turn out to be."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return models.predict_review_kinds(books.ledger, books.decisions, train_before)
 
 
 def household_spend_forecast(
-    spark: SparkSession, data_dir: str, month: date = FIRST_UNSEEN_MONTH
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, month: date = FIRST_UNSEEN
 ) -> DataFrame:
     """Forecast each household's real spend in ``month``, next to what it really was."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return models.forecast_spend(households.monthly_cashflow(books.ledger, books.accounts), month)

@@ -5,59 +5,66 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import review, rule_mining
-from hearthbook.plans.books import Books
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.plans.books import TRIAL, Books, Setup
+from hearthbook.sources.keyed_table import STORED, KeyedTable
 from hearthbook.vocabulary import KEY, MONTH
 
 REVIEWED_LEDGER = "reviewed_ledger"
 SET_ASIDE_TABLE = "review_decisions_set_aside"
 
 
-def review_decisions_merge(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Apply people's decisions to the stored ledger, and return the decided transactions.
+def review_decisions_merge(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Apply people's decisions to a stored copy of the ledger, and return the decided rows.
 
-    The ledger is stored on the first run. Later runs write only the rows that have a newer decision.
+    The copy first takes in the ledger's new and changed rows, which keep the decision they had.
     Decisions that are invalid or match no transaction are set aside with the reason.
     """
-    books, warehouse = Books(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    with warehouse.exclusive(REVIEWED_LEDGER):
-        ledger = review.undecided(books.ledger)
-        table = warehouse.keyed_table(REVIEWED_LEDGER, ledger.schema, [KEY])
-        if not table.has("copied"):
-            table.upsert(ledger, "copied")
-        stored = table.read()
-        warehouse.replace(SET_ASIDE_TABLE, review.unusable_decisions(books.decisions, stored))
-        table.upsert(review.newly_decided(stored, books.decisions), "decided")
-        decided = table.read().where("decision_id IS NOT NULL")
-        return decided.selectExpr(
-            *(KEY, "decision_id", MONTH, "amount_abs", "kind_before", "transaction_kind"),
-            *("category_lv1", "is_spend_target", "needs_review_flag"),
+    books = Books(spark, data_dir, setup)
+    ledger = review.undecided(books.ledger)
+    with books.warehouse.exclusive(REVIEWED_LEDGER):
+        table = KeyedTable(books.warehouse, REVIEWED_LEDGER, ledger.schema, [KEY])
+        table.merge(ledger, update=review.verdict(STORED))
+        decided = review.decide(table.read(), review.winning_decisions(books.decisions), "inner")
+        table.merge(decided, update_if=review.LATEST_DECISION.beats(STORED))
+        reviewed = table.read()
+        books.warehouse.replace(
+            SET_ASIDE_TABLE, review.unusable_decisions(books.decisions, reviewed)
         )
+    return reviewed.where("decision_id IS NOT NULL").select(
+        KEY,
+        "decision_id",
+        MONTH,
+        "amount_abs",
+        "kind_before",
+        "transaction_kind",
+        "category_lv1",
+        "is_spend_target",
+        "needs_review_flag",
+    )
 
 
 def review_backlog_aging(
-    spark: SparkSession, data_dir: str, as_of: date = date(2026, 5, 1)
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, as_of: date = date(2026, 5, 1)
 ) -> DataFrame:
     """How many flagged transactions still waited for a person on ``as_of``, and for how long."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     return review.backlog_aging(books.ledger, books.decisions, as_of)
 
 
-def proposed_rules_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposed_rules_impact(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Try the proposed keyword rules on the spend that only the fallback rules place."""
-    books = Books(spark, data_dir)
-    spend = rule_mining.unplaced_spend(books.classified)
+    books = Books(spark, data_dir, setup)
+    spend = rule_mining.unplaced_spend(books.classified, books.policy)
     return rule_mining.rule_impact(spend, books.proposed_rules)
 
 
-def rule_candidate_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_candidate_merchants(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The 100 merchants for which a new category rule would explain the most spend."""
-    spend = rule_mining.unplaced_spend(Books(spark, data_dir).classified)
+    books = Books(spark, data_dir, setup)
+    spend = rule_mining.unplaced_spend(books.classified, books.policy)
     return rule_mining.candidate_merchants(spend)
 
 
-def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def recurring_charges(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Standing monthly charges, such as rent and subscriptions: candidates for fixed costs."""
-    return rule_mining.recurring_charges(Books(spark, data_dir).ledger)
+    return rule_mining.recurring_charges(Books(spark, data_dir, setup).ledger)

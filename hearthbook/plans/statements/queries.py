@@ -6,96 +6,88 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import canonical, households, statements
+from hearthbook.operators import canonical, households, statement_checks, statements
+from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.sources.folders import materialize
-from hearthbook.sources.inputs import Inputs
 from hearthbook.sources.schemas import SILVER
 from hearthbook.sources.statements import LineStore
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.tables import AppendTable
 
 STATEMENT_SILVER = "statement_silver"
+STATEMENT_CASHFLOW = "statement_monthly_cashflow"
 MERGED_SILVER = "silver_merged"
 
 
-def statement_csv_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def statement_csv_ingest(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load bank and card statements of five layouts into one typed table, bad lines set aside."""
-    with _loaded(Inputs(spark, data_dir), warehouse) as (bronze, _):
+    with _loaded(Books(spark, data_dir, setup)) as bronze:
         return bronze.accepted()
 
 
-def statement_rejects(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def statement_rejects(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load the statements, and list the quarantine: each unreadable line with the reason."""
-    with _loaded(Inputs(spark, data_dir), warehouse) as (bronze, _):
+    with _loaded(Books(spark, data_dir, setup)) as bronze:
         return bronze.quarantine()
 
 
-def statement_normalize(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def statement_normalize(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Tell spend and income from moved money in the statement lines, and write them as Silver."""
-    inputs = Inputs(spark, data_dir)
-    with _loaded(inputs, warehouse) as (bronze, warehouse):
-        normalized = statements.normalize(bronze.accepted(), inputs.accounts)
-        warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
+    books = Books(spark, data_dir, setup)
+    with _loaded(books) as bronze:
+        normalized = statements.normalize(bronze.accepted(), books.accounts)
+        books.warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
         return normalized
 
 
 def statement_merge_into_silver(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 ) -> DataFrame:
     """Add the uploaded transactions that Silver lacks, each once, and give a receipt per file.
 
     The rows go to the warehouse's copy of Silver, made on the first run, in a single write. So a
     later run finds either all of them there or none.
     """
-    inputs = Inputs(spark, data_dir)
-    with _loaded(inputs, warehouse) as (bronze, warehouse):
-        silver = warehouse.append_table(MERGED_SILVER, SILVER)
-        if not silver.has("copied"):
-            silver.write(inputs.silver, "copied")
+    books = Books(spark, data_dir, setup)
+    with _loaded(books) as bronze:
+        silver = AppendTable(books.warehouse, MERGED_SILVER, SILVER)
+        silver.append(books.silver, "copied")
         accepted = bronze.accepted()
-        normalized = statements.normalize(accepted, inputs.accounts)
+        normalized = statements.normalize(accepted, books.accounts)
         unknown = materialize(statements.unknown_lines(normalized, silver.read()))
-        inserted = statements.latest_uploads(unknown, inputs.files)
+        inserted = statements.latest_uploads(unknown, books.files)
         run_id = f"run_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
-        silver.write(statements.as_silver(inserted, run_id), run_id)
-        return statements.merge_receipts(inputs.files, accepted, unknown, inserted)
+        silver.append(statements.as_silver(inserted, run_id), run_id)
+        return statements.merge_receipts(books.files, accepted, unknown, inserted)
 
 
 def statement_to_monthly_cashflow(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 ) -> DataFrame:
     """Refresh Bronze, Silver and Gold from the uploads alone, down to household cashflow."""
-    inputs = Inputs(spark, data_dir)
-    with _loaded(inputs, warehouse) as (bronze, warehouse):
-        normalized = statements.normalize(bronze.accepted(), inputs.accounts)
-        silver = warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
-        cashflow = households.monthly_cashflow(canonical.build_ledger(silver), inputs.accounts)
-        return warehouse.replace("statement_monthly_cashflow", cashflow)
+    books = Books(spark, data_dir, setup)
+    with _loaded(books) as bronze:
+        normalized = statements.normalize(bronze.accepted(), books.accounts)
+        silver = books.warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
+        ledger = canonical.build_ledger(silver, books.policy)
+        cashflow = households.monthly_cashflow(ledger, books.accounts)
+        return books.warehouse.replace(STATEMENT_CASHFLOW, cashflow)
 
 
-def statement_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_reuploads(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Find the statement files that were uploaded more than once, whatever their names."""
-    inputs = Inputs(spark, data_dir)
-    return statements.reuploads(inputs.files, inputs.lines)
+    books = Books(spark, data_dir, setup)
+    return statement_checks.reuploads(books.files, books.lines)
 
 
-def statement_balance_breaks(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def statement_balance_breaks(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load the statements, and detect lost lines from running balances that don't add up."""
-    with _loaded(Inputs(spark, data_dir), warehouse) as (bronze, _):
-        return statements.balance_breaks(bronze.accepted())
+    with _loaded(Books(spark, data_dir, setup)) as bronze:
+        return statement_checks.balance_breaks(bronze.accepted())
 
 
 @contextmanager
-def _loaded(inputs: Inputs, warehouse: Warehouse | None) -> Iterator[tuple[LineStore, Warehouse]]:
-    warehouse = warehouse or Warehouse.for_trial(inputs.spark)
-    with warehouse.exclusive(LineStore.JOB):
-        bronze = LineStore(warehouse)
-        bronze.load(inputs.lines, inputs.files)
-        yield bronze, warehouse
+def _loaded(books: Books) -> Iterator[LineStore]:
+    with books.warehouse.exclusive(LineStore.JOB):
+        bronze = LineStore(books.warehouse)
+        bronze.load(books.lines, books.files)
+        yield bronze

@@ -2,58 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators import gold, validation
-from hearthbook.plans.books import Books
+from hearthbook.operators import gold, gold_checks, ledger_checks, silver_checks
+from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.gold import queries as gold_queries
-from hearthbook.sources.warehouse import Warehouse
 
 
-def silver_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_contract_violations(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
+) -> DataFrame:
     """Check raw Silver's schema, and count the rows that break a vocabulary or a register."""
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, setup)
     silver = books.verified("silver_transactions")
-    return validation.silver_violations(silver, books.accounts, books.runs)
+    return silver_checks.violations(silver, books.accounts, books.runs)
 
 
-def val_scope_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def val_scope_range(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Check that Gold starts with the analysis window although Silver holds older months."""
-    books = Books(spark, data_dir)
-    return validation.scope_range(books.silver, gold.cashflow(books.ledger))
+    books = Books(spark, data_dir, setup)
+    return silver_checks.scope_range(books.silver, gold.cashflow(books.ledger))
 
 
-def val_duplicate_key_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def val_duplicate_key_count(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Count the keys that still occur twice after duplicate removal. There should be none."""
-    return validation.duplicate_key_count(Books(spark, data_dir).deduped)
+    return ledger_checks.duplicate_key_count(Books(spark, data_dir, setup).deduped)
 
 
-def duplicates_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicates_before_after(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """How many transactions occur how often, before and after duplicate removal."""
-    books = Books(spark, data_dir)
-    return validation.copy_histogram(before=books.keyed, after=books.deduped)
+    books = Books(spark, data_dir, setup)
+    return ledger_checks.copy_histogram(before=books.keyed, after=books.deduped)
 
 
-def val_inflow_expense_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def val_inflow_expense_count(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Count the inflows that the ledger still books as expenses. There should be none."""
-    return validation.inflow_expense_count(Books(spark, data_dir).ledger)
+    return ledger_checks.inflow_expense_count(Books(spark, data_dir, setup).ledger)
 
 
-def val_spend_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def val_spend_exclusion(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Check that no non-spend kind counts as spend, and show how much money each keeps out."""
-    return validation.spend_exclusion(Books(spark, data_dir).classified)
+    return ledger_checks.spend_exclusion(Books(spark, data_dir, setup).classified)
 
 
-def val_cashflow_recomputed(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def val_cashflow_recomputed(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Write the monthly cashflow, and check the stored net against income minus spend."""
-    return validation.recomputed_cashflow(gold_queries.monthly_cashflow(spark, data_dir, warehouse))
+    return gold_checks.recomputed_cashflow(gold_queries.monthly_cashflow(spark, data_dir, setup))
 
 
-def val_other_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's spend left in the catch-all category, before and after the rules."""
-    return validation.catch_all_share(Books(spark, data_dir).classified)
+def val_other_share(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Each month's share of spend in the catch-all category, before and after the rules."""
+    return ledger_checks.catch_all_share(Books(spark, data_dir, setup).classified)
 
 
-def val_review_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def val_review_distribution(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each month's review reasons, ranked, and how far the rules shrank the queue."""
-    return validation.review_distribution(Books(spark, data_dir).classified)
+    return ledger_checks.review_distribution(Books(spark, data_dir, setup).classified)

@@ -1,9 +1,10 @@
 """The business rules of the ledger, held as data so that a deployment can replace them."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date
 
-from hearthbook.vocabulary import WINDOW_START
+from hearthbook.vocabulary import KINDS
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,11 @@ class InflowRule:
     prefixes: tuple[str, ...] = ()
     review_reason: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS or self.kind == "expense":
+            raise ValueError(f"Rule {self.name} cannot give an inflow the kind {self.kind!r}.")
+        _require_words(self.keywords, self.prefixes)
+
 
 @dataclass(frozen=True)
 class CategoryRule:
@@ -34,12 +40,22 @@ class CategoryRule:
     source_type: str | None = None
     owner_scope: str | None = None
 
+    def __post_init__(self) -> None:
+        _require_words(self.in_description, self.in_merchant)
+
     @property
     def has_keywords(self) -> bool:
         """False for a fallback rule, which looks only at the account."""
         return bool(self.in_description or self.in_merchant)
 
 
+def _require_words(*word_lists: tuple[str, ...]) -> None:
+    """An empty word would match every row, and a bare text would be taken letter by letter."""
+    for words in word_lists:
+        if not isinstance(words, tuple) or not all(words):
+            raise ValueError(f"Expected a tuple of non-empty words, not {words!r}.")
+
+
 # Statement wording of pay and interest, of securities accounts, and of person-to-person payments.
 INFLOW_RULES = (
     InflowRule(
@@ -83,17 +99,46 @@ CATEGORY_RULES = (
 SUBCATEGORY_BY_SOURCE_TYPE = {"card": "カード利用", "bank": "口座支出"}
 GENERAL_SUBCATEGORY = "一般支出"
 
+# Bank wording of money that moves without being spend or income. The first one found decides.
+BANK_WORDING = {
+    "card_payment": "カード引落",
+    "internal_transfer": "振替",
+    "investment": "証券",
+    "emoney_transfer": "チャージ",
+    "fee": "手数料",
+}
+
 
 @dataclass(frozen=True)
 class Policy:
-    """What the ledger covers, how it is classified, and the limits a build is judged by."""
+    """What the ledger covers, how it is classified, and the limits a build is judged by.
 
-    window_start: date = WINDOW_START
+    Rows dated before ``window_start`` stay in Silver for lineage only.
+    """
+
+    window_start: date = date(2025, 9, 1)
     inflow_rules: tuple[InflowRule, ...] = INFLOW_RULES
     category_rules: tuple[CategoryRule, ...] = CATEGORY_RULES
     max_unclassified_share: float = 0.2
     max_monthly_reviews: int = 20
     max_monthly_spend: float = 5_000_000
 
+    def __post_init__(self) -> None:
+        if len({rule.name for rule in self.inflow_rules}) < len(self.inflow_rules):
+            raise ValueError("Each inflow rule needs a name of its own.")
+
+    @classmethod
+    def from_toml(cls, text: str) -> "Policy":
+        """The default policy with those fields replaced that the TOML text gives."""
+        fields = tomllib.loads(text)
+        for name, rule_type in [("inflow_rules", InflowRule), ("category_rules", CategoryRule)]:
+            if name in fields:
+                fields[name] = tuple(rule_type(**_with_tuples(rule)) for rule in fields[name])
+        return cls(**fields)
+
+
+def _with_tuples(table: dict) -> dict:
+    return {key: tuple(value) if isinstance(value, list) else value for key, value in table.items()}
+
 
 DEFAULT_POLICY = Policy()

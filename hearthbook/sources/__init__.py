@@ -1 +1 @@
-"""Sources and sinks: the input tables, and the tables that the jobs write to shared storage."""
+"""Reading the input tables and uploaded statements, and storing what the jobs produce."""

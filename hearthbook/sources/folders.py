@@ -65,7 +65,8 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table that outlives any executor, and read it back.
 
-    This cuts the lineage, and gives Spark true sizes to choose its join strategies by.
+    This cuts the lineage, and gives Spark true sizes to choose its join strategies by. Like Spark's
+    own checkpoints, the table stays until the shared folder is cleared.
     """
     path = new_scratch_folder(rows.sparkSession, "scratch").path
     rows.write.parquet(path)

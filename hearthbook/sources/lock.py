@@ -64,7 +64,7 @@ def _renew(folder: Folder, claim: str, interval: float, finished: threading.Even
         try:
             folder.touch(claim)
         except Exception:
-            _log.warning("Could not renew the lock in %s; will try again.", folder.path, exc_info=True)
+            _log.exception("Could not renew the lock in %s; will try again.", folder.path)
 
 
 def _withdraw(folder: Folder, claim: str) -> None:

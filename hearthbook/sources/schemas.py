@@ -4,7 +4,9 @@ from pyspark.sql import types as T
 
 STRING, DOUBLE, BOOLEAN = T.StringType(), T.DoubleType(), T.BooleanType()
 INT, BIGINT, DATE, LOCAL_TIME = T.IntegerType(), T.LongType(), T.DateType(), T.TimestampNTZType()
-MONEY = T.DecimalType(38, 10)
+
+# Short of the largest precision, at which Spark would round every sum of two by one more digit.
+MONEY = T.DecimalType(36, 10)
 
 
 class SchemaMismatch(ValueError):
@@ -99,6 +101,24 @@ RUNNING_CASHFLOW = _schema(
     txn_count=BIGINT,
 )
 
+RECEIPTS = _schema(
+    file_id=BIGINT,
+    skipped_count=BIGINT,
+    accepted_count=BIGINT,
+    rejected_count=BIGINT,
+    net_amount=DOUBLE,
+    first_date=DATE,
+    last_date=DATE,
+)
+
+WINNING_DECISIONS = _schema(
+    canonical_dedup_key=STRING,
+    decision_id=BIGINT,
+    decided_at=LOCAL_TIME,
+    decided_kind=STRING,
+    decided_category=STRING,
+)
+
 REVIEW_QUEUE = _schema(
     canonical_dedup_key=STRING,
     source_name=STRING,

@@ -2,19 +2,29 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hearthbook.functions import csv_fields
-from hearthbook.functions.expressions import columns, first_match, literal, look_up, one_of
+from hearthbook.functions.choices import look_up
+from hearthbook.functions.reuse import built_once
 from hearthbook.sources import schemas
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.database import Database
+from hearthbook.sources.tables import AppendTable
 
 LINE = ["file_id", "line_no"]
 ACCEPTED_COLUMNS = (
-    *(*LINE, "source_name", "layout", "txn_date", "amount", "balance"),
-    *("merchant_raw", "description_raw"),
+    *LINE,
+    "source_name",
+    "layout",
+    "txn_date",
+    "amount",
+    "balance",
+    "merchant_raw",
+    "description_raw",
 )
 REJECTED_COLUMNS = (*LINE, "source_name", "reason", "line_text")
+OUTCOMES = ("skipped", "accepted", "rejected")
 
 
 @dataclass(frozen=True)
@@ -32,7 +42,7 @@ LAYOUTS = {
     "card_b": Layout("card", ("day", "merchant", "money_out", "description")),
     "card_c": Layout("card", ("merchant", "day", "money_out")),
 }
-_FIELDS = sorted({field for layout in LAYOUTS.values() for field in layout.fields})
+LAYOUTS_WITH_BALANCE = [name for name, layout in LAYOUTS.items() if "balance" in layout.fields]
 
 
 def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -41,45 +51,14 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     All layouts are read in one pass, and each line by itself, so a file of any size is spread over
     the cluster. Store the result before filtering it; Spark would repeat the parsing in the filter.
     """
-    width = look_up("layout", {name: len(layout.fields) for name, layout in LAYOUTS.items()})
-    well_formed = f"size(fields) = {width} AND {csv_fields.is_whole_record('fields', 'line_text')}"
-    skipped = "line_no = 1 OR trim(line_text) = ''"
-    unreadable_amount = (
-        "coalesce(amount_in, amount_out) IS NULL"
-        " OR amount_in IS NULL AND trim(money_in) != ''"
-        " OR amount_out IS NULL AND trim(money_out) != ''"
-    )
-    reason = first_match(
-        [
-            (skipped, "NULL"),
-            (f"{one_of('layout', LAYOUTS)} IS NOT TRUE", "'unknown_layout'"),
-            (f"NOT ({well_formed})", "'malformed'"),
-            ("txn_date IS NULL", "'bad_date'"),
-            (unreadable_amount, "'bad_amount'"),
-        ]
-    )
-    outcome = first_match([(skipped, "'skipped'"), ("reason IS NULL", "'accepted'")], "'rejected'")
-    values = columns(
-        txn_date=csv_fields.read_day("day"),
-        amount_in=csv_fields.read_number("money_in"),
-        amount_out=csv_fields.read_number("money_out"),
-        balance=csv_fields.read_number("balance"),
-        merchant_raw="nullif(merchant, '')",
-        description_raw="nullif(description, '')",
-    )
-    results = columns(
-        amount="0 - coalesce(amount_out, 0) + coalesce(amount_in, 0)",
-        line_text="if(reason IS NULL, NULL, line_text)",
-        outcome=outcome,
-    )
     return (
         lines.join(files.select("file_id", "source_name", "layout"), "file_id", "left")
-        .withColumns(columns(fields=csv_fields.split_record("line_text")))
-        .withColumns(columns(**{field: f"get(fields, {_position(field)})" for field in _FIELDS}))
-        .withColumns(columns(**{field: csv_fields.unquote(field) for field in _FIELDS}))
-        .withColumns(values)
-        .withColumns(columns(reason=reason))
-        .withColumns(results)
+        .withColumn("fields", csv_fields.split_record(F.col("line_text")))
+        .withColumns(_fields_by_name())
+        .withColumns(_unquoted_fields())
+        .withColumns(_typed_values())
+        .withColumn("reason", _reject_reason())
+        .withColumns(_results())
         .selectExpr(*schemas.PARSED_LINES.names)
     )
 
@@ -102,17 +81,23 @@ class LineStore:
     """
 
     JOB = "statements"
+    TABLE = "statement_bronze"
+    QUARANTINE = "statement_quarantine"
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.append_table("statement_bronze", schemas.PARSED_LINES)
+    def __init__(self, database: Database):
+        self.table = AppendTable(database, self.TABLE, schemas.PARSED_LINES, {"outcome": OUTCOMES})
+        database.define_view(
+            self.QUARANTINE,
+            f"SELECT {', '.join(REJECTED_COLUMNS)} FROM {database.full_name(self.TABLE)}"
+            " WHERE outcome = 'rejected'",
+        )
 
     def load(self, lines: DataFrame, files: DataFrame, label: str | None = None) -> None:
         """Parse and store those of the lines that are not stored yet."""
         new_lines = lines.distinct()
         if self.table.versions:
             new_lines = new_lines.join(self._stored_near(lines), LINE, "left_anti")
-        label = label or f"upload-{len(self.table.versions) + 1}"
-        self.table.write(parse_lines(new_lines, files), label, partition_by=["outcome"])
+        self.table.append(parse_lines(new_lines, files), label)
 
     def accepted(self) -> DataFrame:
         """The stored lines that could be read."""
@@ -124,10 +109,60 @@ class LineStore:
 
     def _stored_near(self, lines: DataFrame) -> DataFrame:
         """The stored lines in the load's range of file ids. Parquet skips the other row groups."""
-        low, high = lines.selectExpr("ifnull(min(file_id), 1)", "ifnull(max(file_id), 0)").first()
-        return self.table.read().where(f"file_id >= {literal(low)} AND file_id <= {literal(high)}")
+        lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).first()
+        return self.table.read().where(F.col("file_id").between(lowest, highest))
+
+
+@built_once
+def _fields_by_name() -> dict[str, Column]:
+    positions: dict[str, dict[str, int]] = {}
+    for name, layout in LAYOUTS.items():
+        for position, field in enumerate(layout.fields):
+            positions.setdefault(field, {})[name] = position
+    return {field: F.get("fields", look_up("layout", at)) for field, at in positions.items()}
+
+
+@built_once
+def _unquoted_fields() -> dict[str, Column]:
+    return {field: csv_fields.unquote(F.col(field)) for field in _fields_by_name()}
+
+
+@built_once
+def _typed_values() -> dict[str, Column]:
+    return {
+        "txn_date": csv_fields.read_day(F.col("day")),
+        "amount_in": csv_fields.read_number(F.col("money_in")),
+        "amount_out": csv_fields.read_number(F.col("money_out")),
+        "balance": csv_fields.read_number(F.col("balance")),
+        "merchant_raw": F.nullif("merchant", F.lit("")),
+        "description_raw": F.nullif("description", F.lit("")),
+        "skipped": (F.col("line_no") == 1) | (F.trim("line_text") == ""),
+    }
+
+
+@built_once
+def _reject_reason() -> Column:
+    width = look_up("layout", {name: len(layout.fields) for name, layout in LAYOUTS.items()})
+    is_record = csv_fields.is_whole_record(F.col("fields"), F.col("line_text"))
+    bad_in = F.isnull("amount_in") & (F.trim("money_in") != "")
+    bad_out = F.isnull("amount_out") & (F.trim("money_out") != "")
+    no_amount = F.isnull("amount_in") & F.isnull("amount_out")
+    return (
+        F.when(F.col("skipped"), None)
+        .when(F.isnull(width), "unknown_layout")
+        .when((F.size("fields") != width) | ~is_record, "malformed")
+        .when(F.isnull("txn_date"), "bad_date")
+        .when(no_amount | bad_in | bad_out, "bad_amount")
+    )
 
 
-def _position(field: str) -> str:
-    having = {name: layout.fields for name, layout in LAYOUTS.items() if field in layout.fields}
-    return look_up("layout", {name: fields.index(field) for name, fields in having.items()})
+@built_once
+def _results() -> dict[str, Column]:
+    is_rejected = F.isnotnull("reason")
+    outcome = F.when(F.col("skipped"), "skipped").when(is_rejected, "rejected")
+    return {
+        # Starting from zero keeps a written "-0" from becoming a negative zero.
+        "amount": 0 - F.zeroifnull("amount_out") + F.zeroifnull("amount_in"),
+        "line_text": F.when(is_rejected, F.col("line_text")),
+        "outcome": outcome.otherwise("accepted"),
+    }

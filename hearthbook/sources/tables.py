@@ -1,212 +1,184 @@
-"""Parquet tables that can be replaced, appended to and upserted safely without a table format.
+"""Parquet tables that can be replaced and appended to safely, without a table format.
 
 Every write goes to a new folder and counts only once its marker file exists. Nothing is overwritten
-or deleted, so a job can stop anywhere, readers never see half a write, and an earlier version can be
-brought back. A write has a label, by which a restarted job sees that it is already done.
+or deleted, so a job can stop anywhere, readers never see half a write, and an earlier version can
+be brought back. A write can carry a label, by which a restarted job sees that it is already done.
 
-A table has one writer at a time; jobs hold ``Warehouse.exclusive`` while they open and write one.
+A table has one writer at a time: jobs hold ``Warehouse.exclusive`` while they open and write one.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from hearthbook.functions.expressions import columns, over
-from hearthbook.operators.groups import first_per_group, stack
-from hearthbook.sources.folders import Folder
+from hearthbook.sources.database import Database
 
-_SNAPSHOT = "snapshot"
+WRITE_ID = StructField("write_id", StringType())
+
+# The label of a write that holds the whole table, so that those before it are no longer read.
+WHOLE = "whole"
+
+_MARKERS = "_versions"
 
 
 class Version(NamedTuple):
-    """One finished write. Its marker file is named after the three fields."""
+    """One finished write. Its marker file is named after the fields."""
 
     number: int
     label: str
-    data_id: str
+    write_id: str
+    buckets: int
 
 
-class Table:
-    """A numbered series of writes, of which the last one is the table's content."""
+class Draft(NamedTuple):
+    """Rows that are written and can be checked, but that nobody sees before ``commit``."""
+
+    rows: DataFrame
+    commit: Callable[[], None]
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        markers = (name.split(".") for name in folder.child("_versions").listing())
-        self.versions = sorted(Version(int(number), *rest) for number, *rest in markers)
-        self._labels = {version.label for version in self.versions}
 
-    def has(self, label: str) -> bool:
+class Table:
+    """A folder of writes, and the record of those that were finished."""
+
+    def __init__(self, database: Database, name: str):
+        self.spark, self.database, self.name = database.spark, database, name
+        self.folder = database.root.child(name)
+        markers = (marker.split(".") for marker in self.folder.child(_MARKERS).listing())
+        self.versions = sorted(
+            Version(int(number), label, write_id, int(buckets))
+            for number, label, write_id, buckets in markers
+        )
+        self._by_label = {version.label: version for version in self.versions}
+
+    def has(self, label: str | None) -> bool:
         """Whether a write with this label was finished."""
-        return label in self._labels
-
-    def location(self, version: Version) -> str:
-        """The folder that holds a version's files."""
-        return self.folder.child(f"write_id={version.data_id}").path
-
-    def write(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Version:
-        """Store the rows as the next version."""
-        version = self._next(label, f"w{uuid4().hex}")
-        rows.write.parquet(self.location(version), partitionBy=list(partition_by) or None)
-        return self._finish(version)
-
-    def restore_previous(self) -> Version:
-        """Make the version before the present one the content again. No data is copied."""
-        in_order = list(dict.fromkeys(version.data_id for version in self.versions))
-        present = in_order.index(self.versions[-1].data_id) if in_order else 0
-        if present == 0:
-            raise LookupError(f"{self.folder.path} has no earlier version.")
-        return self._finish(self._next("restored", in_order[present - 1]))
-
-    def _next(self, label: str, data_id: str) -> Version:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"A label may hold only letters, digits, - and _, not {label!r}.")
-        return Version(len(self.versions) + 1, label, data_id)
+        return label in self._by_label
+
+    def labels_missing_in(self, follower: "Table") -> list[str]:
+        """The writes, oldest first, that a table derived from this one has yet to take in."""
+        return [label for label in self._by_label if label != WHOLE and not follower.has(label)]
 
-    def _finish(self, version: Version) -> Version:
-        self.folder.child("_versions").touch("{:010d}.{}.{}".format(*version))
+    def unused_folders(self) -> list[str]:
+        """The writes that belong neither to the present content nor to the one before."""
+        kept = {self._location(version.write_id) for version in self._last_generations(2)}
+        written = (self.folder.child(name).path for name in self.folder.listing() if "=" in name)
+        return sorted(set(written) - kept)
+
+    def _last_generations(self, count: int) -> list[Version]:
+        starts = [at for at, version in enumerate(self.versions) if version.label == WHOLE]
+        return self.versions[starts[-count] if len(starts) >= count else 0 :]
+
+    def _new_write_id(self) -> str:
+        """Unique, and sorting after those of all finished writes."""
+        return f"v{len(self.versions) + 1:010d}_{uuid4().hex[:12]}"
+
+    def _location(self, write_id: str) -> str:
+        return self.folder.child(f"{WRITE_ID.name}={write_id}").path
+
+    def _commit(self, write_id: str, label: str | None, buckets: int = 0) -> Version:
+        version = Version(len(self.versions) + 1, label or write_id, write_id, buckets)
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", version.label):
+            raise ValueError(f"A label may hold only letters, digits, - and _, not {label!r}.")
+        self.folder.child(_MARKERS).touch("{:010d}.{}.{}.{}".format(*version))
         self.versions.append(version)
-        self._labels.add(version.label)
+        self._by_label[version.label] = version
         return version
 
-    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        spark = self.folder.spark
-        if not versions:
-            return no_rows(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*map(self.location, versions)).drop("write_id")
 
-    def _labelled(self, label: str) -> list[Version]:
-        return [version for version in self.versions if version.label == label]
+class ReplacedTable(Table):
+    """A table whose content is its last write."""
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write the rows without making them the table's content yet."""
+        write_id = self._new_write_id()
+        rows.write.parquet(self._location(write_id))
+        stored = self.spark.read.schema(rows.schema).parquet(self._location(write_id))
+        return Draft(stored, partial(self._switch_to, write_id, rows.schema))
 
-class AppendTable(Table):
-    """A table that holds the rows of all its writes."""
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the table's content, and return them as stored."""
+        draft = self.draft(rows)
+        draft.commit()
+        return self.database.read(self.name)
 
-    def __init__(self, folder: Folder, schema: StructType):
-        super().__init__(folder)
-        self.schema = schema
+    def reopen(self) -> DataFrame:
+        """The present content. Sets the name again, for a catalog that has missed or lost it."""
+        location = self._location(self.versions[-1].write_id)
+        self.database.point_table(self.name, self.spark.read.parquet(location).schema, location)
+        return self.database.read(self.name)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(self.versions, self.schema)
+    def roll_back(self) -> DataFrame:
+        """Go back to what the table held before the present content. No data is copied."""
+        history = [version.write_id for version in self.versions]
+        earlier = history[: history.index(history[-1])] if history else []
+        if not earlier:
+            raise LookupError(f"{self.name} has no earlier version.")
+        previous = earlier[-1]
+        self._switch_to(previous, self.spark.read.parquet(self._location(previous)).schema)
+        return self.database.read(self.name)
 
-    def added_by(self, label: str) -> DataFrame:
-        """The rows of one write."""
-        return self._scan(self._labelled(label), self.schema)
+    def _switch_to(self, write_id: str, schema: StructType) -> None:
+        self._commit(write_id, WHOLE)
+        self.database.point_table(self.name, schema, self._location(write_id))
 
 
-class KeyedTable(Table):
-    """A table with one row per key, held as a snapshot and the changes made since.
+class AppendTable(Table):
+    """A table that holds the rows of all its writes, each of which is a partition.
 
-    An upsert writes only the rows that it changes. After ``max_changes`` of them, a new snapshot
-    keeps reading cheap. Key columns must not be null.
+    ``split_by`` gives columns, with all their values, by which each write is partitioned further.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], max_changes: int = 32
+        self,
+        database: Database,
+        name: str,
+        schema: StructType,
+        split_by: Mapping[str, Sequence[str]] | None = None,
     ):
-        super().__init__(folder)
-        self.schema, self.key, self.max_changes = schema, list(key), max_changes
-        self._stored = StructType(list(schema)).add("_deleted", "boolean").add("_version", "integer")
+        super().__init__(database, name)
+        self.schema, self.split_by = schema, dict(split_by or {})
+        fields = [field for field in schema if field.name not in self.split_by]
+        partitioning = [WRITE_ID, *(schema[column] for column in self.split_by)]
+        database.declare_partitioned_table(
+            name,
+            StructType(fields + partitioning),
+            self.folder.path,
+            partition_by=[field.name for field in partitioning],
+        )
+        self._add_partitions(self.versions)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add the rows, all or none. Does nothing if ``label`` is done."""
+        if not self.has(label):
+            write_id = self._new_write_id()
+            writer = rows.to(self.schema).write
+            writer.parquet(self._location(write_id), partitionBy=list(self.split_by) or None)
+            self._add_partitions([self._commit(write_id, label)])
 
     def read(self) -> DataFrame:
-        """The present rows. Only the changes are shuffled while they are few enough to broadcast."""
-        live = self._live(self.versions)
-        rows = self._scan(live[:1], self._stored)
-        if live[1:]:
-            changes = self._scan(live[1:], self._stored)
-            untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-            rows = untouched.unionByName(self._latest(changes))
-        return self._visible(rows)
-
-    def lookup(self, keys: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows with those keys: the present ones, or those from ``before`` a labelled write."""
-        end = self._labelled(before)[0].number - 1 if before else len(self.versions)
-        live = self._live(self.versions[:end])
-        found = self._scan(live, self._stored).join(keys.select(*self.key), self.key, "left_semi")
-        return self._visible(self._latest(found) if live[1:] else found)
-
-    def changes(self, label: str) -> DataFrame:
-        """The rows that one write inserted, replaced or, where ``_deleted`` is true, removed."""
-        return self._scan(self._labelled(label), self._stored).drop("_version")
-
-    def upsert(self, rows: DataFrame, label: str, delete_where: str = "false") -> None:
-        """Insert or replace the rows, one per key. Those that fit ``delete_where`` are removed."""
-        self._write_marked(rows, label, delete_where)
-        if len(self._live(self.versions)) > self.max_changes:
-            self._write_marked(self.read(), _SNAPSHOT, "false")
-
-    def merge(
-        self, rows: DataFrame, label: str, order: Sequence[str], lowest: Sequence[str] = ()
-    ) -> None:
-        """Upsert those rows, one per key, that are new or come before the stored one in ``order``.
-
-        Columns in ``lowest`` keep the smaller of both values. Does nothing if ``label`` is done.
-        """
-        if self.has(label):
-            return
-        if not self.versions:
-            self.upsert(rows, label)
-            return
-        with cached(rows):
-            stored = self.lookup(rows).selectExpr("*", "false AS _incoming")
-            rivals = stack([rows.selectExpr("*", "true AS _incoming"), stored])
-            minima = {name: f"min({name}) {over(self.key)}" for name in lowest}
-            changed = " OR ".join(["_incoming", *(f"{n} > {m}" for n, m in minima.items())])
-            rivals = rivals.withColumns(columns(**minima, _changed=changed))
-            winners = first_per_group(rivals, self.key, [*order, "_incoming"])
-            self.upsert(winners.where("_changed"), label)
-
-    def accumulate(
-        self,
-        rows: DataFrame,
-        label: str,
-        add_up: Callable[[DataFrame], DataFrame],
-        delete_where: str = "false",
-    ) -> None:
-        """Add the rows, one per key, to the stored ones. ``add_up`` makes one row of a key's two."""
-        if not self.versions:
-            self.upsert(rows, label, delete_where)
-            return
-        with cached(rows):
-            self.upsert(add_up(stack([rows, self.lookup(rows)])), label, delete_where)
-
-    def _write_marked(self, rows: DataFrame, label: str, delete_where: str) -> None:
-        marks = f"({delete_where}) IS TRUE AS _deleted", f"{len(self.versions) + 1} AS _version"
-        self.write(rows.selectExpr(*self.schema.names, *marks), label)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.key, ["_version DESC"])
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").selectExpr(*self.schema.names)
-
-    @staticmethod
-    def _live(versions: list[Version]) -> list[Version]:
-        snapshots = [at for at, version in enumerate(versions) if version.label == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        """The rows as of now. Later writes don't change the returned frame."""
+        last = self.versions[-1].write_id if self.versions else ""
+        return self.database.read(self.name).where(F.col(WRITE_ID.name) <= last).drop(WRITE_ID.name)
+
+    def added_by(self, label: str) -> DataFrame:
+        """The rows of one write."""
+        of_write = F.col(WRITE_ID.name) == self._by_label[label].write_id
+        return self.database.read(self.name).where(of_write).drop(WRITE_ID.name)
+
+    def _add_partitions(self, versions: Sequence[Version]) -> None:
+        values = {WRITE_ID.name: [version.write_id for version in versions], **self.split_by}
+        partitions = (dict(zip(values, partition)) for partition in product(*values.values()))
+        self.database.add_partitions(self.name, partitions)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so removes from joins and unions."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold rows that one step reads twice. Lost blocks are recomputed from the lineage.
-
-    The cache is filled at once, so Spark knows its true size when it decides whether to broadcast.
-    """
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()

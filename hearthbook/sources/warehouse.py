@@ -1,127 +1,62 @@
 """Where the jobs keep their output: a shared folder, and a catalog database that names it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from datetime import UTC, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from hearthbook.functions.expressions import literal
-from hearthbook.sources.folders import Folder, new_scratch_folder
+from hearthbook.sources.database import Database
+from hearthbook.sources.folders import new_scratch_folder
 from hearthbook.sources.lock import run_lock
-from hearthbook.sources.tables import AppendTable, KeyedTable, Table
+from hearthbook.sources.tables import WHOLE, Draft, ReplacedTable, Table
 
 
-class Warehouse:
-    """Tables under ``root``, with their names in ``database``.
+class Warehouse(Database):
+    """A database together with the locks that keep two runs of a job apart."""
 
-    The folder is the record of what was written. The names only point into it and are set again by
-    every run, so losing a session or its catalog loses nothing.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, database: str, lock_wait_seconds: float = 0
-    ):
-        self.spark, self.database, self.lock_wait_seconds = spark, database, lock_wait_seconds
-        self.root = Folder(spark, root).qualified()
+    def __init__(self, spark: SparkSession, root: str, name: str, lock_wait_seconds: float = 0):
+        super().__init__(spark, root, name)
+        self.lock_wait_seconds = lock_wait_seconds
 
     @classmethod
     def for_trial(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the shared scratch folder."""
         path = new_scratch_folder(spark, "trial").path
-        return cls(spark, path, database=path.rpartition("/")[2])
+        return cls(spark, path, name=path.rpartition("/")[2])
 
     def exclusive(self, job: str) -> AbstractContextManager[None]:
         """Keep other runs of ``job`` away from this warehouse."""
         return run_lock(self.root.child(f"_locks/{job}"), self.lock_wait_seconds)
 
-    def full_name(self, name: str) -> str:
-        """The name as SQL knows it."""
-        return ".".join(f"`{part}`" for part in [*self.database.split("."), name])
-
-    def read(self, name: str) -> DataFrame:
-        """A table or view, through the catalog."""
-        return self.spark.table(self.full_name(name))
-
-    def table(self, name: str) -> Table:
-        """The versions of a table that is replaced as a whole."""
-        return Table(self.root.child(name))
-
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
-        """A table that only grows."""
-        return AppendTable(self.root.child(name), schema)
-
-    def keyed_table(self, name: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-        """A table that is changed row by row."""
-        return KeyedTable(self.root.child(name), schema, key)
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the rows, then switch the name over to them, and return them as stored."""
-        table = self.table(name)
-        table.write(rows, "replaced")
-        return self.register(name, table, rows.schema)
+        return ReplacedTable(self, name).replace(rows)
 
-    def refresh(self, name: str, rows: DataFrame) -> DataFrame:
-        """``replace`` under a lock of the table's own, for a job that writes nothing else."""
-        with self.exclusive(name):
-            return self.replace(name, rows)
+    def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
+        """Write several tables side by side, so that small writes don't leave the cluster idle."""
+
+        def draft(name: str) -> Draft:
+            return ReplacedTable(self, name).draft(tables[name])
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables side by side, so that small writes don't leave the cluster idle."""
         with ThreadPoolExecutor(len(tables)) as pool:
             writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.replace), name, rows)
-                for name, rows in tables.items()
+                name: pool.submit(inheritable_thread_target(self.spark)(draft), name)
+                for name in tables
             }
         return {name: write.result() for name, write in writes.items()}
 
-    def roll_back(self, name: str) -> DataFrame:
-        """Switch the name back to what the table held before it was last replaced."""
-        table = self.table(name)
-        location = table.location(table.restore_previous())
-        return self.register(name, table, self.spark.read.parquet(location).schema)
-
-    def register(self, name: str, table: Table, schema: StructType) -> DataFrame:
-        """Point the name at the table's last version, in one step if its columns are unchanged."""
-        full_name, location = self.full_name(name), literal(table.location(table.versions[-1]))
-        taken = self._is_taken(name)
-        if taken and table.versions[1:] and _column_list(self.read(name).schema) == _column_list(schema):
-            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {location}")
-        else:
-            if taken:
-                self._set_aside(name)
-            self.spark.sql(
-                f"CREATE TABLE {full_name} ({_column_list(schema)}) USING parquet LOCATION {location}"
-            )
-        return self.read(name)
-
-    def define_view(self, name: str, query: str) -> None:
-        """Make the name a view, whether it was free, a view or a table."""
-        if self._is_taken(name) and not self._is_view(name):
-            self._set_aside(name)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.full_name(name)} WITH SCHEMA EVOLUTION AS {query}"
-        )
-
-    def _is_taken(self, name: str) -> bool:
-        if not self.spark.catalog.databaseExists(self.database):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {literal(self.root.path)}"
-            )
-        return self.spark.catalog.tableExists(self.full_name(name))
-
-    def _is_view(self, name: str) -> bool:
-        return self.spark.catalog.getTable(self.full_name(name)).tableType == "VIEW"
-
-    def _set_aside(self, name: str) -> None:
-        """Free a name by renaming what holds it. Dropping a table could destroy its data."""
-        kind = "VIEW" if self._is_view(name) else "TABLE"
-        new_name = self.full_name(f"{name}_legacy_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}")
-        self.spark.sql(f"ALTER {kind} {self.full_name(name)} RENAME TO {new_name}")
+    def restore_names(self) -> None:
+        """Name the replaced tables again, for a session whose catalog did not see them written."""
+        for name in self._table_names():
+            table = ReplacedTable(self, name)
+            if table.versions and table.versions[0].label == WHOLE and not self.has(name):
+                table.reopen()
 
+    def unused_folders(self) -> list[str]:
+        """The superseded and the unfinished writes. They can be removed while no job is running."""
+        return [path for name in self._table_names() for path in Table(self, name).unused_folders()]
 
-def _column_list(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    def _table_names(self) -> list[str]:
+        return sorted(name for name in self.root.listing() if not name.startswith("_"))

@@ -5,93 +5,116 @@ has to be remembered per transaction lives in the stored tables rather than in e
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthbook.operators import validation
+from hearthbook.operators import canonical, silver_checks
 from hearthbook.operators.groups import stack
-from hearthbook.operators.incremental import LiveCashflow, LiveLedger, LiveReceipts, LiveReviewQueue
-from hearthbook.sources.inputs import Inputs
+from hearthbook.plans.books import TRIAL, Books, Setup
+from hearthbook.plans.incremental import stores
 from hearthbook.sources.statements import LineStore
-from hearthbook.sources.warehouse import Warehouse
+from hearthbook.sources.tables import ReplacedTable, no_rows
 from hearthbook.streaming.runner import CATCH_UP, Pace, feed
 from hearthbook.vocabulary import KEY, MONTH
 
+RECEIPTS = "statement_receipts"
+LEDGER = "live_ledger"
+CASHFLOW = "live_cashflow"
+REVIEW_QUEUE = "live_review_queue"
+RUN_QUALITY = "live_run_quality"
+
 
 def stream_statement_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store or quarantine statement lines as they arrive, and keep a receipt for each file."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    with warehouse.exclusive(LineStore.JOB):
-        receipts = LiveReceipts(warehouse, inputs.files)
-        lines = inputs.stream("statement_lines", pace.files_per_batch)
-        feed(lines, receipts.absorb, warehouse, LineStore.JOB, pace)
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(LineStore.JOB):
+        receipts = stores.LiveReceipts(books.warehouse, RECEIPTS)
+
+        def absorb(lines: DataFrame, label: str) -> None:
+            # The register is read anew, so that it holds the files uploaded since the start.
+            receipts.absorb(lines, books.read("statement_files"), label)
+
+        arriving = books.stream("statement_lines", pace.files_per_batch)
+        feed(arriving, absorb, books.warehouse, RECEIPTS, pace)
         return receipts.read()
 
 
 def stream_canonical_upsert(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a stored ledger equal to a full rebuild, in whatever order the copies stream in."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    name = "live_ledger"
-    with warehouse.exclusive(name):
-        ledger = LiveLedger(warehouse, name)
-        silver = inputs.stream("silver_transactions", pace.files_per_batch)
-        feed(silver, ledger.absorb, warehouse, name, pace)
-        return ledger.read().selectExpr(
-            *(KEY, "run_id", "source_name", "txn_date", MONTH, "amount_signed", "transaction_kind"),
-            *("category_lv1", "category_lv2", "is_spend_target", "needs_review_flag"),
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(LEDGER):
+        ledger = stores.LiveLedger(books.warehouse, LEDGER, books.policy)
+        feed(_recent_silver(books, pace), ledger.absorb, books.warehouse, LEDGER, pace)
+        return ledger.read().select(
+            KEY,
+            "run_id",
+            "source_name",
+            "txn_date",
+            MONTH,
+            "amount_signed",
+            "transaction_kind",
+            "category_lv1",
+            "category_lv2",
+            "is_spend_target",
+            "needs_review_flag",
             "review_reason",
         )
 
 
 def stream_monthly_cashflow(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep monthly household cashflow live, taking back what a better copy corrects."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    name = "live_cashflow"
-    with warehouse.exclusive(name):
-        cashflow = LiveCashflow(warehouse, name, inputs.accounts)
-        silver = inputs.stream("silver_transactions", pace.files_per_batch)
-        feed(silver, cashflow.absorb, warehouse, name, pace)
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(CASHFLOW):
+        cashflow = stores.LiveCashflow(books.warehouse, CASHFLOW, books.accounts, books.policy)
+        feed(_recent_silver(books, pace), cashflow.absorb, books.warehouse, CASHFLOW, pace)
         return cashflow.read()
 
 
 def stream_review_queue(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the open review queue live: transactions raise flags, and decisions clear them."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    name, tables = "live_review_queue", ("silver_transactions", "review_decisions")
-    with warehouse.exclusive(name):
-        queue = LiveReviewQueue(warehouse, name)
-        streams = {table: inputs.stream(table, pace.files_per_batch) for table in tables}
+    books = Books(spark, data_dir, setup)
+    silver = _recent_silver(books, pace)
+    decisions = books.stream("review_decisions", pace.files_per_batch)
+    # One query over both streams, so that they share a checkpoint and the queue has one writer.
+    both = stack([silver, decisions.withColumn("is_decision", F.lit(True))])
+    with books.warehouse.exclusive(REVIEW_QUEUE):
+        queue = stores.LiveReviewQueue(books.warehouse, REVIEW_QUEUE, books.policy)
 
         def absorb(events: DataFrame, label: str) -> None:
-            silver_rows, decisions = (
-                events.where(f"origin = '{table}'").selectExpr(*streams[table].columns)
-                for table in tables
-            )
-            queue.absorb(silver_rows, decisions, label)
-
-        # One query over both streams, so that they share a checkpoint and the queue has one writer.
-        both = stack(streams[table].selectExpr("*", f"'{table}' AS origin") for table in tables)
-        feed(both, absorb, warehouse, name, pace)
+            queue.absorb(events.where("is_decision IS NULL"), events.where("is_decision"), label)
+
+        feed(both, absorb, books.warehouse, REVIEW_QUEUE, pace)
         return queue.read()
 
 
 def stream_run_quality(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count the defects of each loading run while its rows are still arriving."""
-    inputs, warehouse = Inputs(spark, data_dir), warehouse or Warehouse.for_trial(spark)
-    name = "live_run_quality"
-    with warehouse.exclusive(name):
-        # The state of this aggregate is one small row per run.
-        counts = validation.run_quality(inputs.stream("silver_transactions", pace.files_per_batch))
-        table = warehouse.keyed_table(name, counts.schema, ["run_id"])
-        # A replayed batch is written again: it holds the same totals, and Spark saves the state of
-        # an aggregate only when its output is read.
-        feed(counts, table.upsert, warehouse, name, pace)
-        return table.read()
+    """Count the defects of each loading run while its rows are still arriving.
+
+    This is a streaming aggregate, whose state is one small row per run.
+    """
+    books = Books(spark, data_dir, setup)
+    silver = books.stream("silver_transactions", pace.files_per_batch)
+    counts = silver_checks.run_quality(silver, books.policy)
+    with books.warehouse.exclusive(RUN_QUALITY):
+        table = ReplacedTable(books.warehouse, RUN_QUALITY)
+
+        def store(all_runs: DataFrame, _label: str) -> None:
+            table.replace(all_runs)
+
+        feed(counts, store, books.warehouse, RUN_QUALITY, pace, output_mode="complete")
+        return table.reopen() if table.versions else no_rows(spark, counts.schema)
+
+
+def _recent_silver(books: Books, pace: Pace) -> DataFrame:
+    """Filtered on the stream itself: a filter on a micro-batch would not reach the scan."""
+    silver = books.stream("silver_transactions", pace.files_per_batch)
+    return canonical.near_window(silver, books.policy)

@@ -25,10 +25,11 @@ CATCH_UP = Pace()
 
 def feed(
     stream: DataFrame,
-    absorb: Callable[[DataFrame, str], None],
+    absorb: Callable[[DataFrame, str], object],
     warehouse: Warehouse,
     name: str,
     pace: Pace = CATCH_UP,
+    output_mode: str = "append",
 ) -> None:
     """Hand each micro-batch to ``absorb``, under a label that a replay of it gets again.
 
@@ -36,7 +37,7 @@ def feed(
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.root.child(f"_checkpoints/{name}").path)
         .foreachBatch(lambda rows, batch_id: absorb(rows, f"batch-{batch_id}"))
         .trigger(**trigger)

@@ -1,14 +1,9 @@
 """Names and values that every layer of the ledger shares."""
 
-from datetime import date
-
 KEY = "canonical_dedup_key"
 MONTH = "year_month"
 HOUSEHOLD = "household_id"
 
-# First day that reports cover. Older rows stay in Silver for lineage only.
-WINDOW_START = date(2025, 9, 1)
-
 # The documented transaction kinds, and those of them that move money without being spend.
 KINDS = (
     "income",
