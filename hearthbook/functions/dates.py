@@ -9,6 +9,7 @@ from hearthbook.functions.reuse import built_once
 _DATE_FORM = r"(?s)\A\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
 
 
+@built_once
 def has_date_form(column: str) -> Column:
     """Whether the text is written as a date. Spark's cast also takes signs and longer years."""
     return F.col(column).rlike(_DATE_FORM)
@@ -20,6 +21,7 @@ def read_date(column: str) -> Column:
     return F.when(has_date_form(column), F.col(column).try_cast("date"))
 
 
+@built_once
 def may_be_from(column: str, year_month: str) -> Column:
     """A test on the raw text that every readable date from that ``yyyy-MM`` on passes.
 

@@ -18,6 +18,11 @@ def nfkc(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFKC")
 
 
+def decode(raw: pd.Series, encoding: str) -> pd.Series:
+    """Bytes as text, also in encodings that Spark refuses. Bad bytes become U+FFFD."""
+    return raw.map(lambda line: line.decode(encoding, errors="replace"))
+
+
 def contract_edges(
     batches: Iterator[pd.DataFrame], seed: int, max_edges: int
 ) -> Iterator[pd.DataFrame]:

@@ -5,7 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthbook.functions.reuse import built_once
 
+
+@built_once
 def row_count() -> Column:
     """Aggregate: the number of rows."""
     return F.count(F.lit(1))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.measures import row_count, sums, total
-from hearthbook.functions.transactions import has_id
+from hearthbook.functions.transactions import PRINTED_FIELDS, has_id
 from hearthbook.operators import canonical
-from hearthbook.operators.groups import first_per_group, stack
+from hearthbook.operators.groups import first_per_group, stack, without_counterpart
 from hearthbook.operators.households import income, spend
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.vocabulary import KEY, MONTH
@@ -21,6 +21,9 @@ COMPARED = (
     "txn_date",
 )
 
+# Rows of one id that differ in these are different transactions. A date or amount may be corrected.
+IDENTITY = ("source_name", "merchant_raw", "description_raw")
+
 
 def key_counts(keyed: DataFrame) -> DataFrame:
     """Per key, its copies, how many of them have an id, and how many runs delivered it."""
@@ -59,7 +62,7 @@ def unstable_ids(typed: DataFrame) -> DataFrame:
     """The ids that occur with more than one combination of account, merchant and description."""
     identities = (
         typed.where(has_id())
-        .groupBy(F.trim("txn_id").alias("txn_id"), "source_name", "merchant_raw", "description_raw")
+        .groupBy(F.trim("txn_id").alias("txn_id"), *IDENTITY)
         .agg(
             row_count().alias("row_count"),
             F.min("txn_date").alias("first_date"),
@@ -82,6 +85,15 @@ def unstable_ids(typed: DataFrame) -> DataFrame:
     )
 
 
+def lost_transactions(keyed: DataFrame) -> DataFrame:
+    """The transactions that lost their id to another one, and that no other key kept either."""
+    order = canonical.BEST_COPY.best_first()
+    contenders = first_per_group(keyed.drop(*canonical.DERIVED), [KEY, *IDENTITY], order)
+    with_id = canonical.with_derived(contenders).where(has_id())
+    lost = without_counterpart(with_id, canonical.deduplicate(contenders), PRINTED_FIELDS)
+    return lost.select(KEY, *PRINTED_FIELDS, "transaction_kind", "run_id")
+
+
 def late_arrivals(keyed: DataFrame, runs: DataFrame, late_after_days: int = 31) -> DataFrame:
     """Per listed run, the rows it delivered, the keys it was first to bring, and how late.
 

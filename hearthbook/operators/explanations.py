@@ -2,12 +2,12 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions import rules
 from hearthbook.functions.dates import month_of, read_date
-from hearthbook.functions.measures import named, row_count, total
+from hearthbook.functions.measures import named, row_count, share, total
 from hearthbook.functions.transactions import is_inflow, is_kind, qa_issue
 from hearthbook.operators.groups import stack
 from hearthbook.policy import DEFAULT_POLICY, Policy
@@ -79,6 +79,21 @@ def kind_transitions(classified: DataFrame) -> DataFrame:
     return moves.agg(row_count().alias("row_count"), total().alias("amount"))
 
 
+def income_origins(classified: DataFrame) -> DataFrame:
+    """Each month's income by the rule that made it income and the type of account it came to."""
+    month_total = F.sum("amount").over(Window.partitionBy(MONTH))
+    return (
+        classified.where(is_kind("income"))
+        .groupBy(
+            MONTH,
+            F.col("kind_rule").alias("rule"),
+            F.coalesce(F.lower("source_type"), F.lit("missing")).alias("source_type"),
+        )
+        .agg(row_count().alias("row_count"), total().alias("amount"))
+        .withColumn("income_share", share("amount", month_total))
+    )
+
+
 def spend_bridge(
     silver: DataFrame, deduped: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

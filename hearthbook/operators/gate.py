@@ -1,7 +1,7 @@
 """The acceptance gate: ten checks that judge a build, as a whole or household by household.
 
-What is judged is first reduced to a few rows of evidence per month. These are stacked and
-aggregated once, so the gate needs no join and no check has a pass of its own over the ledger.
+The evidence from all tables is stacked and summed to one row per month and one per completeness
+status. Each check is an aggregate of those few rows, so the gate needs no join.
 """
 
 import operator
@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import look_up
-from hearthbook.functions.measures import named, row_count, sums, total
+from hearthbook.functions.measures import named, sums, total
 from hearthbook.functions.reuse import built_once
 from hearthbook.functions.transactions import qa_issue
 from hearthbook.operators import households
 from hearthbook.operators.groups import stack
-from hearthbook.operators.ledger_checks import duplicate_key_count
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import (
@@ -49,6 +48,20 @@ METRICS = {
     "X2_spend_scale_sanity": "months_over_5m",
 }
 
+# What the checks know of a month.
+_EVIDENCE = (
+    "repeated_keys",
+    "inflow_expenses",
+    "false_spend",
+    "income_amount",
+    "real_spend_amount",
+    "net_cashflow",
+    "known_spend",
+    "unclassified",
+    "review_count",
+    "owners",
+)
+
 
 @dataclass(frozen=True)
 class Check:
@@ -70,14 +83,14 @@ def checks(policy: Policy) -> dict[str, Check]:
     unclassified_share = F.when(known_spend == 0, 0).otherwise(F.col("unclassified") / known_spend)
     return {
         "A1": Check(first_month, operator.ge, int(f"{policy.window_start:%Y%m}")),
-        "B1": Check(total("duplicate_key_count")),
+        "B1": Check(total("repeated_keys")),
         "C1": Check(total("inflow_expenses")),
         "C2": Check(total("false_spend")),
         "D2": Check(F.count_if(wrong_net)),
         "E1": Check(F.max(unclassified_share), operator.le, policy.max_unclassified_share),
         "F1": Check(F.nullifzero(F.max("review_count")), operator.le, policy.max_monthly_reviews),
-        "F2": Check(F.min(F.nullifzero("owners")), operator.ge, 1),
-        "X1": Check(total("statuses"), operator.ge, 1),
+        "F2": Check(F.min("owners"), operator.ge, 1),
+        "X1": Check(F.count("status"), operator.ge, 1),
         "X2": Check(F.count_if(spend > policy.max_monthly_spend), otherwise="WARN"),
     }
 
@@ -86,17 +99,15 @@ def judge_build(
     ledger: DataFrame, tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Ten verdicts on a stored ledger and the Gold tables that were written from it."""
-
-    def per_month(table: str, **facts: Column) -> DataFrame:
-        return tables[table].groupBy(MONTH).agg(*named(**facts))
-
+    repeated = ledger.groupBy(KEY).count().where("count > 1")
+    category_spend = _category_spend(F.col("spend_amount"))
     evidence = [
-        duplicate_key_count(ledger),
-        ledger.agg(F.min(MONTH).alias(MONTH), *named(**_defect_counts())),
+        repeated.selectExpr("1 AS repeated_keys"),
+        ledger.select(MONTH, *named(**_defects())),
         tables["monthly_cashflow"],
-        per_month("monthly_spend_by_category", **_category_spend(F.col("spend_amount"))),
-        per_month("review_queue_count", review_count=F.sum("review_count")),
-        per_month("monthly_spend_by_owner", owners=row_count()),
+        tables["monthly_spend_by_category"].select(MONTH, *named(**category_spend)),
+        tables["review_queue_count"].select(MONTH, "review_count"),
+        tables["monthly_spend_by_owner"].selectExpr(MONTH, "1 AS owners"),
         _statuses(tables["data_completeness"]),
     ]
     return _verdicts(evidence, [], policy)
@@ -110,31 +121,29 @@ def household_totals(
     ``with_report`` splits the totals by category too, for ``households.report_from_totals``.
     """
     is_spend = F.col("is_spend_target")
-    copy_no = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("run_id")))
     keys = [
         *(households.report_keys() if with_report else [MONTH]),
         F.when(is_spend, F.coalesce("owner_scope", F.lit("unknown"))).alias("spend_owner"),
         "data_completeness_status",
     ]
-    measures = {
-        **households.report_measures(),
-        **_defect_counts(),
+    copy_no = F.row_number().over(Window.partitionBy(KEY).orderBy(F.desc("run_id")))
+    facts = {
+        "repeated_keys": (copy_no == 2).cast("int"),
+        **_defects(),
         **_category_spend(F.when(is_spend, F.col("amount_abs"))),
-        "duplicate_key_count": F.count_if(F.col("copy_no") == 2),
     }
-    numbered = ledger.withColumn("copy_no", copy_no)
-    return materialize(households.account_sums(numbered, accounts, keys, measures))
+    measures = households.report_measures() | {name: F.sum(name) for name in facts}
+    return materialize(households.account_sums(ledger.withColumns(facts), accounts, keys, measures))
 
 
 def judge_households(
     totals: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Ten verdicts for every registered household, also for those without a transaction."""
-    money = ["income_amount", "real_spend_amount", "known_spend", "unclassified"]
-    counts = ["duplicate_key_count", "inflow_expenses", "false_spend", "review_count"]
+    summed = [name for name in _EVIDENCE if name in totals.columns]
     months = (
         totals.groupBy(HOUSEHOLD, MONTH)
-        .agg(*sums(money + counts), F.count_distinct("spend_owner").alias("owners"))
+        .agg(*sums(summed), F.nullifzero(F.count_distinct("spend_owner")).alias("owners"))
         .withColumn("net_cashflow", F.col("income_amount") - F.col("real_spend_amount"))
     )
     evidence = [accounts.select(HOUSEHOLD), months, _statuses(totals, HOUSEHOLD)]
@@ -175,30 +184,32 @@ def from_record(record: DataFrame) -> DataFrame:
 
 
 @built_once
-def _defect_counts() -> dict[str, Column]:
+def _defects() -> dict[str, Column]:
     return {
-        "inflow_expenses": F.count_if(qa_issue() == INFLOW_AS_EXPENSE),
-        "false_spend": F.count_if(qa_issue() == NON_SPEND_AS_SPEND),
+        "inflow_expenses": (qa_issue() == INFLOW_AS_EXPENSE).cast("int"),
+        "false_spend": (qa_issue() == NON_SPEND_AS_SPEND).cast("int"),
     }
 
 
 def _category_spend(spend: Column) -> dict[str, Column]:
     """``known_spend`` stays null for a month without any amount, which then has no share."""
     says_nothing = F.col("category_lv1").isin(OTHER, UNCLASSIFIED)
-    return {"known_spend": F.sum(spend), "unclassified": total(spend, where=says_nothing)}
+    return {"known_spend": spend, "unclassified": F.zeroifnull(F.when(says_nothing, spend))}
 
 
 def _statuses(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.select(*by, "data_completeness_status").distinct().withColumn("statuses", F.lit(1))
+    """In an array, so that a null status differs from evidence that is not about statuses."""
+    return rows.select(*by, F.array("data_completeness_status").alias("status"))
 
 
 def _verdicts(evidence: Sequence[DataFrame], by: Sequence[str], policy: Policy) -> DataFrame:
-    observations = [check.observed.cast("double") for check in checks(policy).values()]
     return (
         stack(evidence)
+        .groupBy(*by, MONTH, "status")
+        .agg(*sums(_EVIDENCE))
         .groupBy(*by)
-        .agg(*named(**dict(zip(checks(policy), observations))))
-        .select(*by, F.inline(_verdict_list(policy)))
+        .agg(_verdict_list(policy).alias("verdicts"))
+        .select(*by, F.inline("verdicts"))
     )
 
 
@@ -206,8 +217,8 @@ def _verdicts(evidence: Sequence[DataFrame], by: Sequence[str], policy: Policy)
 def _verdict_list(policy: Policy) -> Column:
     verdicts = []
     for check_id, metric in METRICS.items():
-        code = check_id.partition("_")[0]
-        check, observed = checks(policy)[code], F.col(code)
+        check = checks(policy)[check_id.partition("_")[0]]
+        observed = check.observed.cast("double")
         status = F.when(check.meets(observed, check.limit), "PASS").otherwise(check.otherwise)
         fields = named(
             check_id=F.lit(check_id), status=status, metric=F.lit(metric), observed=observed

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.measures import row_count, share, total
-from hearthbook.functions.rules import lacks_category
+from hearthbook.functions.rules import kind_by_wording, lacks_category
 from hearthbook.functions.transactions import is_inflow_expense, is_real_spend, queue_reason
 from hearthbook.operators.groups import stack
 from hearthbook.vocabulary import KEY, MONTH, NON_SPEND_KINDS, OTHER, UNCLASSIFIED
@@ -58,6 +58,18 @@ def spend_exclusion(classified: DataFrame) -> DataFrame:
     )
 
 
+def suspect_spend(ledger: DataFrame) -> DataFrame:
+    """The real spend whose wording points to a non-spend kind, and its share of each month."""
+    month_total = F.sum("amount").over(Window.partitionBy(MONTH))
+    return (
+        ledger.where(is_real_spend())
+        .groupBy(MONTH, kind_by_wording().alias("suspected_kind"))
+        .agg(row_count().alias("row_count"), total().alias("amount"))
+        .withColumn("spend_share", share("amount", month_total))
+        .where("suspected_kind IS NOT NULL")
+    )
+
+
 def catch_all_share(classified: DataFrame) -> DataFrame:
     """The share of each month's spend that has no telling category, after and before the rules."""
     category, spend = F.col("category_lv1"), total()

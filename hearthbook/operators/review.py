@@ -9,9 +9,10 @@ from hearthbook.functions.measures import row_count, total
 from hearthbook.functions.preference import Preference
 from hearthbook.functions.transactions import queue_reason
 from hearthbook.operators.groups import first_per_group, stack
+from hearthbook.operators.households import household_sums, income, spend
 from hearthbook.sources.folders import materialize
 from hearthbook.sources.schemas import REVIEW_QUEUE, WINNING_DECISIONS
-from hearthbook.vocabulary import KEY, KINDS
+from hearthbook.vocabulary import KEY, KINDS, MONTH
 
 LATEST_DECISION = Preference(highest=("decided_at", "decision_id"))
 
@@ -72,6 +73,22 @@ def queue_entries(ledger: DataFrame, winners: DataFrame) -> DataFrame:
     return reviewed.selectExpr(*REVIEW_QUEUE.names, "needs_review_flag AS is_open")
 
 
+def reviewed_cashflow(ledger: DataFrame, decisions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each household's monthly income and spend by the rules alone, and with the decisions."""
+    by_rules = undecided(ledger).withColumn("was_spend", F.col("is_spend_target"))
+    measures = {
+        "income_by_rules": total(where=F.col("kind_before") == "income"),
+        "spend_by_rules": total(where=F.col("was_spend")),
+        "income_amount": income(),
+        "real_spend_amount": spend(),
+        "decided_count": F.count("decision_id"),
+        "open_count": F.count_if("needs_review_flag"),
+        "open_amount": total(where=F.col("needs_review_flag")),
+    }
+    reviewed = decide(by_rules, winning_decisions(decisions))
+    return household_sums(reviewed, accounts, [MONTH], measures)
+
+
 def backlog_aging(ledger: DataFrame, decisions: DataFrame, as_of: date) -> DataFrame:
     """The flagged rows that were still open when the day ``as_of`` began, by reason and age."""
     age = F.datediff(F.lit(as_of), "txn_date")

@@ -61,6 +61,16 @@ def rule_impact(spend: DataFrame, proposed: DataFrame) -> DataFrame:
     )
 
 
+def category_shift(spend: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per month, the spend that the proposed rules would move from one category to another."""
+    return (
+        rule_matches(spend, proposed)
+        .where("wins AND category_lv1 != new_category")
+        .groupBy(MONTH, "category_lv1", "new_category")
+        .agg(row_count().alias("txn_count"), total().alias("spend_amount"))
+    )
+
+
 def candidate_merchants(spend: DataFrame, limit: int = 100) -> DataFrame:
     """The merchants with the most of the spend, spellings folded, and the share they add up to."""
     spellings = (

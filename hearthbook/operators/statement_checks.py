@@ -1,11 +1,21 @@
-"""Checks of the uploads themselves: files that came twice, and lines that never came."""
+"""Checks of the uploads: files that came twice, lines that never came, rows that no line backs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import month_number, month_of
 from hearthbook.functions.measures import row_count
-from hearthbook.operators.groups import BLOCK_SIZE, with_group_summary, with_previous
+from hearthbook.functions.transactions import PRINTED_FIELDS
+from hearthbook.operators.groups import (
+    BLOCK_SIZE,
+    first_per_group,
+    with_group_summary,
+    with_previous,
+    without_counterpart,
+)
+from hearthbook.sources.folders import materialize
 from hearthbook.sources.statements import LAYOUTS_WITH_BALANCE
+from hearthbook.vocabulary import KEY, MONTH
 
 
 def reuploads(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -69,3 +79,42 @@ def balance_breaks(accepted: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
             "closing.balance - expected_balance AS missing_amount",
         )
     )
+
+
+def month_balances(accepted: DataFrame) -> DataFrame:
+    """Each bank account's opening and closing balance per month, and the jump from the month before.
+
+    Of several uploads of a month, the one with the most lines counts, then the highest file id. A
+    balance is null where the month's first or last line has none.
+    """
+    per_file = (
+        accepted.where(F.col("layout").isin(LAYOUTS_WITH_BALANCE))
+        .groupBy("source_name", month_of(F.col("txn_date")).alias(MONTH), "file_id")
+        .agg(
+            row_count().alias("line_count"),
+            F.min_by(F.col("balance") - F.col("amount"), "line_no").alias("opening_balance"),
+            F.max_by("balance", "line_no").alias("closing_balance"),
+        )
+    )
+    fullest_first = [F.desc("line_count"), F.desc("file_id")]
+    months = Window.partitionBy("source_name").orderBy(month_number(MONTH))
+    closed_with = F.max("closing_balance").over(months.rangeBetween(-1, -1))
+    return first_per_group(per_file, ["source_name", MONTH], fullest_first).withColumn(
+        "unexplained_amount", F.col("opening_balance") - closed_with
+    )
+
+
+def unbacked_rows(ledger: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ledger rows that no statement line shows, on days that a statement of theirs covers.
+
+    In each month, a file covers the days from its first line to its last.
+    """
+    spans = accepted.groupBy("source_name", "file_id", F.trunc("txn_date", "month")).agg(
+        F.sequence(F.min("txn_date"), F.max("txn_date")).alias("days")
+    )
+    covered = spans.select("source_name", F.explode("days").alias("txn_date")).distinct()
+    # Stored, so that Spark can broadcast the days if they are few, or else split a busy account.
+    checkable = ledger.join(materialize(covered), ["source_name", "txn_date"], "left_semi")
+    lines = accepted.withColumn("amount_abs", F.abs("amount"))
+    unbacked = without_counterpart(checkable, lines, PRINTED_FIELDS)
+    return unbacked.select(KEY, *PRINTED_FIELDS, "transaction_kind")

@@ -8,7 +8,7 @@ from hearthbook.functions.dates import may_be_from, month_of, read_date
 from hearthbook.functions.measures import total
 from hearthbook.functions.rules import kind_by_wording
 from hearthbook.functions.transactions import PRINTED_FIELDS, is_kind
-from hearthbook.operators.groups import first_per_group, stack
+from hearthbook.operators.groups import first_per_group, stack, without_counterpart
 from hearthbook.sources.schemas import SILVER
 from hearthbook.sources.statements import LAYOUTS, LINE, OUTCOMES
 
@@ -50,20 +50,13 @@ def as_silver(normalized: DataFrame, run_id: str | None = None) -> DataFrame:
     return normalized.withColumns(as_text).to(SILVER)
 
 
-def without_counterpart(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose printed fields none of the others has. Null text equals null text."""
-    same = [F.equal_null(f"row.{name}", f"other.{name}") for name in PRINTED_FIELDS]
-    counterparts = others.select(*PRINTED_FIELDS).distinct()
-    return rows.alias("row").join(counterparts.alias("other"), same, "left_anti")
-
-
 def unknown_lines(normalized: DataFrame, silver: DataFrame) -> DataFrame:
     """The lines for which Silver has no row. Silver's older months are not read."""
     (first_month,) = normalized.agg(month_of(F.min("txn_date"))).first()
     size = F.abs("amount")
     recent = silver.where(may_be_from("txn_date", first_month or "9999-12"))
     known = recent.withColumns({"txn_date": read_date("txn_date"), "amount_abs": size})
-    return without_counterpart(normalized.withColumn("amount_abs", size), known)
+    return without_counterpart(normalized.withColumn("amount_abs", size), known, PRINTED_FIELDS)
 
 
 def latest_uploads(unknown: DataFrame, files: DataFrame) -> DataFrame:

@@ -16,6 +16,11 @@ def unstable_txn_ids(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -
     return audits.unstable_ids(Books(spark, data_dir, setup).typed)
 
 
+def lost_transactions(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """The transactions missing from the ledger because they shared their id with another one."""
+    return audits.lost_transactions(Books(spark, data_dir, setup).keyed)
+
+
 def late_arrivals_by_run(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """What each loading run really added, and how late its new transactions came."""
     books = Books(spark, data_dir, setup)

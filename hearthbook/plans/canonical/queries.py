@@ -61,6 +61,14 @@ def kind_transitions(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -
     return explanations.kind_transitions(Books(spark, data_dir, setup).classified)
 
 
+def income_by_origin(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """How much of each month's income was recognised by its wording, and how much only assumed.
+
+    Any inflow booked as an expense becomes income unreviewed, even a refund to a card.
+    """
+    return explanations.income_origins(Books(spark, data_dir, setup).classified)
+
+
 def scope_rejects(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Count the rows that never reach the ledger, and quarantine those without a readable date."""
     books = Books(spark, data_dir, setup)

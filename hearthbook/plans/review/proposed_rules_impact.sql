@@ -1,22 +1,10 @@
--- uses: judged_transactions
-WITH matches AS (
-    SELECT
-        rule_id,
-        amount_abs,
-        new_lv1 <> r.category_lv1 AS moves,
-        row_number() OVER (PARTITION BY canonical_dedup_key ORDER BY priority, rule_id) = 1 AS wins
-    FROM judged_transactions
-    JOIN proposed_rules r
-        ON (match_field IN ('merchant', 'both') AND instr(merchant_raw, keyword) > 0)
-        OR (match_field IN ('description', 'both') AND instr(description_raw, keyword) > 0)
-    WHERE new_spend AND rule_no >= 6 AND enabled AND length(keyword) > 0
-)
+-- uses: proposed_rule_matches
 SELECT
     rule_id,
     count(wins) AS matched_count,
     count(*) FILTER (wins) AS won_count,
     ifnull(sum(amount_abs) FILTER (wins), 0) AS won_amount,
-    count(*) FILTER (wins AND moves) AS changed_count
+    count(*) FILTER (wins AND m.category_lv1 <> new_category) AS changed_count
 FROM proposed_rules
-LEFT JOIN matches USING (rule_id)
+LEFT JOIN proposed_rule_matches m USING (rule_id)
 GROUP BY rule_id

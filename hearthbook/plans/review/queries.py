@@ -43,6 +43,14 @@ def review_decisions_merge(spark: SparkSession, data_dir: str, setup: Setup = TR
     )
 
 
+def reviewed_monthly_cashflow(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
+) -> DataFrame:
+    """How far people's decisions move each household's figures, and how much is still open."""
+    books = Books(spark, data_dir, setup)
+    return review.reviewed_cashflow(books.ledger, books.decisions, books.accounts)
+
+
 def review_backlog_aging(
     spark: SparkSession, data_dir: str, setup: Setup = TRIAL, as_of: date = date(2026, 5, 1)
 ) -> DataFrame:
@@ -58,6 +66,13 @@ def proposed_rules_impact(spark: SparkSession, data_dir: str, setup: Setup = TRI
     return rule_mining.rule_impact(spend, books.proposed_rules)
 
 
+def proposed_category_shift(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """How the monthly spend by category would be restated if all proposed rules were adopted."""
+    books = Books(spark, data_dir, setup)
+    spend = rule_mining.unplaced_spend(books.classified, books.policy)
+    return rule_mining.category_shift(spend, books.proposed_rules)
+
+
 def rule_candidate_merchants(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The 100 merchants for which a new category rule would explain the most spend."""
     books = Books(spark, data_dir, setup)

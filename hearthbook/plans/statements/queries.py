@@ -85,6 +85,19 @@ def statement_balance_breaks(spark: SparkSession, data_dir: str, setup: Setup =
         return statement_checks.balance_breaks(bronze.accepted())
 
 
+def statement_month_balances(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Load the statements, and detect money that went missing between one month and the next."""
+    with _loaded(Books(spark, data_dir, setup)) as bronze:
+        return statement_checks.month_balances(bronze.accepted())
+
+
+def unbacked_transactions(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Load the statements, and list the ledger rows that the account's own statement lacks."""
+    books = Books(spark, data_dir, setup)
+    with _loaded(books) as bronze:
+        return statement_checks.unbacked_rows(books.ledger, bronze.accepted())
+
+
 @contextmanager
 def _loaded(books: Books) -> Iterator[LineStore]:
     with books.warehouse.exclusive(LineStore.JOB):

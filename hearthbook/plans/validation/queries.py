@@ -56,3 +56,11 @@ def val_other_share(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) ->
 def val_review_distribution(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each month's review reasons, ranked, and how far the rules shrank the queue."""
     return ledger_checks.review_distribution(Books(spark, data_dir, setup).classified)
+
+
+def suspect_spend(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """How much of real spend is worded like a card settlement, transfer, top-up or fee.
+
+    The rules repair only inflows, so an outflow that a loader took for an expense stays spend.
+    """
+    return ledger_checks.suspect_spend(Books(spark, data_dir, setup).ledger)

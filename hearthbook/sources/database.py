@@ -40,7 +40,7 @@ class Database:
 
     def point_table(self, name: str, schema: StructType, location: str) -> None:
         """Make the name a table of the files there, in one step if its columns are unchanged."""
-        if self._is_ours(name, schema):
+        if self._claim(name, schema):
             statement = f"ALTER TABLE {self.full_name(name)} SET LOCATION :location"
             self.spark.sql(statement, {"location": location})
         else:
@@ -59,7 +59,7 @@ class Database:
         layout = f"PARTITIONED BY ({quoted(partition_by)})"
         if bucket_by:
             layout += f" CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS"
-        if not self._is_ours(name, schema):
+        if not self._claim(name, schema):
             self._create_table(name, schema, location, layout)
 
     def add_partitions(self, name: str, partitions: Iterable[Mapping[str, str]]) -> None:
@@ -81,15 +81,18 @@ class Database:
     def _holder(self, name: str) -> catalog.Table | None:
         return self.spark.catalog.getTable(self.full_name(name)) if self.has(name) else None
 
-    def _is_ours(self, name: str, schema: StructType) -> bool:
+    def _claim(self, name: str, schema: StructType) -> bool:
+        """Whether the name is already our table with these columns. If not, it is freed."""
         holder = self._holder(name)
-        if holder is None or holder.description != self._mark:
+        if holder is None:
             return False
-        return _column_list(self.read(name).schema) == _column_list(schema)
+        is_ours = holder.description == self._mark
+        if is_ours and _column_list(self.read(name).schema) == _column_list(schema):
+            return True
+        self._set_aside(holder)
+        return False
 
     def _create_table(self, name: str, schema: StructType, location: str, layout: str = "") -> None:
-        if (holder := self._holder(name)) is not None:
-            self._set_aside(holder)
         self.spark.sql(
             f"CREATE TABLE {self.full_name(name)} ({_column_list(schema)})"
             f" USING parquet {layout} LOCATION :location COMMENT :mark",

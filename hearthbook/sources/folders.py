@@ -25,6 +25,11 @@ class Folder:
         file_system, path = self.hadoop()
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
+    def exists(self) -> bool:
+        """Whether anything is found here."""
+        file_system, path = self.hadoop()
+        return file_system.exists(path)
+
     def is_file(self) -> bool:
         """Whether a single file is found here rather than a folder."""
         file_system, path = self.hadoop()

@@ -14,6 +14,8 @@ from hearthbook.sources.tables import WHOLE, WRITE_ID, Table, Version, no_rows
 # During a merge, the key's present row stands beside the incoming one, its columns with this prefix.
 STORED = "stored_"
 
+_IS_PRESENT = "recency = 1 AND action != 'delete'"
+
 
 def stored(column: str) -> Column:
     """A column of the key's present row, during a merge."""
@@ -46,7 +48,7 @@ class KeyedTable(Table):
         self._change = StructType([*schema, *self._old.values()]).add("action", StringType())
         self._declared: dict[int, set[str]] = {}
         if self.versions:
-            database.define_view(name, self._present_rows())
+            self._define_view()
 
     def read(self) -> DataFrame:
         """The rows as of now. Later merges don't change the returned frame."""
@@ -55,15 +57,19 @@ class KeyedTable(Table):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The present rows with those keys.
 
-        Each bucket is streamed past a hash table of its share of the keys, which spares sorting it.
+        Each bucket is streamed past a hash table of its share of the keys, and only the changes
+        that are found get sorted.
         """
-        return self.read().join(keys.select(*self.key).hint("shuffle_hash"), self.key, "left_semi")
+        if not self.versions:
+            return self.read()
+        wanted = keys.select(*self.key).hint("shuffle_hash")
+        found = self._logged(self._last_generations(1)).join(wanted, self.key, "left_semi")
+        latest = found.selectExpr("*", self._recency()).where(_IS_PRESENT)
+        return latest.selectExpr(*self.schema.names)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one merge wrote, each with the ``action`` insert, update or delete."""
-        version = self._by_label[label]
-        log = self.database.read(self._log_table(version.buckets, [version]))
-        return log.where(F.col(WRITE_ID.name) == version.write_id)
+        return self._logged([self._by_label[label]])
 
     def net_changes_after(self, label: str) -> DataFrame:
         """Like ``changes``, for all merges after one taken together, with remembered columns only."""
@@ -143,23 +149,27 @@ class KeyedTable(Table):
         writer.insertInto(self.database.full_name(self._log_table(buckets)))
         self._declared[buckets].add(write_id)
         self._commit(write_id, label, buckets)
-        self.database.define_view(self.name, self._present_rows())
+        self._define_view()
 
-    def _present_rows(self) -> str:
-        """The query behind the view: each key's last change, unless that removed it."""
+    def _define_view(self) -> None:
         live = self._last_generations(1)
         log = self.database.full_name(self._log_table(live[0].buckets, live))
-        write_ids = ", ".join(f"'{version.write_id}'" for version in live)
-        recency = f"row_number() OVER (PARTITION BY {quoted(self.key)} ORDER BY write_id DESC)"
-        return f"""
-            SELECT {quoted(self.schema.names)}
-            FROM (
-                SELECT *, {recency if len(live) > 1 else 1} AS recency
-                FROM {log}
-                WHERE write_id IN ({write_ids})
-            )
-            WHERE recency = 1 AND action != 'delete'
-        """
+        self.database.define_view(
+            self.name,
+            f"SELECT {quoted(self.schema.names)}"
+            f" FROM (SELECT *, {self._recency()} FROM {log} WHERE {_written_by(live)})"
+            f" WHERE {_IS_PRESENT}",
+        )
+
+    def _recency(self) -> str:
+        """Numbers a key's changes from the last one back. A single write needs no sorting."""
+        if len(self._last_generations(1)) == 1:
+            return "1 AS recency"
+        return f"row_number() OVER (PARTITION BY {quoted(self.key)} ORDER BY write_id DESC) recency"
+
+    def _logged(self, versions: Sequence[Version]) -> DataFrame:
+        log = self.database.read(self._log_table(versions[0].buckets, versions))
+        return log.where(_written_by(versions))
 
     def _log_table(self, buckets: int, needed: Sequence[Version] = ()) -> str:
         """The name of the catalog table over the writes. Only through one does Spark use buckets."""
@@ -177,3 +187,8 @@ class KeyedTable(Table):
 
     def _whole_row(self, prefix: str) -> Column:
         return F.struct(*(F.col(prefix + name).alias(name) for name in self.schema.names))
+
+
+def _written_by(versions: Sequence[Version]) -> str:
+    write_ids = ", ".join(f"'{version.write_id}'" for version in versions)
+    return f"write_id IN ({write_ids})"
