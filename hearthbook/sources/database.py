@@ -10,7 +10,7 @@ from hearthbook.sources.folders import Folder
 
 
 class Database:
-    """A catalog database whose tables are folders of the same name under ``root``.
+    """A catalog database whose tables are folders under ``root``.
 
     The folders are the record of what was written. Names only point into them and are set again by
     every run, so losing a session or its catalog loses nothing. Whatever else holds a name that is
@@ -20,6 +20,8 @@ class Database:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark, self.name = spark, name
         self.root = Folder(spark, root).qualified()
+        # No table name has a hyphen, so this is never the folder of someone's managed table.
+        self.tables_folder = self.root.child("versioned-tables")
         self._mark = f"Kept by hearthbook in {self.root.path}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(name.split('.'), '.')} LOCATION :root",

@@ -26,9 +26,9 @@ class Folder:
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
     def exists(self) -> bool:
-        """Whether anything is found here."""
+        """Whether anything is found here. The location may be a pattern."""
         file_system, path = self.hadoop()
-        return file_system.exists(path)
+        return bool(file_system.globStatus(path))
 
     def is_file(self) -> bool:
         """Whether a single file is found here rather than a folder."""

@@ -63,7 +63,7 @@ class KeyedTable(Table):
         if not self.versions:
             return self.read()
         wanted = keys.select(*self.key).hint("shuffle_hash")
-        found = self._logged(self._last_generations(1)).join(wanted, self.key, "left_semi")
+        found = self._logged(self.live_versions).join(wanted, self.key, "left_semi")
         latest = found.selectExpr("*", self._recency()).where(_IS_PRESENT)
         return latest.selectExpr(*self.schema.names)
 
@@ -110,7 +110,7 @@ class KeyedTable(Table):
             update_if = self._whole_row("") != self._whole_row(STORED)
         buckets = self.versions[-1].buckets
         self._write(self._as_changes(rows, update or {}, update_if, unwanted), label, buckets)
-        if len(self._last_generations(1)) > self.max_changes:
+        if len(self.live_versions) > self.max_changes:
             buckets = max(buckets, shuffle_partitions(self.spark))
             self._write(self._as_inserts(self.read()), WHOLE, buckets)
 
@@ -152,7 +152,7 @@ class KeyedTable(Table):
         self._define_view()
 
     def _define_view(self) -> None:
-        live = self._last_generations(1)
+        live = self.live_versions
         log = self.database.full_name(self._log_table(live[0].buckets, live))
         self.database.define_view(
             self.name,
@@ -163,13 +163,15 @@ class KeyedTable(Table):
 
     def _recency(self) -> str:
         """Numbers a key's changes from the last one back. A single write needs no sorting."""
-        if len(self._last_generations(1)) == 1:
+        if len(self.live_versions) == 1:
             return "1 AS recency"
         return f"row_number() OVER (PARTITION BY {quoted(self.key)} ORDER BY write_id DESC) recency"
 
     def _logged(self, versions: Sequence[Version]) -> DataFrame:
         log = self.database.read(self._log_table(versions[0].buckets, versions))
-        return log.where(_written_by(versions))
+        # The second filter drops nothing. But Spark 4.1 takes a union of unfiltered bucketed scans
+        # to be bucketed when it is not, and then groups its rows wrongly.
+        return log.where(_written_by(versions)).where("action IS NOT NULL")
 
     def _log_table(self, buckets: int, needed: Sequence[Version] = ()) -> str:
         """The name of the catalog table over the writes. Only through one does Spark use buckets."""

@@ -10,7 +10,7 @@ A table has one writer at a time: jobs hold ``Warehouse.exclusive`` while they o
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import product
+from itertools import product, takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthbook.sources.database import Database
+from hearthbook.sources.lock import RunInProgress
 
 WRITE_ID = StructField("write_id", StringType())
 
@@ -49,7 +50,7 @@ class Table:
 
     def __init__(self, database: Database, name: str):
         self.spark, self.database, self.name = database.spark, database, name
-        self.folder = database.root.child(name)
+        self.folder = database.tables_folder.child(name)
         markers = (marker.split(".") for marker in self.folder.child(_MARKERS).listing())
         self.versions = sorted(
             Version(int(number), label, write_id, int(buckets))
@@ -57,6 +58,11 @@ class Table:
         )
         self._by_label = {version.label: version for version in self.versions}
 
+    @property
+    def live_versions(self) -> list[Version]:
+        """The writes that make up the present content."""
+        return _content_of(self.versions)
+
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was finished."""
         return label in self._by_label
@@ -67,13 +73,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The writes that belong neither to the present content nor to the one before."""
-        kept = {self._location(version.write_id) for version in self._last_generations(2)}
-        written = (self.folder.child(name).path for name in self.folder.listing() if "=" in name)
-        return sorted(set(written) - kept)
+        needed = _content_of(self._before_present_content()) + self.live_versions
+        written = {self.folder.child(name).path for name in self.folder.listing() if "=" in name}
+        return sorted(written - {self._location(version.write_id) for version in needed})
 
-    def _last_generations(self, count: int) -> list[Version]:
-        starts = [at for at, version in enumerate(self.versions) if version.label == WHOLE]
-        return self.versions[starts[-count] if len(starts) >= count else 0 :]
+    def _before_present_content(self) -> list[Version]:
+        """The history up to where the present content began. A roll-back does not move that."""
+        start = self.live_versions[0].write_id if self.versions else None
+        return list(takewhile(lambda version: version.write_id != start, self.versions))
 
     def _new_write_id(self) -> str:
         """Unique, and sorting after those of all finished writes."""
@@ -86,7 +93,10 @@ class Table:
         version = Version(len(self.versions) + 1, label or write_id, write_id, buckets)
         if not re.fullmatch(r"[A-Za-z0-9_-]+", version.label):
             raise ValueError(f"A label may hold only letters, digits, - and _, not {label!r}.")
-        self.folder.child(_MARKERS).touch("{:010d}.{}.{}.{}".format(*version))
+        markers = self.folder.child(_MARKERS)
+        if markers.child(f"{version.number:010d}.*").exists():
+            raise RunInProgress(f"Another run has written {self.name} since this one opened it.")
+        markers.touch("{:010d}.{}.{}.{}".format(*version))
         self.versions.append(version)
         self._by_label[version.label] = version
         return version
@@ -116,11 +126,10 @@ class ReplacedTable(Table):
 
     def roll_back(self) -> DataFrame:
         """Go back to what the table held before the present content. No data is copied."""
-        history = [version.write_id for version in self.versions]
-        earlier = history[: history.index(history[-1])] if history else []
+        earlier = self._before_present_content()
         if not earlier:
             raise LookupError(f"{self.name} has no earlier version.")
-        previous = earlier[-1]
+        previous = earlier[-1].write_id
         self._switch_to(previous, self.spark.read.parquet(self._location(previous)).schema)
         return self.database.read(self.name)
 
@@ -178,6 +187,11 @@ class AppendTable(Table):
         self.database.add_partitions(self.name, partitions)
 
 
+def _content_of(history: list[Version]) -> list[Version]:
+    starts = [at for at, version in enumerate(history) if version.label == WHOLE]
+    return history[max(starts, default=0) :]
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so removes from joins and unions."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

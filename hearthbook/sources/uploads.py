@@ -31,13 +31,14 @@ def read_uploads(spark: SparkSession, folder: str, encoding: str = "utf-8") -> U
     upload. A large file is read in several splits, whose lines are counted and then numbered on.
     """
     text = spark.read.schema("value string, source_name string, layout string").text(folder)
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # The positions are stored, because they hold only for the one scan that gave them out.
     rows = materialize(
         text.select(
             F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("file_id"),
             "source_name",
             "layout",
-            "_metadata.file_name",
+            file_name.alias("file_name"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),

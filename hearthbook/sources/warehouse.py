@@ -49,14 +49,12 @@ class Warehouse(Database):
 
     def restore_names(self) -> None:
         """Name the replaced tables again, for a session whose catalog did not see them written."""
-        for name in self._table_names():
+        for name in self.tables_folder.listing():
             table = ReplacedTable(self, name)
             if table.versions and table.versions[0].label == WHOLE and not self.has(name):
                 table.reopen()
 
     def unused_folders(self) -> list[str]:
         """The superseded and the unfinished writes. They can be removed while no job is running."""
-        return [path for name in self._table_names() for path in Table(self, name).unused_folders()]
-
-    def _table_names(self) -> list[str]:
-        return sorted(name for name in self.root.listing() if not name.startswith("_"))
+        tables = [Table(self, name) for name in sorted(self.tables_folder.listing())]
+        return [path for table in tables for path in table.unused_folders()]

@@ -27,7 +27,19 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def sql_rows(name: str, data_dir: str) -> list[dict]:
     """The result of one of the library's SQL files."""
     with duck(data_dir) as connection:
-        return connection.execute(catalogue.sql(name)).to_arrow_table().to_pylist()
+        return connection.sql(catalogue.sql(name)).to_arrow_table().to_pylist()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result, or some of its columns, as sorted tuples."""
+    return sorted(map(tuple, result.select(*columns or ["*"]).collect()), key=_sort_key)
+
+
+def mapping_of(result: DataFrame, key: str, value: str) -> dict:
+    """One column of the result by another, which must be unique."""
+    pairs = rows_of(result, key, value)
+    assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
+    return dict(pairs)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
