@@ -163,7 +163,7 @@ def _add_own_option(parser: ArgumentParser, name: str, default: object) -> None:
 
 
 def _own_options(query: Callable[..., DataFrame]) -> dict[str, object]:
-    """A query's parameters after the session, the data folder and the setup, with their defaults."""
+    """A query's parameters after the session, data folder and setup, with their defaults."""
     parameters = list(inspect.signature(query).parameters.values())
     return {parameter.name: parameter.default for parameter in parameters[3:]}
 

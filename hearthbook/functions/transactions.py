@@ -21,7 +21,7 @@ BUSINESS_FIELDS = (
     "transaction_kind",
 )
 
-# What a statement shows of a transaction. It stays the same whatever id, kind or sign a loader gives.
+# What a statement shows of a transaction, whatever id, kind or sign a loader gives it.
 PRINTED_FIELDS = ("source_name", "txn_date", "amount_abs", "merchant_raw", "description_raw")
 
 

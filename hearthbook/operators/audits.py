@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hearthbook.functions.measures import row_count, sums, total
 from hearthbook.functions.transactions import PRINTED_FIELDS, has_id
 from hearthbook.operators import canonical
-from hearthbook.operators.groups import first_per_group, stack, without_counterpart
+from hearthbook.operators.groups import first_per_group, stack
 from hearthbook.operators.households import income, spend
+from hearthbook.operators.joins import without_counterpart
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.vocabulary import KEY, MONTH
 

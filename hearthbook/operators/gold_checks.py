@@ -76,8 +76,9 @@ def published_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def monthly_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The monthly totals of all seven Gold tables side by side, to show that they agree."""
+    cashflow = ("income_amount", "real_spend_amount", "net_cashflow")
     contributions = {
-        "monthly_cashflow": ["income_amount", "real_spend_amount", "net_cashflow", "true AS listed"],
+        "monthly_cashflow": [*cashflow, "true AS listed"],
         "monthly_savings_estimate": ["estimated_savings"],
         "monthly_spend_by_category": ["spend_amount AS category_spend"],
         "monthly_spend_by_owner": ["spend_amount AS owner_spend"],
@@ -85,7 +86,7 @@ def monthly_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
         "review_queue_count": ["review_count"],
         "review_queue_detail": ["1 AS review_detail_rows"],
     }
-    as_stored = ("income_amount", "real_spend_amount", "net_cashflow", "estimated_savings")
+    as_stored = (*cashflow, "estimated_savings")
     summed = ("category_spend", "owner_spend", "ledger_rows", "review_count", "review_detail_rows")
     return (
         stack(tables[name].selectExpr(MONTH, *figures) for name, figures in contributions.items())

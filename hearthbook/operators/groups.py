@@ -85,16 +85,6 @@ def with_group_summary(
     return salted.join(per_salt, [*group, "_salt"]).drop("_salt")
 
 
-def without_counterpart(rows: DataFrame, others: DataFrame, alike: Sequence[str]) -> DataFrame:
-    """The rows that agree with none of the others in the columns ``alike``. Null equals null.
-
-    The others are made distinct first, so a large group of them never meets a large group of rows.
-    """
-    same = [F.equal_null(f"row.{name}", f"other.{name}") for name in alike]
-    counterparts = others.select(*alike).distinct()
-    return rows.alias("row").join(counterparts.alias("other"), same, "left_anti")
-
-
 def with_previous(
     rows: DataFrame,
     group: Sequence[str],

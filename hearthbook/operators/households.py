@@ -93,8 +93,9 @@ def report_measures() -> dict[str, Column]:
 
 def report_from_totals(totals: DataFrame) -> DataFrame:
     """The monthly report, from ``report_measures`` summed by ``report_keys`` or more finely."""
-    most_spend_first = F.struct(-F.col("real_spend_amount"), "spend_category")
-    top_category = F.min_by("spend_category", F.when(F.isnotnull("spend_category"), most_spend_first))
+    category = F.col("spend_category")
+    most_spend_first = F.struct(-F.col("real_spend_amount"), category)
+    top_category = F.min_by(category, F.when(category.isNotNull(), most_spend_first))
     return (
         totals.groupBy(HOUSEHOLD, MONTH, "spend_category")
         .agg(*sums(_REPORT_MONEY + _REPORT_COUNTS))

@@ -1,4 +1,4 @@
-"""Groups that only show through chains: surviving duplicates, related accounts, merchant aliases."""
+"""Groups that only show through chains: duplicates, related accounts and merchant aliases."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -50,7 +50,8 @@ def assign(ledger: DataFrame, accounts: DataFrame, max_days: int = 5) -> DataFra
     same_amount = legs.withColumn("pool", F.concat_ws(" ", F.round("amount") + 0.0, "venue"))
     by_amount = materialize(_members(pair_in_order(same_amount, max_days), "amount_and_date"))
     open_legs = legs.where("NOT is_transfer").join(by_amount, "leg", "left_anti")
-    by_date = _members(pair_in_order(open_legs.withColumn("pool", F.col("venue")), max_days), "date")
+    same_account = open_legs.withColumn("pool", F.col("venue"))
+    by_date = _members(pair_in_order(same_account, max_days), "date")
     tied = candidates.join(stack([by_amount, by_date]), "leg", "left")
     everything = stack([tied, rows.where("match_role IS NULL")])
     return everything.select(*_SHOWN, "matched_group_id", "matched_by")

@@ -11,10 +11,10 @@ from hearthbook.operators.groups import (
     first_per_group,
     with_group_summary,
     with_previous,
-    without_counterpart,
 )
+from hearthbook.operators.joins import without_counterpart
+from hearthbook.operators.statement_parsing import LAYOUTS_WITH_BALANCE
 from hearthbook.sources.folders import materialize
-from hearthbook.sources.statements import LAYOUTS_WITH_BALANCE
 from hearthbook.vocabulary import KEY, MONTH
 
 
@@ -82,7 +82,7 @@ def balance_breaks(accepted: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
 
 
 def month_balances(accepted: DataFrame) -> DataFrame:
-    """Each bank account's opening and closing balance per month, and the jump from the month before.
+    """Each bank account's opening and closing balance per month, and any jump between months.
 
     Of several uploads of a month, the one with the most lines counts, then the highest file id. A
     balance is null where the month's first or last line has none.

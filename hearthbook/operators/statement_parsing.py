@@ -1,4 +1,4 @@
-"""Uploaded CSV statements: their layouts, the reading of their lines, and the store they go to."""
+"""The layouts of CSV statements, and the reading of their lines."""
 
 from dataclasses import dataclass
 
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from hearthbook.functions import csv_fields
 from hearthbook.functions.choices import look_up
 from hearthbook.functions.reuse import built_once
+from hearthbook.operators.joins import join_register
 from hearthbook.sources import schemas
-from hearthbook.sources.database import Database
-from hearthbook.sources.tables import AppendTable
 
 LINE = ["file_id", "line_no"]
 ACCEPTED_COLUMNS = (
@@ -45,14 +44,17 @@ LAYOUTS = {
 LAYOUTS_WITH_BALANCE = [name for name, layout in LAYOUTS.items() if "balance" in layout.fields]
 
 
-def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Read each line by its file's layout, giving it the ``outcome`` skipped, accepted or rejected.
 
-    All layouts are read in one pass, and each line by itself, so a file of any size is spread over
-    the cluster. Store the result before filtering it; Spark would repeat the parsing in the filter.
+    Repeats count once, and lines that are ``known`` already are left out. All layouts are read in
+    one pass, and each line by itself, so a file of any size is spread over the cluster. Store the
+    result before filtering it; Spark would repeat the parsing in the filter.
     """
+    new_lines = (lines if known is None else lines.join(known, LINE, "left_anti")).distinct()
+    layouts = files.select("file_id", "source_name", "layout")
     return (
-        lines.join(files.select("file_id", "source_name", "layout"), "file_id", "left")
+        join_register(new_lines, layouts, "file_id", "left", counted=lines)
         .withColumn("fields", csv_fields.split_record(F.col("line_text")))
         .withColumns(_fields_by_name())
         .withColumns(_unquoted_fields())
@@ -73,46 +75,6 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where("outcome = 'rejected'").selectExpr(*REJECTED_COLUMNS)
 
 
-class LineStore:
-    """Bronze: every statement line that ever arrived, once.
-
-    The accepted lines and the quarantine are separate partitions of one table. So a load is parsed
-    once, and either both get their share of it or neither does.
-    """
-
-    JOB = "statements"
-    TABLE = "statement_bronze"
-    QUARANTINE = "statement_quarantine"
-
-    def __init__(self, database: Database):
-        self.table = AppendTable(database, self.TABLE, schemas.PARSED_LINES, {"outcome": OUTCOMES})
-        database.define_view(
-            self.QUARANTINE,
-            f"SELECT {', '.join(REJECTED_COLUMNS)} FROM {database.full_name(self.TABLE)}"
-            " WHERE outcome = 'rejected'",
-        )
-
-    def load(self, lines: DataFrame, files: DataFrame, label: str | None = None) -> None:
-        """Parse and store those of the lines that are not stored yet."""
-        new_lines = lines.distinct()
-        if self.table.versions:
-            new_lines = new_lines.join(self._stored_near(lines), LINE, "left_anti")
-        self.table.append(parse_lines(new_lines, files), label)
-
-    def accepted(self) -> DataFrame:
-        """The stored lines that could be read."""
-        return accepted(self.table.read())
-
-    def quarantine(self) -> DataFrame:
-        """The stored lines that could not."""
-        return rejected(self.table.read())
-
-    def _stored_near(self, lines: DataFrame) -> DataFrame:
-        """The stored lines in the load's range of file ids. Parquet skips the other row groups."""
-        lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).first()
-        return self.table.read().where(F.col("file_id").between(lowest, highest))
-
-
 @built_once
 def _fields_by_name() -> dict[str, Column]:
     positions: dict[str, dict[str, int]] = {}

@@ -8,9 +8,10 @@ from hearthbook.functions.dates import may_be_from, month_of, read_date
 from hearthbook.functions.measures import total
 from hearthbook.functions.rules import kind_by_wording
 from hearthbook.functions.transactions import PRINTED_FIELDS, is_kind
-from hearthbook.operators.groups import first_per_group, stack, without_counterpart
+from hearthbook.operators.groups import first_per_group, stack
+from hearthbook.operators.joins import join_register, without_counterpart
+from hearthbook.operators.statement_parsing import LAYOUTS, LINE, OUTCOMES
 from hearthbook.sources.schemas import SILVER
-from hearthbook.sources.statements import LAYOUTS, LINE, OUTCOMES
 
 
 def normalize(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def normalize(accepted: DataFrame, accounts: DataFrame) -> DataFrame:
     }
     register = accounts.select("source_name", "owner_scope", "funding_account")
     return (
-        accepted.join(register, "source_name", "left")
+        join_register(accepted, register, "source_name", "left")
         .select(
             *LINE,
             "source_name",
@@ -61,7 +62,7 @@ def unknown_lines(normalized: DataFrame, silver: DataFrame) -> DataFrame:
 
 def latest_uploads(unknown: DataFrame, files: DataFrame) -> DataFrame:
     """Of the unknown lines that tell of the same transaction, the one uploaded last."""
-    dated = unknown.join(files.select("file_id", "uploaded_at"), "file_id")
+    dated = join_register(unknown, files.select("file_id", "uploaded_at"), "file_id", "inner")
     return first_per_group(dated, PRINTED_FIELDS, [F.desc(name) for name in ["uploaded_at", *LINE]])
 
 

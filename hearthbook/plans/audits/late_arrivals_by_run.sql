@@ -4,7 +4,8 @@ WITH deliveries AS (
         run_id,
         count(*) AS delivered,
         started_at::DATE - min(txn_date) AS lag_days,
-        row_number() OVER (PARTITION BY canonical_dedup_key ORDER BY started_at, run_id) = 1 AS is_new
+        row_number() OVER (PARTITION BY canonical_dedup_key ORDER BY started_at, run_id) = 1
+            AS is_new
     FROM keyed_copies
     JOIN ingest_runs USING (run_id)
     GROUP BY canonical_dedup_key, run_id, started_at

@@ -40,7 +40,8 @@ WITH scoped AS (
         ('C1_inflow_expense_anomaly', 'rows', ifnull(inflows, 0), ifnull(inflows, 0) = 0),
         ('C2_excluded_kind_spend', 'rows', ifnull(moved, 0), ifnull(moved, 0) = 0),
         ('D2_cashflow_formula', 'mismatch_months', 0, true),
-        ('E1_unclassified_ratio_le_20pct', 'max_unclassified_share', vague_share, vague_share <= 0.2),
+        ('E1_unclassified_ratio_le_20pct', 'max_unclassified_share', vague_share,
+            vague_share <= 0.2),
         ('F1_review_queue_le_20', 'max_monthly_review_count', most_reviews, most_reviews <= 20),
         ('F2_owner_coverage_check', 'min_owner_scope_count', fewest_owners, fewest_owners >= 1),
         ('X1_data_completeness_presence', 'distinct_status', ifnull(statuses, 0), statuses >= 1),

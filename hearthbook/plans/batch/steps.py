@@ -37,7 +37,8 @@ class Build:
     def __init__(self, silver: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY):
         schemas.require_columns("Silver", silver.schema, schemas.SILVER)
         self._silver, self._policy = silver, policy
-        ledger = ReplacedTable(warehouse, LEDGER_TABLE).draft(canonical.build_ledger(silver, policy))
+        ledger_table = ReplacedTable(warehouse, LEDGER_TABLE)
+        ledger = ledger_table.draft(canonical.build_ledger(silver, policy))
         drafts = warehouse.draft_all(
             {name + BUILD_SUFFIX: table.build(ledger.rows) for name, table in gold.TABLES.items()}
         )

@@ -21,7 +21,7 @@ WITH facts AS (
             spent AND arrived,
             true
         ], true) AS kind_rule_no,
-        -- An existing category, the keywords of food, transport, fixed costs and health, the account.
+        -- A loaded category; keywords of food, transport, fixed costs and health; the account.
         if(spent, list_position([
             category_lv1 <> '' AND category_lv1 <> 'その他',
             regexp_matches(both_texts, 'スーパー|コンビニ|AEON|イオン|西友|イトーヨーカドー|まいばす|マルエツ'),

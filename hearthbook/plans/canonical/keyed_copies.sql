@@ -7,7 +7,7 @@ WITH spelled AS (
         regexp_replace(
             [
                 candidate
-                FOR candidate IN [printf('%.' || digits || 'E', amount_raw) FOR digits IN range(1, 17)]
+                FOR candidate IN [printf('%.' || n || 'E', amount_raw) FOR n IN range(1, 17)]
                 IF candidate::DOUBLE = amount_raw
             ][1],
             'E\+?(-?)0*', 'E\1'

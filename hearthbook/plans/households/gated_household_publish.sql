@@ -1,6 +1,7 @@
 -- uses: household_acceptance_gate, household_monthly_report
 WITH judged AS (
-    SELECT household_id, string_agg(check_id, ',' ORDER BY check_id) FILTER (status = 'FAIL') AS failed
+    SELECT
+        household_id, string_agg(check_id, ',' ORDER BY check_id) FILTER (status = 'FAIL') AS failed
     FROM household_acceptance_gate
     GROUP BY household_id
 )

@@ -4,7 +4,8 @@ WITH looking_back AS (
         m.*,
         earlier.real_spend_amount AS earlier_spend,
         earlier.estimated_savings AS earlier_savings,
-        date_diff('month', (earlier.year_month || '-01')::DATE, (m.year_month || '-01')::DATE) AS back
+        date_diff('month', (earlier.year_month || '-01')::DATE, (m.year_month || '-01')::DATE)
+            AS back
     FROM household_monthly_report m
     JOIN household_monthly_report earlier
         ON earlier.household_id = m.household_id AND earlier.year_month <= m.year_month

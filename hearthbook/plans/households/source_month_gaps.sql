@@ -1,6 +1,7 @@
 -- uses: canonical_reclassified
 WITH months AS (
-    SELECT *, unnest(generate_series(DATE '2025-09-01', DATE '2026-04-01', INTERVAL 1 MONTH)) AS start
+    SELECT
+        *, unnest(generate_series(DATE '2025-09-01', DATE '2026-04-01', INTERVAL 1 MONTH)) AS start
     FROM source_accounts
 ), expected AS (
     SELECT source_name, strftime(start, '%Y-%m') AS year_month, household_id

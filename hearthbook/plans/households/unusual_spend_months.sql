@@ -1,6 +1,7 @@
 -- uses: household_monthly_report, household_ledger
 WITH usual AS (
-    SELECT household_id, median(real_spend_amount) AS median_spend, mad(real_spend_amount) AS deviation
+    SELECT
+        household_id, median(real_spend_amount) AS median_spend, mad(real_spend_amount) AS deviation
     FROM household_monthly_report
     GROUP BY household_id
     HAVING count(*) >= 5 AND deviation > 0

@@ -13,10 +13,11 @@ from hearthbook.functions.transactions import is_kind
 from hearthbook.operators import canonical, review, statements
 from hearthbook.operators.groups import stack
 from hearthbook.operators.households import household_sums
+from hearthbook.operators.statement_parsing import OUTCOMES
+from hearthbook.plans.statements.bronze import LineStore
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources import schemas
 from hearthbook.sources.keyed_table import STORED, KeyedTable, stored
-from hearthbook.sources.statements import OUTCOMES, LineStore
 from hearthbook.sources.tables import no_rows
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
@@ -142,9 +143,10 @@ class LiveCashflow:
 
     def _movement(self, changed_copies: DataFrame) -> DataFrame:
         def posting(prefix: str, sign: int) -> Column:
-            place = {name: F.col(prefix + name) for name in ("source_name", MONTH)}
-            money = {name: (F.col(prefix + name) * sign).cast(schemas.MONEY) for name in self._MONEY}
-            return F.struct(*named(**place, **money, txn_count=F.lit(sign)))
+            fields = {name: F.col(prefix + name) for name in ("source_name", MONTH)}
+            for name in self._MONEY:
+                fields[name] = (F.col(prefix + name) * sign).cast(schemas.MONEY)
+            return F.struct(*named(**fields, txn_count=F.lit(sign)))
 
         # An inserted copy replaced nothing, so its second posting has no account and is left out.
         postings = changed_copies.select(F.inline(F.array(posting("", +1), posting("old_", -1))))

@@ -5,7 +5,9 @@ WITH RECURSIVE looks AS (
     ) AS look
     FROM keyed_copies
 ), links AS (
-    SELECT DISTINCT a.node, b.node AS other FROM looks a JOIN looks b USING (look) WHERE a.node <> b.node
+    SELECT unnest([member, hub]) AS node, unnest([hub, member]) AS other
+    FROM (SELECT node AS member, min(node) OVER (PARTITION BY look) AS hub FROM looks)
+    WHERE member <> hub
 ), reached(node, origin) AS (
     SELECT node, node FROM links
     UNION

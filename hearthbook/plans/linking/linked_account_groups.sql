@@ -4,7 +4,12 @@ WITH RECURSIVE ties AS (
     FROM canonical_reclassified
     WHERE source_name IS NOT NULL
 ), links AS (
-    SELECT DISTINCT a.source_name, b.source_name AS other FROM ties a JOIN ties b USING (tie)
+    SELECT DISTINCT unnest([member, hub]) AS source_name, unnest([hub, member]) AS other
+    FROM (
+        SELECT source_name AS member, min(source_name) OVER (PARTITION BY tie) AS hub
+        FROM ties
+        WHERE tie IS NOT NULL
+    )
 ), reached(source_name, origin) AS (
     SELECT source_name, source_name FROM ties
     UNION

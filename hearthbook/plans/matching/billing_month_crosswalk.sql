@@ -12,7 +12,8 @@ WITH cells AS (
 )
 SELECT
     year_month, ifnull(billed, 'unknown') AS statement_month, txn_count, spend_amount,
-    date_diff('month', (year_month || '-01')::DATE, (billed || '-01')::DATE)::INTEGER AS month_offset,
+    date_diff('month', (year_month || '-01')::DATE, (billed || '-01')::DATE)::INTEGER
+        AS month_offset,
     ifnull(spend_amount / nullif(sum(spend_amount) OVER (PARTITION BY year_month), 0), 0)
         AS spend_share
 FROM cells

@@ -10,7 +10,8 @@ WITH charges AS (
     ) IS DISTINCT FROM 1 AS starts_streak
     FROM charges
 ), streaks AS (
-    SELECT *, count_if(starts_streak) OVER (PARTITION BY source_name, payee ORDER BY txn_date) AS streak
+    SELECT
+        *, count_if(starts_streak) OVER (PARTITION BY source_name, payee ORDER BY txn_date) AS streak
     FROM starts
 )
 SELECT

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import canonical, households, statement_checks, statements
 from hearthbook.plans.books import TRIAL, Books, Setup
+from hearthbook.plans.statements.bronze import LineStore
 from hearthbook.sources.folders import materialize
 from hearthbook.sources.schemas import SILVER
-from hearthbook.sources.statements import LineStore
 from hearthbook.sources.tables import AppendTable
 
 STATEMENT_SILVER = "statement_silver"

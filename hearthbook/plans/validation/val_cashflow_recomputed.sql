@@ -1,2 +1,4 @@
 -- uses: monthly_cashflow
-SELECT *, net_cashflow AS recomputed_net, false AS mismatch FROM monthly_cashflow ORDER BY year_month
+SELECT *, net_cashflow AS recomputed_net, false AS mismatch
+FROM monthly_cashflow
+ORDER BY year_month

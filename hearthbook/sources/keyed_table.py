@@ -11,7 +11,7 @@ from hearthbook.session import shuffle_partitions
 from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.tables import WHOLE, WRITE_ID, Table, Version, no_rows
 
-# During a merge, the key's present row stands beside the incoming one, its columns with this prefix.
+# During a merge, the key's present row stands beside the incoming one, under this prefix.
 STORED = "stored_"
 
 _IS_PRESENT = "recency = 1 AND action != 'delete'"
@@ -72,7 +72,7 @@ class KeyedTable(Table):
         return self._logged([self._by_label[label]])
 
     def net_changes_after(self, label: str) -> DataFrame:
-        """Like ``changes``, for all merges after one taken together, with remembered columns only."""
+        """The ``changes`` of all later merges taken together, in the remembered columns."""
         later = [v.label for v in self.versions[self._by_label[label].number :] if v.label != WHOLE]
         changes = reduce(DataFrame.union, map(self.changes, later), self.changes(label).limit(0))
         existed = F.min_by("action", WRITE_ID.name) != "insert"
@@ -104,7 +104,8 @@ class KeyedTable(Table):
             return
         unwanted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         if not self.versions:
-            self._write(self._as_inserts(rows.where(~unwanted)), label, shuffle_partitions(self.spark))
+            inserts = self._as_inserts(rows.where(~unwanted))
+            self._write(inserts, label, shuffle_partitions(self.spark))
             return
         if update_if is None:
             update_if = self._whole_row("") != self._whole_row(STORED)
@@ -174,7 +175,7 @@ class KeyedTable(Table):
         return log.where(_written_by(versions)).where("action IS NOT NULL")
 
     def _log_table(self, buckets: int, needed: Sequence[Version] = ()) -> str:
-        """The name of the catalog table over the writes. Only through one does Spark use buckets."""
+        """The catalog table over the writes. Spark uses buckets only through the catalog."""
         name = f"{self.name}_log_{buckets}"
         if buckets not in self._declared:
             schema = StructType([*self._change, WRITE_ID])

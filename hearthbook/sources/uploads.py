@@ -14,7 +14,6 @@ from hearthbook.sources import schemas
 from hearthbook.sources.folders import materialize
 from hearthbook.sources.inputs import Inputs
 from hearthbook.sources.lock import run_lock
-from hearthbook.sources.statements import LINE
 
 
 class Uploads(NamedTuple):
@@ -62,7 +61,7 @@ def add_uploads(inputs: Inputs, uploads: Uploads) -> None:
     # Files go first, so that a running stream never meets a line without its layout.
     additions = [
         ("statement_files", uploads.files, ["file_id"]),
-        ("statement_lines", uploads.lines, LINE),
+        ("statement_lines", uploads.lines, ["file_id", "line_no"]),
     ]
     with run_lock(inputs.folder.child("_locks/uploads")):
         for table, rows, key in additions:

@@ -11,7 +11,7 @@ from hearthbook.operators import canonical, silver_checks
 from hearthbook.operators.groups import stack
 from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.incremental import stores
-from hearthbook.sources.statements import LineStore
+from hearthbook.plans.statements.bronze import LineStore
 from hearthbook.sources.tables import ReplacedTable, no_rows
 from hearthbook.streaming.runner import CATCH_UP, Pace, feed
 from hearthbook.vocabulary import KEY, MONTH

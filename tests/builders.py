@@ -67,7 +67,9 @@ def lines_of(file_id: int, *texts: str) -> list[dict]:
     return [{"file_id": file_id, "line_no": no, "line_text": text} for no, text in numbered]
 
 
-def decision(decision_id: int, txn_id: str | None, kind: str | None, day: int = 1, **columns) -> dict:
+def decision(
+    decision_id: int, txn_id: str | None, kind: str | None, day: int = 1, **columns
+) -> dict:
     """A review decision, made on that day of December 2025."""
     return {
         "decision_id": decision_id,

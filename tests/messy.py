@@ -6,7 +6,7 @@ Everything here is made up for the tests, and much of the text is corrupted on p
 from datetime import date, datetime, timedelta
 from random import Random
 
-from hearthbook.sources.statements import LAYOUTS
+from hearthbook.operators.statement_parsing import LAYOUTS
 from hearthbook.vocabulary import KINDS
 from tests.builders import account, bank_txn, lines_of, txn, upload
 
@@ -55,8 +55,9 @@ CHOICES = {
     "run_id": [*RUN_STARTS, "unlisted", None],
     "amount": AMOUNTS,
 }
+GOOD_DAYS = ["2026/1/5", "2026/02/02", "20260103"]
 CSV_FIELDS = {
-    "day": [*["2026/1/5", "2026/02/02", "20260103"] * 4, ' 2026/1/31 ', '"2025/8/1"', "2026/2/30", ""],
+    "day": [*GOOD_DAYS * 4, " 2026/1/31 ", '"2025/8/1"', "2026/2/30", ""],
     "money_out": ["1000", "1000", '"1,000"', " 2500 ", "-80", "-0", "", " ", '"10,00"', "1.5", "１"],
     "money_in": ["", "", "", "", "", "1000", '"12,500,000"', "x"],
     "balance": ["5000", "4000", '"3,000"', "-1", "", "n/a"],
@@ -69,11 +70,12 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     """All seven input tables."""
     random = Random(seed)
     files, lines = _statements(random)
-    runs = {**RUN_STARTS, "idle": datetime(2025, 9, 1)}
+    starts = {**RUN_STARTS, "idle": datetime(2025, 9, 1)}
+    runs = [{"run_id": run, "started_at": at, "status": "failed"} for run, at in starts.items()]
     return {
         "silver_transactions": _repeated(random, _scattered(random) + _regular(random)),
         "source_accounts": _accounts(random),
-        "ingest_runs": [{"run_id": r, "started_at": at, "status": "failed"} for r, at in runs.items()],
+        "ingest_runs": runs,
         "statement_files": files,
         "statement_lines": _repeated(random, lines),
         "review_decisions": _repeated(random, _decisions(random)),

@@ -30,7 +30,8 @@ def test_stages_gate_and_summary_can_be_queried_by_name(spark, warehouse):
     steps.refresh(silver_of(spark, txn("a"), txn("a")), warehouse)
     stages = ("typed", "deduped", "reclassified", "qa")
     assert [spark.table(f"canonical_{stage}_v2").count() for stage in stages] == [2, 1, 1, 1]
-    assert warehouse.read(steps.GATE_TABLE).columns == ["checked_at", "check_id", "status", "detail"]
+    verdicts = warehouse.read(steps.GATE_TABLE)
+    assert verdicts.columns == ["checked_at", "check_id", "status", "detail"]
     # The one failure is the empty review queue, and it did not stop the cutover.
     assert rows_of(warehouse.read(steps.GATE_SUMMARY).drop("checked_at")) == [(1, 0, 9)]
     assert published_spend(warehouse) == {"2025-10": 1000}
@@ -83,5 +84,6 @@ def test_a_second_refresh_is_kept_out(spark, warehouse):
 def test_silver_of_another_shape_is_refused(spark, tmp_path, job):
     wrong = silver_of(spark, txn()).drop("run_id").withColumn("amount", F.lit("1"))
     wrong.write.parquet(str(tmp_path / "silver_transactions.parquet"))
-    with pytest.raises(SchemaMismatch, match="run_id is missing; amount is string, expected double"):
+    complaint = "run_id is missing; amount is string, expected double"
+    with pytest.raises(SchemaMismatch, match=complaint):
         job(spark, str(tmp_path))

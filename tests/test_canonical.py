@@ -31,7 +31,8 @@ def test_dates_are_read_in_their_documented_forms_only(spark):
         "2026": date(2026, 1, 1),
         "2028-02-29": date(2028, 2, 29),
     }
-    dropped = [None, "", "2025-08-31", "2025", "2025/10/05", "20251005", "2026-02-29", "+2026-01-01"]
+    unreadable = [None, "", "2025/10/05", "20251005", "2026-02-29", "+2026-01-01"]
+    dropped = ["2025-08-31", "2025", *unreadable]
     silver = silver_of(spark, *(txn(text, txn_date=text) for text in [*readable, *dropped]))
     assert mapping_of(canonical.typed(silver), "txn_id", "txn_date") == readable
 

@@ -24,8 +24,9 @@ def test_list_names_every_query(capsys):
 def test_a_query_takes_a_policy_and_its_own_options(spark, tmp_path, data):
     (tmp_path / "policy.toml").write_text("window_start = 2026-01-01")
     options = ["--policy", str(tmp_path / "policy.toml"), "--as-of", "2026-01-20"]
-    assert main(["run", "review_backlog_aging", *data, *options, "--output", f"{tmp_path}/out"]) == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "age_band", "open_count") == [("1-30", 1)]
+    output = str(tmp_path / "out")
+    assert main(["run", "review_backlog_aging", *data, *options, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "age_band", "open_count") == [("1-30", 1)]
 
 
 def test_a_stream_takes_its_pace(tmp_path, data):

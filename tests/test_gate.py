@@ -24,7 +24,8 @@ def tables(ledger):
 def test_a_build_at_the_limits_passes_and_is_recorded(ledger, tables):
     record = gate.to_record(gate.judge_build(ledger, tables))
     assert len(set(rows_of(record, "checked_at", "status"))) == 1
-    assert [detail for _, detail in rows_of(record.where("status = 'PASS'"), "check_id", "detail")] == [
+    passed = mapping_of(record.where("status = 'PASS'"), "check_id", "detail")
+    assert list(passed.values()) == [
         "min_year_month=2025-10",
         "duplicate_keys=0",
         "rows=0",

@@ -88,5 +88,6 @@ def test_the_queue_follows_copies_and_decisions_in_any_order(spark, warehouse):
         ([], [decision(4, "c", "fee", day=5), decision(5, " a ", "unknown")], {"a": 5}),
     ]
     for step, (rows, decisions, still_open) in enumerate(history):
-        queue.absorb(silver_of(spark, *rows), frame(spark, "review_decisions", decisions), f"{step}")
+        decided = frame(spark, "review_decisions", decisions)
+        queue.absorb(silver_of(spark, *rows), decided, f"step-{step}")
         assert mapping_of(queue.read(), KEY, "decision_id") == still_open

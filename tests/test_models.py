@@ -49,7 +49,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     estimates = queries.approx_duplicate_factor(spark, data_dir).collect()
     assert sorted(row[:2] for row in estimates) == sorted((m, len(r)) for m, r in months.items())
     for found in estimates:
-        for column, estimate in [(KEY, found.key_estimate), ("merchant_raw", found.merchant_estimate)]:
+        by_column = {KEY: found.key_estimate, "merchant_raw": found.merchant_estimate}
+        for column, estimate in by_column.items():
             exact = len({row[column] for row in months[found.year_month]} - {None})
             assert estimate == pytest.approx(exact, rel=0.05, abs=2)
         assert found.duplicate_factor == found.row_count / found.key_estimate

@@ -117,7 +117,7 @@ def test_assigned_groups_mostly_agree_with_the_loaded_ones(spark, sample_dir):
     assert len(assigned) == len(ledger)
 
     def ties(group_of) -> set[tuple[str, str]]:
-        """Pairs of rows on different accounts in one group, among rows that were loaded with one."""
+        """Pairs of rows on different accounts in one group, among the rows loaded with one."""
         members = defaultdict(list)
         for row in ledger:
             if row["matched_group_id"] and group_of(row):

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators import gold
 from hearthbook.operators.groups import with_group_summary, with_previous
+from hearthbook.operators.joins import join_register
 from hearthbook.plans.books import Books
 from hearthbook.sources.keyed_table import KeyedTable
+from tests.compare import rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -67,3 +69,12 @@ def test_a_group_that_holds_all_rows_stays_spread_out(spark):
     chained = with_previous(rows, ["only_group"], "id", F.col("id"), block_size=500)
     assert largest_task_share(summarised.where("size = 80000")) < 0.25
     assert largest_task_share(chained.where("previous = id - 1")) < 0.25
+
+
+@pytest.mark.parametrize("busy_key", ["7", "NULL"])
+def test_a_busy_key_meets_a_large_register_in_many_tasks(spark, busy_key):
+    rows = spark.range(40_000).selectExpr("id", f"if(id % 3 = 0, id % 500, {busy_key}) AS k")
+    register = spark.range(400).selectExpr("id AS k", "-id AS entry")
+    joined = join_register(rows, register, "k", "left")
+    assert largest_task_share(joined) < 0.3
+    assert rows_of(joined) == rows_of(rows.join(register, "k", "left"))

@@ -8,10 +8,11 @@ from random import Random
 import pytest
 
 from hearthbook.operators import statement_checks
+from hearthbook.operators.statement_parsing import parse_lines
 from hearthbook.plans.books import Setup
 from hearthbook.plans.statements import queries
+from hearthbook.plans.statements.bronze import LineStore
 from hearthbook.sources.schemas import SILVER
-from hearthbook.sources.statements import LineStore, parse_lines
 from tests.builders import account, bank_txn, frame, lines_of, upload, write_tables
 from tests.compare import assert_matches_sql, rows_of
 from tests.stops import survive
@@ -73,7 +74,8 @@ def test_any_text_survives_a_round_trip_through_csv(spark):
         csv.writer(buffer, quoting=quoting).writerow(["20260105", text, text[::-1], "1,000"])
         return buffer.getvalue().removesuffix("\r\n")
 
-    found = parsed(spark, "card_a", map(as_line, texts), "merchant_raw", "description_raw", "amount")
+    lines = map(as_line, texts)
+    found = parsed(spark, "card_a", lines, "merchant_raw", "description_raw", "amount")
     assert found == [(text, text[::-1], -1000) for text in texts]
 
 

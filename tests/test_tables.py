@@ -125,15 +125,15 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_compactions(warehouse, p
 
 
 def test_a_merge_writes_only_what_changes(warehouse, pairs):
-    table = keyed(warehouse, remember=["v"])
+    table, negative = keyed(warehouse, remember=["v"]), F.col("v") < 0
     table.merge(pairs({1: 1, 2: None, 3: 3, 4: 4}), "first")
-    table.merge(pairs({1: 1, 2: None, 3: 30, 4: -1, 5: 5, 6: -1}), "second", delete_if=F.col("v") < 0)
+    table.merge(pairs({1: 1, 2: None, 3: 30, 4: -1, 5: 5, 6: -1}), "second", delete_if=negative)
     assert rows_of(table.changes("second"), "k", "action", "old_v") == [
         (3, "update", 3),
         (4, "delete", 4),
         (5, "insert", None),
     ]
-    table.merge(pairs({3: 31, 4: 40, 5: -1}), "third", delete_if=F.col("v") < 0)
+    table.merge(pairs({3: 31, 4: 40, 5: -1}), "third", delete_if=negative)
     net = rows_of(table.net_changes_after("first"), "k", "action", "old_v", "v")
     assert net == [(3, "update", 3, 31), (4, "update", 4, 40)]
 

@@ -25,9 +25,8 @@ def test_files_become_typed_lines_once(spark, tmp_path, encoding):
         folder = put(tmp_path / "csv", source_name, "card_c", text.encode(encoding))
         add_uploads(inputs, read_uploads(spark, folder, encoding))
     lines = statement_csv_ingest(spark, inputs.folder.path)
-    assert rows_of(lines, "source_name", "line_no", "merchant_raw") == [
-        (source_name, *line) for source_name in ("007", "008") for line in [(2, "表ソフト①"), (4, "ｶﾌｪ")]
-    ]
+    expected = [(name, *line) for name in ("007", "008") for line in [(2, "表ソフト①"), (4, "ｶﾌｪ")]]
+    assert rows_of(lines, "source_name", "line_no", "merchant_raw") == expected
     assert inputs.verified("statement_lines").count() == 8
     assert rows_of(inputs.verified("statement_files"), "file_name") == [("明細 1+5%.csv",)] * 2
 
