@@ -11,7 +11,8 @@ WITH charges AS (
     FROM charges
 ), streaks AS (
     SELECT
-        *, count_if(starts_streak) OVER (PARTITION BY source_name, payee ORDER BY txn_date) AS streak
+        *,
+        count_if(starts_streak) OVER (PARTITION BY source_name, payee ORDER BY txn_date) AS streak
     FROM starts
 )
 SELECT
