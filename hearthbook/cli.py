@@ -18,6 +18,7 @@ from hearthbook.session import build_session
 from hearthbook.sources.inputs import Inputs
 from hearthbook.sources.lock import LEASE_SECONDS, RunInProgress
 from hearthbook.sources.schemas import SchemaMismatch
+from hearthbook.sources.tables import NoSuchVersion
 from hearthbook.sources.uploads import add_uploads, read_uploads
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.streaming.runner import Pace
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         args.command(args)
-    except (steps.GateFailed, RunInProgress, SchemaMismatch) as refusal:
+    except (steps.GateFailed, NoSuchVersion, RunInProgress, SchemaMismatch) as refusal:
         _log.error("%s: %s", type(refusal).__name__, refusal)
         return 1
     return 0
@@ -51,7 +52,8 @@ def _run(args: Namespace) -> None:
         name: Pace(args.every, args.files_per_batch) if name == "pace" else getattr(args, name)
         for name in _own_options(query)
     }
-    _deliver(query(_session(), args.data, Setup(_warehouse(args), args.policy), **options), args)
+    setup = Setup(_warehouse(args), args.policy, args.stored_ledger)
+    _deliver(query(_session(), args.data, setup, **options), args)
 
 
 def _sql(args: Namespace) -> None:
@@ -112,6 +114,7 @@ def _parser() -> ArgumentParser:
     for name, query in catalogue.queries().items():
         run = queries.add_parser(name, help=_summary(query), description=query.__doc__)
         _add_query_arguments(run)
+        run.add_argument("--stored-ledger", action="store_true", help="report on the last build")
         for option, default in _own_options(query).items():
             _add_own_option(run, option, default)
 

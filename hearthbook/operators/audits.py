@@ -122,10 +122,7 @@ def late_arrivals(keyed: DataFrame, runs: DataFrame, late_after_days: int = 31)
 
 def outdated_winners(keyed: DataFrame, runs: DataFrame) -> DataFrame:
     """The keys whose kept copy has the greatest run id but was not the last one loaded."""
-    # Only the start of the copy order bears on the columns reported, so no others are shuffled.
-    deciding = ("run_id", "txn_date", "txn_id", "source_name")
-    order = canonical.BEST_COPY.best_first()[: len(deciding)]
-    per_run = first_per_group(keyed.select(KEY, *deciding), [KEY, "run_id"], order)
+    per_run = canonical.best_values(keyed, [KEY, "run_id"], ["source_name", "txn_date"])
     return (
         per_run.join(runs.select("run_id", "started_at"), "run_id", "left")
         .groupBy(KEY)

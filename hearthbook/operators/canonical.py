@@ -3,6 +3,8 @@
 The whole chain is one scan and one shuffle, and runs no Python on the executors.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,16 @@ def deduplicate(keyed: DataFrame) -> DataFrame:
     return with_derived(kept).selectExpr(f"* EXCEPT ({KEY})", KEY)
 
 
+def best_values(keyed: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Some loaded columns of each group's best copy.
+
+    Tie-breakers that come after the last of them cannot change their values. Spark cannot know
+    that, so they are left out here, and are then neither read nor shuffled.
+    """
+    deciding = 1 + max(map((BEST_COPY.highest + BEST_COPY.lowest).index, columns))
+    return first_per_group(keyed, group, BEST_COPY.best_first()[:deciding]).select(*group, *columns)
+
+
 def classify(deduped: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Apply the kind, spend, review and category rules, and keep the evidence.
 

@@ -54,8 +54,8 @@ def fit_and_predict(rows: DataFrame, tokens: Column, label: str, training: Colum
     bayes = NaiveBayes(
         featuresCol="_features",
         labelCol="_label_no",
-        probabilityCol="_chances",
-        rawPredictionCol="",
+        rawPredictionCol="_scores",
+        probabilityCol="",
         predictionCol="",
         smoothing=_SMOOTHING,
     )
@@ -63,15 +63,29 @@ def fit_and_predict(rows: DataFrame, tokens: Column, label: str, training: Colum
     model = bayes.fit(
         hashing.transform(examples.withColumns({"_tokens": tokens, "_label_no": label_no}))
     )
-    confidence = F.array_max("_chances")
-    predicted = F.element_at(label_list, F.array_position("_chances", confidence).cast("int"))
+    best = F.array_position("_scores", F.col("_top_score")).cast("int")
     return (
         model.transform(hashing.transform(others.withColumn("_tokens", tokens)))
-        .withColumn("_chances", vector_to_array(F.col("_chances")))
-        .select(*rows.columns, predicted.alias("predicted"), confidence.alias("confidence"))
+        .withColumn("_scores", vector_to_array(F.col("_scores")))
+        .withColumn("_top_score", F.array_max("_scores"))
+        .select(
+            *rows.columns,
+            F.element_at(label_list, best).alias("predicted"),
+            _confidence().alias("confidence"),
+        )
     )
 
 
+def _confidence() -> Column:
+    """The best label's probability, with the log scores damped by the root of the token count.
+
+    Overlapping pairs are far from independent, so undamped the model would be sure of everything.
+    """
+    damping = F.sqrt(F.greatest(F.size("_tokens"), F.lit(1)))
+    odds = F.transform("_scores", lambda score: F.exp((score - F.col("_top_score")) / damping))
+    return 1 / F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def _distinct_labels(examples: DataFrame, label: str) -> list[str]:
     most = _MAX_WEIGHTS // _MIN_BUCKETS
     found = examples.select(label).distinct().take(most + 1)

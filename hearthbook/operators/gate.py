@@ -34,20 +34,6 @@ STATUSES = ("FAIL", "WARN", "PASS")
 _MONTH_METRIC = "min_year_month"
 _SHARE_METRIC = "max_unclassified_share"
 
-# The ids and metric names that dashboards know the checks by.
-METRICS = {
-    "A1_scope_min_month": _MONTH_METRIC,
-    "B1_duplicate_keys": "duplicate_keys",
-    "C1_inflow_expense_anomaly": "rows",
-    "C2_excluded_kind_spend": "rows",
-    "D2_cashflow_formula": "mismatch_months",
-    "E1_unclassified_ratio_le_20pct": _SHARE_METRIC,
-    "F1_review_queue_le_20": "max_monthly_review_count",
-    "F2_owner_coverage_check": "min_owner_scope_count",
-    "X1_data_completeness_presence": "distinct_status",
-    "X2_spend_scale_sanity": "months_over_5m",
-}
-
 # What the checks know of a month.
 _EVIDENCE = (
     "repeated_keys",
@@ -67,6 +53,7 @@ _EVIDENCE = (
 class Check:
     """Passes if ``observed``, an aggregate of the evidence, ``meets`` the limit. Null does not."""
 
+    metric: str
     observed: Column
     meets: Callable[[Column, float], Column] = operator.eq
     limit: float = 0
@@ -75,23 +62,34 @@ class Check:
 
 @built_once
 def checks(policy: Policy) -> dict[str, Check]:
-    """The ten checks, by the code that their ids start with."""
+    """The ten checks, under the ids and metric names that dashboards know them by."""
     first_month = F.replace(F.min(MONTH), F.lit("-"))
     spend = F.col("real_spend_amount")
     wrong_net = F.col("net_cashflow") != F.col("income_amount") - spend
     known_spend = F.col("known_spend")
     unclassified_share = F.when(known_spend == 0, 0).otherwise(F.col("unclassified") / known_spend)
+    most_reviews = F.nullifzero(F.max("review_count"))
     return {
-        "A1": Check(first_month, operator.ge, int(f"{policy.window_start:%Y%m}")),
-        "B1": Check(total("repeated_keys")),
-        "C1": Check(total("inflow_expenses")),
-        "C2": Check(total("false_spend")),
-        "D2": Check(F.count_if(wrong_net)),
-        "E1": Check(F.max(unclassified_share), operator.le, policy.max_unclassified_share),
-        "F1": Check(F.nullifzero(F.max("review_count")), operator.le, policy.max_monthly_reviews),
-        "F2": Check(F.min("owners"), operator.ge, 1),
-        "X1": Check(F.count("status"), operator.ge, 1),
-        "X2": Check(F.count_if(spend > policy.max_monthly_spend), otherwise="WARN"),
+        "A1_scope_min_month": Check(
+            _MONTH_METRIC, first_month, operator.ge, int(f"{policy.window_start:%Y%m}")
+        ),
+        "B1_duplicate_keys": Check("duplicate_keys", total("repeated_keys")),
+        "C1_inflow_expense_anomaly": Check("rows", total("inflow_expenses")),
+        "C2_excluded_kind_spend": Check("rows", total("false_spend")),
+        "D2_cashflow_formula": Check("mismatch_months", F.count_if(wrong_net)),
+        "E1_unclassified_ratio_le_20pct": Check(
+            _SHARE_METRIC, F.max(unclassified_share), operator.le, policy.max_unclassified_share
+        ),
+        "F1_review_queue_le_20": Check(
+            "max_monthly_review_count", most_reviews, operator.le, policy.max_monthly_reviews
+        ),
+        "F2_owner_coverage_check": Check("min_owner_scope_count", F.min("owners"), operator.ge, 1),
+        "X1_data_completeness_presence": Check(
+            "distinct_status", F.count("status"), operator.ge, 1
+        ),
+        "X2_spend_scale_sanity": Check(
+            "months_over_5m", F.count_if(spend > policy.max_monthly_spend), otherwise="WARN"
+        ),
     }
 
 
@@ -176,7 +174,8 @@ def to_record(verdicts: DataFrame) -> DataFrame:
 
 def from_record(record: DataFrame) -> DataFrame:
     """Stored verdicts with their observed values as numbers again."""
-    metric, value = look_up("check_id", METRICS), F.substring_index("detail", "=", -1)
+    metrics = {check_id: check.metric for check_id, check in checks(DEFAULT_POLICY).items()}
+    metric, value = look_up("check_id", metrics), F.substring_index("detail", "=", -1)
     number = F.when(metric == _MONTH_METRIC, F.replace(value, F.lit("-"))).otherwise(value)
     return record.select(
         "check_id", "status", metric.alias("metric"), number.cast("double").alias("observed")
@@ -216,12 +215,11 @@ def _verdicts(evidence: Sequence[DataFrame], by: Sequence[str], policy: Policy)
 @built_once
 def _verdict_list(policy: Policy) -> Column:
     verdicts = []
-    for check_id, metric in METRICS.items():
-        check = checks(policy)[check_id.partition("_")[0]]
+    for check_id, check in checks(policy).items():
         observed = check.observed.cast("double")
         status = F.when(check.meets(observed, check.limit), "PASS").otherwise(check.otherwise)
         fields = named(
-            check_id=F.lit(check_id), status=status, metric=F.lit(metric), observed=observed
+            check_id=F.lit(check_id), status=status, metric=F.lit(check.metric), observed=observed
         )
         verdicts.append(F.struct(*fields))
     return F.array(*verdicts)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import look_up
-from hearthbook.session import shuffle_partitions
+from hearthbook.sizes import shuffle_partitions, will_be_broadcast
 
 # Keys are counted by hash slot, so the count is small however many keys there are.
 _SLOTS = 2**16
@@ -25,7 +25,7 @@ def join_register(
     pieces, and the key's entry is copied to each piece. The keys are counted in a pass over
     ``rows``, or over ``counted`` if that is a cheaper frame with the same keys.
     """
-    if _will_be_broadcast(register):
+    if will_be_broadcast(register):
         return rows.join(register, key, how)
     pieces = _pieces_per_key(rows if counted is None else counted, key)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
@@ -44,12 +44,6 @@ def without_counterpart(rows: DataFrame, others: DataFrame, alike: Sequence[str]
     return rows.alias("row").join(counterparts.alias("other"), same, "left_anti")
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the size is within the session's limit for broadcasts."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _pieces_per_key(rows: DataFrame, key: str) -> Column:
     slot = F.pmod(F.hash(key), F.lit(_SLOTS))
     # The roll-up's grand total is the largest count, so it comes along with the largest slots.

@@ -13,7 +13,7 @@ from hearthbook.operators.components import (
 )
 from hearthbook.operators.groups import stack, with_group_summary
 from hearthbook.operators.households import with_household
-from hearthbook.session import shuffle_partitions
+from hearthbook.sizes import shuffle_partitions
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY
 

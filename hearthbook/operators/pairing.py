@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import in_task
-from hearthbook.session import shuffle_partitions
+from hearthbook.sizes import shuffle_partitions
 from hearthbook.sources.folders import materialize
 
 # A pool with more legs than this is not walked leg by leg.

@@ -12,11 +12,10 @@ from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources import schemas
 from hearthbook.sources.tables import ReplacedTable
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.vocabulary import BUILD_SUFFIX
+from hearthbook.vocabulary import BUILD_SUFFIX, LEDGER_TABLE
 
 JOB = "batch_refresh"
 
-LEDGER_TABLE = f"canonical_reclassified{BUILD_SUFFIX}"
 GATE_TABLE = f"acceptance_gate{BUILD_SUFFIX}"
 GATE_SUMMARY = f"{GATE_TABLE}_summary"
 
@@ -120,6 +119,6 @@ def refresh(
 
 
 def _require_pass(record: DataFrame) -> None:
-    failures = record.where("status = 'FAIL'").take(len(gate.METRICS))
+    failures = record.where("status = 'FAIL'").take(len(gate.checks(DEFAULT_POLICY)))
     if failures:
         raise GateFailed(", ".join(f"{row.check_id} ({row.detail})" for row in failures))

@@ -19,4 +19,4 @@ def linked_account_groups(spark: SparkSession, data_dir: str, setup: Setup = TRI
 
 def merchant_alias_groups(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """The spellings of each merchant, grouped so that one category rule can cover them all."""
-    return linking.merchant_aliases(Books(spark, data_dir, setup).ledger)
+    return linking.merchant_aliases(Books(spark, data_dir, setup).ledger_values("merchant_raw"))

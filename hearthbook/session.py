@@ -20,8 +20,3 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Get or create a session. Master, memory and partition counts come from the launcher."""
     conf = SparkConf().setAppName(app_name).setAll(list({**TUNING, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the deployment has chosen for data of its size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hearthbook.session import shuffle_partitions
+from hearthbook.sizes import partitions_for
 from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.tables import WHOLE, WRITE_ID, Table, Version, no_rows
 
@@ -26,8 +26,8 @@ class KeyedTable(Table):
     """A table that is changed row by row, and shown by a view under its name.
 
     A merge writes only the rows that it changes. All writes are bucketed by the key, so the stored
-    rows are never shuffled, neither to be read nor to meet incoming ones. After ``max_changes``
-    merges the table is written whole again, with more buckets if the session has grown.
+    rows are never shuffled, neither to be read nor to meet incoming ones. The table is written
+    whole again after ``max_changes`` merges, and before a load that calls for many more buckets.
 
     Key columns must not be null. For the columns in ``remember``, a change also keeps the value
     that it replaced, as ``old_<column>``.
@@ -62,7 +62,7 @@ class KeyedTable(Table):
         """
         if not self.versions:
             return self.read()
-        wanted = keys.select(*self.key).hint("shuffle_hash")
+        wanted = self._by_bucket(keys.select(*self.key)).hint("shuffle_hash")
         found = self._logged(self.live_versions).join(wanted, self.key, "left_semi")
         latest = found.selectExpr("*", self._recency()).where(_IS_PRESENT)
         return latest.selectExpr(*self.schema.names)
@@ -104,16 +104,20 @@ class KeyedTable(Table):
             return
         unwanted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         if not self.versions:
-            inserts = self._as_inserts(rows.where(~unwanted))
-            self._write(inserts, label, shuffle_partitions(self.spark))
+            self._write(self._as_inserts(rows.where(~unwanted)), label, partitions_for(rows))
             return
+        self._compact_if_due(buckets_wanted=partitions_for(rows))
         if update_if is None:
             update_if = self._whole_row("") != self._whole_row(STORED)
+        changes = self._as_changes(rows, update or {}, update_if, unwanted)
+        self._write(changes, label, self.versions[-1].buckets)
+
+    def _compact_if_due(self, buckets_wanted: int) -> None:
         buckets = self.versions[-1].buckets
-        self._write(self._as_changes(rows, update or {}, update_if, unwanted), label, buckets)
-        if len(self.live_versions) > self.max_changes:
-            buckets = max(buckets, shuffle_partitions(self.spark))
-            self._write(self._as_inserts(self.read()), WHOLE, buckets)
+        if len(self.live_versions) > self.max_changes or buckets_wanted >= 2 * buckets:
+            rows = self.read()
+            buckets = max(buckets, buckets_wanted, partitions_for(rows))
+            self._write(self._as_inserts(rows), WHOLE, buckets)
 
     def _as_inserts(self, rows: DataFrame) -> DataFrame:
         nothing_replaced = {field.name: F.lit(None) for field in self._old.values()}
@@ -136,7 +140,8 @@ class KeyedTable(Table):
         )
         replaced = {field.name: stored(name) for name, field in self._old.items()}
         return (
-            rows.join(present, [F.col(name) == stored(name) for name in self.key], "left")
+            self._by_bucket(rows)
+            .join(present, [F.col(name) == stored(name) for name in self.key], "left")
             .withColumns(updated)
             .withColumns({**replaced, "action": action})
             .where("action IS NOT NULL")
@@ -144,14 +149,17 @@ class KeyedTable(Table):
 
     def _write(self, changes: DataFrame, label: str | None, buckets: int) -> None:
         write_id = self._new_write_id()
-        # One file per bucket. Spark drops this shuffle where the rows already lie that way.
-        by_bucket = changes.repartition(buckets, *self.key)
-        writer = by_bucket.selectExpr(*self._change.names, f"'{write_id}'").write
+        one_file_each = self._by_bucket(changes, buckets)
+        writer = one_file_each.selectExpr(*self._change.names, f"'{write_id}'").write
         writer.insertInto(self.database.full_name(self._log_table(buckets)))
         self._declared[buckets].add(write_id)
         self._commit(write_id, label, buckets)
         self._define_view()
 
+    def _by_bucket(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
+        """Spark drops this shuffle where the rows already lie that way."""
+        return rows.repartition(buckets or self.versions[-1].buckets, *self.key)
+
     def _define_view(self) -> None:
         live = self.live_versions
         log = self.database.full_name(self._log_table(live[0].buckets, live))

@@ -29,6 +29,10 @@ WHOLE = "whole"
 _MARKERS = "_versions"
 
 
+class NoSuchVersion(LookupError):
+    """A table was asked for content that it never had."""
+
+
 class Version(NamedTuple):
     """One finished write. Its marker file is named after the fields."""
 
@@ -118,17 +122,24 @@ class ReplacedTable(Table):
         draft.commit()
         return self.database.read(self.name)
 
+    def read(self) -> DataFrame:
+        """The present content, straight from the folder. This needs no catalog and no lock."""
+        if not self.versions:
+            raise NoSuchVersion(f"{self.folder.path} has not been written yet.")
+        return self.spark.read.parquet(self._location(self.versions[-1].write_id))
+
     def reopen(self) -> DataFrame:
-        """The present content. Sets the name again, for a catalog that has missed or lost it."""
+        """Like ``read``, and sets the name again for a catalog that has missed or lost it."""
+        rows = self.read()
         location = self._location(self.versions[-1].write_id)
-        self.database.point_table(self.name, self.spark.read.parquet(location).schema, location)
-        return self.database.read(self.name)
+        self.database.point_table(self.name, rows.schema, location)
+        return rows
 
     def roll_back(self) -> DataFrame:
         """Go back to what the table held before the present content. No data is copied."""
         earlier = self._before_present_content()
         if not earlier:
-            raise LookupError(f"{self.name} has no earlier version.")
+            raise NoSuchVersion(f"{self.name} has no earlier version.")
         previous = earlier[-1].write_id
         self._switch_to(previous, self.spark.read.parquet(self._location(previous)).schema)
         return self.database.read(self.name)

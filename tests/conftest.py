@@ -13,6 +13,12 @@ from hearthbook.sources.warehouse import Warehouse
 from tests.builders import write_tables
 from tests.messy import messy_tables
 
+# Plans as for large data: nothing is broadcast, and partitions are not merged into one.
+CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -28,6 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # Far from UTC, so that a result which depends on the time zone shows.
             "spark.sql.session.timeZone": "Asia/Tokyo",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.log.level": "OFF",
         },
     )
@@ -70,13 +77,8 @@ def kept(warehouse) -> Setup:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Plans as for large data: nothing is broadcast, and partitions are not merged into one."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
+    for name, value in CLUSTER_PLANS.items():
         spark.conf.set(name, value)
     yield
-    for name in settings:
+    for name in CLUSTER_PLANS:
         spark.conf.unset(name)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from hearthbook.operators import gold
 from hearthbook.plans.batch import queries, steps
 from hearthbook.plans.books import Setup
+from hearthbook.plans.linking.queries import merchant_alias_groups
+from hearthbook.plans.matching.queries import refund_purchase_match
 from hearthbook.plans.validation.queries import silver_contract_violations
 from hearthbook.sources.lock import RunInProgress
 from hearthbook.sources.schemas import SchemaMismatch
 from tests.builders import flagged_txn, silver_of, txn
 from tests.compare import assert_matches_sql, mapping_of, rows_of
-from tests.stops import survive
+from tests.stops import in_new_session, survive
 
 
 def published_spend(warehouse) -> dict[str, float]:
@@ -75,6 +77,13 @@ def test_a_refresh_survives_stops_and_lost_sessions(spark, messy_dir, warehouse)
     assert_matches_sql(result, "manual_batch_refresh", messy_dir)
 
 
+def test_reports_can_read_the_stored_ledger_without_silver(spark, messy_dir, empty_dir, kept):
+    queries.gold_rebuild(spark, messy_dir, kept)
+    from_build = Setup(in_new_session(kept.warehouse), stored_ledger=True)
+    for report in (refund_purchase_match, merchant_alias_groups):
+        assert rows_of(report(spark, empty_dir, from_build)) == rows_of(report(spark, messy_dir))
+
+
 def test_a_second_refresh_is_kept_out(spark, warehouse):
     with warehouse.exclusive(steps.JOB), pytest.raises(RunInProgress):
         steps.refresh(silver_of(spark, txn("a")), warehouse)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.operators import gate, gold, gold_checks
 from hearthbook.plans.batch.queries import val_schema_contract
+from hearthbook.sources.folders import materialize
 from tests.builders import account, bank_txn, flagged_txn, frame, ledger_of, txn
 from tests.compare import mapping_of, rows_of
 
@@ -13,12 +14,13 @@ from tests.compare import mapping_of, rows_of
 def ledger(spark):
     """A ledger that is exactly at every limit."""
     rows = [flagged_txn(str(no), amount=200_000.0) for no in range(20)]
-    return ledger_of(spark, *rows, txn("vague", amount=1_000_000.0, category_lv1="未分類"))
+    rows.append(txn("vague", amount=1_000_000.0, category_lv1="未分類"))
+    return materialize(ledger_of(spark, *rows))
 
 
 @pytest.fixture(scope="module")
 def tables(ledger):
-    return {name: table.build(ledger) for name, table in gold.TABLES.items()}
+    return {name: materialize(table.build(ledger)) for name, table in gold.TABLES.items()}
 
 
 def test_a_build_at_the_limits_passes_and_is_recorded(ledger, tables):
@@ -43,32 +45,45 @@ def with_values(**values):
     return lambda rows: rows.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
+def emptied(rows):
+    return rows.limit(0)
+
+
+def tripled(rows):
+    return rows.union(rows).union(rows)
+
+
+UNCLASSIFIED_CHECK = "E1_unclassified_ratio_le_20pct"
+
+
 @pytest.mark.parametrize(
-    ("table", "damage", "finding"),
+    ("table", "damage", "check_id", "observed"),
     [
-        ("ledger", with_values(year_month="2025-08"), ("A1", "FAIL", 202508)),
-        ("ledger", lambda rows: rows.union(rows).union(rows), ("B1", "FAIL", 21)),
-        ("ledger", with_values(direction="Inflow"), ("C1", "FAIL", 21)),
-        ("ledger", with_values(transaction_kind="fee"), ("C2", "FAIL", 21)),
-        ("monthly_cashflow", with_values(net_cashflow=1.0), ("D2", "FAIL", 1)),
-        ("monthly_spend_by_category", with_values(category_lv1="その他"), ("E1", "FAIL", 1)),
-        ("monthly_spend_by_category", with_values(spend_amount=None), ("E1", "FAIL", None)),
-        ("review_queue_count", with_values(review_count=21), ("F1", "FAIL", 21)),
-        ("review_queue_count", lambda rows: rows.limit(0), ("F1", "FAIL", None)),
-        ("monthly_spend_by_owner", lambda rows: rows.limit(0), ("F2", "FAIL", None)),
-        ("data_completeness", lambda rows: rows.limit(0), ("X1", "FAIL", 0)),
-        (
-            "monthly_cashflow",
-            with_values(real_spend_amount=5_000_001.0, net_cashflow=-5_000_001.0),
-            ("X2", "WARN", 1),
-        ),
+        ("ledger", with_values(year_month="2025-08"), "A1_scope_min_month", 202508),
+        ("ledger", tripled, "B1_duplicate_keys", 21),
+        ("ledger", with_values(direction="Inflow"), "C1_inflow_expense_anomaly", 21),
+        ("ledger", with_values(transaction_kind="fee"), "C2_excluded_kind_spend", 21),
+        ("monthly_cashflow", with_values(net_cashflow=1.0), "D2_cashflow_formula", 1),
+        ("monthly_spend_by_category", with_values(category_lv1="その他"), UNCLASSIFIED_CHECK, 1),
+        ("monthly_spend_by_category", with_values(spend_amount=None), UNCLASSIFIED_CHECK, None),
+        ("review_queue_count", with_values(review_count=21), "F1_review_queue_le_20", 21),
+        ("review_queue_count", emptied, "F1_review_queue_le_20", None),
+        ("monthly_spend_by_owner", emptied, "F2_owner_coverage_check", None),
+        ("data_completeness", emptied, "X1_data_completeness_presence", 0),
     ],
 )
-def test_each_damage_trips_its_own_check_only(ledger, tables, table, damage, finding):
+def test_each_damage_fails_its_own_check_only(ledger, tables, table, damage, check_id, observed):
     build = {"ledger": ledger, **tables}
     build[table] = damage(build[table])
-    findings = gate.judge_build(build.pop("ledger"), build).where("status != 'PASS'").collect()
-    assert [(row.check_id[:2], row.status, row.observed) for row in findings] == [finding]
+    findings = gate.judge_build(build.pop("ledger"), build).where("status != 'PASS'")
+    assert rows_of(findings.drop("metric")) == [(check_id, "FAIL", observed)]
+
+
+def test_a_very_large_month_is_only_a_warning(ledger, tables):
+    enlarged = with_values(real_spend_amount=5_000_001.0, net_cashflow=-5_000_001.0)
+    build = tables | {"monthly_cashflow": enlarged(tables["monthly_cashflow"])}
+    findings = gate.judge_build(ledger, build).where("status != 'PASS'")
+    assert rows_of(findings) == [("X2_spend_scale_sanity", "WARN", "months_over_5m", 1)]
 
 
 def test_rounding_in_a_households_sums_is_no_formula_mismatch(spark):

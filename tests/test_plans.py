@@ -60,7 +60,9 @@ def test_a_keyed_table_is_read_and_searched_without_shuffling_it(spark, warehous
     table.merge(rows)
     table.merge(rows.withColumn("v", F.col("v") + 1))
     assert plan(table.read()).count("Exchange") == 0
-    assert plan(table.lookup(rows)).count("Exchange") == 1
+    for keys in (rows, rows.repartition(99, "k").distinct()):
+        stored_side = plan(table.lookup(keys)).partition("FileScan")[0]
+        assert "Exchange" not in stored_side
 
 
 def test_a_group_that_holds_all_rows_stays_spread_out(spark):

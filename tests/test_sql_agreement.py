@@ -1,13 +1,18 @@
 """Every query that has a ``.sql`` file returns what DuckDB makes of that file."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from hearthbook import catalogue
 from tests.compare import assert_matches_sql, sql_rows
+from tests.conftest import CLUSTER_PLANS
 
 WITH_SQL = [name for name in catalogue.queries() if name in catalogue.sql_files()]
 
-# These are held against brute force, error bounds or held-out rows in their own test modules.
+# These are held against brute force, error bounds or held-out rows in their own test modules. Each
+# stands here with the number of rows that it makes of empty tables.
 WITHOUT_SQL = {
     "approx_duplicate_factor": 1,
     "approx_spend_quantiles": 0,
@@ -22,25 +27,33 @@ WITHOUT_SQL = {
 }
 
 
-def test_no_query_goes_unchecked():
-    assert sorted(catalogue.queries()) == sorted([*WITH_SQL, *WITHOUT_SQL])
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The selected queries on one set of tables, several at a time, as each leaves cores idle."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    if request.param == "messy":
+        for setting, value in CLUSTER_PLANS.items():
+            session.conf.set(setting, value)
 
+    def compare(name: str) -> None:
+        assert_matches_sql(catalogue.queries()[name](session, data_dir), name, data_dir)
+        assert request.param == "empty" or sql_rows(name, data_dir), "nothing was compared"
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(catalogue.queries()[name](spark, sample_dir), name, sample_dir)
+    selected = {item.name for item in request.session.items}
+    names = [name for name in WITH_SQL if f"test_query[{request.param}-{name}]" in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables(spark, messy_dir, name):
-    assert sql_rows(name, messy_dir), "the messy tables give this query nothing to do"
-    assert_matches_sql(catalogue.queries()[name](spark, messy_dir), name, messy_dir)
+def test_query(comparisons, name):
+    comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(catalogue.queries()[name](spark, empty_dir), name, empty_dir)
+def test_no_query_goes_unchecked():
+    assert sorted(catalogue.queries()) == sorted([*WITH_SQL, *WITHOUT_SQL])
 
 
 @pytest.mark.parametrize(("name", "rows_from_nothing"), WITHOUT_SQL.items())

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from hearthbook.sizes import partitions_for
 from hearthbook.sources.folders import Folder, materialize, new_scratch_folder
 from hearthbook.sources.keyed_table import KeyedTable, stored
 from hearthbook.sources.lock import RunInProgress, run_lock
-from hearthbook.sources.tables import AppendTable, ReplacedTable
+from hearthbook.sources.tables import AppendTable, NoSuchVersion, ReplacedTable
 from hearthbook.sources.warehouse import Warehouse
 from tests.compare import mapping_of, rows_of
 from tests.stops import in_new_session, stop_at_write
@@ -53,7 +54,7 @@ def test_rolling_back_passes_over_what_was_already_taken_back(warehouse, pairs):
     assert content(table.roll_back()) == {1: 1}
     table.replace(pairs({3: 3}))
     assert content(table.roll_back()) == {1: 1}
-    with pytest.raises(LookupError):
+    with pytest.raises(NoSuchVersion):
         table.roll_back()
 
 
@@ -146,14 +147,21 @@ def test_changes_of_several_merges_can_be_grouped_together(warehouse, pairs):
     assert rows_of(both.groupBy("k").agg(F.max_by("v", "write_id"))) == [(1, 2)]
 
 
-def test_compaction_adds_buckets_when_the_session_has_grown(spark, warehouse, pairs, monkeypatch):
-    table = keyed(warehouse, max_changes=2)
-    table.merge(pairs(dict.fromkeys(range(50), 0)))
-    monkeypatch.setattr("hearthbook.sources.keyed_table.shuffle_partitions", lambda _: 13)
-    for value in (1, 2, 3):
-        table.merge(pairs(dict.fromkeys(range(25), value)))
-    assert [version.buckets for version in table.versions] == [8, 8, 8, 13, 13]
-    assert content(table.read()) == {key: 3 if key < 25 else 0 for key in range(50)}
+def test_a_much_larger_load_gets_more_buckets(warehouse, pairs, monkeypatch):
+    table = keyed(warehouse)
+    for keys, buckets in [(50, 3), (40, 5), (25, 13)]:
+        monkeypatch.setattr("hearthbook.sources.keyed_table.partitions_for", lambda _, n=buckets: n)
+        table.merge(pairs(dict.fromkeys(range(keys), buckets)))
+    assert [version.buckets for version in table.versions] == [3, 3, 13, 13]
+    assert list(content(table.read()).values()) == [13] * 25 + [5] * 15 + [3] * 10
+
+
+def test_partitions_follow_the_size_of_the_input(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    assert partitions_for(session.range(10)) == spark.sparkContext.defaultParallelism
+    assert partitions_for(session.range(2**30)) == 2048
+    assert partitions_for(session.range(2**40)) == 5000
 
 
 def test_the_lock_is_renewed_while_held_and_freed_after_an_error(spark, tmp_path):
