@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -176,4 +176,7 @@ def _summary(query: Callable[..., DataFrame]) -> str:
 
 
 def _policy(path: str) -> Policy:
-    return Policy.from_toml(Path(path).read_text(encoding="utf-8"))
+    try:
+        return Policy.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as problem:
+        raise ArgumentTypeError(problem) from problem

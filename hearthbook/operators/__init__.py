@@ -1 +1 @@
-"""Transformations from frames to frames. They know nothing of where the frames are kept."""
+"""Transformations from frames to frames. They store nothing but scratch data."""

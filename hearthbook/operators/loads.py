@@ -1,7 +1,8 @@
 """Cutting Silver into the loads in which it arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +10,25 @@ from pyspark.sql import functions as F
 from hearthbook.functions.choices import first_match
 
 
+class Load(NamedTuple):
+    """The Silver rows of the runs that started before ``end``. The last load has no end yet."""
+
+    number: int
+    end: date | None
+    rows: DataFrame
+
+
 def split_by_run_start(
     silver: DataFrame, runs: DataFrame, boundaries: Sequence[date]
-) -> list[DataFrame]:
-    """The loads of the runs before each boundary, and a last one that takes unlisted runs too."""
-    cases = [(F.col("started_at") < day, number) for number, day in enumerate(sorted(boundaries))]
-    closed_runs = runs.select("run_id", first_match(cases).alias("load_no")).dropna()
-
-    def load(number: int) -> DataFrame:
-        its_runs = closed_runs.where(F.col("load_no") == number)
+) -> Iterator[Load]:
+    """A load up to each boundary, and a last one that also takes the rows of unlisted runs."""
+    ends = dict(enumerate(sorted(boundaries), start=1))
+    load_no = first_match((F.col("started_at") < end, number) for number, end in ends.items())
+    for number, end in ends.items():
+        its_runs = runs.where(load_no == number)
         # Silver is written run by run, so this range lets Parquet skip most of the other loads.
         lowest, highest = its_runs.agg(F.min("run_id"), F.max("run_id")).first()
         nearby = silver.where(F.col("run_id").between(lowest, highest))
-        return nearby.join(its_runs, "run_id", "left_semi")
-
-    return [*map(load, range(len(boundaries))), silver.join(closed_runs, "run_id", "left_anti")]
+        yield Load(number, end, nearby.join(its_runs, "run_id", "left_semi"))
+    closed_runs = runs.where(load_no.isNotNull())
+    yield Load(len(ends) + 1, None, silver.join(closed_runs, "run_id", "left_anti"))

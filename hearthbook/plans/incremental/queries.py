@@ -1,15 +1,16 @@
 """Batch jobs that work through Silver load by load, merging each into stored tables.
 
-A load that ends at a boundary is merged once and passed over from then on. The last load is still
-growing, so every run merges it again, which writes only what is new.
+``boundaries`` cut the loads by the day on which a row's run started. A load that ends at one is
+merged once and passed over from then on. The last load is still growing, so every run merges it
+again, which writes only what is new. Add a boundary from time to time to keep that load small.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.operators.loads import split_by_run_start
+from hearthbook.operators.loads import Load, split_by_run_start
 from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.incremental.stores import DedupedStore, LiveCashflow
 from hearthbook.vocabulary import KEY
@@ -24,17 +25,12 @@ def canonical_incremental_upsert(
     setup: Setup = TRIAL,
     boundaries: Sequence[date] = (date(2026, 1, 1), date(2026, 4, 1)),
 ) -> DataFrame:
-    """Merge Silver into a stored duplicate-free table one load at a time, without a rebuild.
-
-    ``boundaries`` cut the loads by the day on which a row's run started.
-    """
+    """Merge Silver into a stored duplicate-free table one load at a time, without a rebuild."""
     books = Books(spark, data_dir, setup)
-    loads = split_by_run_start(books.silver, books.runs, boundaries)
-    labels = [*(f"before-{day}" for day in sorted(boundaries)), None]
     with books.warehouse.exclusive(DEDUPED_TABLE):
         store = DedupedStore(books.warehouse, DEDUPED_TABLE, books.policy)
-        for load_no, (load, label) in enumerate(zip(loads, labels), start=1):
-            store.absorb(load, load_no, label)
+        for load in split_by_run_start(books.silver, books.runs, boundaries):
+            store.absorb(load.rows, load.number, _label(load))
         return store.table.read().select(
             KEY,
             "run_id",
@@ -49,16 +45,25 @@ def canonical_incremental_upsert(
 
 
 def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, since: date = date(2026, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    setup: Setup = TRIAL,
+    boundaries: Sequence[date] = (date(2026, 4, 1),),
 ) -> DataFrame:
-    """Bring stored household cashflow up to date with the runs from ``since`` on.
+    """Update stored household cashflow, and report the months that the last load changed.
 
-    Returns the months that those runs added, restated or removed.
+    A newer copy can move a transaction to another month or account, so figures can also vanish.
     """
     books = Books(spark, data_dir, setup)
-    earlier, recent = split_by_run_start(books.silver, books.runs, [since])
+    *closed, growing = split_by_run_start(books.silver, books.runs, boundaries)
     with books.warehouse.exclusive(CASHFLOW_TABLE):
-        cashflow = LiveCashflow(books.warehouse, CASHFLOW_TABLE, books.accounts, books.policy)
-        cashflow.absorb(earlier, f"before-{since}")
-        cashflow.absorb(recent)
-        return cashflow.restated_since(f"before-{since}")
+        cashflow = LiveCashflow(books.warehouse, CASHFLOW_TABLE, books.policy)
+        for load in (*closed, growing):
+            cashflow.absorb(load.rows, books.accounts, _label(load))
+        return cashflow.restated_since(_label(closed[-1]))
+
+
+def _label(load: Load) -> str:
+    """What the table records a load under. That of the growing load is new every time."""
+    extent = f"before-{load.end}" if load.end else f"as-of-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+    return f"load-{load.number}-{extent}"

@@ -77,25 +77,22 @@ class LiveCashflow:
 
     _MONEY = ("income_amount", "real_spend_amount")
 
-    def __init__(
-        self, warehouse: Warehouse, name: str, accounts: DataFrame, policy: Policy = DEFAULT_POLICY
-    ):
-        self.accounts, self.policy = accounts, policy
+    def __init__(self, warehouse: Warehouse, name: str, policy: Policy = DEFAULT_POLICY):
+        self.policy = policy
         schema = self._contributions(no_rows(warehouse.spark, schemas.SILVER)).schema
-        self.copies = KeyedTable(
-            warehouse, f"{name}_copies", schema, [KEY], ["source_name", MONTH, *self._MONEY]
-        )
+        posted = ["source_name", MONTH, *self._MONEY]
+        self.copies = KeyedTable(warehouse, f"{name}_copies", schema, [KEY], remember=posted)
         self.table = KeyedTable(
-            warehouse, name, schemas.RUNNING_CASHFLOW, [HOUSEHOLD, MONTH], self._MONEY
+            warehouse, name, schemas.RUNNING_CASHFLOW, [HOUSEHOLD, MONTH], remember=self._MONEY
         )
 
-    def absorb(self, silver_rows: DataFrame, label: str | None = None) -> None:
+    def absorb(self, silver_rows: DataFrame, accounts: DataFrame, label: str | None = None) -> None:
         """Bring the months up to date that the rows touch. A month left empty is removed."""
         wins = canonical.BEST_COPY.beats(STORED)
         self.copies.merge(self._contributions(silver_rows), label, update_if=wins)
         added = {name: F.col(name) + stored(name) for name in (*self._MONEY, "txn_count")}
         for pending in self.copies.labels_missing_in(self.table):
-            movement = self._movement(self.copies.changes(pending))
+            movement = self._movement(self.copies.changes(pending), accounts)
             self.table.merge(movement, pending, update=added, delete_if=F.col("txn_count") == 0)
 
     def read(self) -> DataFrame:
@@ -141,7 +138,7 @@ class LiveCashflow:
             .drop("amount_abs", "amount_signed")
         )
 
-    def _movement(self, changed_copies: DataFrame) -> DataFrame:
+    def _movement(self, changed_copies: DataFrame, accounts: DataFrame) -> DataFrame:
         def posting(prefix: str, sign: int) -> Column:
             fields = {name: F.col(prefix + name) for name in ("source_name", MONTH)}
             for name in self._MONEY:
@@ -151,7 +148,7 @@ class LiveCashflow:
         # An inserted copy replaced nothing, so its second posting has no account and is left out.
         postings = changed_copies.select(F.inline(F.array(posting("", +1), posting("old_", -1))))
         figures = {name: total(name) for name in (*self._MONEY, "txn_count")}
-        return household_sums(postings, self.accounts, [MONTH], figures).to(self.table.schema)
+        return household_sums(postings, accounts, [MONTH], figures).to(self.table.schema)
 
 
 class LiveReviewQueue:

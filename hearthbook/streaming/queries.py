@@ -1,7 +1,8 @@
 """The streaming jobs. Run again on the same warehouse, each goes on from where it stopped.
 
 A copy of a transaction may come months late and must still count, so there is no watermark. What
-has to be remembered per transaction lives in the stored tables rather than in executor memory.
+has to be remembered per transaction lives in the stored tables rather than in executor memory. The
+registers are read anew for every micro-batch, so that they hold what was added since the start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,6 @@ def stream_statement_ingest(
         receipts = stores.LiveReceipts(books.warehouse, RECEIPTS)
 
         def absorb(lines: DataFrame, label: str) -> None:
-            # The register is read anew, so that it holds the files uploaded since the start.
             receipts.absorb(lines, books.read("statement_files"), label)
 
         arriving = books.stream("statement_lines", pace.files_per_batch)
@@ -70,8 +70,12 @@ def stream_monthly_cashflow(
     """Keep monthly household cashflow live, taking back what a better copy corrects."""
     books = Books(spark, data_dir, setup)
     with books.warehouse.exclusive(CASHFLOW):
-        cashflow = stores.LiveCashflow(books.warehouse, CASHFLOW, books.accounts, books.policy)
-        feed(_recent_silver(books, pace), cashflow.absorb, books.warehouse, CASHFLOW, pace)
+        cashflow = stores.LiveCashflow(books.warehouse, CASHFLOW, books.policy)
+
+        def absorb(silver_rows: DataFrame, label: str) -> None:
+            cashflow.absorb(silver_rows, books.read("source_accounts"), label)
+
+        feed(_recent_silver(books, pace), absorb, books.warehouse, CASHFLOW, pace)
         return cashflow.read()
 
 

@@ -33,13 +33,19 @@ def feed(
 ) -> None:
     """Hand each micro-batch to ``absorb``, under a label that a replay of it gets again.
 
-    The checkpoint lies in the warehouse, so the stream's position and its tables stay together.
+    The label holds the id of the checkpoint. If that is lost, the stream starts over under new
+    labels, rather than having its first batches taken for ones that are done.
     """
+
+    def absorb_batch(rows: DataFrame, batch_id: int) -> None:
+        checkpoint_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        absorb(rows, f"{checkpoint_id}-{batch_id}")
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.root.child(f"_checkpoints/{name}").path)
-        .foreachBatch(lambda rows, batch_id: absorb(rows, f"batch-{batch_id}"))
+        .foreachBatch(absorb_batch)
         .trigger(**trigger)
         .start()
     )

@@ -101,7 +101,9 @@ def write_tables(folder: Path, files: int = 1, **tables: list[dict]) -> str:
             location.mkdir(parents=True, exist_ok=True)
             for part in range(files):
                 path = location / f"part-{len(list(location.iterdir())):03d}.parquet"
-                pq.write_table(_arrow(table, tables.get(table, [])[part::files]), path)
+                # Written under a hidden name first, so that a running stream never sees half of it.
+                pq.write_table(_arrow(table, tables.get(table, [])[part::files]), location / "_new")
+                (location / "_new").rename(path)
     return str(folder)
 
 

@@ -29,7 +29,7 @@ ODD_DATES = [
 AMOUNTS = [1000.0, 1000.0, -1000.0, 2500.0, 80.5, 0.0, None, 2.0**-14, 1.25e7, -9999999.0]
 MERCHANTS = [
     *(None, None, "", " ", "ミドリスーパー", "ﾐﾄﾞﾘｽｰﾊﾟｰ", "ミドリ　スーパー ", "ミドリスーパ"),
-    *("Cafe Luna", "ＣＡＦＥ  ＬＵＮＡ", "Cafe Lina", "cafelin", "NEXCO", "電車屋", "a||b", "50% .*"),
+    *("Cafe Luna", "ＣＡＦＥ  ＬＵＮＡ", "Cafe Lina", "cafelin", "NEXCO", "電車屋", "𠮷田", "a||b", "50% .*"),
 ]
 DESCRIPTIONS = [
     *(None, None, "", "給料振込", "CT 給料振込", "CT タロウ", "xCT タロウ", "ことら 楽天証券"),
@@ -172,7 +172,7 @@ def _decisions(random: Random) -> list[dict]:
 
 
 def _rules(random: Random) -> list[dict]:
-    keywords = ["Cafe", "cafe", "a", "Luna", "ｽｰﾊﾟｰ", ".*", "%", "||", " ", "タロウ", "長長", "", None]
+    keywords = ["Cafe", "cafe", "a", "𠮷", "ｽｰﾊﾟｰ", ".*", "%", "||", " ", "タロウ", "長長", "", None]
     return [
         {
             "rule_id": no,

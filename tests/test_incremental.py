@@ -1,12 +1,17 @@
 """Loads and micro-batches give what a full rebuild gives, however they are cut and stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 
 from hearthbook import catalogue
-from hearthbook.plans.books import Setup
+from hearthbook.plans.books import Books, Setup
 from hearthbook.plans.incremental import queries, stores
+from hearthbook.sources.tables import Table
 from hearthbook.streaming import queries as streams
-from hearthbook.streaming.runner import Pace
+from hearthbook.streaming.runner import Pace, feed
 from hearthbook.vocabulary import KEY
 from tests.builders import account, decision, flagged_txn, frame, silver_of, txn, write_tables
 from tests.compare import assert_matches_sql, mapping_of, rows_of
@@ -59,6 +64,49 @@ def test_a_later_run_takes_in_what_has_arrived_since(spark, tmp_path, kept, job)
     assert runs == {"a": "run_2", "b": "run_3", "c": "run_2"}
 
 
+def test_a_new_boundary_merges_no_closed_load_again(spark, messy_dir, kept):
+    march, april = date(2026, 3, 1), date(2026, 4, 1)
+    queries.canonical_incremental_upsert(spark, messy_dir, kept, [march])
+    queries.canonical_incremental_upsert(spark, messy_dir, kept, [march, april])
+    table = stores.DedupedStore(kept.warehouse, queries.DEDUPED_TABLE).table
+    labels = [version.label for version in table.versions]
+    assert [label.split("-")[1] for label in labels] == ["1", "2", "2", "3"]
+    assert [table.changes(label).isEmpty() for label in labels] == [False, False, True, True]
+
+
+def test_a_stream_that_lost_its_checkpoint_misses_nothing(spark, tmp_path, warehouse):
+    ledger = stores.LiveLedger(warehouse, "ledger")
+    for key in "ab":
+        books = Books(spark, write_tables(tmp_path, silver_transactions=[txn(key)]))
+        feed(books.stream("silver_transactions"), ledger.absorb, warehouse, f"checkpoint_{key}")
+    assert rows_of(ledger.read(), KEY) == [("a",), ("b",)]
+
+
+def test_a_running_stream_sees_accounts_that_were_registered_since(spark, tmp_path, kept):
+    def add_account_with_purchase(no: int) -> str:
+        write_tables(tmp_path, source_accounts=[account(f"card_{no}", no)])
+        return write_tables(tmp_path, silver_transactions=[txn(f"{no}", source_name=f"card_{no}")])
+
+    def await_batches(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(Table(kept.warehouse, streams.CASHFLOW).versions) < count:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    data = add_account_with_purchase(1)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_monthly_cashflow, spark, data, kept, Pace("1 second"))
+        try:
+            await_batches(1)
+            add_account_with_purchase(2)
+            await_batches(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert mapping_of(job.result(), "household_id", "real_spend_amount") == {1: 1000, 2: 1000}
+
+
 def test_stored_rows_compete_on_their_loaded_values(spark, warehouse):
     ledger = stores.LiveLedger(warehouse, "ledger")
     # As loaded, "expense" sorts before "fee". As repaired, "income" would sort after it.
@@ -69,11 +117,12 @@ def test_stored_rows_compete_on_their_loaded_values(spark, warehouse):
 
 def test_a_replaced_copy_is_taken_back_exactly(spark, warehouse):
     accounts = frame(spark, "source_accounts", [account("card_1", 1), account("card_2", 2)])
-    cashflow = stores.LiveCashflow(warehouse, "cashflow", accounts)
+    cashflow = stores.LiveCashflow(warehouse, "cashflow")
     first = [txn("a", amount=0.1), txn("b", amount=1e15 / 3), txn("c", txn_date="2025-12-01")]
-    cashflow.absorb(silver_of(spark, *first), "first")
+    cashflow.absorb(silver_of(spark, *first), accounts, "first")
     moved = {"run_id": "run_2", "source_name": "card_2", "txn_date": "2025-11-01", "amount": 2.0}
-    cashflow.absorb(silver_of(spark, txn("b", **moved), txn("c", direction="inflow", **moved)))
+    corrections = [txn("b", **moved), txn("c", direction="inflow", **moved)]
+    cashflow.absorb(silver_of(spark, *corrections), accounts)
     assert rows_of(cashflow.read()) == [(1, "2025-10", 0, 0.1, -0.1, 1), (2, "2025-11", 2, 2, 0, 2)]
     restated = mapping_of(cashflow.restated_since("first"), "year_month", "action")
     assert restated == {"2025-10": "update", "2025-11": "insert", "2025-12": "delete"}
