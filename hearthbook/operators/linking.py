@@ -17,6 +17,9 @@ from hearthbook.sizes import shuffle_partitions
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY
 
+# Characters per block of a typo pattern.
+_BLOCK = 64
+
 
 def duplicate_chains(keyed: DataFrame) -> DataFrame:
     """The keys that stand for the same transaction as another key, with their group."""
@@ -95,18 +98,30 @@ def _shared_looks(keyed: DataFrame) -> DataFrame:
 def _one_edit_edges(forms: DataFrame) -> DataFrame:
     """Edges that connect all forms which are one inserted, deleted or replaced character apart.
 
-    Each form is written once with a gap in place of each character, and once with a gap added at
-    each position. Two forms share such a pattern exactly when they are one edit apart, so no pair
-    is ever compared. A pattern has at most one form per letter of the alphabet.
+    Each form is written once with a gap in place of each character, and once with a gap ``added``
+    at each position. Two forms share such a pattern exactly when they are one edit apart, so no
+    pair is ever compared. A pattern has at most one form per letter of the alphabet.
+
+    Only the block of a pattern that holds the gap is spelled out. What lies around it is hashed
+    once per block, which keeps very long forms cheap.
     """
-    head = F.expr("left(form, int(cut DIV 2))")
-    tail = F.expr("substring(form, int((cut + 3) DIV 2))")
+    added, start = F.col("added"), F.col("start")
+
+    def positions(text: str, step: int) -> Column:
+        return F.explode(F.sequence(F.lit(1), F.length(text) + added, F.lit(step)))
+
+    before, after = F.left("form", start - 1), F.substr("form", start + _BLOCK - added)
+    sharers = Window.partitionBy("block", "around")
     return (
         # Spread out first: Spark would size the tasks by the forms, and not by their many patterns.
         forms.repartition(shuffle_partitions(forms.sparkSession), "node")
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("form") * 2)))
-        .select("node", _shortened(F.concat(head, F.lit(" "), tail)).alias("pattern"))
-        .select("node", F.min("node").over(Window.partitionBy("pattern")).alias("neighbour"))
+        .withColumn("added", F.explode(F.lit([0, 1])))
+        .withColumn("start", positions("form", _BLOCK))
+        .withColumn("around", F.concat_ws(" ", _shortened(before), _shortened(after)))
+        .withColumn("block", F.substr("form", start, _BLOCK - added))
+        .withColumn("gap", positions("block", 1))
+        .withColumn("block", F.overlay("block", F.lit(" "), "gap", 1 - added))
+        .select("node", F.min("node").over(sharers).alias("neighbour"))
         .where("node != neighbour")
     )
 

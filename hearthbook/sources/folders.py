@@ -53,16 +53,10 @@ class Folder:
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A folder that nothing else uses, inside the one that ``spark.checkpoint.dir`` names.
-
-    Only a local session may go without the setting. On a cluster, a temporary folder would be
-    private to one machine and lost with it.
-    """
+    """A folder that nothing else uses, inside the one that ``spark.checkpoint.dir`` names."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hearthbook-"))
+        spark.sparkContext.setCheckpointDir(_own_shared_folder(spark))
         shared = spark.sparkContext.getCheckpointDir()
     return Folder(spark, shared).child(f"hearthbook_{purpose}_{uuid4().hex}")
 
@@ -76,3 +70,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_scratch_folder(rows.sparkSession, "scratch").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _own_shared_folder(spark: SparkSession) -> str:
+    """A machine's own disk will do only where all of Spark runs on that machine."""
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="hearthbook-")
+    catalog_folder = spark.conf.get("spark.sql.warehouse.dir")
+    if catalog_folder.startswith(("file:", "/")):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return f"{catalog_folder}/hearthbook-scratch"

@@ -3,7 +3,7 @@
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, pairwise, product
 from os.path import commonprefix
 from random import Random
 
@@ -88,6 +88,17 @@ def test_aliases_among_names_that_are_nearly_alike(spark):
     assert_same_rows(linking.merchant_aliases(ledger).collect(), brute_force_aliases(merchants))
 
 
+def test_a_typo_is_found_at_any_position_of_a_long_name(spark):
+    random, merchants = Random(4), []
+    places = product([64, 65, 128, 200], [0, 62, 63, 64, 65, 127, 128, 200])
+    for size, at in [*places, (30_000, 12_345)]:
+        for removed, typo in [(0, "!"), (1, "!"), (1, ""), (0, "!!"), (2, "!!")]:
+            name = "".join(random.choices("abcdef店", k=size))
+            merchants += [name, name[:at] + typo + name[at + removed :]]
+    ledger = ledger_of(spark, *(txn(f"{no}", merchant_raw=m) for no, m in enumerate(merchants)))
+    assert_same_rows(linking.merchant_aliases(ledger).collect(), brute_force_aliases(merchants))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_rule_candidates_equal_brute_force(spark, request, tables):
     data, purchases = request.getfixturevalue(tables), defaultdict(list)

@@ -185,7 +185,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def cluster_session(catalog_folder: str) -> SimpleNamespace:
+    """Stands in for a session on a cluster that names no checkpoint folder."""
+    chosen = [None]
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": catalog_folder}, sparkContext=context)
+
+
+def test_a_cluster_never_falls_back_on_one_machines_disk():
+    assert new_scratch_folder(cluster_session("hdfs:/tables"), "x").path.startswith("hdfs:/tables/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "scratch")
+        new_scratch_folder(cluster_session("file:/home/tables"), "x")
