@@ -7,6 +7,7 @@ from functools import cache
 from graphlib import TopologicalSorter
 from importlib import import_module
 from pathlib import Path
+from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,8 @@ _USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module."""
     found = {}
-    for path in sorted(_PACKAGE.rglob("queries.py")):
-        module = import_module(".".join(path.relative_to(_PACKAGE.parent).with_suffix("").parts))
+    modules = (info.name for info in walk_packages([str(_PACKAGE)], prefix=f"{__package__}."))
+    for module in (import_module(name) for name in modules if name.endswith(".queries")):
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
             if is_own and not name.startswith("_"):

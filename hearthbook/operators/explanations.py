@@ -121,9 +121,12 @@ def spend_bridge(
     )
     move = F.array(F.struct(*entry(duplicate, -1)), F.struct(*entry(fate, +1)))
     kept = deduped.where(is_kind("expense")).select(MONTH, F.inline(move))
+    # Whole yen add up exactly, so a huge amount that is moved out leaves no trace in the fractions.
+    whole = F.rint("money")
+    amount = total(whole) + total(F.col("money") - whole)
     return (
         stack([loaded, kept])
         .groupBy(MONTH, "bucket")
-        .agg(F.sum("rows").alias("row_count"), total("money").alias("amount"))
+        .agg(F.sum("rows").alias("row_count"), amount.alias("amount"))
         .where("row_count > 0")
     )

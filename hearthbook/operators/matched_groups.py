@@ -15,6 +15,9 @@ from hearthbook.vocabulary import HOUSEHOLD, KEY
 
 _SHOWN = (KEY, "source_name", "txn_date", "amount_signed", "match_role")
 
+# Bank fees stay below this many yen.
+_FEE_LIMIT = 1000
+
 
 def audit(ledger: DataFrame) -> DataFrame:
     """Per matched group, whether its money balances and whether it counts as spend twice."""
@@ -38,21 +41,28 @@ def audit(ledger: DataFrame) -> DataFrame:
 def assign(ledger: DataFrame, accounts: DataFrame, max_days: int = 5) -> DataFrame:
     """Work out ``matched_group_id`` for every ledger row, without looking at the loaded one.
 
-    A card's rows with one due date form a bill. A bill is tied to a debit of its amount on the
-    funding account, up to ``max_days`` days late. Failing that, it takes a debit that is still free
-    on those days, since bills often lack rows. Transfer legs are tied by household and amount.
-    ``matched_by`` tells which of the two kinds of evidence a group rests on.
+    A card's rows with one due date form a bill. A bill is tied to a debit on the funding account,
+    and a transfer to its arrival in the same household, up to ``max_days`` days later.
+
+    Equal amounts are tied first, and ``matched_by`` calls that ``exact``. What is left may find an
+    ``approximate`` partner: a bill takes any debit of those days, since bills often lack rows, and
+    a transfer of whole thousands takes an arrival that is short by a fee.
     """
     rows = materialize(_with_role(ledger, accounts))
     candidates = rows.where("match_role IS NOT NULL").withColumn("leg", _leg())
     legs = materialize(_legs(candidates))
+
+    def tie(open_legs: DataFrame, amount: Column, matched_by: str) -> DataFrame:
+        pooled = open_legs.withColumn("pool", F.concat_ws(" ", amount, "venue"))
+        return _members(pair_in_order(pooled, max_days), matched_by)
+
     # Adding zero turns the -0.0 of a small negative bill into 0.0.
-    same_amount = legs.withColumn("pool", F.concat_ws(" ", F.round("amount") + 0.0, "venue"))
-    by_amount = materialize(_members(pair_in_order(same_amount, max_days), "amount_and_date"))
-    open_legs = legs.where("NOT is_transfer").join(by_amount, "leg", "left_anti")
-    same_account = open_legs.withColumn("pool", F.col("venue"))
-    by_date = _members(pair_in_order(same_account, max_days), "date")
-    tied = candidates.join(stack([by_amount, by_date]), "leg", "left")
+    yen = F.rint("amount") + 0.0
+    before_fee = F.when(F.col("seeks"), yen).otherwise(yen + F.pmod(-yen, _FEE_LIMIT))
+    exact = materialize(tie(legs, yen, "exact"))
+    left_over = legs.join(exact, "leg", "left_anti")
+    approximate = tie(left_over, F.when(F.col("is_transfer"), before_fee), "approximate")
+    tied = candidates.join(stack([exact, approximate]), "leg", "left")
     everything = stack([tied, rows.where("match_role IS NULL")])
     return everything.select(*_SHOWN, "matched_group_id", "matched_by")
 

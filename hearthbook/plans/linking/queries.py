@@ -18,5 +18,9 @@ def linked_account_groups(spark: SparkSession, data_dir: str, setup: Setup = TRI
 
 
 def merchant_alias_groups(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """The spellings of each merchant, grouped so that one category rule can cover them all."""
+    """The spellings of each merchant, grouped so that one category rule can cover them all.
+
+    Case, character width and white space are ignored, and names of six characters or more may also
+    differ by a typo, in chains of any length. The most used spelling names the group.
+    """
     return linking.merchant_aliases(Books(spark, data_dir, setup).ledger_values("merchant_raw"))

@@ -14,13 +14,20 @@ def card_settlement_reconciliation(
 
 
 def internal_transfer_pairs(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Pair the legs of transfers within a household, and show those that never arrived."""
+    """Pair the legs of transfers within a household, and show those that never arrived.
+
+    Outflows choose in order of date. Each takes the earliest free inflow of the same amount on
+    another account, up to three days later.
+    """
     books = Books(spark, data_dir, setup)
     return matching.transfer_pairs(books.ledger, books.accounts)
 
 
 def matched_group_assignment(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Fill ``matched_group_id`` from scratch: bills with their debits, transfers leg with leg."""
+    """Fill ``matched_group_id`` from scratch: bills with their debits, transfers leg with leg.
+
+    Every ledger row is returned, with its part in a match and whether the amounts agreed exactly.
+    """
     books = Books(spark, data_dir, setup)
     return matched_groups.assign(books.ledger, books.accounts)
 

@@ -12,26 +12,38 @@ FIRST_UNSEEN = date(2026, 3, 1)
 
 
 def approx_spend_quantiles(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Typical and extreme expense sizes per month and category, for setting limits."""
+    """Typical and extreme expense sizes per month and category, for setting limits.
+
+    Each figure is an amount that occurs, at most 0.05 % of the rows away from the true quantile.
+    """
     return estimates.spend_quantiles(Books(spark, data_dir, setup).ledger)
 
 
 def approx_duplicate_factor(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """How inflated each month of Silver is, estimated in one scan and without a rebuild."""
+    """How inflated each month of Silver is, estimated in one scan and without a rebuild.
+
+    Rows are counted exactly. Distinct keys and merchants have a standard error below 1 %.
+    """
     return estimates.duplicate_factor(Books(spark, data_dir, setup).keyed)
 
 
 def category_suggestion_model(
     spark: SparkSession, data_dir: str, setup: Setup = TRIAL, train_before: date = FIRST_UNSEEN
 ) -> DataFrame:
-    """Learn categories from the expenses that were loaded with one, and suggest the others'."""
+    """Learn categories from the expenses that were loaded with one, and suggest the others'.
+
+    Expenses from ``train_before`` on are not learnt from, so their known category tests the model.
+    """
     return models.suggest_categories(Books(spark, data_dir, setup).classified, train_before)
 
 
 def review_kind_model(
     spark: SparkSession, data_dir: str, setup: Setup = TRIAL, train_before: date = FIRST_UNSEEN
 ) -> DataFrame:
-    """Learn from past decisions which kind a flagged transaction will turn out to be."""
+    """Learn from past decisions which kind a flagged transaction will turn out to be.
+
+    Rows from ``train_before`` on are not learnt from, so their decisions test the model.
+    """
     books = Books(spark, data_dir, setup)
     return models.predict_review_kinds(books.ledger, books.decisions, train_before)
 
@@ -39,6 +51,9 @@ def review_kind_model(
 def household_spend_forecast(
     spark: SparkSession, data_dir: str, setup: Setup = TRIAL, month: date = FIRST_UNSEEN
 ) -> DataFrame:
-    """Forecast each household's real spend in ``month``, next to what it really was."""
+    """Forecast each household's real spend in ``month``, next to what it really was.
+
+    The forecast is the median of the household's earlier months.
+    """
     books = Books(spark, data_dir, setup)
     return models.forecast_spend(households.monthly_cashflow(books.ledger, books.accounts), month)

@@ -74,7 +74,10 @@ def proposed_category_shift(spark: SparkSession, data_dir: str, setup: Setup = T
 
 
 def rule_candidate_merchants(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """The 100 merchants for which a new category rule would explain the most spend."""
+    """The 100 merchants for which a new category rule would explain the most spend.
+
+    Only spend that a fallback rule placed counts. Case, character width and spacing are ignored.
+    """
     books = Books(spark, data_dir, setup)
     spend = rule_mining.unplaced_spend(books.classified, books.policy)
     return rule_mining.candidate_merchants(spend)

@@ -12,6 +12,7 @@ from hearthbook.operators.statement_parsing import (
 )
 from hearthbook.sources import schemas
 from hearthbook.sources.database import Database
+from hearthbook.sources.folders import materialize
 from hearthbook.sources.tables import AppendTable
 
 
@@ -36,7 +37,7 @@ class LineStore:
 
     def load(self, lines: DataFrame, files: DataFrame, label: str | None = None) -> None:
         """Parse and store those of the lines that are not stored yet."""
-        known = self._stored_near(lines) if self.table.versions else None
+        known = self._stored_of_same_files(lines) if self.table.versions else None
         self.table.append(parse_lines(lines, files, known), label)
 
     def accepted(self) -> DataFrame:
@@ -47,7 +48,12 @@ class LineStore:
         """The stored lines that could not."""
         return rejected(self.table.read())
 
-    def _stored_near(self, lines: DataFrame) -> DataFrame:
-        """The stored lines in the load's range of file ids. Parquet skips the other row groups."""
-        lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).first()
-        return self.table.read().where(F.col("file_id").between(lowest, highest))
+    def _stored_of_same_files(self, lines: DataFrame) -> DataFrame:
+        """The ids are written out first, so that Spark can broadcast them if they are few.
+
+        Where ids rise with time, their range also lets Parquet skip the older row groups.
+        """
+        file_ids = materialize(lines.select("file_id").distinct())
+        lowest, highest = file_ids.agg(F.min("file_id"), F.max("file_id")).first()
+        nearby = self.table.read().where(F.col("file_id").between(lowest, highest))
+        return nearby.join(file_ids, "file_id", "left_semi")

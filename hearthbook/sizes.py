@@ -19,9 +19,13 @@ def partitions_for(rows: DataFrame) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if most <= cores:
         return most
+    return min(most, max(cores, ceil(input_bytes(rows) / _BYTES_PER_PARTITION)))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are made from."""
     scans = _optimized_plan(rows).collectLeaves()
-    input_bytes = sum(scans.apply(at).stats().sizeInBytes() for at in range(scans.size()))
-    return min(most, max(cores, ceil(input_bytes / _BYTES_PER_PARTITION)))
+    return sum(scans.apply(at).stats().sizeInBytes() for at in range(scans.size()))
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:

@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hearthbook.sizes import partitions_for
+from hearthbook.sizes import input_bytes, partitions_for
 from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.tables import WHOLE, WRITE_ID, Table, Version, no_rows
 
 # During a merge, the key's present row stands beside the incoming one, under this prefix.
 STORED = "stored_"
 
+# The keys from this much compressed input fit in a task's memory. A hash join cannot spill.
+_HASHED_BYTES_PER_BUCKET = 32 * 2**20
+
 _IS_PRESENT = "recency = 1 AND action != 'delete'"
 
 
@@ -57,12 +60,14 @@ class KeyedTable(Table):
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The present rows with those keys.
 
-        Each bucket is streamed past a hash table of its share of the keys, and only the changes
-        that are found get sorted.
+        Unless the keys are too many, each bucket is streamed past a hash table of its share of
+        them, and only the changes that are found get sorted.
         """
         if not self.versions:
             return self.read()
-        wanted = self._by_bucket(keys.select(*self.key)).hint("shuffle_hash")
+        wanted = self._by_bucket(keys.select(*self.key))
+        if input_bytes(keys) <= self.versions[-1].buckets * _HASHED_BYTES_PER_BUCKET:
+            wanted = wanted.hint("shuffle_hash")
         found = self._logged(self.live_versions).join(wanted, self.key, "left_semi")
         latest = found.selectExpr("*", self._recency()).where(_IS_PRESENT)
         return latest.selectExpr(*self.schema.names)

@@ -75,6 +75,15 @@ def kept(warehouse) -> Setup:
     return Setup(warehouse)
 
 
+@pytest.fixture(scope="session")
+def cluster_like_session(spark) -> SparkSession:
+    """A second session with ``CLUSTER_PLANS``, for work that outlasts one test."""
+    session = spark.newSession()
+    for name, value in CLUSTER_PLANS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
     for name, value in CLUSTER_PLANS.items():

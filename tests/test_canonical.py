@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from hearthbook.operators import canonical
+from hearthbook.operators import canonical, explanations
 from hearthbook.plans.books import Books
 from hearthbook.vocabulary import KEY
 from tests.builders import bank_txn, ledger_of, silver_of, txn
@@ -133,6 +133,12 @@ def test_every_category_rule(spark):
     outcomes(spark, cases, "rule_no", "category_lv1", "category_lv2")
 
 
+def test_a_huge_kept_expense_does_not_blur_the_duplicates_in_the_bridge(spark):
+    silver = silver_of(spark, txn("huge", amount=1e15), *[txn("small", amount=0.1)] * 2)
+    bridge = explanations.spend_bridge(silver, canonical.build_deduped(silver))
+    assert mapping_of(bridge, "bucket", "amount")["duplicate"] == 0.1
+
+
 def test_order_and_repeats_of_the_input_change_nothing(spark, messy_dir):
     books = Books(spark, messy_dir)
     stirred = books.silver.union(books.silver).repartition(5).sortWithinPartitions(F.rand(3))

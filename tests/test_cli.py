@@ -1,5 +1,8 @@
 """The command line, run in the tests' own session."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from hearthbook import catalogue
@@ -21,6 +24,11 @@ def test_list_names_every_query(capsys):
     assert listed == list(catalogue.queries())
 
 
+def test_the_documentation_names_every_query():
+    text = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", text, re.MULTILINE)) == sorted(catalogue.queries())
+
+
 def test_a_query_takes_a_policy_and_its_own_options(spark, tmp_path, data):
     (tmp_path / "policy.toml").write_text("window_start = 2026-01-01")
     options = ["--policy", str(tmp_path / "policy.toml"), "--as-of", "2026-01-20"]

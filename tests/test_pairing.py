@@ -84,6 +84,9 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
     def debit(key: str, amount: float, day: str) -> dict:
         return bank_txn(key, amount=amount, txn_date=day, description_raw="カード引落")
 
+    def arrival(key: str, on: str, yen: float) -> dict:
+        return bank_txn(key, source_name=on, amount=yen, description_raw="振替", direction="inflow")
+
     ledger = ledger_of(
         spark,
         purchase("buy", "card_1", 700.0),
@@ -93,8 +96,10 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
         debit("exact debit", 500.0, "2025-11-28"),
         debit("late debit", 40.0, "2025-12-20"),
         bank_txn("sent", description_raw="振替"),
-        bank_txn("received", source_name="bank_2", description_raw="振替", direction="inflow"),
-        bank_txn("elsewhere", source_name="bank_9", description_raw="振替", direction="inflow"),
+        arrival("received", "bank_2", 1000.0),
+        arrival("elsewhere", "bank_9", 1000.0),
+        bank_txn("whole sum", description_raw="振替", amount=5000.0),
+        arrival("whole sum less fee", "bank_2", 4780.0),
         bank_txn("rent", matched_group_id="loaded"),
     )
     cards = [account(name, funding_account="bank_1") for name in ("card_1", "card_2")]
@@ -104,10 +109,11 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
     for key, *group in rows_of(assigned, KEY, "matched_by", "matched_group_id"):
         groups[tuple(group)].append(key)
     assert sorted((keys, matched_by) for (matched_by, _), keys in groups.items()) == [
-        (["buy", "exact debit", "return"], "amount_and_date"),
+        (["buy", "exact debit", "return"], "exact"),
         (["elsewhere", "late debit", "rent"], None),
-        (["inexact debit", "partial bill"], "date"),
-        (["received", "sent"], "amount_and_date"),
+        (["inexact debit", "partial bill"], "approximate"),
+        (["received", "sent"], "exact"),
+        (["whole sum", "whole sum less fee"], "approximate"),
     ]
 
 

@@ -7,7 +7,6 @@ import pytest
 
 from hearthbook import catalogue
 from tests.compare import assert_matches_sql, sql_rows
-from tests.conftest import CLUSTER_PLANS
 
 WITH_SQL = [name for name in catalogue.queries() if name in catalogue.sql_files()]
 
@@ -28,13 +27,10 @@ WITHOUT_SQL = {
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
-def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+def comparisons(request, spark, cluster_like_session) -> Iterator[dict[str, Future]]:
     """The selected queries on one set of tables, several at a time, as each leaves cores idle."""
     data_dir = request.getfixturevalue(f"{request.param}_dir")
-    session = spark.newSession()
-    if request.param == "messy":
-        for setting, value in CLUSTER_PLANS.items():
-            session.conf.set(setting, value)
+    session = cluster_like_session if request.param == "messy" else spark
 
     def compare(name: str) -> None:
         assert_matches_sql(catalogue.queries()[name](session, data_dir), name, data_dir)
