@@ -52,7 +52,7 @@ def _run(args: Namespace) -> None:
         name: Pace(args.every, args.files_per_batch) if name == "pace" else getattr(args, name)
         for name in _own_options(query)
     }
-    setup = Setup(_warehouse(args), args.policy, args.stored_ledger)
+    setup = Setup(_warehouse(args), args.policy, args.last_build)
     _deliver(query(_session(), args.data, setup, **options), args)
 
 
@@ -114,7 +114,7 @@ def _parser() -> ArgumentParser:
     for name, query in catalogue.queries().items():
         run = queries.add_parser(name, help=_summary(query), description=query.__doc__)
         _add_query_arguments(run)
-        run.add_argument("--stored-ledger", action="store_true", help="report on the last build")
+        run.add_argument("--last-build", action="store_true", help="use the stored ledger and Gold")
         for option, default in _own_options(query).items():
             _add_own_option(run, option, default)
 

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.measures import row_count, share, total
 from hearthbook.functions.rules import kind_by_wording, lacks_category
-from hearthbook.functions.transactions import is_inflow_expense, is_real_spend, queue_reason
+from hearthbook.functions.transactions import (
+    PRINTED_FIELDS,
+    is_inflow_expense,
+    is_real_spend,
+    queue_reason,
+)
 from hearthbook.operators.groups import stack
 from hearthbook.vocabulary import KEY, MONTH, NON_SPEND_KINDS, OTHER, UNCLASSIFIED
 
@@ -70,6 +75,28 @@ def suspect_spend(ledger: DataFrame) -> DataFrame:
     )
 
 
+def surviving_duplicate_spend(ledger: DataFrame) -> DataFrame:
+    """Per month, the spend that is probably in the ledger more than once.
+
+    Equal purchases on one day do happen, but then one run brings them together. So of the rows that
+    look alike, as many are believed as any one run accounts for, and the rest are surplus.
+    """
+    surplus = F.sum("count") - F.max("count")
+    looks = (
+        ledger.where(is_real_spend())
+        .groupBy(MONTH, *PRINTED_FIELDS, "run_id")
+        .count()
+        .groupBy(MONTH, *PRINTED_FIELDS)
+        .agg(F.sum("count").alias("rows"), surplus.alias("surplus"))
+    )
+    spend, surplus_spend = (total(F.col("amount_abs") * F.col(n)) for n in ("rows", "surplus"))
+    return looks.groupBy(MONTH).agg(
+        F.sum("surplus").alias("surplus_count"),
+        surplus_spend.alias("surplus_amount"),
+        share(surplus_spend, spend).alias("spend_share"),
+    )
+
+
 def catch_all_share(classified: DataFrame) -> DataFrame:
     """The share of each month's spend that has no telling category, after and before the rules."""
     category, spend = F.col("category_lv1"), total()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import month_number, month_of, read_date
 from hearthbook.functions.measures import row_count, share, total
 from hearthbook.functions.transactions import is_bank, is_card, is_inflow, is_kind, is_outflow
-from hearthbook.operators.households import with_household
+from hearthbook.operators.groups import stack
+from hearthbook.operators.households import household_sums, with_household
 from hearthbook.operators.pairing import pair_in_order
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
@@ -101,6 +102,25 @@ def refunded_purchases(ledger: DataFrame, max_days: int = 90) -> DataFrame:
     )
 
 
+def spend_net_of_refunds(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each household's monthly spend, less the purchases of that month that were refunded."""
+    refunded = (
+        refunded_purchases(ledger)
+        .where("purchase_key IS NOT NULL")
+        .select("source_name", "purchase_key", "purchase_month", "amount_abs")
+        .distinct()
+        .withColumnsRenamed({"purchase_month": MONTH, "amount_abs": "refunded_amount"})
+    )
+    spend = ledger.where("is_spend_target").select("source_name", MONTH, "amount_abs")
+    measures = {
+        "real_spend_amount": total(),
+        "refunded_count": F.count("purchase_key"),
+        "refunded_amount": total("refunded_amount"),
+    }
+    months = household_sums(stack([spend, refunded]), accounts, [MONTH], measures)
+    return months.withColumn("net_spend", F.col("real_spend_amount") - F.col("refunded_amount"))
+
+
 def billing_crosswalk(ledger: DataFrame) -> DataFrame:
     """How the card spend of each month spreads over the months in which it is billed."""
     stated = F.col("statement_month")

@@ -1,7 +1,12 @@
-"""The batch refresh and its parts, each returning what it wrote."""
+"""The batch refresh and its parts, each returning what it wrote.
+
+The parts that need a build make a new one, unless the setup asks for the ``last_build``. So a
+refresh can also be taken a step at a time: rebuild, judge that build, and then publish it.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,49 +28,50 @@ def manual_batch_refresh(
 
 def gold_rebuild(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Rebuild the ledger and all Gold tables, and show that they agree month by month."""
-    with _rebuilt(Books(spark, data_dir, setup)) as build:
+    with _build(Books(spark, data_dir, replace(setup, last_build=False))) as build:
         return gold_checks.monthly_agreement(build.tables)
 
 
 def acceptance_gate(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Rebuild, judge the written tables by the ten acceptance checks, and store the verdicts."""
+    """Judge the written tables by the ten acceptance checks, and store the verdicts."""
     books = Books(spark, data_dir, setup)
-    with _rebuilt(books) as build:
+    with _build(books) as build:
         return gate.from_record(steps.run_gate(build, books.warehouse, books.policy))
 
 
 def acceptance_gate_summary(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Rebuild and gate, and tell how many checks failed, warned and passed."""
+    """Run the gate, and tell how many checks failed, warned and passed."""
     books = Books(spark, data_dir, setup)
-    with _rebuilt(books) as build:
+    with _build(books) as build:
         steps.run_gate(build, books.warehouse, books.policy)
         return books.warehouse.read(steps.GATE_SUMMARY).drop("checked_at")
 
 
 def publish_stable_names(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Rebuild, make the names that dashboards use aliases of the new tables, and describe each."""
+    """Make the names that dashboards use aliases of the built tables, and describe each."""
     books = Books(spark, data_dir, setup)
-    with _rebuilt(books):
+    with _build(books):
         return gold_checks.published_contents(steps.cut_over(books.warehouse))
 
 
 def val_schema_contract(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Rebuild, and check the stored columns and types against those that dashboards rely on."""
+    """Check the stored columns and types against those that dashboards rely on."""
     books = Books(spark, data_dir, setup)
-    with _rebuilt(books):
-        return gold_checks.stored_columns(steps.built_tables(books.warehouse))
+    with _build(books):
+        return gold_checks.stored_columns(steps.last_build(books.warehouse).tables)
 
 
 def spend_positivity(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Rebuild, and check that no spend figure is negative, however the sources sign amounts."""
-    with _rebuilt(Books(spark, data_dir, setup)) as build:
+    """Check that no spend figure is negative, however the sources sign amounts."""
+    with _build(Books(spark, data_dir, setup)) as build:
         return gold_checks.spend_signs(build.tables)
 
 
 @contextmanager
-def _rebuilt(books: Books) -> Iterator[steps.Build]:
-    silver = books.verified("silver_transactions")
+def _build(books: Books) -> Iterator[steps.Build]:
     with books.warehouse.exclusive(steps.JOB):
-        build = steps.Build(silver, books.warehouse, books.policy)
-        build.commit()
-        yield build
+        if books.setup.last_build:
+            yield steps.last_build(books.warehouse)
+        else:
+            silver = books.verified("silver_transactions")
+            yield steps.rebuild(silver, books.warehouse, books.policy)

@@ -4,6 +4,8 @@ Every step replaces what it writes, so after a stop at any point the refresh is
 """
 
 import logging
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -26,30 +28,43 @@ class GateFailed(RuntimeError):
     """The gate was enforced and at least one check failed."""
 
 
-class Build:
-    """The ledger and the seven Gold tables, written in full but not in use before ``commit``.
+class Build(NamedTuple):
+    """A written ledger and its Gold tables, the latter by their stable names."""
+
+    ledger: DataFrame
+    tables: dict[str, DataFrame]
+
+
+def rebuild(
+    silver: DataFrame,
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    approve: Callable[[Build], None] | None = None,
+) -> Build:
+    """Replace the ledger and the seven Gold tables, and expose the canonical stages.
 
     Silver is scanned and shuffled once, into the ledger. The Gold tables then read only the few
-    columns of it that they need.
+    columns of it that they need. No table is switched over before all are written, and ``approve``
+    can still stop that by raising an error.
     """
+    schemas.require_columns("Silver", silver.schema, schemas.SILVER)
+    ledger = ReplacedTable(warehouse, LEDGER_TABLE).draft(canonical.build_ledger(silver, policy))
+    drafts = warehouse.draft_all(
+        {name + BUILD_SUFFIX: table.build(ledger.rows) for name, table in gold.TABLES.items()}
+    )
+    build = Build(ledger.rows, {name: drafts[name + BUILD_SUFFIX].rows for name in gold.TABLES})
+    if approve is not None:
+        approve(build)
+    for draft in (ledger, *drafts.values()):
+        draft.commit()
+    expose_stages(silver, policy, build.ledger)
+    return build
 
-    def __init__(self, silver: DataFrame, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY):
-        schemas.require_columns("Silver", silver.schema, schemas.SILVER)
-        self._silver, self._policy = silver, policy
-        ledger_table = ReplacedTable(warehouse, LEDGER_TABLE)
-        ledger = ledger_table.draft(canonical.build_ledger(silver, policy))
-        drafts = warehouse.draft_all(
-            {name + BUILD_SUFFIX: table.build(ledger.rows) for name, table in gold.TABLES.items()}
-        )
-        self._drafts = [ledger, *drafts.values()]
-        self.ledger = ledger.rows
-        self.tables = {name: drafts[name + BUILD_SUFFIX].rows for name in gold.TABLES}
-
-    def commit(self) -> None:
-        """Switch the tables over, one right after the other, and expose the canonical stages."""
-        for draft in self._drafts:
-            draft.commit()
-        expose_stages(self._silver, self._policy, self.ledger)
+
+def last_build(warehouse: Warehouse) -> Build:
+    """What the last rebuild stored, perhaps in another session."""
+    tables = {name: ReplacedTable(warehouse, name + BUILD_SUFFIX).reopen() for name in gold.TABLES}
+    return Build(ReplacedTable(warehouse, LEDGER_TABLE).reopen(), tables)
 
 
 def expose_stages(
@@ -67,11 +82,6 @@ def expose_stages(
         rows.createOrReplaceTempView(f"canonical_{stage}{BUILD_SUFFIX}")
 
 
-def built_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The Gold tables of the last build as the catalog has them, by their stable names."""
-    return {name: warehouse.read(name + BUILD_SUFFIX) for name in gold.TABLES}
-
-
 def run_gate(build: Build, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Judge a build, replace the gate table and its summary, and return the stored verdicts."""
     verdicts = gate.judge_build(build.ledger, build.tables, policy)
@@ -105,20 +115,17 @@ def refresh(
     The gate only advises, unless it is enforced. Then a failing build raises ``GateFailed`` once
     its verdicts are stored, and dashboards go on showing the build before it.
     """
+
+    def require_pass(build: Build) -> None:
+        record = run_gate(build, warehouse, policy)
+        if failures := record.where("status = 'FAIL'").take(len(gate.checks(policy))):
+            raise GateFailed(", ".join(f"{row.check_id} ({row.detail})" for row in failures))
+
     with warehouse.exclusive(JOB):
         _log.info("Building the ledger and Gold in %s", warehouse.name)
-        build = Build(silver, warehouse, policy)
         if enforce_gate:
-            _require_pass(run_gate(build, warehouse, policy))
-            build.commit()
+            rebuild(silver, warehouse, policy, approve=require_pass)
         else:
-            build.commit()
-            run_gate(build, warehouse, policy)
+            run_gate(rebuild(silver, warehouse, policy), warehouse, policy)
         _log.info("Verdicts are in %s; pointing the stable names at the build", GATE_TABLE)
         return cut_over(warehouse)
-
-
-def _require_pass(record: DataFrame) -> None:
-    failures = record.where("status = 'FAIL'").take(len(gate.checks(DEFAULT_POLICY)))
-    if failures:
-        raise GateFailed(", ".join(f"{row.check_id} ({row.detail})" for row in failures))

@@ -19,14 +19,14 @@ class Setup:
 
     Without a warehouse, a job makes a trial run: it does all its work in a new, empty one.
 
-    With ``stored_ledger``, reports read the ledger of the warehouse's last build instead of working
-    it out from Silver again, which spares each of them the largest shuffle. Queries that look at
-    the stages before the ledger always read Silver.
+    With ``last_build``, reports and checks read the ledger and Gold that the warehouse holds,
+    instead of working them out from Silver again. That spares each of them the largest shuffle.
+    Queries that look at the stages before the ledger always read Silver.
     """
 
     warehouse: Warehouse | None = None
     policy: Policy = DEFAULT_POLICY
-    stored_ledger: bool = False
+    last_build: bool = False
 
 
 TRIAL = Setup()
@@ -37,12 +37,12 @@ class Books(Inputs):
 
     def __init__(self, spark: SparkSession, data_dir: str, setup: Setup = TRIAL):
         super().__init__(spark, data_dir)
-        self.policy, self._setup = setup.policy, setup
+        self.policy, self.setup = setup.policy, setup
 
     @cached_property
     def warehouse(self) -> Warehouse:
         """Where tables are stored."""
-        return self._setup.warehouse or Warehouse.for_trial(self.spark)
+        return self.setup.warehouse or Warehouse.for_trial(self.spark)
 
     @cached_property
     def typed(self) -> DataFrame:
@@ -67,12 +67,12 @@ class Books(Inputs):
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger that all reports read."""
-        if self._setup.stored_ledger:
+        if self.setup.last_build:
             return ReplacedTable(self.warehouse, LEDGER_TABLE).read()
         return canonical.as_ledger(self.classified)
 
     def ledger_values(self, *columns: str) -> DataFrame:
         """The ledger's key with loaded columns that no rule changes, for less than it costs."""
-        if self._setup.stored_ledger:
+        if self.setup.last_build:
             return self.ledger.select(KEY, *columns)
         return canonical.best_values(self.keyed, [KEY], columns)

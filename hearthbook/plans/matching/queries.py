@@ -42,6 +42,12 @@ def refund_purchase_match(spark: SparkSession, data_dir: str, setup: Setup = TRI
     return matching.refunded_purchases(Books(spark, data_dir, setup).ledger)
 
 
+def refund_adjusted_spend(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """What each household spent per month once refunded purchases are taken out, each once."""
+    books = Books(spark, data_dir, setup)
+    return matching.spend_net_of_refunds(books.ledger, books.accounts)
+
+
 def billing_month_crosswalk(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Card spend by month of use and month of billing, which is why the two reports differ."""
     return matching.billing_crosswalk(Books(spark, data_dir, setup).ledger)

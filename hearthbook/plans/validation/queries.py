@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.operators import gold, gold_checks, ledger_checks, silver_checks
 from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.gold import queries as gold_queries
+from hearthbook.sources.tables import ReplacedTable
+from hearthbook.vocabulary import BUILD_SUFFIX
 
 
 def silver_contract_violations(
@@ -44,8 +46,13 @@ def val_spend_exclusion(spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 
 
 def val_cashflow_recomputed(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
-    """Write the monthly cashflow, and check the stored net against income minus spend."""
-    return gold_checks.recomputed_cashflow(gold_queries.monthly_cashflow(spark, data_dir, setup))
+    """Check the net of the written monthly cashflow against its income minus its spend."""
+    if setup.last_build:
+        warehouse = Books(spark, data_dir, setup).warehouse
+        stored = ReplacedTable(warehouse, f"monthly_cashflow{BUILD_SUFFIX}").read()
+    else:
+        stored = gold_queries.monthly_cashflow(spark, data_dir, setup)
+    return gold_checks.recomputed_cashflow(stored)
 
 
 def val_other_share(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
@@ -64,3 +71,10 @@ def suspect_spend(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> D
     The rules repair only inflows, so an outflow that a loader took for an expense stays spend.
     """
     return ledger_checks.suspect_spend(Books(spark, data_dir, setup).ledger)
+
+
+def surviving_duplicate_spend(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL
+) -> DataFrame:
+    """By how much each month's spend is overstated by copies that came back under another key."""
+    return ledger_checks.surviving_duplicate_spend(Books(spark, data_dir, setup).ledger)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook import catalogue
 from hearthbook.operators import gold
 from hearthbook.plans.batch import queries, steps
 from hearthbook.plans.books import Setup
@@ -11,6 +12,7 @@ from hearthbook.plans.matching.queries import refund_purchase_match
 from hearthbook.plans.validation.queries import silver_contract_violations
 from hearthbook.sources.lock import RunInProgress
 from hearthbook.sources.schemas import SchemaMismatch
+from hearthbook.sources.tables import NoSuchVersion
 from tests.builders import flagged_txn, silver_of, txn
 from tests.compare import assert_matches_sql, mapping_of, rows_of
 from tests.stops import in_new_session, survive
@@ -24,7 +26,7 @@ def test_stable_names_follow_a_rebuild_in_which_a_month_vanished(spark, warehous
     steps.refresh(silver_of(spark, txn("a"), txn("b", txn_date="2025-11-01")), warehouse)
     assert published_spend(warehouse) == {"2025-10": 1000, "2025-11": 1000}
 
-    steps.Build(silver_of(spark, txn("a", amount=7.0)), warehouse).commit()
+    steps.rebuild(silver_of(spark, txn("a", amount=7.0)), warehouse)
     assert published_spend(warehouse) == {"2025-10": 7}
 
 
@@ -79,11 +81,21 @@ def test_a_refresh_survives_stops_and_lost_sessions(spark, messy_dir, warehouse)
 
 def test_reports_can_read_the_stored_ledger_without_silver(spark, messy_dir, empty_dir, kept):
     queries.gold_rebuild(spark, messy_dir, kept)
-    from_build = Setup(in_new_session(kept.warehouse), stored_ledger=True)
+    from_build = Setup(in_new_session(kept.warehouse), last_build=True)
     for report in (refund_purchase_match, merchant_alias_groups):
         assert rows_of(report(spark, empty_dir, from_build)) == rows_of(report(spark, messy_dir))
 
 
+def test_a_build_can_be_judged_and_published_in_later_sessions(spark, messy_dir, empty_dir, kept):
+    with pytest.raises(NoSuchVersion):
+        queries.acceptance_gate(spark, messy_dir, Setup(kept.warehouse, last_build=True))
+    queries.gold_rebuild(spark, messy_dir, kept)
+    assert not kept.warehouse.has("monthly_cashflow")
+    for name in ("acceptance_gate", "val_cashflow_recomputed", "publish_stable_names"):
+        later = Setup(in_new_session(kept.warehouse), last_build=True)
+        assert_matches_sql(catalogue.queries()[name](spark, empty_dir, later), name, messy_dir)
+
+
 def test_a_second_refresh_is_kept_out(spark, warehouse):
     with warehouse.exclusive(steps.JOB), pytest.raises(RunInProgress):
         steps.refresh(silver_of(spark, txn("a")), warehouse)
