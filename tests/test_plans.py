@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -65,6 +66,23 @@ def test_a_keyed_table_is_read_and_searched_without_shuffling_it(spark, warehous
         assert "Exchange" not in stored_side
 
 
+@pytest.mark.parametrize(("load_size", "searched"), [(10, True), (100_000, False)])
+def test_small_and_large_loads_merge_without_shuffling_the_table(
+    spark, warehouse, load_size, searched
+):
+    rows = spark.range(5, 1000).selectExpr("id AS k", "0L AS v")
+    table = KeyedTable(warehouse, "t", rows.schema, ["k"])
+    table.merge(rows)
+    with patch.object(table, "_write", wraps=table._write) as write:
+        table.merge(spark.range(load_size).selectExpr("id AS k", "1L AS v"))
+    text = plan(write.call_args.args[0])
+    assert ("LeftSemi" in text) == searched
+    # The load is the only source that is a range, and each use of it is shuffled once.
+    assert text.count("Exchange") == text.count("Range")
+    totals = table.read().selectExpr("count(*)", "sum(v)")
+    assert rows_of(totals) == [(max(1000, load_size), load_size)]
+
+
 def test_a_group_that_holds_all_rows_stays_spread_out(spark):
     rows = spark.range(80_000).selectExpr("id", "id DIV 100000 AS only_group")
     summarised = with_group_summary(rows, ["only_group"], "id", {"size": F.count("id")})
