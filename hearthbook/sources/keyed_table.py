@@ -131,7 +131,7 @@ class KeyedTable(Table):
     def _as_changes(
         self, rows: DataFrame, update: Mapping[str, Column], update_if: Column, unwanted: Column
     ) -> DataFrame:
-        # Searching first reads the rows twice, which pays only if the table is larger than they are.
+        # Searching first reads the rows twice, which pays only where the table is the larger.
         is_small = input_bytes(rows) < input_bytes(self.read())
         found = self.lookup(rows) if is_small else self.read()
         present = found.toDF(*(STORED + name for name in found.columns))

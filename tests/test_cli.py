@@ -57,3 +57,32 @@ def test_sql_sees_the_tables_of_an_earlier_session(tmp_path, data, capsys):
 def test_an_enforced_gate_sets_the_exit_status(data, caplog):
     assert main(["run", "manual_batch_refresh", *data, "--enforce-gate"]) == 1
     assert "E1_unclassified_ratio_le_20pct" in caplog.text
+
+
+def test_uploaded_files_reach_the_statement_jobs(spark, tmp_path, capsys):
+    folder = tmp_path / "csv" / "source_name=card_1" / "layout=card_c"
+    folder.mkdir(parents=True)
+    # A made-up statement.
+    (folder / "january.csv").write_text("header\ncorner shop,2026/1/5,300\n")
+    tables = ["--data", str(tmp_path / "tables")]
+    assert main(["upload", str(tmp_path / "csv"), *tables]) == 0
+    assert main(["run", "statement_csv_ingest", *tables]) == 0
+    assert "corner shop" in capsys.readouterr().out
+
+
+def test_a_publication_that_was_taken_back_is_unused(tmp_path, data, capsys):
+    place = ["--warehouse", f"{tmp_path}/books", "--database", "taken_back"]
+    main(["run", "gated_household_publish", *data, *place])
+    assert [main(["roll-back", *place]) for _ in range(2)] == [0, 1]
+    capsys.readouterr()
+    assert main(["unused", *place]) == 0
+    (unused,) = capsys.readouterr().out.splitlines()
+    assert "household_published" in unused
+
+
+def test_a_misspelled_policy_field_is_named(tmp_path, capsys):
+    policy = tmp_path / "policy.toml"
+    policy.write_text("window_begin = 2026-01-01")
+    with pytest.raises(SystemExit):
+        main(["run", "monthly_cashflow", "--data", str(tmp_path), "--policy", str(policy)])
+    assert "window_begin" in capsys.readouterr().err

@@ -1,6 +1,7 @@
 """Replacing the rules and limits."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -26,6 +27,12 @@ def test_a_toml_file_replaces_only_what_it_names():
     assert policy.inflow_rules == DEFAULT_POLICY.inflow_rules
 
 
+def test_the_readmes_example_is_a_valid_policy():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    example = readme.partition("```toml")[2].partition("```")[0]
+    assert Policy.from_toml(example) != DEFAULT_POLICY
+
+
 @pytest.mark.parametrize(
     "make",
     [
