@@ -1,4 +1,4 @@
-"""All ready-made queries by name, and the DuckDB SQL that states what they return."""
+"""The ready-made bookkeeping queries by name, and the DuckDB SQL that states what they return."""
 
 import inspect
 import re
@@ -12,6 +12,7 @@ from pkgutil import walk_packages
 from pyspark.sql import DataFrame
 
 _PACKAGE = Path(__file__).parent
+_AREAS = ("plans", "streaming")
 _USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 
 
@@ -19,7 +20,11 @@ _USES = re.compile(r"^-- uses:(.*)", re.MULTILINE)
 def queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every ``queries`` module."""
     found = {}
-    modules = (info.name for info in walk_packages([str(_PACKAGE)], prefix=f"{__package__}."))
+    modules = (
+        info.name
+        for area in _AREAS
+        for info in walk_packages([str(_PACKAGE / area)], prefix=f"{__package__}.{area}.")
+    )
     for module in (import_module(name) for name in modules if name.endswith(".queries")):
         for name, member in vars(module).items():
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
@@ -31,7 +36,8 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 @cache
 def sql_files() -> dict[str, str]:
     """The text of every ``.sql`` file, by the name of what it computes."""
-    return {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE.rglob("*.sql")}
+    paths = (path for area in _AREAS for path in (_PACKAGE / area).rglob("*.sql"))
+    return {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
 
 def sql(name: str) -> str:

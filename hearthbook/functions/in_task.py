@@ -34,12 +34,13 @@ def contract_edges(
     """
     for edges in _chunks(batches, max_edges):
         codes, names = pd.factorize(np.concatenate([edges["node"], edges["neighbour"]]))
-        by_priority = np.argsort(pd.util.hash_array(names, hash_key=f"{seed:016d}"), kind="stable")
+        priority = pd.util.hash_array(pd.util.hash_array(names) + np.uint64(seed))
+        by_priority = np.argsort(priority, kind="stable")
         names = names[by_priority]
         nodes, neighbours = np.split(np.argsort(by_priority)[codes], 2)
         away = np.ones(len(names), dtype=bool)
         away[nodes] = False
-        roots = _lowest_connected(len(names), nodes, neighbours)
+        roots = lowest_connected(len(names), nodes, neighbours)
         yield pd.DataFrame({"node": names, "root": names[roots], "away": away})
 
 
@@ -56,7 +57,7 @@ def _chunks(batches: Iterator[pd.DataFrame], max_rows: int) -> Iterator[pd.DataF
         yield pd.concat(held)
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Union-find on whole arrays: hook each root under a lower one, flatten, and repeat."""
     roots = np.arange(size)
     while len(left):

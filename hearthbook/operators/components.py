@@ -35,7 +35,7 @@ def edges_between_sharers(
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """For each text that occurs as ``node`` or ``neighbour``, a label of its ``component``.
+    """For each value that occurs as ``node`` or ``neighbour``, a label of its ``component``.
 
     Labels are arbitrary members. The method is randomised contraction (Bögeholz, Brand and Todor,
     2020): each task merges the nodes that its share of the edges connects, and the next level works
@@ -73,9 +73,10 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
     """Rebalancing keeps a node's edges together, but splits them if they are too many."""
     contract = partial(in_task.contract_edges, seed=level, max_edges=edges_per_chunk)
+    kind = edges.schema["node"].dataType.simpleString()
     return (
         edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
         .hint("rebalance", "node")
         .sortWithinPartitions("node")
-        .mapInPandas(contract, "node string, root string, away boolean")
+        .mapInPandas(contract, f"node {kind}, root {kind}, away boolean")
     )

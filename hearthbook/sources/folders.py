@@ -1,6 +1,6 @@
 """Folders on any file system that Spark can reach, and scratch space in the shared one."""
 
-import tempfile
+import os
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Names the scratch folder of a session that runs on one machine and lacks the setting above.
+LOCAL_SCRATCH_VARIABLE = "HEARTHBOOK_LOCAL_SCRATCH"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -55,10 +58,7 @@ class Folder:
 def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A folder that nothing else uses, inside the one that ``spark.checkpoint.dir`` names."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        spark.sparkContext.setCheckpointDir(_own_shared_folder(spark))
-        shared = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, shared).child(f"hearthbook_{purpose}_{uuid4().hex}")
+    return Folder(spark, shared or _stand_in(spark)).child(f"hearthbook_{purpose}_{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -72,11 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _own_shared_folder(spark: SparkSession) -> str:
-    """A machine's own disk will do only where all of Spark runs on that machine."""
-    if spark.sparkContext.master.startswith("local"):
-        return tempfile.mkdtemp(prefix="hearthbook-")
+def _stand_in(spark: SparkSession) -> str:
+    """The session's catalog folder serves instead, provided that all executors can reach it."""
     catalog_folder = spark.conf.get("spark.sql.warehouse.dir")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return os.environ.get(LOCAL_SCRATCH_VARIABLE, f"{catalog_folder}/hearthbook-scratch")
     if catalog_folder.startswith(("file:", "/")):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return f"{catalog_folder}/hearthbook-scratch"
