@@ -34,12 +34,11 @@ _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string
 class Thresholds:
     """A term is sanitised from ``max_disclosure`` of an entity's information on.
 
-    It must lie within ``reach`` characters of the entity in ``min_texts`` different texts, since
-    once is no evidence. Its generalisation keeps ``stem_length`` characters.
+    A term occurs with an entity where it lies within ``reach`` characters of it. Its generalisation
+    keeps ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
     reach: int = 120
     stem_length: int = 3
 
@@ -219,7 +218,6 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, limits: Thresholds)
         mentions.select("key", "copies", "entity", forms),
         texts.select(_terms("text").alias("terms")).select(forms),
         texts.count(),
-        limits.min_texts,
     ).where(F.col("disclosure") >= limits.max_disclosure)
     disclosing = materialize(disclosing.select("entity", "form"))
     stem_discloses = disclosing.selectExpr("entity", "form AS stem", "'removed' AS kind")
@@ -237,7 +235,7 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, limits: Thresholds)
 
 
 def _disclosures(
-    mentioned: DataFrame, nearby: DataFrame, everywhere: DataFrame, documents: int, min_texts: int
+    mentioned: DataFrame, nearby: DataFrame, everywhere: DataFrame, documents: int
 ) -> DataFrame:
     """For each entity and form near it, their mutual information over the entity's information.
 
@@ -245,10 +243,7 @@ def _disclosures(
     counted across tasks; a Bloom filter holds back the rest of the vocabulary.
     """
     together = materialize(
-        nearby.distinct()
-        .groupBy("entity", "form")
-        .agg(F.sum("copies").alias("together"), F.count_distinct("key.content").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        nearby.distinct().groupBy("entity", "form").agg(F.sum("copies").alias("together"))
     )
     _, relevant = bloom.split(everywhere, "form", bloom.of_values(together, "form"))
     with_form = materialize(relevant.groupBy("form").agg(F.count("*").alias("with_form")))
