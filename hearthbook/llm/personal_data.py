@@ -113,12 +113,9 @@ def sanitise(
         return F.signum(gap.otherwise(other.end - one.end)).cast("int")
 
     spans = F.coalesce("spans", F.array().cast(_SPANS))
-    names = [name for name in docs.columns if name.lower() not in ("spans", "sanitised")]
-    return judged.select(
-        *(F.col("row")[name].alias(name) for name in names),
-        spans.alias("spans"),
-        rewritten(F.col("row")[text], F.array_sort(spans, earlier)).alias("sanitised"),
-    )
+    sanitised = rewritten(F.col("row")[text], F.array_sort(spans, earlier))
+    extended = F.col("row").withField("spans", spans).withField("sanitised", sanitised)
+    return judged.select(extended.alias("row")).select("row.*")
 
 
 def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
