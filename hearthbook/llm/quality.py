@@ -10,10 +10,12 @@ a score. Long texts are read whole. Equal texts score alike, whatever else their
 empty table stays empty. A model that had no labelled row to learn from scores 0.5.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ _BUCKET_BITS = 17
 _DIMENSIONS = 8
 _NGRAM_LENGTHS = (2, 4)
 
+# What a feature of each family counts in the average. A text has about six times as many n-grams as
+# words or pairs, which would otherwise drown.
+_WEIGHTS = np.array([1.0, 6.0, 6.0, 1.0, 1.0])
+
 
 @dataclass(frozen=True)
 class Training:
@@ -38,7 +44,7 @@ class Training:
     epochs: int = 3
     workers: int = 4
     min_steps: int = 1000
-    learning_rate: float = 5.0
+    learning_rate: float = 2.0
     seed: int = 0
 
 
@@ -58,8 +64,8 @@ class Classifier:
         leaning = self.embeddings @ (self.output[1] - self.output[0])
         margins = []
         for families in map(_features, chunks(texts)):
-            sums = sum(Ragged(leaning.take(values), counts).sums() for values, counts in families)
-            margins.append(sums / sum(family.counts for family in families))
+            sums = [Ragged(leaning.take(buckets), counts).sums() for buckets, counts in families]
+            margins.append(_WEIGHTS @ sums / (_WEIGHTS @ [family.counts for family in families]))
         return 0.5 + 0.5 * np.tanh(np.concatenate(margins) / 2)
 
     def step(self, buckets: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
@@ -155,11 +161,12 @@ def _trainer(start: Shared, training: Training, epoch: int):
     return train
 
 
-def _bags(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+def _bags(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its features that each one holds."""
-    per_text = map(np.concatenate, zip(*(family.split() for family in _features(texts))))
-    counted = (np.unique(buckets.astype(np.int32), return_counts=True) for buckets in per_text)
-    return [(buckets, (counts / counts.sum()).astype(np.float32)) for buckets, counts in counted]
+    for families in zip(*(family.split() for family in _features(texts))):
+        places, buckets = pd.factorize(np.concatenate(families, dtype=np.int32))
+        weights = np.bincount(places, np.repeat(_WEIGHTS, list(map(len, families))))
+        yield buckets, (weights / weights.sum()).astype(np.float32)
 
 
 def _features(texts: list[bytes]) -> list[Ragged]:
