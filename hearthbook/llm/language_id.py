@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import look_up
-from hearthbook.llm.support.ngrams import Ragged, byte_ngrams, chunks, slots
+from hearthbook.llm.support.ngrams import BITS_OF_BYTE, Ragged, byte_ngrams, chunks, slots
 from hearthbook.llm.support.sampling import is_drawn
 from hearthbook.llm.support.sharing import Shared
 from hearthbook.operators.groups import top_per_group
@@ -58,15 +58,14 @@ class LanguageFilters:
 
     def known_shares(self, texts: list[bytes]) -> np.ndarray:
         """For each text and language, the estimated share of n-grams that the language has."""
-        bits_of_byte = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little")
         hits, totals = np.zeros((len(texts), len(self.masks), 8)), np.zeros((len(texts), 1))
         for grams in _ngrams(texts):
             probes = [slots(grams.values, _SLOT_BITS, variant) for variant in range(_HASHES)]
             totals[:, 0] += grams.counts
             for group, masks in enumerate(self.masks):
                 found = np.bitwise_and.reduce([masks.take(probe) for probe in probes])
-                for number, of_text in enumerate(Ragged(found, grams.counts).split()):
-                    hits[number, group] += np.bincount(of_text, minlength=256) @ bits_of_byte
+                tallies = [np.bincount(own, minlength=256) for own in Ragged(found, grams.counts).split()]
+                hits[:, group] += tallies @ BITS_OF_BYTE.astype(float)
         shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)
         return np.clip((shares - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
 

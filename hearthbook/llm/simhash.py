@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from hearthbook.functions.in_task import lowest_connected
 from hearthbook.llm.support import bloom
-from hearthbook.llm.support.ngrams import Ragged, chunks
+from hearthbook.llm.support.ngrams import BITS_OF_BYTE, Ragged, chunks
 from hearthbook.llm.support.text import document_key
 from hearthbook.llm.support.tiles import in_tiles, with_classes
 from hearthbook.operators.groups import first_per_group
@@ -156,11 +156,12 @@ def _masks(blocks: int, max_distance: int) -> list[int]:
 def _fingerprints(texts: list[bytes], shingle_words: int) -> np.ndarray:
     per_text = [_shingle_hashes(text, shingle_words) for text in texts]
     hashes = Ragged(np.concatenate(per_text), np.array([len(found) for found in per_text]))
-    fingerprints = np.zeros(len(texts), np.uint64)
-    for bit in np.arange(64, dtype=np.uint64):
-        votes = Ragged((hashes.values >> bit).astype(np.uint8) & 1, hashes.counts).sums()
-        fingerprints |= (2 * votes > hashes.counts).astype(np.uint64) << bit
-    return fingerprints.view(np.int64)
+    # Bits are counted eight at a time, from how often each text has each value in a byte.
+    cells = hashes.owners() * 256 + hashes.values.view(np.uint8).reshape(-1, 8).T
+    tallies = np.array([np.bincount(of_byte, minlength=256 * len(texts)) for of_byte in cells])
+    votes = np.hstack(tallies.reshape(8, -1, 256) @ BITS_OF_BYTE.astype(float))
+    is_set = 2 * votes > hashes.counts[:, None]
+    return np.packbits(is_set, bitorder="little").view(np.int64)
 
 
 def _shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:

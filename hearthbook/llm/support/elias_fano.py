@@ -7,12 +7,12 @@ All operations take whole arrays of requests.
 
 import numpy as np
 
+from hearthbook.llm.support.ngrams import BITS_OF_BYTE
+
 _ONE = np.uint64(1)
 
 # For each byte, the places of its set bits from the lowest up.
-_SET_BITS = np.argsort(
-    1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], 1, bitorder="little"), kind="stable"
-).astype(np.uint8)
+_SET_BITS = np.argsort(1 - BITS_OF_BYTE, kind="stable").astype(np.uint8)
 
 
 def encode(values: np.ndarray) -> np.ndarray:

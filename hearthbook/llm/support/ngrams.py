@@ -11,6 +11,9 @@ from xxhash import xxh3_64_intdigest
 # 2**64 divided by the golden ratio. Multiplying by it mixes every bit into the top ones.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# For each byte, its eight bits from the lowest up.
+BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+
 
 class Ragged(NamedTuple):
     """The values of several texts, one text after the other, and how many each text has."""
