@@ -11,6 +11,11 @@ from xxhash import xxh3_64_intdigest
 # 2**64 divided by the golden ratio. Multiplying by it mixes every bit into the top ones.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# The few words with more bytes than this are hashed one by one.
+_SHORT_WORD = 24
+
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 # For each byte, its eight bits from the lowest up.
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
@@ -51,9 +56,20 @@ def chunks(texts: pa.Array, chunk_bytes: int = 2**18) -> Iterator[list[bytes]]:
 
 
 def word_hashes(texts: Sequence[bytes]) -> Ragged:
-    """A 64-bit hash of every word."""
-    per_text = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-    return Ragged(np.concatenate(per_text), np.array([len(words) for words in per_text]))
+    """A 64-bit hash of every word. All words are hashed together, eight bytes at a time."""
+    padded, windows, sizes = _laid_out(texts)
+    codes = np.frombuffer(padded, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+    hashes, unfinished = lengths.view(np.uint64) * _GOLDEN, slice(None)
+    for offset in range(0, _SHORT_WORD, 8):
+        own_bytes = _LOW_BYTES.take(lengths[unfinished] - offset, mode="clip")
+        part = windows[starts[unfinished] + offset] & own_bytes
+        hashes[unfinished] = _scrambled(hashes[unfinished] ^ part)
+        unfinished = np.flatnonzero(lengths > offset + 8)
+    hashes[unfinished] = [xxh3_64_intdigest(padded[starts[at] : ends[at]]) for at in unfinished]
+    return Ragged(hashes, np.diff(np.searchsorted(starts, np.cumsum(sizes)), prepend=0))
 
 
 def byte_ngrams(texts: Sequence[bytes], length: int) -> Ragged:
@@ -61,10 +77,8 @@ def byte_ngrams(texts: Sequence[bytes], length: int) -> Ragged:
 
     The length is part of the number, so n-grams of different lengths never coincide.
     """
-    padded = b"".join(b" %b " % text for text in texts) + bytes(8)
-    sizes = np.array([len(text) + 2 for text in texts])
+    _, windows, sizes = _laid_out(texts)
     counts = np.maximum(sizes - length + 1, 0)
-    windows = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
     starts = np.cumsum(sizes) - sizes
     grams = np.concatenate([windows[at : at + count] for at, count in zip(starts, counts)])
     grams &= np.uint64(256**length - 1)
@@ -78,3 +92,18 @@ def slots(values: np.ndarray, bits: int, variant: int = 0) -> np.ndarray:
     mixed = values * multiplier
     mixed >>= np.uint64(64 - bits)
     return mixed.view(np.int64)
+
+
+def _laid_out(texts: Sequence[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The texts in a row, each between spaces; the eight bytes from each place on; their sizes."""
+    padded = b" %b%b" % (b"  ".join(texts), b" " * 9)
+    windows = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    return padded, windows, np.array([len(text) + 2 for text in texts])
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mapping, in place, in which every bit depends on all the others."""
+    for _ in range(2):
+        values ^= values >> np.uint64(32)
+        values *= _GOLDEN
+    return values
