@@ -7,21 +7,20 @@ which is also the context of the first word. With N training tokens, V of them d
     P(w | v) = max(c(v w) - D, 0) / c(v)  +  D * successors(v) / c(v) * P(w)
 
 Nothing is pruned, so the model grows with the corpus, and no machine ever holds it whole. It is cut
-into shards by context, each a file in the shared folder. Scoring sends every bigram to the task that
-has its shard mapped, and adds up the shards' answers per document. A frequent context is sliced over
-several shards by its second word.
+into shards by context, each a file in the shared folder. Scoring sends every bigram to the task
+that has its shard mapped, and adds up the shards' answers per document. A frequent context is
+sliced over several shards by its second word.
 
 A null text is empty, and so has just the end token. Long texts are read whole. Repeated rows all
-count in training. In scoring, the rows that share an id, or have none, are added up as one document.
-An empty table gives an empty result, and a model fitted on one gives every text probability 1. Other
-columns do not matter, whatever their names.
+count in training. In scoring, the rows that share an id, or have none, are added up as one
+document. An empty table gives an empty result, and a model fitted on one gives every text
+probability 1. Other columns do not matter, whatever their names.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log10
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from hearthbook.llm.support import packets
 from hearthbook.llm.support.ngram_trie import STEPS_PER_DECADE, Trie, cost_of
 from hearthbook.llm.support.ngrams import Ragged, chunks, slots, word_hashes
-from hearthbook.llm.support.packets import Columns
+from hearthbook.llm.support.packets import Columns, Route
 from hearthbook.llm.support.sharing import Shared
 from hearthbook.sizes import partitions_for
 from hearthbook.sources.folders import materialize, new_scratch_folder
@@ -43,12 +42,14 @@ DISCOUNT = 0.87
 TOKENS_PER_SHARD = 2**21
 
 _CHUNK_BYTES = 6 * 2**20
+_LOOK_UPS_AT_A_TIME = 2**14
 
 # Hashes have this bit set and none above, so they never coincide with the rank of a frequent word.
 _HASHED = 2**62
 _END = _HASHED
 
-# A word is frequent above one in this many tokens, so there are never more frequent words than this.
+# A word is frequent above one in this many tokens, so there are never more frequent words than
+# this.
 _MOST_FREQUENT = 2**22
 
 # Logarithms are added up as whole multiples of one in this, so that their order does not matter.
@@ -56,6 +57,10 @@ _FIXED_POINT = 2**32
 
 _NO_ID = -(2**63)
 
+# Where the documents' ids stand among the columns of a question, and the columns of an answer.
+_IDS = 2
+_SUMS = ["id", "tokens", "unknown", "log_counts", "cost"]
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -89,17 +94,24 @@ class Lexicon:
         shares = self.known_counts(codes) * (4 * self.shards / max(self.tokens, 1))
         return np.ceil(shares).clip(1, self.shards).astype(np.int64)
 
-    def shard_of(self, codes: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """The shard of each word, in the bigram that it forms with its partner."""
-        return (slots(codes.view(np.uint64), 32) + partners % self.slices(codes)) % self.shards
+    def route(self, coded: int | None = None) -> Route:
+        """The way to the shards."""
+        return Route(self.shards, coded)
+
+    def dealt(self, rows: Columns, coded: int | None = None) -> pa.RecordBatch:
+        """Rows that start with a word and its partner in a bigram, packed for that word's shard."""
+        codes, partners = rows[:2]
+        shards = (slots(codes.view(np.uint64), 32) + partners % self.slices(codes)) % self.shards
+        return self.route(coded).dealt(shards, rows)
 
 
 @dataclass(frozen=True)
 class Model:
-    """The lexicon, and the file of each shard that has any bigram."""
+    """The lexicon, the folder of the tries, and for each shard whether it has any bigram."""
 
     lexicon: Lexicon
-    files: dict[int, str]
+    folder: str
+    is_filled: np.ndarray
 
 
 def fit(
@@ -111,7 +123,7 @@ def fit(
     """Count every word and bigram of all texts, and write the tries into the shared folder.
 
     Bigrams are gathered twice: by their second word, whose count they pick up, and then by their
-    context. Each attempt at a shard writes a new file, and only those of successful tasks are used.
+    context. Every attempt at a shard gives the same file, so tasks can be run again.
     """
     spark, texts = docs.sparkSession, docs.select(F.col(text).alias("text"))
     lexicon = _lexicon(texts, tokens_per_shard)
@@ -119,23 +131,27 @@ def fit(
     folder = new_scratch_folder(spark, "language_model").qualified().path
 
     by_second = texts.mapInArrow(partial(_count_bigrams, shared), packets.SCHEMA)
-    by_context = packets.per_shard(by_second, partial(_turn_to_contexts, shared))
+    by_context = lexicon.route().gather(by_second, partial(_turn_to_contexts, shared))
     build = partial(_build_shard, shared, discount, folder)
-    return Model(lexicon, dict(packets.per_shard(by_context, build, "shard long, file string").collect()))
+    built = lexicon.route().gather(by_context, build, "shard long").toArrow()
+    return Model(lexicon, folder, np.isin(np.arange(lexicon.shards), built["shard"]))
 
 
 def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each integer id: ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
 
-    A token is known if training saw it. The scores are log10 probabilities of the text, by the exact
-    unigram counts and by the quantised bigram model.
+    A token is known if training saw it. The scores are log10 probabilities of the text, by the
+    exact unigram counts and by the quantised bigram model.
     """
     shared = Shared(docs.sparkSession, model)
     ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))
     texts = docs.select(ids.alias("id"), F.col(text).alias("text"))
     questions = texts.mapInArrow(partial(_ask, shared), packets.SCHEMA)
-    answers = packets.per_shard(questions, partial(_answer, shared, partitions_for(docs)), whole=False)
-    sums = packets.per_shard(answers, _add_up, ", ".join(f"{name} long" for name in _SUMS))
+    by_id = Route(partitions_for(docs))
+    answers = model.lexicon.route(_IDS).gather(
+        questions, partial(_answer, shared, by_id), whole=False
+    )
+    sums = by_id.gather(answers, _add_up, ", ".join(f"{name} long" for name in _SUMS))
 
     tokens = F.col("tokens")
     normaliser = log10(model.lexicon.tokens + model.lexicon.distinct + 1)
@@ -162,7 +178,7 @@ def _lexicon(texts: DataFrame, tokens_per_shard: int) -> Lexicon:
 
 
 def _tokens(texts: list[bytes]) -> Ragged:
-    """The hashes of each text's tokens. The end token comes first, so each is the next's context."""
+    """The hashes of each text's tokens, the end token first, so each is the next's context."""
     words = word_hashes([text.lower() for text in texts])
     hashes = (words.values >> np.uint64(2)).view(np.int64) | _HASHED
     return Ragged(np.insert(hashes, words.starts(), _END), words.counts + 1)
@@ -182,7 +198,7 @@ def _count_bigrams(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterato
         for texts in chunks(batch["text"], _CHUNK_BYTES):
             contexts = lexicon.codes(_tokens(texts).values)
             rows = packets.summed([np.roll(contexts, -1), contexts, np.ones_like(contexts)], keys=2)
-            yield packets.dealt(lexicon.shard_of(*rows[:2]), rows)
+            yield lexicon.dealt(rows)
 
 
 def _turn_to_contexts(shared: Shared, _: int, received: Iterator[Columns]) -> list[pa.RecordBatch]:
@@ -201,7 +217,7 @@ def _turn_to_contexts(shared: Shared, _: int, received: Iterator[Columns]) -> li
     each_slice = -1 - np.arange(slices.sum())
     notes = np.repeat(sliced, slices), each_slice, np.repeat(successors, slices), 0 * each_slice
     rows = packets.merged([[contexts, seconds, counts, rare_counts], notes], keys=2)
-    return [packets.dealt(lexicon.shard_of(*rows[:2]), rows)]
+    return [lexicon.dealt(rows)]
 
 
 def _build_shard(
@@ -224,19 +240,17 @@ def _build_shard(
     alone = lexicon.probabilities(word_counts)
     backoffs = np.where(successors > 0, discount * successors / word_counts, 1)
     conditional = (counts - discount) / word_counts[first] + backoffs[first] * alone[second]
-    file = f"{folder}/shard-{shard}-{uuid4().hex}.arrow"
-    Trie.build(words, word_counts, alone, backoffs, (first, second, conditional)).save(file)
-    return [pa.record_batch({"shard": [shard], "file": [file]})]
+    trie = Trie.build(words, word_counts, alone, backoffs, (first, second, conditional))
+    trie.save(_file_of(folder, shard))
+    return [pa.record_batch({"shard": [shard]})]
 
 
-def _ask(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (context, second word, document, times), and the ids that the documents stand for."""
+def _file_of(folder: str, shard: int) -> str:
+    return f"{folder}/shard-{shard}.arrow"
 
-    def with_own_numbers(rows: Columns) -> Columns:
-        contexts, seconds, ids, times = rows
-        numbers, distinct_ids = pd.factorize(ids, sort=True)
-        return [contexts, seconds, numbers, times, distinct_ids]
 
+def _ask(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (context, second word, id, times), to the context's shard."""
     lexicon = shared.value.lexicon
     for batch in batches:
         ids = batch["id"].to_numpy()
@@ -245,23 +259,21 @@ def _ask(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             contexts, owners = lexicon.codes(tokens.values), ids[tokens.owners()]
             rows = [contexts, np.roll(contexts, -1), owners, np.ones_like(owners)]
             rows = packets.summed(rows, keys=3)
-            yield packets.dealt(lexicon.shard_of(*rows[:2]), rows, with_own_numbers)
+            yield lexicon.dealt(rows, _IDS)
             ids = ids[len(texts) :]
 
 
-_SUMS = ["id", "tokens", "unknown", "log_counts", "cost"]
-
-
 def _answer(
-    shared: Shared, groups: int, shard: int, received: Iterator[Columns]
+    shared: Shared, by_id: Route, shard: int, received: Iterator[Columns]
 ) -> list[pa.RecordBatch]:
     """Rows of ``_SUMS`` over the bigrams that this shard was asked about, dealt by id."""
     model = shared.value
-    trie = Trie.open(model.files[shard]) if shard in model.files else None
+    trie = Trie.open(_file_of(model.folder, shard)) if model.is_filled[shard] else None
     unknown_cost = int(cost_of(model.lexicon.probabilities(0)))
 
     def sums(question: Columns) -> Columns:
-        contexts, seconds, numbers, times, ids = question
+        contexts, seconds, owners, times = question
+        numbers, ids = pd.factorize(owners)
         counts, costs = _look_up(trie, contexts, seconds) if trie else (0 * times, 0 * times)
         log_counts = np.rint(np.log10(counts + 1) * _FIXED_POINT).astype(np.int64)
         totals = np.zeros((4, len(ids)), np.int64)
@@ -270,11 +282,11 @@ def _answer(
             np.add.at(total, numbers, measure * times)
         return [ids, *totals]
 
-    rows = packets.merged(map(sums, received), keys=1)
-    return [packets.dealt(slots(rows[0].view(np.uint64), 32) % groups, rows)]
+    rows = packets.merged(map(sums, packets.joined(received, _LOOK_UPS_AT_A_TIME)), keys=1)
+    return [by_id.dealt(slots(rows[0].view(np.uint64), 32) % by_id.shards, rows)]
 
 
-def _look_up(trie: Trie, contexts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(trie: Trie, contexts: np.ndarray, seconds: np.ndarray) -> Columns:
     """For bigrams sorted by context: the context's count, and what the bigram adds to the cost.
 
     Every token is a context once, and is charged its unigram cost there. So a bigram adds only the
@@ -289,7 +301,8 @@ def _look_up(trie: Trie, contexts: np.ndarray, seconds: np.ndarray) -> tuple[np.
     bigram = trie.find_bigrams(found, repeats, second)
     seen = bigram >= 0
     difference = np.repeat(trie.backoff_costs[found], repeats).astype(np.int64)
-    difference[seen] = trie.bigram_costs[bigram[seen]].astype(np.int64) - trie.word_costs[second[seen]]
+    difference[seen] = trie.bigram_costs[bigram[seen]]
+    difference[seen] -= trie.word_costs[second[seen]]
 
     counts, costs = np.zeros((2, len(contexts)), np.int64)
     counts[is_known] = np.repeat(trie.count(found), repeats)

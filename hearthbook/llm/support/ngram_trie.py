@@ -1,7 +1,8 @@
-"""One shard of a bigram model: a two-level Elias-Fano trie (Pibiri and Venturini, 2017) in a file."""
+"""One shard of a bigram model: a two-level Elias-Fano trie (Pibiri and Venturini, 2017)."""
 
 import re
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +68,17 @@ class Trie:
         return Trie(*(level.values.to_numpy() for level in levels.columns))
 
     def save(self, location: str) -> None:
-        """Write the levels, uncompressed and aligned, as one Arrow file."""
+        """Write the levels, uncompressed and aligned, as an Arrow file that appears all at once."""
         file_system, path = _locate(location)
         file_system.create_dir(path.rpartition("/")[0])
         levels = pa.record_batch({name: [level] for name, level in vars(self).items()})
-        with file_system.open_output_stream(path) as out, pa.ipc.new_file(out, levels.schema) as file:
+        unfinished = f"{path}.{uuid4().hex}"
+        with (
+            file_system.open_output_stream(unfinished) as stream,
+            pa.ipc.new_file(stream, levels.schema) as file,
+        ):
             file.write_batch(levels)
+        file_system.move(unfinished, path)
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """The positions of the words in the first level, -1 for those that it lacks."""
@@ -84,8 +90,13 @@ class Trie:
         sums = EliasFano(self.counts)
         return sums[positions + 1] - sums[positions]
 
-    def find_bigrams(self, contexts: np.ndarray, repeats: np.ndarray, seconds: np.ndarray):
-        """Positions in the second level, or -1. Each context goes with ``repeats`` of the seconds."""
+    def find_bigrams(
+        self, contexts: np.ndarray, repeats: np.ndarray, seconds: np.ndarray
+    ) -> np.ndarray:
+        """Positions in the second level, or -1, by a successor search from each context's base.
+
+        Words are given by their position, and each context goes with ``repeats`` of the seconds.
+        """
         pointers, successors = EliasFano(self.pointers), EliasFano(self.successors)
         base = np.repeat(successors[pointers[contexts]], repeats)
         end = np.repeat(pointers[contexts + 1], repeats)

@@ -1,11 +1,13 @@
-"""Shuffling very many short rows of whole numbers, as one compressed packet per task and shard.
+"""Shuffling very many short rows of whole numbers, as compressed packets.
 
 Spark spends some twenty bytes on a shuffled row of three numbers. Sorted and packed by column, the
 same row takes four. Inside tasks, rows are a list of columns.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
+from math import isqrt
 from operator import itemgetter
 
 import numpy as np
@@ -17,11 +19,55 @@ from pyspark.sql import DataFrame
 SCHEMA = "shard long, packet binary"
 
 Columns = Sequence[np.ndarray]
+Work = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
-# Rows that may wait before they are added to the sums so far.
+# With more shards than this, a task's packets would be too small to be worth packing.
+FAN_OUT = 4096
+
+# Rows that may wait in a task before they are sent on, or added to the sums so far.
 _MOST_WAITING = 2**21
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to ``shards`` shards. Beyond ``FAN_OUT``, neighbouring ones share a relay.
+
+    The column number ``coded`` travels as places in a dictionary, which suits few but long values.
+    """
+
+    shards: int
+    coded: int | None = None
+
+    def dealt(self, shards: np.ndarray, columns: Columns) -> pa.RecordBatch:
+        """In a task: the packets that take each row to its shard."""
+        if self._span == 1:
+            return self._packed(shards, columns)
+        return self._packed(shards // self._span, [*columns, shards % self._span])
+
+    def gather(
+        self, packets: DataFrame, work: Work, schema: str = SCHEMA, whole: bool = True
+    ) -> DataFrame:
+        """Stream each shard's rows through ``work``. Unless ``whole``, busy ones go in parts."""
+        if self._span > 1:
+            packets = _per_shard(packets, self._relay, SCHEMA, whole=False)
+        return _per_shard(packets, work, schema, whole)
+
+    @property
+    def _span(self) -> int:
+        return 1 if self.shards <= FAN_OUT else isqrt(self.shards)
+
+    def _relay(self, relay: int, received: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        for *columns, places in joined(received, _MOST_WAITING):
+            yield self._packed(relay * self._span + places, columns)
+
+    def _packed(self, shards: np.ndarray, columns: Columns) -> pa.RecordBatch:
+        order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+        starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
+        parts = np.split(order, starts[1:])
+        packets = [pack([column[part] for column in columns], self.coded) for part in parts]
+        return pa.record_batch({"shard": shards[order[starts]], "packet": packets})
+
+
 def summed(columns: Columns, keys: int) -> Columns:
     """One sorted row for each value of the first ``keys`` columns, with the sums of the others."""
     codes, distinct = zip(*(pd.factorize(column, sort=True) for column in columns[:keys]))
@@ -38,33 +84,48 @@ def merged(packets: Iterable[Columns], keys: int) -> Columns:
     held, waiting = [], 0
     for packet in packets:
         if waiting > max(_MOST_WAITING, len(held[0][0]) if held else 0):
-            held, waiting = [summed(_joined(held), keys)], 0
+            held, waiting = [summed(_emptied(held), keys)], 0
         held.append(packet)
         waiting += len(packet[0])
-    return summed(_joined(held), keys)
+    return summed(_emptied(held), keys)
 
 
-def dealt(
-    shards: np.ndarray, columns: Columns, prepare: Callable[[Columns], Columns] = list
-) -> pa.RecordBatch:
-    """A packet for each shard that has rows, in their order. ``prepare`` may recode its columns."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    parts = np.split(order, starts[1:])
-    packets = [pack(prepare([column[part] for column in columns])) for part in parts]
-    return pa.record_batch({"shard": shards[order[starts]], "packet": packets})
+def joined(packets: Iterable[Columns], rows: int) -> Iterator[Columns]:
+    """The same rows in the same order, about ``rows`` or more at a time."""
+    held, waiting = [], 0
+    for packet in packets:
+        if waiting >= rows:
+            yield _emptied(held)
+            waiting = 0
+        held.append(packet)
+        waiting += len(packet[0])
+    yield _emptied(held)
 
 
-def per_shard(
-    packets: DataFrame,
-    work: Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]],
-    schema: str = SCHEMA,
-    whole: bool = True,
-) -> DataFrame:
-    """Stream each shard's packets through ``work``. Unless ``whole``, busy shards go in parts."""
+def pack(columns: Columns, coded: int | None = None) -> bytes:
+    """The first column as differences, and the bytes of all values sorted by their rank."""
+    stored, dictionary = [np.diff(columns[0], prepend=0), *columns[1:]], columns[0][:0]
+    if coded is not None:
+        stored[coded], dictionary = pd.factorize(stored[coded], sort=True)
+    header = [len(columns), len(columns[0]), coded or 0]
+    values = np.concatenate([header, *stored, dictionary], dtype=np.int64)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.copy(), 1)
 
+
+def unpack(packet: bytes) -> Columns:
+    """The columns that ``pack`` was given."""
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
+    (width, length, coded), values = np.split(np.stack(planes, axis=1).view(np.int64).ravel(), [3])
+    columns, dictionary = values[: width * length].reshape(width, length), values[width * length :]
+    if len(dictionary):
+        columns[coded] = dictionary[columns[coded]]
+    np.cumsum(columns[0], out=columns[0])
+    return list(columns)
+
+
+def _per_shard(packets: DataFrame, work: Work, schema: str, whole: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["packet"]))
+        rows = (row for part in batches for row in zip(part["shard"].to_pylist(), part["packet"]))
         for shard, own in groupby(rows, itemgetter(0)):
             yield from work(shard, (unpack(packet.as_buffer()) for _, packet in own))
 
@@ -72,24 +133,8 @@ def per_shard(
     return gathered.sortWithinPartitions("shard").mapInArrow(run, schema)
 
 
-def pack(columns: Columns) -> bytes:
-    """Columns of any lengths: the first as differences, and all sorted by the rank of their bytes."""
-    lengths = [len(columns), *map(len, columns)]
-    values = np.concatenate([lengths, np.diff(columns[0], prepend=0), *columns[1:]], dtype=np.int64)
-    return zstandard.compress(values.view(np.uint8).reshape(-1, 8).T.copy(), 1)
-
-
-def unpack(packet: bytes) -> Columns:
-    """The columns that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
-    values = np.stack(planes, axis=1).view(np.int64).ravel()
-    lengths, values = np.split(values[1:], values[:1])
-    first, *others = np.split(values, np.cumsum(lengths)[:-1])
-    return [np.cumsum(first, out=first), *others]
-
-
-def _joined(packets: list[Columns]) -> Columns:
-    """Empties the list, so that the packets' memory is free for what follows."""
+def _emptied(packets: list[Columns]) -> Columns:
+    """All their rows. The list is cleared, so that the packets' memory is free for what follows."""
     columns = [np.concatenate(parts) for parts in zip(*packets)]
     packets.clear()
     return columns

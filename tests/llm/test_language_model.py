@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, words_of
 PHRASE = "the kettle sings when the water boils"
 TRAINING = [(number, f"{prose(number).replace(' ', ' The ')} {PHRASE}") for number in range(300)]
 TRAINING += ODD_ROWS
-HELD_OUT = [(500, PHRASE), (501, " ".join(PHRASE.split()[::-1])), (502, f"new {prose(502)} the new")]
+BACKWARDS = " ".join(PHRASE.split()[::-1])
+HELD_OUT = [(500, PHRASE), (501, BACKWARDS), (502, f"new {prose(502)} the new")]
 
 
 def tokens(text: str | None) -> list[str]:
@@ -59,9 +60,17 @@ def test_scores_equal_brute_force_with_a_hot_word_sliced_over_all_shards(spark,
     assert expected[500][3] > expected[500][2] + 5 and expected[501][3] < expected[501][2]
 
 
+def test_relaying_packets_changes_no_score(spark, model, monkeypatch):
+    docs = documents(spark, TRAINING)
+    direct = language_model.score(docs, model).collect()
+    monkeypatch.setattr(packets, "FAN_OUT", 2)
+    relayed = language_model.score(docs, language_model.fit(docs, tokens_per_shard=7000))
+    assert Counter(relayed.collect()) == Counter(direct)
+
+
 def test_shards_are_even_and_mapped_rather_than_read(model):
     allocated = pa.total_allocated_bytes()
-    tries = [Trie.open(file) for file in model.files.values()]
+    tries = [Trie.open(f"{model.folder}/shard-{no}.arrow") for no in range(model.lexicon.shards)]
     assert pa.total_allocated_bytes() <= allocated
     sizes = [len(trie.bigram_costs) for trie in tries]
     assert max(sizes) < 1.5 * np.mean(sizes)
@@ -86,7 +95,7 @@ def test_elias_fano_reads_and_searches_like_a_plain_array(values, wanted):
     assert np.array_equal(is_equal, np.isin(asked, plain))
 
 
-@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1)), min_size=1, max_size=4))
-def test_packets_give_back_their_columns(columns):
-    packed = packets.pack([np.array(column, np.int64) for column in columns])
-    assert [column.tolist() for column in packets.unpack(packed)] == columns
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 3)), st.none() | st.integers(0, 2))
+def test_packets_give_back_their_columns(rows, coded):
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    assert np.array_equal(packets.unpack(packets.pack(list(columns), coded)), columns)
