@@ -7,12 +7,12 @@ the target share of the links that brute force finds for a sample of queries. So
 and few are missed. Equal vectors are merged first, and crowded cells are split into tiles.
 
 Only vectors of the same length and the same non-null label are compared. One that is null, empty or
-zero, or holds a null or non-finite component, links with nothing. Every input row gets a result, and
-repeated rows link with each other; a null id never names a class that has another id. An empty
+zero, or holds a null or non-finite component, links with nothing. Every input row gets a result,
+and repeated rows link with each other; a null id never names a class that has another id. An empty
 table gives an empty result. Other columns do not matter, whatever their names.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, sqrt
@@ -189,9 +189,9 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
         is_link &= piece[:, None] != piece[residents]
     left, right = np.nonzero(is_link)
     right = residents[right]
-    links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile)).astype(np.int64)
     neighbours = tile["node"].take(lowest_connected(len(tile), left, right))
-    found = pa.table({"node": tile["node"], "neighbour": neighbours, "links": links.astype(np.int64)})
+    found = pa.table({"node": tile["node"], "neighbour": neighbours, "links": links})
     return found.filter(links > 0)
 
 
@@ -209,6 +209,6 @@ def _codes(values: pa.ChunkedArray) -> np.ndarray:
     return values.combine_chunks().dictionary_encode().indices.to_numpy()
 
 
-def _blocks(batches):
+def _blocks(batches: Iterable[pa.RecordBatch | pa.Array]) -> Iterator[pa.RecordBatch | pa.Array]:
     for batch in batches:
         yield from (batch[at : at + _BLOCK_ROWS] for at in range(0, len(batch), _BLOCK_ROWS))

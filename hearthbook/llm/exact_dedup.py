@@ -1,8 +1,8 @@
 """Exact duplicates, found by two passes with a Bloom filter so that unique rows never shuffle.
 
-The first pass sets the bits of every text's hash, and keeps the bits that were set twice. The second
-probes them. A row that misses has no copy and passes straight through; only the others are grouped,
-by their full SHA-256, which also clears the filter's false positives.
+The first pass sets the bits of every text's hash, and keeps the bits that were set twice. The
+second probes them. A row that misses has no copy and passes straight through; only the others are
+grouped, by their full SHA-256, which also clears the filter's false positives.
 
 Texts are equal when they are identical after lower-casing A to Z. Null counts as empty, and texts
 of any length are hashed whole. Of equal texts the largest id stays, and a null id is the smallest.
@@ -23,7 +23,8 @@ def copy_groups(
 ) -> DataFrame:
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Repeated rows all count in ``group_size``, and are all ``kept`` if their id is the one that stays.
+    Repeated rows all count in ``group_size``, and are all ``kept`` if their id is the one that
+    stays.
     """
     hashed = materialize(
         docs.select(F.col(doc_id).alias("id"), content_digest(text).alias("text_sha256"))

@@ -1,9 +1,10 @@
 """Language identification by bit-sliced Bloom filters of byte n-grams.
 
-Each language has a Bloom filter of its n-grams. The filters share their hash functions and are stored
-transposed, one bitmask of languages per slot, so ANDing a few slots names every language that holds
-an n-gram. A text's hits are counted per language and corrected for the rate at which that filter
-errs, so that a language with a fuller filter gains nothing. The highest share of known n-grams wins.
+Each language has a Bloom filter of its n-grams. The filters share their hash functions and are
+stored transposed, one bitmask of languages per slot, so ANDing a few slots names every language
+that holds an n-gram. A text's hits are counted per language and corrected for the rate at which
+that filter errs, so that a language with a fuller filter gains nothing. The highest share of known
+n-grams wins.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Long texts are read whole. Ties go to the first language in code point order. Rows are
@@ -17,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import look_up
@@ -64,7 +65,8 @@ class LanguageFilters:
             totals[:, 0] += grams.counts
             for group, masks in enumerate(self.masks):
                 found = np.bitwise_and.reduce([masks.take(probe) for probe in probes])
-                tallies = [np.bincount(own, minlength=256) for own in Ragged(found, grams.counts).split()]
+                per_text = Ragged(found, grams.counts).split()
+                tallies = [np.bincount(of_text, minlength=256) for of_text in per_text]
                 hits[:, group] += tallies @ BITS_OF_BYTE.astype(float)
         shares = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)
         return np.clip((shares - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
@@ -105,7 +107,7 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> D
 
     The score, from 0 to 1, is the share of the text's n-grams that the language has.
     """
-    verdict = _judge(docs, filters)(text)
+    verdict = _verdict(docs, filters, text)
     return docs.withColumns({"lang_pred": verdict["lang"], "lang_score": verdict["score"]})
 
 
@@ -118,11 +120,11 @@ def keep_recognised(
     """
     if not filters.languages:
         return docs.where(F.col(text).rlike(LETTER))
-    verdict = _judge(docs, filters)(text)
+    verdict = _verdict(docs, filters, text)
     return docs.where(F.col(text).rlike(LETTER) & (verdict["score"] >= min_score))
 
 
-def _judge(docs: DataFrame, filters: LanguageFilters):
+def _verdict(docs: DataFrame, filters: LanguageFilters, text: str) -> Column:
     shared = Shared(docs.sparkSession, filters)
 
     def judge(texts: pa.Array) -> pa.Array:
@@ -135,7 +137,7 @@ def _judge(docs: DataFrame, filters: LanguageFilters):
             scores = np.where(has_letter, shares.max(axis=1), scores)
         return pa.StructArray.from_arrays([names[best], scores], ["lang", "score"])
 
-    return F.arrow_udf(judge, "lang string, score double")
+    return F.arrow_udf(judge, "lang string, score double")(text)
 
 
 def _filters(sample: DataFrame) -> DataFrame:

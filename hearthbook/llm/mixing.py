@@ -1,15 +1,16 @@
 """Mixing sources to target weights, in shards that each look like the whole mix.
 
 The mix's words are shared among the sources by weight, up to a number of epochs of each. A source's
-documents are put in a seeded order, repeated as needed, and cut into blocks of equal word count until
-its target is reached. A splitting tree divides those exact block quotas among the shards; each shard
-draws its own permuted blocks and shuffles them locally. Everything runs on built-in functions.
+documents are put in a seeded order, repeated as needed, and cut into blocks of equal word count
+until its target is reached. A splitting tree divides those exact block quotas among the shards;
+each shard draws its own permuted blocks and shuffles them locally. Everything runs on built-in
+functions.
 
 Documents are taken whole, however long, and belong where their middle falls. So a source misses its
 target by at most half a document. A null text has no words, and a document without words is never
 taken. A null source is a source of its own, ranked last. Rows equal in id, text and source count as
-one document; ids may otherwise be null or repeated. An empty table gives an empty mix. Other columns
-are carried along whatever their names. Reruns agree, however the input is partitioned.
+one document; ids may otherwise be null or repeated. An empty table gives an empty mix. Other
+columns are carried along whatever their names. Reruns agree, however the input is partitioned.
 
 One row per source, but nothing per document, passes through a single task.
 """
@@ -163,7 +164,8 @@ def _in_seeded_order(sized: DataFrame, sources: DataFrame, seed: int) -> DataFra
 
     def words_before(group: list[str], *order: str) -> Column:
         in_order = Window.partitionBy(*group).orderBy(*order)
-        return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("size").over(earlier))
 
     stretch = ["source", "stretch"]
     ordered = sized.withColumn("lot", F.xxhash64("key", F.lit(seed))).withColumn(

@@ -1,15 +1,16 @@
 """Packing documents into sequences of a fixed length by conflict-constrained best fit.
 
-A document is cut only if it is longer than a sequence (Ding et al., 2024). Pieces are placed longest
-first. Open bins are kept in order of their remaining room, and each carries a bitmap of its sources
-and one of its duplicate clusters. The search starts at the tightest bin that a piece fits, and goes
-on to the successors until one is compatible. Pieces are dealt by hash to pools of a bounded size,
-which are packed independently, so a busy source or cluster is spread over all of them.
+A document is cut only if it is longer than a sequence (Ding et al., 2024). Pieces are placed
+longest first. Open bins are kept in order of their remaining room, and each carries a bitmap of its
+sources and one of its duplicate clusters. The search starts at the tightest bin that a piece fits,
+and goes on to the successors until one is compatible. Pieces are dealt by hash to pools of a
+bounded size, which are packed independently, so a busy source or cluster is spread over all of
+them.
 
 Lengths are in words. A null text has none, and a document without words takes no place. Each repeat
-of a row is placed, never in the same bin. A null source is a source of its own, a null cluster has no
-other members, and ids may be null or repeated. Ties go to the oldest bin, and reruns agree. An empty
-table gives an empty result. Other columns do not matter, whatever their names.
+of a row is placed, never in the same bin. A null source is a source of its own, a null cluster has
+no other members, and ids may be null or repeated. Ties go to the oldest bin, and reruns agree. An
+empty table gives an empty result. Other columns do not matter, whatever their names.
 """
 
 from bisect import bisect_left, insort
@@ -36,7 +37,7 @@ _MOST_EXPLODED = 4096
 
 @dataclass(frozen=True)
 class Limits:
-    """A bin holds ``capacity`` words of at most ``max_sources`` sources, and no pair ``kept_apart``.
+    """A bin holds ``capacity`` words of at most ``max_sources`` sources, no two ``kept_apart``.
 
     ``pool_size`` is the mean number of pieces that are packed together.
     """
@@ -80,7 +81,7 @@ def pack(
     cluster: str | None = None,
     limits: Limits = Limits(),
 ) -> DataFrame:
-    """One row per sequence: ``bin_id``, ``n_words``, and its pieces' ``doc_ids``, ``pieces``, ``texts``.
+    """Each sequence's ``bin_id`` and ``n_words``, and its ``doc_ids``, ``pieces`` and ``texts``.
 
     The pieces of a document, joined in order of their number, are its text to the letter.
     """
@@ -162,7 +163,9 @@ def _fill(pool: pa.Table, limits: Limits) -> pa.Table:
     return pool.append_column("bin_id", [bin_ids]).append_column("offset", [offsets])
 
 
-def best_fit(pieces: Iterable[tuple[int, int, int, int]], limits: Limits) -> Iterator[tuple[int, int]]:
+def best_fit(
+    pieces: Iterable[tuple[int, int, int, int]], limits: Limits
+) -> Iterator[tuple[int, int]]:
     """The bin and offset of each (size, source bit, bits of rival sources, cluster bit)."""
     bins: list[_Bin] = []
     for size, source, rivals, cluster in pieces:

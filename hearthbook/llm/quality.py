@@ -10,7 +10,7 @@ a score. Long texts are read whole. Equal texts score alike, whatever else their
 empty table stays empty. A model that had no labelled row to learn from scores 0.5.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -50,7 +50,7 @@ class Training:
 
 @dataclass(frozen=True)
 class Classifier:
-    """One embedding per hash bucket, and one row of output weights for each of the labels 0 and 1."""
+    """One embedding per hash bucket, and one row of output weights each for the labels 0 and 1."""
 
     embeddings: np.ndarray
     output: np.ndarray
@@ -58,8 +58,8 @@ class Classifier:
     def chances(self, texts: pa.Array) -> np.ndarray:
         """The softmax probability of label 1.
 
-        Averaging and the output layer are both linear, so each bucket is projected once, rather than
-        every text's embeddings gathered.
+        Averaging and the output layer are both linear, so each bucket is projected once, rather
+        than every text's embeddings gathered.
         """
         leaning = self.embeddings @ (self.output[1] - self.output[0])
         margins = []
@@ -144,7 +144,7 @@ def _average(layers: tuple[bytes, ...]) -> np.ndarray:
     return np.mean(weights, axis=0).reshape(-1, _DIMENSIONS)
 
 
-def _trainer(start: Shared, training: Training, epoch: int):
+def _trainer(start: Shared, training: Training, epoch: int) -> Callable[[pa.Table], pa.Table]:
     def train(rows: pa.Table) -> pa.Table:
         model = Classifier(start.value.embeddings.copy(), start.value.output.copy())
         # A small share is gone through several times, or it would hardly move the model.

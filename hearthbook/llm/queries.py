@@ -24,6 +24,23 @@ SOURCE_WEIGHTS = (1, 2, 3)
 # Below one half, because losing a good document costs more than keeping a poor one.
 GOOD_FROM_SCORE = 0.3
 
+# What ``exact_copies`` returns, in DuckDB's SQL.
+EXACT_COPIES_SQL = """
+    SELECT
+        doc_id,
+        max(doc_id) OVER same_text AS keep_id,
+        count(*) OVER same_text AS group_size,
+        doc_id = max(doc_id) OVER same_text AS kept,
+        sha256(lowered) AS text_sha256
+    FROM (
+        SELECT doc_id, translate(
+            ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS lowered
+        FROM documents
+    )
+    WINDOW same_text AS (PARTITION BY lowered)
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """A table of the data folder, with whatever columns it has."""
@@ -31,7 +48,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str = "documents") ->
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links at a cosine of 0.93 within its label, its class, and whether it stays."""
+    """Each embedding's links at a cosine of 0.93 within its label, its class, and if it stays."""
     return embedding_dedup.near_copy_groups(read_table(spark, data_dir, "embeddings"))
 
 
@@ -73,7 +90,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data and revealing terms in each document, with counts and a digest of the former."""
+    """Each document's personal data, with counts and a digest, and the terms that reveal it."""
     found = personal_data.sanitise(read_table(spark, data_dir))
     return _span_report(found, "spans", personal_data.ENTITY_KINDS)
 

@@ -73,7 +73,8 @@ GENERIC_RULES = (
     Rule(
         "assign",
         ("password", "passwd", "secret", "token", "apikey", "api_key"),
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         min_length=12,
     ),
     Rule("access", ("akia",), r"AKIA[A-Z0-9]+", min_length=18),
@@ -109,7 +110,7 @@ RULES = GENERIC_RULES + FORMAT_RULES
 
 
 def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
-    """The text's secrets as an array of (kind, start, end), by start; code points, end exclusive."""
+    """The text's secrets as (kind, start, end) in order of start; code points, end exclusive."""
 
     def scan(texts: pa.Array) -> pa.Array:
         scanner = _Scanner(rules)

@@ -145,7 +145,7 @@ def _blocks_for(count: int, max_distance: int) -> int:
 
 
 def _masks(blocks: int, max_distance: int) -> list[int]:
-    """For each way to leave out ``max_distance`` blocks, the bits of the others as a signed long."""
+    """For each way to leave out ``max_distance`` blocks, the bits of the others as a long."""
     if not 0 <= max_distance < blocks <= 64:
         raise ValueError("There must be more blocks than differing bits, and at most 64.")
     parts = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]

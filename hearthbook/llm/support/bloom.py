@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.reuse import built_once
 from hearthbook.sources.folders import materialize
 
 _LANES = 4
@@ -21,7 +22,8 @@ MAX_WORDS = 2**22
 
 def of_values(rows: DataFrame, value: str, max_words: int = MAX_WORDS) -> DataFrame:
     """A filter that holds every value of the column."""
-    return _merged(rows.select(_word(value, max_words).alias("word"), _mask(value).alias("bits")))
+    entries = _hashed(rows, value).select(_word(max_words).alias("word"), _mask().alias("bits"))
+    return _merged(entries)
 
 
 def of_repeats(rows: DataFrame, value: str, count: int, max_words: int = MAX_WORDS) -> DataFrame:
@@ -32,7 +34,8 @@ def of_repeats(rows: DataFrame, value: str, count: int, max_words: int = MAX_WOR
     """
     words = max(max_words, 1 << count.bit_length())
     twice = (
-        rows.select(_word(value, words).alias("word"), F.explode(F.array(_bits(value))).alias("bit"))
+        _hashed(rows, value)
+        .select(_word(words).alias("word"), F.explode(F.array(_bits())).alias("bit"))
         .groupBy("word", "bit")
         .count()
         .where("count > 1")
@@ -48,8 +51,8 @@ def split(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose value is surely not in the filter, and the rest. Neither is shuffled."""
     stored = F.broadcast(bloom.toDF("_word", "_bits"))
-    probed = rows.join(stored, _word(value, max_words) == F.col("_word"), "left")
-    found = F.col("_bits").bitwiseAND(_mask(value)).eqNullSafe(_mask(value))
+    probed = _hashed(rows, value).join(stored, _word(max_words) == F.col("_word"), "left")
+    found = F.bitwise_not("_bits").bitwiseAND(_mask()).eqNullSafe(0)
     return probed.where(~found).select(rows.columns), probed.where(found).select(rows.columns)
 
 
@@ -57,19 +60,26 @@ def _merged(words: DataFrame) -> DataFrame:
     return materialize(words.groupBy("word").agg(F.bit_or("bits").alias("bits")))
 
 
-def _word(value: str, words: int) -> Column:
+def _hashed(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("_hash", F.xxhash64(value))
+
+
+def _word(words: int) -> Column:
     if words.bit_count() != 1:
         raise ValueError(f"A filter's number of words must be a power of two, not {words}.")
-    return F.pmod(F.xxhash64(value), F.lit(words))
+    return F.pmod("_hash", F.lit(words))
 
 
-def _bits(value: str) -> list[Column]:
+@built_once
+def _bits() -> list[Column]:
     """The places come from the top of the hash, which ``_word`` does not use."""
-    top = F.shiftrightunsigned(F.xxhash64(value), 48)
-    places = (F.shiftright(top, 4 * lane) % _LANE_BITS + lane * _LANE_BITS for lane in range(_LANES))
-    one = F.lit(1).cast("long")
-    return [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+
+    def bit(lane: int) -> Column:
+        place = F.shiftrightunsigned("_hash", 48 + 4 * lane) % _LANE_BITS + lane * _LANE_BITS
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+    return list(map(bit, range(_LANES)))
 
 
-def _mask(value: str) -> Column:
-    return reduce(lambda left, right: left.bitwiseOR(right), _bits(value))
+def _mask() -> Column:
+    return reduce(lambda left, right: left.bitwiseOR(right), _bits())

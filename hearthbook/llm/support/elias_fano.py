@@ -48,7 +48,8 @@ class EliasFano:
         return self._count
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return (self._select(positions, ones=True) - positions) << self._width | self._low(positions)
+        high = self._select(positions, ones=True) - positions
+        return high << self._width | self._low(positions)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first entry that is at least the value, and whether it equals it."""
@@ -74,7 +75,7 @@ class EliasFano:
         return both.view(np.int64) & (2**self._width - 1)
 
     def _select(self, numbers: np.ndarray, ones: bool) -> np.ndarray:
-        """The places of the ones, or zeros, with these numbers: word, then half, quarter and byte."""
+        """The places of the n-th ones or zeros, narrowed down from the word to the byte."""
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, numbers.astype(np.uint32), side="right") - 1
         bits = self._highs.take(word) if ones else ~self._highs.take(word)
@@ -83,5 +84,6 @@ class EliasFano:
             held = np.bitwise_count(bits.astype(part))
             is_beyond = (left >= held).view(np.uint8)
             skipped = is_beyond * np.uint8(np.iinfo(part).bits)
-            bits, left, place = (bits >> skipped).astype(part), left - is_beyond * held, place + skipped
+            bits = (bits >> skipped).astype(part)
+            left, place = left - is_beyond * held, place + skipped
         return (word << 6) + (place + _SET_BITS[bits, left])

@@ -11,7 +11,7 @@ _CALIBRATION_PAIRS = 2000
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """``codebooks`` has the shape (2 halves, centroids, half width). A vector probes as many cells."""
+    """``codebooks`` of the shape (2, centroids, half width), and the cells each vector probes."""
 
     codebooks: np.ndarray
     probes: int = 1

@@ -1,8 +1,9 @@
 """Dealing the blocks of several sources to shards of equal size, as if from one shuffled deck.
 
-The deck is never laid out. A node of a binary tree over the shards knows only how many blocks of each
-source it holds, and its left half draws its share from the multivariate hypergeometric distribution
-(Sanders et al., 2018). The counts add up exactly, and every draw depends only on the seed.
+The deck is never laid out. A node of a binary tree over the shards knows only how many blocks of
+each source it holds, and its left half draws its share from the multivariate hypergeometric
+distribution (Sanders et al., 2018). The counts add up exactly, and every draw depends only on the
+seed.
 """
 
 from collections.abc import Callable
@@ -75,7 +76,8 @@ def _multivariate_hypergeometric(
 
     def draw_kind(urn: Column, count: Column) -> Column:
         def having(drawn: Column) -> Column:
-            return state(urn.population - count, urn.draws - drawn, F.array_append(urn.drawn, drawn))
+            all_drawn = F.array_append(urn.drawn, drawn)
+            return state(urn.population - count, urn.draws - drawn, all_drawn)
 
         own_lot = F.xxhash64(lot, F.size(urn.drawn))
         return _hypergeometric(urn.population, count, urn.draws, own_lot, having)

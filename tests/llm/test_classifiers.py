@@ -38,8 +38,8 @@ def test_a_full_filter_gains_nothing_from_its_false_positives(filters):
 
 def test_equal_languages_tie_to_the_first_and_none_gives_und(spark):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")])
-    assert {row.lang_pred for row in language_id.identify(docs, language_id.fit(docs)).collect()} == {"yy"}
-    untaught = language_id.fit(documents(spark, []))
+    tied, untaught = language_id.fit(docs), language_id.fit(documents(spark, []))
+    assert {row.lang_pred for row in language_id.identify(docs, tied).collect()} == {"yy"}
     assert {row.lang_pred for row in language_id.identify(docs, untaught).collect()} == {"und"}
     assert ids(language_id.keep_recognised(docs, untaught)) == [1, 2]
 
@@ -68,5 +68,6 @@ def test_quality_is_learned_from_labels_and_holds_on_other_texts(spark):
 def test_without_labels_every_text_scores_one_half(spark):
     no_labels = spark.createDataFrame([], "doc_id long, quality int")
     model = quality.fit(documents(spark, []), no_labels)
-    assert {row.score for row in quality.score(documents(spark, ODD_ROWS), model).collect()} == {0.5}
+    scored = quality.score(documents(spark, ODD_ROWS), model)
+    assert {row.score for row in scored.collect()} == {0.5}
     assert quality.score(documents(spark, []), model).collect() == []

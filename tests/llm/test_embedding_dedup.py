@@ -1,5 +1,6 @@
 from collections import Counter
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 
@@ -35,8 +36,9 @@ def test_links_near_the_threshold_are_found_and_none_below_it(spark):
     true_links = is_link.sum(axis=1) - 1
     true_classes = components(list(range(len(vectors))), np.argwhere(is_link).tolist())
 
-    rows = spark.createDataFrame(zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
-    found = sorted(near_copy_groups(rows, search=Search(vectors_per_cell=16, piece_size=80)).collect())
+    rows = spark.createDataFrame(zip(count(), vectors.tolist(), labels.tolist()), SCHEMA)
+    small_cells = Search(vectors_per_cell=16, piece_size=80)
+    found = sorted(near_copy_groups(rows, search=small_cells).collect())
     links = np.array([row.n_links for row in found])
     in_pairs = true_links == 1
     assert 300 < in_pairs.sum() < 1200 and links[in_pairs].mean() >= 0.95

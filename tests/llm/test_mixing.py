@@ -47,7 +47,7 @@ def test_the_mix_holds_the_planned_rows_however_the_input_lies(spark, usage):
 
 
 def test_the_tree_deals_every_block_once_and_like_a_shuffled_deck(spark):
-    quotas = spark.createDataFrame([(0, 6000), (1, 3000), (2, 1003), (3, 0)], "rank int, quota long")
+    quotas = spark.createDataFrame(enumerate([6000, 3000, 1003, 0]), "rank int, quota long")
     dealt = deal_blocks(quotas, blocks=10_003, shards=200, seed=1).collect()
     blocks = [(rank, block) for rank, quota in quotas.collect() for block in range(quota)]
     assert sorted((row.rank, row.block) for row in dealt) == blocks

@@ -32,7 +32,8 @@ def test_bins_are_full_and_free_of_conflicts_across_pools(spark):
     rows = [(number, text, None, draw.choice("aaabcde")) for number, text in enumerate(texts)]
     limits = packing.Limits(64, max_sources=2, kept_apart=(("a", "b"),), pool_size=400)
     bins, words = defaultdict(list), Counter()
-    for row in packing.placements(documents(spark, rows), limits=limits).orderBy("offset").collect():
+    placed = packing.placements(documents(spark, rows), limits=limits)
+    for row in placed.orderBy("offset").collect():
         assert row.offset == sum(piece.n_words for piece in bins[row.bin_id]) <= 64 - row.n_words
         bins[row.bin_id].append(row)
         words[row.doc_id] += row.n_words

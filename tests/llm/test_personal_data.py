@@ -44,7 +44,8 @@ def test_entities_equal_a_plain_search_and_odd_texts_are_left_alone(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=40)) for _ in range(400)]
     runs = ["1" * 100_000 + ".2", "a" * 100_000 + " @", "1 " * 50_000, "+1" + " " * 100_000]
-    rows = [*enumerate(texts), *enumerate(texts[:50]), (None, texts[0]), *enumerate(runs), *ODD_ROWS]
+    rows = [*enumerate(texts), *enumerate(texts[:50]), (None, texts[0]), *enumerate(runs)]
+    rows += ODD_ROWS
     sanitised = personal_data.sanitise(documents(spark, rows))
     found = sanitised.collect()
     assert len(found) == len(rows) and not runs_python(sanitised)

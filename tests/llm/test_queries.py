@@ -3,6 +3,7 @@
 from hashlib import sha256
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -42,6 +43,13 @@ def test_span_reports_digest_the_base_spans(spark, sample_dir, docs, query, plai
             assert row[name] == sum(f"n_{kind}" == name for kind, _, _ in spans)
 
 
+def test_exact_copies_equal_their_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.EXACT_COPIES_SQL).fetchall()
+    assert sorted(queries.exact_copies(spark, sample_dir).collect()) == sorted(expected)
+
+
 def test_fingerprints_are_sixteen_hex_digits(spark, sample_dir, docs):
     found = dict(queries.simhash_near_copies(spark, sample_dir)["doc_id", "fingerprint"].collect())
     assert found == {key: f"{plain_fingerprint(doc['text']):016x}" for key, doc in docs.items()}
