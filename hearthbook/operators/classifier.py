@@ -1,24 +1,23 @@
 """A Naive Bayes classifier for short texts with a few categorical traits.
 
-Training is one aggregation of whole-number counts, so it is exactly repeatable. The model's size
-does not depend on the amount of data, and scoring needs no shuffle.
+The model is a table of how often each token occurs with each label, and rows are scored by a join
+with it. So neither the labels nor the tokens are limited in number. Counts and weights are whole
+numbers, which makes the predictions exactly repeatable.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The model goes to every executor. It holds one weight per label and hash bucket, 64 MB at most:
-# where there are many labels, each gets fewer buckets.
-_MAX_WEIGHTS = 2**23
-_MAX_BUCKETS = 2**16
-_MIN_BUCKETS = 2**9
+from hearthbook.operators.joins import join_register
+from hearthbook.sources.folders import materialize
 
-# Small, because it is added to every bucket and most buckets are empty.
+# Each label is taken to have seen this many possible tokens, each this often, beside its own.
+_POSSIBLE_TOKENS = 2**16
 _SMOOTHING = 0.03
 
+# Logarithms are added up as whole multiples of one in this, so that their order does not matter.
+_FIXED_POINT = 2**30
+
 
 def character_pairs(*columns: str) -> Column:
     """The distinct pairs of neighbouring characters, as Japanese has no spaces between words.
@@ -43,52 +42,55 @@ def fit_and_predict(rows: DataFrame, tokens: Column, label: str, training: Colum
     ``rows`` is read more than once, so pass a stored frame.
     """
     is_example = F.isnotnull(label) & training.eqNullSafe(True)
-    examples, others = rows.where(is_example), rows.where(~is_example)
-    labels = _distinct_labels(examples, label)
-    if not labels:
-        return others.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-
-    label_list = F.lit(labels)
-    buckets = min(_MAX_BUCKETS, _MAX_WEIGHTS // len(labels))
-    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=buckets)
-    bayes = NaiveBayes(
-        featuresCol="_features",
-        labelCol="_label_no",
-        rawPredictionCol="_scores",
-        probabilityCol="",
-        predictionCol="",
-        smoothing=_SMOOTHING,
+    examples = rows.where(is_example).select(F.col(label).alias("label"), tokens.alias("tokens"))
+    # A null token stands for the example itself.
+    occurrences = F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token")
+    counts = materialize(examples.select("label", occurrences).groupBy("token", "label").count())
+    labels = counts.groupBy("label").agg(
+        F.sum(F.when(F.isnull("token"), F.col("count"))).alias("examples"),
+        F.sum(F.when(F.isnull("token"), 0).otherwise(F.col("count"))).alias("label_tokens"),
     )
-    label_no = F.array_position(label_list, F.col(label)) - 1
-    model = bayes.fit(
-        hashing.transform(examples.withColumns({"_tokens": tokens, "_label_no": label_no}))
-    )
-    best = F.array_position("_scores", F.col("_top_score")).cast("int")
-    return (
-        model.transform(hashing.transform(others.withColumn("_tokens", tokens)))
-        .withColumn("_scores", vector_to_array(F.col("_scores")))
-        .withColumn("_top_score", F.array_max("_scores"))
-        .select(
-            *rows.columns,
-            F.element_at(label_list, best).alias("predicted"),
-            _confidence().alias("confidence"),
-        )
+    commonest, its_share = labels.agg(
+        F.max_by("label", F.struct("examples", "label")), F.max("examples") / F.sum("examples")
+    ).first()
+
+    # Many rows have the same tokens, and are scored once.
+    others = rows.where(~is_example).withColumn("_tokens", tokens)
+    verdicts = materialize(_verdicts(others.select("_tokens").distinct(), counts, labels))
+    profiled = others.select(*rows.columns, F.xxhash64("_tokens").alias("_profile"))
+    return join_register(profiled, verdicts, "_profile", "left").select(
+        *rows.columns,
+        F.coalesce("predicted", F.lit(commonest)).alias("predicted"),
+        F.coalesce("confidence", F.lit(its_share)).alias("confidence"),
     )
 
 
-def _confidence() -> Column:
-    """The best label's probability, with the log scores damped by the root of the token count.
+def _verdicts(profiles: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each list of tokens, the best of the labels that were seen with any of them.
 
-    Overlapping pairs are far from independent, so undamped the model would be sure of everything.
+    The confidence is that label's probability, with the log scores damped by the root of the token
+    count. Overlapping pairs are far from independent, so undamped the model would always be sure.
     """
-    damping = F.sqrt(F.greatest(F.size("_tokens"), F.lit(1)))
-    odds = F.transform("_scores", lambda score: F.exp((score - F.col("_top_score")) / damping))
-    return 1 / F.aggregate(odds, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def _distinct_labels(examples: DataFrame, label: str) -> list[str]:
-    most = _MAX_WEIGHTS // _MIN_BUCKETS
-    found = examples.select(label).distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"{label} has over {most} values, so it is free text and not a label.")
-    return sorted(row[label] for row in found)
+    gain = (F.log1p(F.col("count") / _SMOOTHING) * _FIXED_POINT).cast("long")
+    unseen = F.log(_SMOOTHING / (F.col("label_tokens") + _SMOOTHING * _POSSIBLE_TOKENS))
+    score = F.log("examples") + F.col("length") * unseen + F.col("gain") / _FIXED_POINT
+    lag = F.col("score") - F.max("score").over(Window.partitionBy("_profile"))
+    return (
+        profiles.select(
+            F.xxhash64("_tokens").alias("_profile"),
+            F.size("_tokens").alias("length"),
+            F.col("_tokens").alias("token"),
+        )
+        .withColumn("token", F.explode("token"))
+        .join(counts, "token")
+        .groupBy("_profile", "length", "label")
+        .agg(F.sum(gain).alias("gain"))
+        .join(labels, "label")
+        .withColumn("score", score)
+        .withColumn("odds", (F.exp(lag / F.sqrt("length")) * _FIXED_POINT).cast("long"))
+        .groupBy("_profile")
+        .agg(
+            F.max_by("label", F.struct("score", "label")).alias("predicted"),
+            (_FIXED_POINT / F.sum("odds")).alias("confidence"),
+        )
+    )

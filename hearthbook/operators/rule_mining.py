@@ -10,7 +10,7 @@ from hearthbook.functions.text import folded
 from hearthbook.functions.transactions import payee
 from hearthbook.operators.groups import leaders, stack
 from hearthbook.policy import DEFAULT_POLICY, Policy
-from hearthbook.vocabulary import KEY, MONTH
+from hearthbook.vocabulary import MONTH
 
 
 def unplaced_spend(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -21,26 +21,22 @@ def unplaced_spend(classified: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
 def rule_matches(spend: DataFrame, proposed: DataFrame) -> DataFrame:
     """Each row once for every active rule that matches it, and whether that rule ``wins``.
 
-    A row meets only the rules whose keyword starts with one of its characters. That makes the
-    search an equi-join, which works for a rule table of any size.
+    People write the rules, so their number does not grow with the data. Every task gets them as one
+    array in order of priority, and no row is shuffled.
     """
 
-    def found_in(field: str) -> Column:
-        searched = F.col("match_field").isin(field, "both")
-        return searched & F.contains(f"{field}_raw", "keyword")
+    def matches(rule: Column) -> Column:
+        def found_in(field: str) -> Column:
+            return rule.match_field.isin(field, "both") & F.contains(f"{field}_raw", rule.keyword)
 
-    active = (
-        proposed.where("enabled AND keyword != ''")
-        .withColumnRenamed("category_lv1", "new_category")
-        .withColumn("initial", F.substring("keyword", 1, 1))
-    )
-    characters = F.array_distinct(F.split(F.concat_ws("", "merchant_raw", "description_raw"), ""))
-    by_priority = Window.partitionBy(KEY).orderBy("priority", "rule_id")
+        return found_in("merchant") | found_in("description")
+
+    rule = F.expr("struct(priority, rule_id, keyword, match_field, category_lv1 AS new_category)")
+    active = proposed.where("enabled AND keyword != ''").agg(F.sort_array(F.collect_list(rule)))
     return (
-        spend.withColumn("initial", F.explode(characters))
-        .join(active, "initial")
-        .where(found_in("merchant") | found_in("description"))
-        .withColumn("wins", F.row_number().over(by_priority) == 1)
+        spend.withColumn("rules", active.scalar())
+        .select(*spend.columns, F.posexplode(F.filter("rules", matches)).alias("place", "rule"))
+        .select(*spend.columns, "rule.*", (F.col("place") == 0).alias("wins"))
     )
 
 

@@ -107,10 +107,10 @@ def test_decisions_on_later_rows_do_not_move_a_prediction(spark, messy_dir):
 
 
 def test_the_rarest_of_many_labels_can_be_predicted(spark):
-    rows = spark.range(600).selectExpr("id", "string(id % 300) AS label")
+    rows = spark.range(40_000).selectExpr("id", "string(id % 20000) AS label")
     tokens = F.array("label", F.concat("label", F.lit("a")), F.concat("label", F.lit("b")))
-    predictions = fit_and_predict(rows, tokens, "label", F.col("id") < 300).collect()
-    assert len(predictions) == 300 and accuracy(predictions, "predicted", "label") == 1
+    predictions = fit_and_predict(rows, tokens, "label", F.col("id") < 20_000).collect()
+    assert len(predictions) == 20_000 and accuracy(predictions, "predicted", "label") == 1
 
 
 @pytest.mark.parametrize(("examples", "expected"), [(0, (None, None)), (2, ("only", 1.0))])
