@@ -4,6 +4,9 @@ import sys
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -70,65 +73,118 @@ def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 
 def bundle_legs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Mark stretches of sorted legs that differ in nothing but their key.
+    """Cut sorted legs into stretches of one day, and those into a bundle per account.
 
-    Each leg gets its ``bundle``, named after the first key, the bundle's ``size`` and its own
-    ``place`` in it. A bundle never outgrows one Arrow batch.
+    A stretch holds either legs of the two busy accounts, or of one other account, and never
+    outgrows an Arrow batch. Both are named after their first leg. Each leg gets its bundle's
+    ``size`` and its own ``place`` in it. Where two bundles alternate, the ``mask`` at place 0 has a
+    bit for each leg of the stretch, set for the bundle's own.
     """
     for legs in batches:
-        traits = legs[["pool", "seeks", "day", "account"]]
-        keys = legs["leg"].groupby(traits.ne(traits.shift()).any(axis=1).cumsum())
-        yield legs.assign(
-            bundle=keys.transform("first"), size=keys.transform("size"), place=keys.cumcount()
-        )
-
-
-@dataclass(slots=True)
-class _Offer:
-    bundle: str
+        other_account = np.where(legs.pop("is_busy"), -1, pd.factorize(legs["account"])[0])
+        traits = legs[["pool", "seeks", "day"]].assign(other_account=other_account)
+        stretch_no = traits.ne(traits.shift()).any(axis=1).cumsum()
+        stretches = legs["leg"].groupby(stretch_no)
+        bundles = legs["leg"].groupby([stretch_no, legs["account"]])
+        size, place = bundles.transform("size"), bundles.cumcount()
+        length, offset = stretches.transform("size"), stretches.cumcount()
+
+        masks, accounts = np.full(len(legs), None), legs["account"].to_numpy()
+        for at in np.flatnonzero((place == 0) & (size < length)):
+            start = at - offset.iat[at]
+            masks[at] = np.packbits(accounts[start:][: length.iat[at]] == accounts[at]).tobytes()
+        names = {"stretch": stretches.transform("first"), "bundle": bundles.transform("first")}
+        yield legs.assign(**names, size=size, place=place, mask=masks)
+
+
+@dataclass
+class _Bundle:
+    name: str
     account: str
     day: int
     size: int
-    taken: int = 0
+    mask: bytes | None
+    used: int = 0
+
+    def next_in_stretch(self) -> int:
+        """Where the first unused leg stands among all legs of the stretch."""
+        return self.used if self.mask is None else self._positions[self.used]
+
+    @cached_property
+    def _positions(self) -> np.ndarray:
+        return np.flatnonzero(np.unpackbits(np.frombuffer(self.mask, np.uint8)))
+
+
+class _Offers:
+    """The stretches of a pool's offers that are still within reach.
+
+    What is left of those that a seeker had to pass over is all of one account, because any other
+    account takes it first. So each is passed over once.
+    """
+
+    def __init__(self) -> None:
+        self.passed, self.waiting = deque(), deque()
+
+    def forget_before(self, day: int) -> None:
+        for queue in (self.passed, self.waiting):
+            while queue and queue[0][0].day < day:
+                queue.popleft()
+
+    def earliest_for(self, account: str) -> list[_Bundle]:
+        """The open bundles of other accounts, in the first stretch that has any."""
+        while self.passed and not _open(self.passed[0]):
+            self.passed.popleft()
+        if self.passed and (found := _open(self.passed[0], account)):
+            return found
+        while self.waiting:
+            if found := _open(self.waiting[0], account):
+                return found
+            self.passed.append(self.waiting.popleft())
+        return []
 
 
 def allocate_offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Let each bundle of seekers take the earliest open offers of other accounts.
 
     Bundles stream by in order of pool and ``turn``, offers before the first seeker that may take
-    them, and only offers that are still open are held. Those that a seeker had to pass over are all
-    of one account, because any other account takes them first, so each is looked at once.
+    them, and only offers that are still open are held.
     """
-    fields = ["pool", "turn", "seeks", "bundle", "account", "day", "size"]
     result = ["seeker", "seeker_place", "offer", "offer_place", "size", "days_apart"]
-    current_pool, passed, waiting = None, deque(), deque()
-    for batch in batches:
-        pairs = []
-        for pool, turn, seeks, bundle, account, day, size in zip(*(batch[f] for f in fields)):
-            if pool != current_pool:
-                current_pool, passed, waiting = pool, deque(), deque()
-            for queue in (passed, waiting):
-                while queue and queue[0].day < turn:
-                    queue.popleft()
-            if not seeks:
-                waiting.append(_Offer(bundle, account, day, size))
-                continue
-            served = 0
-            while served < size and (queue := _queue_for(account, passed, waiting)):
-                offer = queue[0]
-                count = min(size - served, offer.size - offer.taken)
-                pairs.append((bundle, served, offer.bundle, offer.taken, count, offer.day - day))
-                served, offer.taken = served + count, offer.taken + count
-                if offer.taken == offer.size:
-                    queue.popleft()
-        if pairs:
-            yield pd.DataFrame(pairs, columns=result)
-
-
-def _queue_for(account: str, passed: deque, waiting: deque) -> deque:
-    """The queue that starts with the earliest offer of another account, empty if there is none."""
-    if passed and passed[0].account != account:
-        return passed
-    while waiting and waiting[0].account == account:
-        passed.append(waiting.popleft())
-    return waiting
+    fields = ["pool", "turn", "seeks", "stretch", "bundle", "account", "day", "size", "mask"]
+    pairs = _walk(row for batch in batches for row in zip(*(batch[name] for name in fields)))
+    while some := list(islice(pairs, 10_000)):
+        yield pd.DataFrame(some, columns=result)
+
+
+def _walk(rows: Iterator[tuple]) -> Iterator[tuple]:
+    for _, pool in groupby(rows, itemgetter(0)):
+        offers = _Offers()
+        for (turn, seeks, _), members in groupby(pool, itemgetter(1, 2, 3)):
+            stretch = [_Bundle(*member[4:]) for member in members]
+            offers.forget_before(turn)
+            if seeks:
+                yield from _serve(stretch, offers)
+            else:
+                offers.waiting.append(stretch)
+
+
+def _serve(seekers: list[_Bundle], offers: _Offers) -> Iterator[tuple]:
+    """Legs are paired many at a time, except where a third account makes their order matter."""
+    while True:
+        looks = ((seeker, offers.earliest_for(seeker.account)) for seeker in _open(seekers))
+        wishes = [(seeker, found) for seeker, found in looks if found]
+        if not wishes:
+            return
+        rivals = {seeker.account for seeker, _ in wishes}
+        safe = [wish for wish in wishes if len(rivals) == 1 or wish[1][0].account in rivals]
+        seeker, found = safe[0] if safe else min(wishes, key=lambda wish: wish[0].next_in_stretch())
+        offer, count = min(found, key=_Bundle.next_in_stretch), 1
+        if safe and len(found) == 1:
+            count = min(seeker.size - seeker.used, offer.size - offer.used)
+        yield seeker.name, seeker.used, offer.name, offer.used, count, offer.day - seeker.day
+        seeker.used += count
+        offer.used += count
+
+
+def _open(stretch: list[_Bundle], but_of: str | None = None) -> list[_Bundle]:
+    return [bundle for bundle in stretch if bundle.used < bundle.size and bundle.account != but_of]

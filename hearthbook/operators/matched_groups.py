@@ -1,6 +1,6 @@
 """``matched_group_id``, which ties a card bill to its debit and a transfer's legs to each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import read_date
@@ -8,6 +8,7 @@ from hearthbook.functions.measures import row_count, total
 from hearthbook.functions.rules import kind_by_wording
 from hearthbook.functions.transactions import is_bank, is_card, is_inflow, is_kind
 from hearthbook.operators.groups import stack
+from hearthbook.operators.joins import join_register
 from hearthbook.operators.matching import billed_amount
 from hearthbook.operators.pairing import pair_in_order
 from hearthbook.sources.folders import materialize
@@ -18,6 +19,9 @@ _SHOWN = (KEY, "source_name", "txn_date", "amount_signed", "match_role")
 # Bank fees stay below this many yen.
 _FEE_LIMIT = 1000
 
+# What a debit may be, as a multiple of its bill. Bills often lack purchases, and seldom a refund.
+_DEBIT_RANGE = (0.8, 4.0)
+
 
 def audit(ledger: DataFrame) -> DataFrame:
     """Per matched group, whether its money balances and whether it counts as spend twice."""
@@ -45,8 +49,8 @@ def assign(ledger: DataFrame, accounts: DataFrame, max_days: int = 5) -> DataFra
     and a transfer to its arrival in the same household, up to ``max_days`` days later.
 
     Equal amounts are tied first, and ``matched_by`` calls that ``exact``. What is left may find an
-    ``approximate`` partner: a bill takes any debit of those days, since bills often lack rows, and
-    a transfer of whole thousands takes an arrival that is short by a fee.
+    ``approximate`` partner: a bill takes a debit of 0.8 to 4 times its amount, and a transfer an
+    arrival that is short by less than a fee can be.
     """
     rows = materialize(_with_role(ledger, accounts))
     candidates = rows.where("match_role IS NOT NULL").withColumn("leg", _leg())
@@ -57,12 +61,14 @@ def assign(ledger: DataFrame, accounts: DataFrame, max_days: int = 5) -> DataFra
         return _members(pair_in_order(pooled, max_days), matched_by)
 
     # Adding zero turns the -0.0 of a small negative bill into 0.0.
-    yen = F.rint("amount") + 0.0
-    before_fee = F.when(F.col("seeks"), yen).otherwise(yen + F.pmod(-yen, _FEE_LIMIT))
-    exact = materialize(tie(legs, yen, "exact"))
-    left_over = legs.join(exact, "leg", "left_anti")
-    approximate = tie(left_over, F.when(F.col("is_transfer"), before_fee), "approximate")
-    tied = candidates.join(stack([exact, approximate]), "leg", "left")
+    members = materialize(tie(legs, F.rint("amount") + 0.0, "exact"))
+    # An arrival lies in the same thousand as its transfer, or in the one below.
+    for lower in (0, 1):
+        thousand = F.ceil(F.col("amount") / _FEE_LIMIT) - F.col("seeks").cast("int") * lower
+        left_over = materialize(legs.join(members, "leg", "left_anti"))
+        tried = tie(left_over, F.when(F.col("is_transfer"), thousand), "approximate")
+        members = members.unionByName(materialize(_plausible(tried, left_over)))
+    tied = candidates.join(members, "leg", "left")
     everything = stack([tied, rows.where("match_role IS NULL")])
     return everything.select(*_SHOWN, "matched_group_id", "matched_by")
 
@@ -93,7 +99,7 @@ def _with_role(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
         "source_name", HOUSEHOLD, "source_type AS listed_type", "funding_account AS listed_payer"
     )
     return (
-        ledger.join(register, "source_name", "left")
+        join_register(ledger, register, "source_name", "left")
         .withColumn("due_date", read_date("payment_due_date"))
         .withColumn("match_role", role)
         .select(
@@ -129,3 +135,13 @@ def _members(pairs: DataFrame, matched_by: str) -> DataFrame:
         F.concat(F.lit("g"), F.sha2("seeker", 256).substr(1, 32)).alias("matched_group_id"),
         F.lit(matched_by).alias("matched_by"),
     )
+
+
+def _plausible(members: DataFrame, legs: DataFrame) -> DataFrame:
+    """The members of those groups whose two amounts are close enough."""
+    seeks, group = F.col("seeks"), Window.partitionBy("matched_group_id")
+    sought, found = (F.max(F.when(side, F.col("amount"))).over(group) for side in (seeks, ~seeks))
+    fits = F.when(F.col("is_transfer"), (sought - found).between(0, _FEE_LIMIT)).otherwise(
+        F.try_divide(found, sought).between(*_DEBIT_RANGE)
+    )
+    return members.join(legs, "leg").withColumn("fits", fits).where("fits").select(members.columns)

@@ -7,7 +7,8 @@ from hearthbook.functions.dates import month_number, month_of, read_date
 from hearthbook.functions.measures import row_count, share, total
 from hearthbook.functions.transactions import is_bank, is_card, is_inflow, is_kind, is_outflow
 from hearthbook.operators.groups import stack
-from hearthbook.operators.households import household_sums, with_household
+from hearthbook.operators.households import household_sums
+from hearthbook.operators.joins import join_register
 from hearthbook.operators.pairing import pair_in_order
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
@@ -50,8 +51,10 @@ def reconcile_settlements(ledger: DataFrame) -> DataFrame:
 def transfer_pairs(ledger: DataFrame, accounts: DataFrame, max_days: int = 3) -> DataFrame:
     """Each outgoing transfer with the leg that arrived on another account of the household."""
     is_leg = is_kind("internal_transfer") & F.isnotnull("amount_abs") & (is_inflow() | is_outflow())
+    shown = [KEY, "source_name", "direction", "txn_date", "amount_abs"]
+    register = accounts.select("source_name", HOUSEHOLD)
     legs = materialize(
-        with_household(ledger.where(is_leg), accounts).select(
+        join_register(ledger.where(is_leg).select(shown), register, "source_name", "inner").select(
             F.col(KEY).alias("leg"),
             F.concat_ws(" ", HOUSEHOLD, "amount_abs").alias("pool"),
             F.col("source_name").alias("account"),
@@ -102,15 +105,30 @@ def refunded_purchases(ledger: DataFrame, max_days: int = 90) -> DataFrame:
     )
 
 
-def spend_net_of_refunds(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each household's monthly spend, less the purchases of that month that were refunded."""
-    refunded = (
-        refunded_purchases(ledger)
-        .where("purchase_key IS NOT NULL")
-        .select("source_name", "purchase_key", "purchase_month", "amount_abs")
-        .distinct()
-        .withColumnsRenamed({"purchase_month": MONTH, "amount_abs": "refunded_amount"})
+def spend_net_of_refunds(ledger: DataFrame, accounts: DataFrame, max_days: int = 90) -> DataFrame:
+    """Each household's monthly spend, less the purchases of that month that were refunded.
+
+    The last refund chooses first, and takes the latest like purchase of the ``max_days`` days
+    before it that is still free. So each purchase and each refund counts once.
+    """
+    alike = ["source_name", "merchant_raw", "amount_abs"]
+    refunds = materialize(ledger.where(is_kind("refund")).dropna(subset=alike))
+    purchases = ledger.where("is_spend_target").join(refunds, alike, "left_semi")
+    legs = materialize(
+        refunds.unionByName(purchases).select(
+            F.col(KEY).alias("leg"),
+            F.to_json(F.struct(*alike)).alias("pool"),
+            F.col("transaction_kind").alias("account"),
+            is_kind("refund").alias("seeks"),
+            # Seekers look ahead in time, so the calendar is turned round.
+            F.date_from_unix_date(-F.unix_date("txn_date")).alias("txn_date"),
+            "source_name",
+            MONTH,
+            F.col("amount_abs").alias("refunded_amount"),
+        )
     )
+    taken = pair_in_order(legs, max_days).selectExpr("offer AS leg")
+    refunded = legs.join(taken, "leg").withColumnRenamed("leg", "purchase_key")
     spend = ledger.where("is_spend_target").select("source_name", MONTH, "amount_abs")
     measures = {
         "real_spend_amount": total(),

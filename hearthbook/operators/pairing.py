@@ -1,9 +1,10 @@
 """First-come, first-served pairing of two kinds of legs, each leg being used at most once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions import in_task
+from hearthbook.operators.groups import top_per_group
 from hearthbook.sizes import shuffle_partitions
 from hearthbook.sources.folders import materialize
 
@@ -12,7 +13,7 @@ LEGS_PER_POOL = 100_000
 
 _BUNDLED = (
     "pool string, seeks boolean, day int, account string, leg string,"
-    " bundle string, size int, place int"
+    " stretch string, bundle string, size int, place int, mask binary"
 )
 _ALLOCATED = (
     "seeker string, seeker_place int, offer string, offer_place int, size int, days_apart int"
@@ -28,48 +29,55 @@ def pair_in_order(legs: DataFrame, max_days: int, legs_per_pool: int = LEGS_PER_
     the same order, that belongs to another account and is dated 0 to ``max_days`` days later.
 
     Every choice depends on those before it, so a pool is walked once, in order, and no candidate
-    pairs are formed. Where a pool is very large, its legs are first bundled across the cluster.
+    pairs are formed. A very large pool is first cut up, and its legs bundled, across the cluster.
     """
     rows = legs.select("pool", "seeks", F.unix_date("txn_date").alias("day"), "account", "leg")
-    if rows.groupBy("pool").count().where(F.col("count") > legs_per_pool).isEmpty():
-        singles = rows.withColumnRenamed("leg", "bundle").withColumn("size", F.lit(1))
-        return _allocate(singles, max_days).select("seeker", "offer", "days_apart")
-    return _pair_in_bundles(_split_by_direction(rows, legs_per_pool), max_days)
-
-
-def _split_by_direction(rows: DataFrame, legs_per_pool: int) -> DataFrame:
-    """Halve the large pools of two accounts: money going one way never meets money going back."""
-    two_way = materialize(
-        rows.groupBy("pool", "account")
-        .count()
-        .groupBy("pool")
-        .agg(
-            ((F.sum("count") > legs_per_pool) & (F.count("account") == 2)).alias("is_two_way"),
-            F.min("account").alias("first_account"),
-        )
-        .where("is_two_way")
+    large = materialize(rows.groupBy("pool").count().where(F.col("count") > legs_per_pool))
+    singles = rows.join(large, "pool", "left_anti").selectExpr(
+        "* EXCEPT (leg)", "leg AS stretch", "leg AS bundle", "1 AS size", "binary(NULL) AS mask"
     )
-    leaves_first = F.col("seeks") == (F.col("account") == F.col("first_account"))
-    half = F.when(leaves_first, ">").when(~leaves_first, "<").otherwise("=")
-    halved = rows.join(two_way, "pool", "left").withColumn("pool", F.concat("pool", half))
-    return halved.select(*rows.columns)
+    pairs = _allocate(singles, max_days).select("seeker", "offer", "days_apart")
+    if large.isEmpty():
+        return pairs
+    bundled = materialize(_bundled(rows.join(large, "pool", "left_semi"), max_days))
+    return pairs.union(_pair_bundles(bundled, max_days))
 
 
-def _pair_in_bundles(rows: DataFrame, max_days: int) -> DataFrame:
-    """Legs of one account that follow each other on one day are interchangeable.
+def _bundled(rows: DataFrame, max_days: int) -> DataFrame:
+    """The legs of large pools, each with its bundle and its place in it.
 
-    So only their number takes part in the walk, and the legs find their partners afterwards, by
-    their place in the bundle. Both steps are spread over the cluster however large the pool is.
+    A pool is cut before every day that no earlier seeker reaches, as the pieces cannot affect each
+    other. Its two busiest accounts only ever take each other's offers or those of a third account.
+    So between two legs of other accounts, each one's legs of a day make a single bundle.
     """
+    by_day = Window.partitionBy("pool").orderBy("day")
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max(F.when(F.col("seeks"), F.col("day") + max_days)).over(days_before)
+    pieces = (
+        rows.groupBy("pool", "day")
+        .agg(F.some("seeks").alias("seeks"))
+        .withColumn("is_cut", reach < F.col("day"))
+        .select("pool", "day", F.count_if("is_cut").over(by_day).alias("piece"))
+    )
+    sizes = rows.groupBy("pool", "account").count()
+    busy = top_per_group(sizes, ["pool"], [F.desc("count"), "account"], 2, "rank")
     order = ["pool", "seeks", "day", "leg"]
-    bundled = materialize(
-        rows.repartitionByRange(*order)
+    return (
+        rows.join(materialize(pieces), ["pool", "day"])
+        .join(materialize(busy), ["pool", "account"], "left")
+        .withColumns({"pool": F.concat_ws(" ", "pool", "piece"), "is_busy": F.isnotnull("rank")})
+        .select(*rows.columns, "is_busy")
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInPandas(in_task.bundle_legs, _BUNDLED)
     )
+
+
+def _pair_bundles(bundled: DataFrame, max_days: int) -> DataFrame:
+    """Only the bundles take part in the walk. Legs then find their partners by their place."""
     pairs = (
         _allocate(bundled.where("place = 0").drop("leg", "place"), max_days)
-        .repartition(shuffle_partitions(rows.sparkSession), "seeker")
+        .repartition(shuffle_partitions(bundled.sparkSession), "seeker")
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
     )
     for side in ("seeker", "offer"):
@@ -88,6 +96,6 @@ def _allocate(bundles: DataFrame, max_days: int) -> DataFrame:
     return (
         bundles.withColumn("turn", F.when(F.col("seeks"), day).otherwise(day - max_days))
         .repartition("pool")
-        .sortWithinPartitions("pool", "turn", "seeks", "bundle")
+        .sortWithinPartitions("pool", "turn", "seeks", "stretch", "bundle")
         .mapInPandas(in_task.allocate_offers, _ALLOCATED)
     )

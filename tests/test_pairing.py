@@ -3,13 +3,15 @@
 from collections import defaultdict
 from datetime import date, timedelta
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from hearthbook.operators import matched_groups
+from hearthbook.operators import matched_groups, pairing
 from hearthbook.operators.pairing import pair_in_order
 from hearthbook.plans.matching.queries import internal_transfer_pairs, matched_group_assignment
+from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import KEY
 from tests.builders import account, bank_txn, frame, ledger_of, txn
 from tests.compare import assert_same_rows, mapping_of, rows_of, sql_rows
@@ -51,6 +53,23 @@ def test_pairing_equals_brute_force(spark, seed, legs_per_pool):
     assert_same_rows(pairs.collect(), expected)
 
 
+def test_a_stray_leg_does_not_send_a_busy_pool_through_one_task(spark):
+    legs = spark.range(60_000).selectExpr(
+        "string(id) AS leg",
+        "'pool' AS pool",
+        "if(id = 777, 'stray', string(pmod(hash(id), 2))) AS account",
+        "DATE '2026-01-01' + int(id % 3) AS txn_date",
+        "id % 2 = 0 AS seeks",
+    )
+    with patch.object(pairing, "_allocate", wraps=pairing._allocate) as walk:
+        pairs = pair_in_order(legs, 3, legs_per_pool=1000)
+    assert sum(call.args[0].count() for call in walk.call_args_list) < 100
+    ((rows, seekers, offers),) = rows_of(
+        pairs.selectExpr("count(*)", "count(DISTINCT seeker)", "count(DISTINCT offer)")
+    )
+    assert rows == seekers == offers > 29_000
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "messy_dir"])
 def test_transfer_pairs_equal_brute_force(spark, request, tables):
     data = request.getfixturevalue(tables)
@@ -100,6 +119,11 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
         arrival("elsewhere", "bank_9", 1000.0),
         bank_txn("whole sum", description_raw="振替", amount=5000.0),
         arrival("whole sum less fee", "bank_2", 4780.0),
+        bank_txn("odd sum", description_raw="振替", amount=9100.0),
+        arrival("odd sum less fee", "bank_2", 8880.0),
+        bank_txn("too much", description_raw="振替", amount=20_900.0),
+        arrival("too little", "bank_2", 19_100.0),
+        txn("tiny bill", amount=5.0, payment_due_date="2025-12-20"),
         bank_txn("rent", matched_group_id="loaded"),
     )
     cards = [account(name, funding_account="bank_1") for name in ("card_1", "card_2")]
@@ -110,8 +134,9 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
         groups[tuple(group)].append(key)
     assert sorted((keys, matched_by) for (matched_by, _), keys in groups.items()) == [
         (["buy", "exact debit", "return"], "exact"),
-        (["elsewhere", "late debit", "rent"], None),
+        (["elsewhere", "late debit", "rent", "tiny bill", "too little", "too much"], None),
         (["inexact debit", "partial bill"], "approximate"),
+        (["odd sum", "odd sum less fee"], "approximate"),
         (["received", "sent"], "exact"),
         (["whole sum", "whole sum less fee"], "approximate"),
     ]
@@ -119,14 +144,15 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
 
 def test_assigned_groups_mostly_agree_with_the_loaded_ones(spark, sample_dir):
     ledger = sql_rows("canonical_reclassified", sample_dir)
-    assigned = mapping_of(matched_group_assignment(spark, sample_dir), KEY, "matched_group_id")
+    result = materialize(matched_group_assignment(spark, sample_dir))
+    assigned, roles = (mapping_of(result, KEY, name) for name in ("matched_group_id", "match_role"))
     assert len(assigned) == len(ledger)
 
     def ties(group_of) -> set[tuple[str, str]]:
-        """Pairs of rows on different accounts in one group, among the rows loaded with one."""
+        """Pairs of rows on different accounts in one group."""
         members = defaultdict(list)
         for row in ledger:
-            if row["matched_group_id"] and group_of(row):
+            if group_of(row):
                 members[group_of(row)].append(row)
         return {
             (left[KEY], right[KEY])
@@ -137,5 +163,17 @@ def test_assigned_groups_mostly_agree_with_the_loaded_ones(spark, sample_dir):
         }
 
     found, loaded = ties(lambda row: assigned[row[KEY]]), ties(lambda row: row["matched_group_id"])
-    assert len(found & loaded) / len(found) > 0.95
+    grouped = {row[KEY] for row in ledger if row["matched_group_id"]}
+    assert len(found & loaded) / sum(set(tie) <= grouped for tie in found) > 0.95
     assert len(found & loaded) / len(loaded) > 0.9
+
+    # A third of the ties have no loaded group to be held against, so all are judged by their money.
+    sides = defaultdict(lambda: [0.0, 0.0, False])
+    for row in (row for row in ledger if assigned[row[KEY]]):
+        role, group = roles[row[KEY]], sides[assigned[row[KEY]]]
+        is_refund = role == "card_usage" and (row["direction"] or "").lower() == "inflow"
+        group[role in ("card_debit", "transfer_in")] += (row["amount_abs"] or 0) * (-1) ** is_refund
+        group[2] = role.startswith("transfer")
+    for sent, arrived, is_transfer in sides.values():
+        is_close = 0 <= sent - arrived <= 1000 if is_transfer else 0.8 * sent <= arrived <= 4 * sent
+        assert is_close or abs(sent - arrived) <= 1
