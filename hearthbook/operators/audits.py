@@ -87,9 +87,15 @@ def unstable_ids(typed: DataFrame) -> DataFrame:
 
 
 def lost_transactions(keyed: DataFrame) -> DataFrame:
-    """The transactions that lost their id to another one, and that no other key kept either."""
-    order = canonical.BEST_COPY.best_first()
-    contenders = first_per_group(keyed.drop(*canonical.DERIVED), [KEY, *IDENTITY], order)
+    """The transactions that lost their id to another one, and that no other key kept either.
+
+    An id without a letter or a digit above 0 is a placeholder. It ties nothing together, so its
+    rows with another date or amount are other transactions, and not corrections.
+    """
+    is_placeholder = ~F.col(KEY).rlike(r"[\p{L}1-9]")
+    apart = F.when(is_placeholder, F.struct("txn_date", "amount_abs"))
+    rows = keyed.withColumn("apart", apart).drop(*canonical.DERIVED)
+    contenders = first_per_group(rows, [KEY, *IDENTITY, "apart"], canonical.BEST_COPY.best_first())
     with_id = canonical.with_derived(contenders).where(has_id())
     lost = without_counterpart(with_id, canonical.deduplicate(contenders), PRINTED_FIELDS)
     return lost.select(KEY, *PRINTED_FIELDS, "transaction_kind", "run_id")

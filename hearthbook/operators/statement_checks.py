@@ -1,17 +1,12 @@
 """Checks of the uploads: files that came twice, lines that never came, rows that no line backs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import month_number, month_of
-from hearthbook.functions.measures import row_count
+from hearthbook.functions.measures import row_count, total
 from hearthbook.functions.transactions import PRINTED_FIELDS
-from hearthbook.operators.groups import (
-    BLOCK_SIZE,
-    first_per_group,
-    with_group_summary,
-    with_previous,
-)
+from hearthbook.operators.groups import BLOCK_SIZE, with_group_summary, with_previous
 from hearthbook.operators.joins import without_counterpart
 from hearthbook.operators.statement_parsing import LAYOUTS_WITH_BALANCE
 from hearthbook.sources.folders import materialize
@@ -84,23 +79,44 @@ def balance_breaks(accepted: DataFrame, block_size: int = BLOCK_SIZE) -> DataFra
 def month_balances(accepted: DataFrame) -> DataFrame:
     """Each bank account's opening and closing balance per month, and any jump between months.
 
-    Of several uploads of a month, the one with the most lines counts, then the highest file id. A
-    balance is null where the month's first or last line has none.
+    The month opens with the file that starts earliest and closes with the one that ends last; ties
+    go to a file with balances, then to the most lines, then to the highest id. Where a file's first
+    or last lines lack a balance, it is worked out from the nearest line that has one.
     """
+    export, line_no = ["source_name", MONTH, "file_id"], F.col("line_no")
+    stated = F.when(F.isnotnull("balance"), F.struct("line_no", "balance"))
+    lines = accepted.where(F.col("layout").isin(LAYOUTS_WITH_BALANCE)).withColumn(
+        MONTH, month_of(F.col("txn_date"))
+    )
+    ends = {"first": F.min(stated), "last": F.max(stated)}
+    opening = F.max("first.balance") - total("amount", where=line_no <= F.col("first.line_no"))
+    closing = F.max("last.balance") + total("amount", where=line_no > F.col("last.line_no"))
     per_file = (
-        accepted.where(F.col("layout").isin(LAYOUTS_WITH_BALANCE))
-        .groupBy("source_name", month_of(F.col("txn_date")).alias(MONTH), "file_id")
+        with_group_summary(lines, export, "line_no", ends)
+        .groupBy(*export)
         .agg(
+            opening.alias("opening_balance"),
+            closing.alias("closing_balance"),
+            (-F.unix_date(F.min("txn_date"))).alias("earliness"),
+            F.max("txn_date").alias("last_day"),
             row_count().alias("line_count"),
-            F.min_by(F.col("balance") - F.col("amount"), "line_no").alias("opening_balance"),
-            F.max_by("balance", "line_no").alias("closing_balance"),
         )
     )
-    fullest_first = [F.desc("line_count"), F.desc("file_id")]
+
+    def best(balance: str, order: str) -> Column:
+        merit = F.struct(order, F.isnotnull(balance), "line_count", "file_id")
+        return F.max_by(balance, merit).alias(balance)
+
     months = Window.partitionBy("source_name").orderBy(month_number(MONTH))
     closed_with = F.max("closing_balance").over(months.rangeBetween(-1, -1))
-    return first_per_group(per_file, ["source_name", MONTH], fullest_first).withColumn(
-        "unexplained_amount", F.col("opening_balance") - closed_with
+    return (
+        per_file.groupBy("source_name", MONTH)
+        .agg(
+            row_count().alias("file_count"),
+            best("opening_balance", "earliness"),
+            best("closing_balance", "last_day"),
+        )
+        .withColumn("unexplained_amount", F.col("opening_balance") - closed_with)
     )
 
 

@@ -6,7 +6,8 @@ FROM (
     FROM ranked_copies
     WHERE length(trim(txn_id, ' ')) > 0
     QUALIFY place = min(place) OVER (
-        PARTITION BY canonical_dedup_key, source_name, merchant_raw, description_raw
+        PARTITION BY canonical_dedup_key, source_name, merchant_raw, description_raw,
+            if(regexp_matches(canonical_dedup_key, '[\pL1-9]'), NULL, {'d': txn_date, 'a': amount_abs})
     )
 ) best
 WHERE NOT EXISTS (
