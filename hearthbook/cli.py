@@ -57,12 +57,13 @@ def _run(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Run SQL over the canonical stages and the tables that the warehouse holds."""
+    """Run SQL over what the warehouse holds, and over the canonical stages of the data."""
     spark = _session()
-    steps.expose_stages(Inputs(spark, args.data).silver, args.policy)
     if warehouse := _warehouse(args):
         warehouse.restore_names()
         spark.catalog.setCurrentDatabase(warehouse.name)
+    if args.data and not (warehouse and warehouse.has(steps.STAGES[0])):
+        steps.expose_stages(Inputs(spark, args.data).silver, args.policy)
     _deliver(spark.sql(args.statement), args)
 
 
@@ -77,6 +78,11 @@ def _roll_back(args: Namespace) -> None:
     publishing.roll_back(_warehouse(args))
 
 
+def _roll_back_gold(args: Namespace) -> None:
+    """Return the ledger, all Gold tables and the verdicts to the build before the last."""
+    steps.roll_back(_warehouse(args))
+
+
 def _unused(args: Namespace) -> None:
     """List the superseded folders of a warehouse. Nothing is removed."""
     for path in _warehouse(args).unused_folders():
@@ -120,7 +126,7 @@ def _parser() -> ArgumentParser:
 
     sql = add_command("sql", _sql)
     sql.add_argument("statement")
-    _add_query_arguments(sql)
+    _add_query_arguments(sql, needs_data=False)
 
     upload = add_command("upload", _upload)
     upload.add_argument("folder", help="holds source_name=<account>/layout=<layout>/<file>")
@@ -128,12 +134,13 @@ def _parser() -> ArgumentParser:
     upload.add_argument("--encoding", default="utf-8", help="default: %(default)s")
 
     _add_warehouse_arguments(add_command("roll-back", _roll_back), required=True)
+    _add_warehouse_arguments(add_command("roll-back-gold", _roll_back_gold), required=True)
     _add_warehouse_arguments(add_command("unused", _unused), required=True)
     return parser
 
 
-def _add_query_arguments(parser: ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder of the input tables")
+def _add_query_arguments(parser: ArgumentParser, needs_data: bool = True) -> None:
+    parser.add_argument("--data", required=needs_data, help="folder of the input tables")
     parser.add_argument("--policy", type=_policy, default=DEFAULT_POLICY, help="TOML file of rules")
     parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from hearthbook.functions.reuse import built_once
 
 # yyyy, yyyy-M or yyyy-M-d, the last with any text after a space or T.
-_DATE_FORM = r"(?s)\A\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
+DATE_FORM = r"(?s)\A\s*\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
 
 
 @built_once
 def has_date_form(column: str) -> Column:
     """Whether the text is written as a date. Spark's cast also takes signs and longer years."""
-    return F.col(column).rlike(_DATE_FORM)
+    return F.col(column).rlike(DATE_FORM)
 
 
 @built_once

@@ -67,6 +67,13 @@ def is_inflow_expense(suffix: str = "") -> Column:
     return is_kind("expense", suffix) & is_inflow()
 
 
+@built_once
+def is_non_spend_as_spend(suffix: str = "") -> Column:
+    """Whether money that was only moved is marked as spend."""
+    moves_money = F.col(f"transaction_kind{suffix}").isin(*NON_SPEND_KINDS)
+    return (F.col(f"is_spend_target{suffix}") & moves_money).eqNullSafe(True)
+
+
 @built_once
 def is_complete() -> Column:
     """Whether the row comes from data that its loader took to be complete."""
@@ -103,9 +110,8 @@ def dedup_key() -> Column:
 @built_once
 def qa_issue(suffix: str = "") -> Column:
     """The semantic defect of a row, null if it has none."""
-    moves_money = F.col(f"transaction_kind{suffix}").isin(*NON_SPEND_KINDS)
     return F.when(is_inflow_expense(suffix), INFLOW_AS_EXPENSE).when(
-        F.col(f"is_spend_target{suffix}") & moves_money, NON_SPEND_AS_SPEND
+        is_non_spend_as_spend(suffix), NON_SPEND_AS_SPEND
     )
 
 

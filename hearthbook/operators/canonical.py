@@ -4,21 +4,23 @@ The whole chain is one scan and one shuffle, and runs no Python on the executors
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions import rules
-from hearthbook.functions.dates import has_date_form, may_be_from, month_of
+from hearthbook.functions.dates import DATE_FORM, has_date_form, may_be_from, month_of
 from hearthbook.functions.preference import Preference
 from hearthbook.functions.reuse import built_once
 from hearthbook.functions.transactions import dedup_key, qa_issue, signed_amount
 from hearthbook.operators.groups import first_per_group
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources.schemas import SILVER
-from hearthbook.vocabulary import KEY, MONTH
+from hearthbook.vocabulary import INFLOW_AS_EXPENSE, KEY, MONTH, NON_SPEND_AS_SPEND, NON_SPEND_KINDS
 
 _CARRIED = tuple(name for name in SILVER.names if name not in ("txn_date", "amount"))
+_CONVERTED = ("try_cast(txn_date AS date) AS txn_date", "amount AS amount_raw")
 _VERDICTS = ("transaction_kind", "is_spend_target", "needs_review_flag", "review_reason")
 
 DERIVED = (MONTH, "amount_abs", "amount_signed")
@@ -33,6 +35,10 @@ LEDGER_COLUMNS = (
     KEY,
     *_VERDICTS,
 )
+_AS_LOADED = tuple(
+    f"{name}_before AS {name}" if name in REPAIRED else name
+    for name in (*_CARRIED, "txn_date", "amount_raw", *DERIVED, KEY)
+)
 
 # The best of a key's copies has the greatest run id, then the latest date. The other columns settle
 # what is left, so the winner never depends on the order of the input.
@@ -53,14 +59,15 @@ def near_window(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     return silver.where(may_be_from("txn_date", f"{policy.window_start:%Y-%m}"))
 
 
+def dated(silver: DataFrame, since: date | None = None) -> DataFrame:
+    """The Silver rows whose date can be read, with ``txn_date`` as a date and ``amount_raw``."""
+    rows = silver.where(has_date_form("txn_date")).selectExpr(*_CARRIED, *_CONVERTED)
+    return rows.where(F.col("txn_date") >= since if since else F.isnotnull("txn_date"))
+
+
 def in_window(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The Silver rows of the analysis window, with ``txn_date`` as a date and ``amount_raw``."""
-    return (
-        near_window(silver, policy)
-        .where(has_date_form("txn_date"))
-        .selectExpr(*_CARRIED, "try_cast(txn_date AS date) AS txn_date", "amount AS amount_raw")
-        .where(F.col("txn_date") >= policy.window_start)
-    )
+    """The dated rows of the analysis window."""
+    return dated(near_window(silver, policy), policy.window_start)
 
 
 def with_derived(rows: DataFrame) -> DataFrame:
@@ -115,6 +122,11 @@ def as_ledger(classified: DataFrame) -> DataFrame:
     return classified.selectExpr(*LEDGER_COLUMNS)
 
 
+def as_loaded(classified: DataFrame) -> DataFrame:
+    """The deduped stage that the classified rows were made from."""
+    return classified.selectExpr(*_AS_LOADED)
+
+
 def with_qa_issue(ledger: DataFrame) -> DataFrame:
     """The QA stage: the ledger with the defect of each row, which correct rules leave null."""
     return ledger.withColumn("qa_issue", qa_issue())
@@ -125,9 +137,46 @@ def build_deduped(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return deduplicate(with_key(in_window(silver, policy)))
 
 
+def build_classified(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """From Silver to the ledger with its evidence in one call."""
+    return classify(build_deduped(silver, policy), policy)
+
+
 def build_ledger(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """From Silver to the ledger in one call."""
-    return as_ledger(classify(build_deduped(silver, policy), policy))
+    return as_ledger(build_classified(silver, policy))
+
+
+def typed_in_sql(silver: str, policy: Policy = DEFAULT_POLICY) -> str:
+    """``typed`` of the table with that name, as the text that a lasting view needs."""
+    return f"""
+        SELECT
+            *,
+            left(string(txn_date), 7) AS {MONTH},
+            abs(amount_raw) AS amount_abs,
+            decode(lower(direction), 'inflow', amount_abs, 'outflow', -amount_abs, amount_raw)
+                AS amount_signed
+        FROM (
+            SELECT {", ".join(_CARRIED + _CONVERTED)}
+            FROM {silver}
+            WHERE txn_date RLIKE r'{DATE_FORM}'
+        )
+        WHERE txn_date >= DATE '{policy.window_start}'
+    """
+
+
+def stages_in_sql(classified: str) -> list[str]:
+    """The deduped, reclassified and QA stage of the table with that name, as texts for views."""
+    issue = f"""
+        CASE
+            WHEN transaction_kind = 'expense' AND lower(direction) = 'inflow'
+                THEN '{INFLOW_AS_EXPENSE}'
+            WHEN is_spend_target AND transaction_kind IN {NON_SPEND_KINDS}
+                THEN '{NON_SPEND_AS_SPEND}'
+        END AS qa_issue
+    """
+    stages = _AS_LOADED, LEDGER_COLUMNS, (*LEDGER_COLUMNS, issue)
+    return [f"SELECT {', '.join(columns)} FROM {classified}" for columns in stages]
 
 
 @built_once

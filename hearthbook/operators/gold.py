@@ -80,20 +80,28 @@ def review_detail(ledger: DataFrame) -> DataFrame:
 
 
 class GoldTable(NamedTuple):
-    """How a Gold table is made from the ledger, and the column that carries its main figure."""
+    """How a Gold table is made from the ledger, and the column that carries its main figure.
+
+    The columns that are not summed ``figures`` tell its rows apart.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     headline: str
+    figures: tuple[str, ...]
+
 
+_FLOWS = ("income_amount", "real_spend_amount")
 
 TABLES = {
-    "monthly_cashflow": GoldTable(cashflow, "net_cashflow"),
-    "monthly_spend_by_category": GoldTable(spend_by_category, "spend_amount"),
-    "monthly_spend_by_owner": GoldTable(spend_by_owner, "spend_amount"),
-    "monthly_savings_estimate": GoldTable(savings_estimate, "estimated_savings"),
-    "data_completeness": GoldTable(completeness, "row_count"),
-    "review_queue_count": GoldTable(review_counts, "review_count"),
-    "review_queue_detail": GoldTable(review_detail, "amount_abs"),
+    "monthly_cashflow": GoldTable(cashflow, "net_cashflow", (*_FLOWS, "net_cashflow")),
+    "monthly_spend_by_category": GoldTable(spend_by_category, "spend_amount", ("spend_amount",)),
+    "monthly_spend_by_owner": GoldTable(spend_by_owner, "spend_amount", ("spend_amount",)),
+    "monthly_savings_estimate": GoldTable(
+        savings_estimate, "estimated_savings", (*_FLOWS, "estimated_savings")
+    ),
+    "data_completeness": GoldTable(completeness, "row_count", ("row_count",)),
+    "review_queue_count": GoldTable(review_counts, "review_count", ("review_count",)),
+    "review_queue_detail": GoldTable(review_detail, "amount_abs", ()),
 }
 
 

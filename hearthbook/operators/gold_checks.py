@@ -1,16 +1,16 @@
 """Checks of the written Gold tables, which they take by their stable names."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.measures import row_count, total
 from hearthbook.operators import gold
 from hearthbook.operators.groups import stack
 from hearthbook.sources.schemas import DASHBOARD_TABLES
-from hearthbook.vocabulary import BUILD_SUFFIX, MONTH
+from hearthbook.vocabulary import BUILD_SUFFIX, MONTH, OTHER, UNCLASSIFIED
 
 # The spend figure that each Gold table shows to users.
 _SPEND_FIGURES = {
@@ -76,9 +76,7 @@ def published_contents(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def monthly_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The monthly totals of all seven Gold tables side by side, to show that they agree."""
-    cashflow = ("income_amount", "real_spend_amount", "net_cashflow")
     contributions = {
-        "monthly_cashflow": [*cashflow, "true AS listed"],
         "monthly_savings_estimate": ["estimated_savings"],
         "monthly_spend_by_category": ["spend_amount AS category_spend"],
         "monthly_spend_by_owner": ["spend_amount AS owner_spend"],
@@ -86,18 +84,25 @@ def monthly_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
         "review_queue_count": ["review_count"],
         "review_queue_detail": ["1 AS review_detail_rows"],
     }
-    as_stored = (*cashflow, "estimated_savings")
-    summed = ("category_spend", "owner_spend", "ledger_rows", "review_count", "review_detail_rows")
-    return (
-        stack(tables[name].selectExpr(MONTH, *figures) for name, figures in contributions.items())
-        .groupBy(MONTH)
-        .agg(
-            *(F.max(name).alias(name) for name in ("listed", *as_stored)),
-            *(total(name).alias(name) for name in summed),
-        )
-        .where("listed")
-        .drop("listed")
-    )
+    parts = [tables[name].selectExpr(MONTH, *figures) for name, figures in contributions.items()]
+    return _beside_cashflow(tables["monthly_cashflow"], parts, as_stored=["estimated_savings"])
+
+
+def monthly_overview(tables: Mapping[str, DataFrame], **counted: DataFrame) -> DataFrame:
+    """Each month's cashflow, key figures of the other tables, and how many ``counted`` rows."""
+
+    def spend_where(table: str, condition: Column, name: str) -> DataFrame:
+        return tables[table].where(condition).select(MONTH, F.col("spend_amount").alias(name))
+
+    is_vague = F.col("category_lv1").isin(OTHER, UNCLASSIFIED)
+    parts = [
+        spend_where("monthly_spend_by_owner", F.col("owner_scope") == "family", "family_spend"),
+        spend_where("monthly_spend_by_category", is_vague, "unclassified_spend"),
+        tables["data_completeness"].selectExpr(MONTH, "row_count AS ledger_rows"),
+        tables["review_queue_count"].select(MONTH, "review_count"),
+        *(rows.selectExpr(MONTH, f"1 AS {name}") for name, rows in counted.items()),
+    ]
+    return _beside_cashflow(tables["monthly_cashflow"], parts)
 
 
 def monthly_headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -113,3 +118,13 @@ def monthly_headlines(tables: Mapping[str, DataFrame]) -> DataFrame:
     return figures.groupBy("published_name", MONTH).agg(
         row_count().alias("row_count"), total("figure").alias("total")
     )
+
+
+def _beside_cashflow(
+    cashflow: DataFrame, parts: Sequence[DataFrame], as_stored: Sequence[str] = ()
+) -> DataFrame:
+    """The cashflow's rows with the monthly totals of the parts' columns, 0 unless ``as_stored``."""
+    rows = stack([cashflow.withColumn("listed", F.lit(True)), *parts])
+    kept = {*cashflow.columns, "listed", *as_stored}
+    figures = [(F.max if name in kept else total)(name).alias(name) for name in rows.columns[1:]]
+    return rows.groupBy(MONTH).agg(*figures).where("listed").drop("listed")

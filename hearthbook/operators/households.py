@@ -7,6 +7,7 @@ the calendar bounds what one task sees of a household.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +58,29 @@ def household_sums(
     return per_account.groupBy(HOUSEHOLD, *keys).agg(*sums(measures))
 
 
+def restatements(old: DataFrame, new: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The months of a cashflow that were added, removed, or moved by at least ``tolerance``."""
+
+    def side(name: str, cashflow: DataFrame) -> DataFrame:
+        figures = F.expr("struct(income_amount AS income, real_spend_amount AS spend)")
+        return cashflow.select(HOUSEHOLD, MONTH, figures.alias(name))
+
+    move = F.expr("greatest(abs(new.income - old.income), abs(new.spend - old.spend))")
+    action = (
+        F.when(F.isnull("old"), "insert")
+        .when(F.isnull("new"), "delete")
+        .when(move >= tolerance, "update")
+    )
+    figures = product(("old", "new"), ("income", "spend"))
+    return (
+        side("old", old)
+        .join(side("new", new), [HOUSEHOLD, MONTH], "full")
+        .withColumn("action", action)
+        .where("action IS NOT NULL")
+        .selectExpr(HOUSEHOLD, MONTH, "action", *(f"double({s}.{f}) {s}_{f}" for s, f in figures))
+    )
+
+
 def monthly_cashflow(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Income, spend, their difference, and the number of all and of flagged transactions."""
     money = {"income_amount": income(), "real_spend_amount": spend()}

@@ -97,15 +97,22 @@ def surviving_duplicate_spend(ledger: DataFrame) -> DataFrame:
     )
 
 
-def catch_all_share(classified: DataFrame) -> DataFrame:
-    """The share of each month's spend that has no telling category, after and before the rules."""
-    category, spend = F.col("category_lv1"), total()
-    other = total(where=category == OTHER)
-    unclassified = total(where=category.isin(OTHER, UNCLASSIFIED))
+def catch_all_share(classified: DataFrame, by_category: DataFrame | None = None) -> DataFrame:
+    """The share of each month's spend that has no telling category, after and before the rules.
+
+    The figures after the rules are those of the stored table ``by_category``, if one is given.
+    """
+    rows = classified.where(is_real_spend())
+    if by_category is None:
+        rows = rows.withColumn("spend_amount", F.col("amount_abs"))
+    else:
+        rows = stack([rows, by_category])
+    category, spend = F.col("category_lv1"), total("spend_amount")
+    other = total("spend_amount", where=category == OTHER)
+    unclassified = total("spend_amount", where=category.isin(OTHER, UNCLASSIFIED))
     other_before = total(where=lacks_category("category_lv1_before"))
     return (
-        classified.where(is_real_spend())
-        .groupBy(MONTH)
+        rows.groupBy(MONTH)
         .agg(
             spend.alias("total_spend"),
             other.alias("other_spend"),
@@ -117,24 +124,30 @@ def catch_all_share(classified: DataFrame) -> DataFrame:
     )
 
 
-def review_distribution(classified: DataFrame) -> DataFrame:
-    """Review reasons ranked per month, with the size that the queue had before the rules."""
+def review_distribution(classified: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Review reasons ranked per month, with the size that the queue had before the rules.
+
+    The sizes after the rules are those of the stored table ``counts``, if one is given.
+    """
 
     def entry(suffix: str) -> Column:
         return F.struct(
             queue_reason(suffix).alias("review_reason"),
             F.col(f"needs_review_flag{suffix}").alias("flagged"),
-            F.lit(not suffix).alias("after"),
+            F.lit(int(not suffix)).alias("review_count"),
+            F.lit(bool(suffix)).alias("before"),
         )
 
+    both = F.inline(F.array(entry(""), entry("_before")))
+    entries = classified.select(MONTH, both).where("flagged")
+    if counts is not None:
+        entries = stack([entries.where("before"), counts])
     largest_first = Window.partitionBy(MONTH).orderBy(F.desc("review_count"), "review_reason")
     return (
-        classified.select(MONTH, F.inline(F.array(entry(""), entry("_before"))))
-        .where("flagged")
-        .groupBy(MONTH, "review_reason")
+        entries.groupBy(MONTH, "review_reason")
         .agg(
-            F.count_if("after").alias("review_count"),
-            F.count_if(~F.col("after")).alias("review_count_before"),
+            total("review_count").alias("review_count"),
+            F.count_if("before").alias("review_count_before"),
         )
         .withColumn("reason_rank", F.row_number().over(largest_first))
         .orderBy(MONTH, "reason_rank")

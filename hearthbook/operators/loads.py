@@ -1,4 +1,4 @@
-"""Cutting Silver into the loads in which it arrived."""
+"""Cutting Silver into the loads in which it arrived, and taking loads out of it."""
 
 from collections.abc import Iterator, Sequence
 from datetime import date
@@ -8,27 +8,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import first_match
+from hearthbook.operators import canonical
+from hearthbook.policy import Policy
+from hearthbook.sources.folders import materialize
+from hearthbook.vocabulary import KEY
 
 
 class Load(NamedTuple):
-    """The Silver rows of the runs that started before ``end``. The last load has no end yet."""
+    """The Silver rows of the runs that started between two boundaries, numbered from 1."""
 
     number: int
-    end: date | None
     rows: DataFrame
 
 
 def split_by_run_start(
     silver: DataFrame, runs: DataFrame, boundaries: Sequence[date]
 ) -> Iterator[Load]:
-    """A load up to each boundary, and a last one that also takes the rows of unlisted runs."""
-    ends = dict(enumerate(sorted(boundaries), start=1))
-    load_no = first_match((F.col("started_at") < end, number) for number, end in ends.items())
-    for number, end in ends.items():
-        its_runs = runs.where(load_no == number)
+    """The loads that have rows: one up to each boundary, and a last one with the unlisted runs."""
+    ends = enumerate(sorted(boundaries), start=1)
+    cases = ((F.col("started_at") < end, number) for number, end in ends)
+    load_no, starts = first_match(cases, len(boundaries) + 1), runs.select("run_id", "started_at")
+    extents = (
+        silver.select("run_id")
+        .distinct()
+        .join(starts, "run_id", "left")
+        .groupBy(load_no)
+        .agg(F.min("run_id"), F.max("run_id"), F.some(F.isnull("run_id")))
+    )
+    for number, lowest, highest, has_null in sorted(extents.collect()):
         # Silver is written run by run, so this range lets Parquet skip most of the other loads.
-        lowest, highest = its_runs.agg(F.min("run_id"), F.max("run_id")).first()
-        nearby = silver.where(F.col("run_id").between(lowest, highest))
-        yield Load(number, end, nearby.join(its_runs, "run_id", "left_semi"))
-    closed_runs = runs.where(load_no.isNotNull())
-    yield Load(len(ends) + 1, None, silver.join(closed_runs, "run_id", "left_anti"))
+        is_nearby = F.col("run_id").between(lowest, highest) | (F.isnull("run_id") & has_null)
+        dated = silver.where(is_nearby).join(starts, "run_id", "left")
+        yield Load(number, dated.where(load_no == number).select(silver.columns))
+
+
+def as_of(silver: DataFrame, runs: DataFrame, day: date) -> DataFrame:
+    """The rows of the listed runs that started before the day."""
+    return silver.join(runs.where(F.col("started_at") < day), "run_id", "left_semi")
+
+
+def successors(ledger: DataFrame, silver: DataFrame, runs: DataFrame, policy: Policy) -> DataFrame:
+    """For each ledger row that one of the runs delivered, the row that it displaced.
+
+    That is the best copy which other runs delivered. Where there is none, all but the key is null.
+    """
+    withdrawn = materialize(ledger.join(runs, "run_id", "left_semi").select(KEY))
+    remaining = canonical.in_window(silver.join(runs, "run_id", "left_anti"), policy)
+    rivals = canonical.with_key(remaining).join(withdrawn, KEY, "left_semi")
+    best = canonical.as_ledger(canonical.classify(canonical.deduplicate(rivals), policy))
+    return withdrawn.join(best, KEY, "left")

@@ -44,17 +44,16 @@ LAYOUTS = {
 LAYOUTS_WITH_BALANCE = [name for name, layout in LAYOUTS.items() if "balance" in layout.fields]
 
 
-def parse_lines(lines: DataFrame, files: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Read each line by its file's layout, giving it the ``outcome`` skipped, accepted or rejected.
 
-    Repeats count once, and lines that are ``known`` already are left out. All layouts are read in
-    one pass, and each line by itself, so a file of any size is spread over the cluster. Store the
-    result before filtering it; Spark would repeat the parsing in the filter.
+    Repeats count once. All layouts are read in one pass, and each line by itself, so a file of any
+    size is spread over the cluster. Store the result before filtering it; Spark would repeat the
+    parsing in the filter.
     """
-    new_lines = (lines if known is None else lines.join(known, LINE, "left_anti")).distinct()
     layouts = files.select("file_id", "source_name", "layout")
     return (
-        join_register(new_lines, layouts, "file_id", "left", counted=lines)
+        join_register(lines.distinct(), layouts, "file_id", "left", counted=lines)
         .withColumn("fields", csv_fields.split_record(F.col("line_text")))
         .withColumns(_fields_by_name())
         .withColumns(_unquoted_fields())

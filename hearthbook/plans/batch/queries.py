@@ -7,12 +7,24 @@ refresh can also be taken a step at a time: rebuild, judge that build, and then
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthbook.operators import gate, gold_checks
+from hearthbook.functions.choices import look_up
+from hearthbook.operators import build_checks, canonical, gate, gold, gold_checks, loads
+from hearthbook.operators.groups import stack
 from hearthbook.plans.batch import steps
 from hearthbook.plans.books import TRIAL, Books, Setup
+from hearthbook.sources.bundle import Bundle
+from hearthbook.sources.folders import materialize
+from hearthbook.sources.warehouse import Warehouse
+from hearthbook.vocabulary import BUILD_SUFFIX, BUILDS
+
+# Where two builds are needed, the earlier one is made of the runs that started before this day.
+EARLIER_BUILD_AS_OF = date(2026, 4, 1)
 
 
 def manual_batch_refresh(
@@ -20,9 +32,9 @@ def manual_batch_refresh(
 ) -> DataFrame:
     """Build, gate and cut over, then total what each stable name shows per month."""
     books = Books(spark, data_dir, setup)
-    silver = books.verified("silver_transactions")
-    published = steps.refresh(silver, books.warehouse, books.policy, enforce_gate)
-    failures = books.warehouse.read(steps.GATE_SUMMARY).select("fail_count").scalar()
+    silver, name = _named_silver(books)
+    published = steps.refresh(silver, books.warehouse, books.policy, enforce_gate, name)
+    failures = steps.failed_checks(books.warehouse)
     return gold_checks.monthly_headlines(published).withColumn("gate_fail_count", failures)
 
 
@@ -56,9 +68,10 @@ def publish_stable_names(spark: SparkSession, data_dir: str, setup: Setup = TRIA
 
 def val_schema_contract(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Check the stored columns and types against those that dashboards rely on."""
-    books = Books(spark, data_dir, setup)
-    with _build(books):
-        return gold_checks.stored_columns(steps.last_build(books.warehouse).tables)
+    with _build(Books(spark, data_dir, setup)) as build:
+        files = {name: rows.inputFiles() for name, rows in build.tables.items()}
+        as_written = {name: spark.read.parquet(*paths) for name, paths in files.items()}
+        return gold_checks.stored_columns(as_written)
 
 
 def spend_positivity(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
@@ -67,11 +80,124 @@ def spend_positivity(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -
         return gold_checks.spend_signs(build.tables)
 
 
+def gold_build_diff(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, as_of: date = EARLIER_BUILD_AS_OF
+) -> DataFrame:
+    """Show what a cutover to a new build would change in each Gold table, and publish nothing.
+
+    The new build is compared with the last one if that is asked for, and otherwise with a build of
+    the runs that started before ``as_of``.
+    """
+    books = Books(spark, data_dir, setup)
+    with books.warehouse.exclusive(steps.JOB):
+        published = steps.last_build(books.warehouse) if setup.last_build else _draft(books, as_of)
+        return build_checks.differences(published.tables, _draft(books).tables)
+
+
+def gold_build_rollback(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, as_of: date = EARLIER_BUILD_AS_OF
+) -> DataFrame:
+    """Rehearse a roll-back: publish two builds, take one back, and tell what the names showed.
+
+    The first build is of the runs that started before ``as_of``, and it is left showing. To take
+    back a real build, use the command ``roll-back-gold``.
+    """
+    books = Books(spark, data_dir, setup)
+    warehouse, numbers, reports = books.warehouse, {}, []
+    figures = _headlines() | {steps.STABLE_GATE: _is_failure()}
+
+    def report(stage: str) -> DataFrame:
+        shown = warehouse.read(BUILDS).select(F.explode("write_ids").alias("table", "build_id"))
+        return materialize(
+            _contents(warehouse, figures)
+            .join(shown, F.concat("name", F.lit(BUILD_SUFFIX)) == F.col("table"))
+            .withColumns({"stage": F.lit(stage), "build_no": look_up("build_id", numbers)})
+            .selectExpr("stage", "name AS table_name", "build_no", "row_count", "total")
+        )
+
+    with warehouse.exclusive(steps.JOB):
+        for number, (stage, day) in enumerate([("first", as_of), ("second", None)], start=1):
+            build = _draft(books, day)
+            numbers[build.id] = number
+            steps.publish(build, warehouse, books.policy)
+            reports.append(report(stage))
+        Bundle(warehouse, BUILDS).roll_back()
+        return stack([*reports, report("rolled_back")])
+
+
+def stored_build_validation(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Count what is unrepaired, stale or damaged in a stored ledger and its Gold tables.
+
+    Checks the last build if that is asked for. Otherwise it stores and checks three for comparison:
+    a ``repaired`` one, a ``legacy`` one of Silver as it was loaded, and one ``mixed`` of the two.
+    """
+    books = Books(spark, data_dir, setup)
+    if setup.last_build:
+        builds = {"published": steps.last_build(books.warehouse)}
+    else:
+        with books.warehouse.exclusive(steps.JOB):
+            unrepaired = canonical.with_key(canonical.with_derived(canonical.dated(books.silver)))
+            repaired, legacy = _draft(books), steps.draft_build(unrepaired, books.warehouse)
+        mixed = repaired._replace(tables=legacy.tables)
+        builds = {"repaired": repaired, "legacy": legacy, "mixed": mixed}
+    return stack(
+        build_checks.violations(build.ledger, build.tables, books.policy).select(
+            F.lit(name).alias("build_name"), "*"
+        )
+        for name, build in builds.items()
+    )
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Refresh, then show what a later session, told only the folder, reads under each name."""
+    books = Books(spark, data_dir, setup)
+    if not setup.last_build:
+        manual_batch_refresh(spark, data_dir, replace(setup, warehouse=books.warehouse))
+    later = Warehouse(spark.newSession(), books.warehouse.root.path, f"reopened_{uuid4().hex}")
+    later.restore_names()
+    layers = {
+        "stage": dict.fromkeys(steps.STAGES, F.col("amount_abs")),
+        "gold": _headlines(BUILD_SUFFIX),
+        "stable": _headlines(),
+        "gate": {steps.GATE_TABLE: _is_failure(), steps.GATE_SUMMARY: F.col("fail_count")},
+    }
+    return stack(
+        _contents(later, figures).selectExpr(
+            "name AS object_name", f"'{layer}' AS layer", "* EXCEPT (name)"
+        )
+        for layer, figures in layers.items()
+    )
+
+
 @contextmanager
 def _build(books: Books) -> Iterator[steps.Build]:
     with books.warehouse.exclusive(steps.JOB):
         if books.setup.last_build:
-            yield steps.last_build(books.warehouse)
+            build = steps.last_build(books.warehouse)
+            Bundle(books.warehouse, BUILDS).reopen()
+            yield build
         else:
-            silver = books.verified("silver_transactions")
-            yield steps.rebuild(silver, books.warehouse, books.policy)
+            silver, name = _named_silver(books)
+            yield steps.rebuild(silver, books.warehouse, books.policy, name)
+
+
+def _named_silver(books: Books) -> tuple[DataFrame, str]:
+    return books.verified("silver_transactions"), books.in_sql("silver_transactions")
+
+
+def _draft(books: Books, as_of: date | None = None) -> steps.Build:
+    silver = books.silver if as_of is None else loads.as_of(books.silver, books.runs, as_of)
+    return steps.draft_build(canonical.build_classified(silver, books.policy), books.warehouse)
+
+
+def _is_failure() -> Column:
+    return F.col("status") == "FAIL"
+
+
+def _headlines(suffix: str = "") -> dict[str, Column]:
+    return {name + suffix: F.col(table.headline) for name, table in gold.TABLES.items()}
+
+
+def _contents(warehouse: Warehouse, figures: dict[str, Column]) -> DataFrame:
+    tables = {name: (warehouse.read(name), figure) for name, figure in figures.items()}
+    return build_checks.contents(tables)

@@ -1,25 +1,29 @@
 """The three steps of the batch refresh, and the entry point that runs them in order.
 
-Every step replaces what it writes, so after a stop at any point the refresh is simply run again.
+A build is the classified rows, the seven Gold tables and the gate's verdicts on them. It is written
+under one id and shown in one step, so after a stop at any point the refresh is simply run again.
 """
 
 import logging
-from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hearthbook.operators import canonical, gate, gold
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources import schemas
-from hearthbook.sources.tables import ReplacedTable
+from hearthbook.sources.bundle import Bundle, Part
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.vocabulary import BUILD_SUFFIX, LEDGER_TABLE
+from hearthbook.vocabulary import BUILD_SUFFIX, BUILDS, CLASSIFIED_TABLE
 
 JOB = "batch_refresh"
 
-GATE_TABLE = f"acceptance_gate{BUILD_SUFFIX}"
+STAGES = [f"canonical_{name}{BUILD_SUFFIX}" for name in ("typed", "deduped", "reclassified", "qa")]
+
+STABLE_GATE = "acceptance_gate"
+GATE_TABLE = STABLE_GATE + BUILD_SUFFIX
 GATE_SUMMARY = f"{GATE_TABLE}_summary"
+REJECTED_GATE = "rejected_build_gate"
 
 _log = logging.getLogger(__name__)
 
@@ -33,99 +37,152 @@ class Build(NamedTuple):
 
     ledger: DataFrame
     tables: dict[str, DataFrame]
+    parts: dict[str, Part]
+
+    @property
+    def id(self) -> str:
+        """What the build's tables are stored under."""
+        return self.parts[CLASSIFIED_TABLE].write_id
+
+
+def draft_build(ledger: DataFrame, warehouse: Warehouse) -> Build:
+    """Write the ledger's rows, with whatever evidence they carry, and Gold. No name shows them yet.
+
+    Silver is scanned and shuffled once, into the ledger. The Gold tables then read only the few
+    columns of it that they need.
+    """
+    builds = Bundle(warehouse, BUILDS)
+    build_id = builds.new_write_id()
+    parts = builds.draft({CLASSIFIED_TABLE: ledger}, build_id)
+    stored = builds.read(CLASSIFIED_TABLE, parts)
+    tables = {name + BUILD_SUFFIX: table.build(stored) for name, table in gold.TABLES.items()}
+    return _read_build(builds, parts | builds.draft(tables, build_id))
 
 
 def rebuild(
     silver: DataFrame,
     warehouse: Warehouse,
     policy: Policy = DEFAULT_POLICY,
-    approve: Callable[[Build], None] | None = None,
+    silver_name: str | None = None,
 ) -> Build:
-    """Replace the ledger and the seven Gold tables, and expose the canonical stages.
-
-    Silver is scanned and shuffled once, into the ledger. The Gold tables then read only the few
-    columns of it that they need. No table is switched over before all are written, and ``approve``
-    can still stop that by raising an error.
-    """
+    """Replace the ledger and the seven Gold tables, and expose the canonical stages."""
     schemas.require_columns("Silver", silver.schema, schemas.SILVER)
-    ledger = ReplacedTable(warehouse, LEDGER_TABLE).draft(canonical.build_ledger(silver, policy))
-    drafts = warehouse.draft_all(
-        {name + BUILD_SUFFIX: table.build(ledger.rows) for name, table in gold.TABLES.items()}
-    )
-    build = Build(ledger.rows, {name: drafts[name + BUILD_SUFFIX].rows for name in gold.TABLES})
-    if approve is not None:
-        approve(build)
-    for draft in (ledger, *drafts.values()):
-        draft.commit()
-    expose_stages(silver, policy, build.ledger)
+    build = draft_build(canonical.build_classified(silver, policy), warehouse)
+    Bundle(warehouse, BUILDS).publish(build.parts)
+    keep_stages(silver, silver_name, warehouse, policy)
     return build
 
 
 def last_build(warehouse: Warehouse) -> Build:
-    """What the last rebuild stored, perhaps in another session."""
-    tables = {name: ReplacedTable(warehouse, name + BUILD_SUFFIX).reopen() for name in gold.TABLES}
-    return Build(ReplacedTable(warehouse, LEDGER_TABLE).reopen(), tables)
+    """The build that is showing, which another session may have stored."""
+    builds = Bundle(warehouse, BUILDS)
+    return _read_build(builds, builds.parts())
 
 
-def expose_stages(
-    silver: DataFrame, policy: Policy = DEFAULT_POLICY, stored_ledger: DataFrame | None = None
+def keep_stages(
+    silver: DataFrame, silver_name: str | None, warehouse: Warehouse, policy: Policy
 ) -> None:
-    """Make the four canonical stages views of this session, such as ``canonical_typed_v2``."""
-    ledger = canonical.build_ledger(silver, policy) if stored_ledger is None else stored_ledger
-    stages = {
-        "typed": canonical.typed(silver, policy),
-        "deduped": canonical.build_deduped(silver, policy),
-        "reclassified": ledger,
-        "qa": canonical.with_qa_issue(ledger),
-    }
-    for stage, rows in stages.items():
-        rows.createOrReplaceTempView(f"canonical_{stage}{BUILD_SUFFIX}")
+    """Make the canonical stages views that later sessions find, such as ``canonical_deduped_v2``.
+
+    Three of them read the build. The typed stage is as large as Silver, so it is not stored but
+    reads ``silver_name``, Silver as SQL knows it. Without one it lasts only for this session.
+    """
+    _, *later_stages = STAGES
+    queries = canonical.stages_in_sql(warehouse.full_name(CLASSIFIED_TABLE))
+    for name, query in zip(later_stages, queries):
+        warehouse.keep_view(name, query)
+    if silver_name is None:
+        expose_stages(silver, policy)
+    else:
+        warehouse.keep_view(STAGES[0], canonical.typed_in_sql(silver_name, policy))
+
+
+def expose_stages(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    """Make the four canonical stages temporary views of Silver. This needs no warehouse."""
+    ledger = canonical.build_ledger(silver, policy)
+    before = canonical.typed(silver, policy), canonical.build_deduped(silver, policy)
+    for name, rows in zip(STAGES, [*before, ledger, canonical.with_qa_issue(ledger)]):
+        rows.createOrReplaceTempView(name)
 
 
 def run_gate(build: Build, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Judge a build, replace the gate table and its summary, and return the stored verdicts."""
-    verdicts = gate.judge_build(build.ledger, build.tables, policy)
-    record = warehouse.replace(GATE_TABLE, gate.to_record(verdicts))
-    counts = ", ".join(f"count_if(status = '{s}') AS {s.lower()}_count" for s in gate.STATUSES)
-    warehouse.define_view(
-        GATE_SUMMARY,
-        f"SELECT checked_at, {counts} FROM {warehouse.full_name(GATE_TABLE)} GROUP BY checked_at",
-    )
+    """Judge the build that is showing, replace its verdicts and their summary, and return them."""
+    record = Bundle(warehouse, BUILDS).amend(GATE_TABLE, _verdicts(build, policy))
+    _summarise_gate(warehouse)
     return record
 
 
+def failed_checks(warehouse: Warehouse) -> Column:
+    """How many of the stored verdicts are failures."""
+    return warehouse.read(GATE_SUMMARY).select("fail_count").scalar()
+
+
 def cut_over(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Make the seven stable names aliases of the built tables, and return what they show.
+    """Make the stable names aliases of the built tables, and return what the seven of Gold show.
 
     A legacy table under such a name is renamed, not dropped, so there is a way back.
     """
-    for name in gold.TABLES:
-        warehouse.define_view(name, f"SELECT * FROM {warehouse.full_name(name + BUILD_SUFFIX)}")
+    for name in [*gold.TABLES, *([STABLE_GATE] if warehouse.has(GATE_TABLE) else [])]:
+        warehouse.keep_view(name, f"SELECT * FROM {warehouse.full_name(name + BUILD_SUFFIX)}")
     return {name: warehouse.read(name) for name in gold.TABLES}
 
 
-def refresh(
-    silver: DataFrame,
-    warehouse: Warehouse,
-    policy: Policy = DEFAULT_POLICY,
-    enforce_gate: bool = False,
+def publish(
+    build: Build, warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, enforce_gate: bool = False
 ) -> dict[str, DataFrame]:
-    """Build, gate and cut over, one run at a time, and return what the stable names show.
+    """Judge a draft, show it together with its verdicts, and cut over to it.
 
     The gate only advises, unless it is enforced. Then a failing build raises ``GateFailed`` once
-    its verdicts are stored, and dashboards go on showing the build before it.
+    its verdicts are in ``REJECTED_GATE``, and all names go on showing the build before it.
     """
-
-    def require_pass(build: Build) -> None:
-        record = run_gate(build, warehouse, policy)
+    builds = Bundle(warehouse, BUILDS)
+    verdicts = builds.draft({GATE_TABLE: _verdicts(build, policy)}, build.id)
+    if enforce_gate:
+        record = builds.read(GATE_TABLE, verdicts)
         if failures := record.where("status = 'FAIL'").take(len(gate.checks(policy))):
+            warehouse.replace(REJECTED_GATE, record)
             raise GateFailed(", ".join(f"{row.check_id} ({row.detail})" for row in failures))
+    _log.info("Showing build %s and its verdicts in %s", build.id, warehouse.name)
+    builds.publish(build.parts | verdicts)
+    _summarise_gate(warehouse)
+    return cut_over(warehouse)
 
+
+def refresh(
+    silver: DataFrame,
+    warehouse: Warehouse,
+    policy: Policy = DEFAULT_POLICY,
+    enforce_gate: bool = False,
+    silver_name: str | None = None,
+) -> dict[str, DataFrame]:
+    """Build, gate and cut over, one run at a time, and return what the stable names show."""
+    schemas.require_columns("Silver", silver.schema, schemas.SILVER)
     with warehouse.exclusive(JOB):
         _log.info("Building the ledger and Gold in %s", warehouse.name)
-        if enforce_gate:
-            rebuild(silver, warehouse, policy, approve=require_pass)
-        else:
-            run_gate(rebuild(silver, warehouse, policy), warehouse, policy)
-        _log.info("Verdicts are in %s; pointing the stable names at the build", GATE_TABLE)
-        return cut_over(warehouse)
+        build = draft_build(canonical.build_classified(silver, policy), warehouse)
+        published = publish(build, warehouse, policy, enforce_gate)
+        keep_stages(silver, silver_name, warehouse, policy)
+        return published
+
+
+def roll_back(warehouse: Warehouse) -> None:
+    """Return the ledger, Gold and the verdicts to the build before the last, in one step."""
+    with warehouse.exclusive(JOB):
+        Bundle(warehouse, BUILDS).roll_back()
+
+
+def _read_build(builds: Bundle, parts: dict[str, Part]) -> Build:
+    tables = {name: builds.read(name + BUILD_SUFFIX, parts) for name in gold.TABLES}
+    return Build(builds.read(CLASSIFIED_TABLE, parts), tables, parts)
+
+
+def _verdicts(build: Build, policy: Policy) -> DataFrame:
+    return gate.to_record(gate.judge_build(build.ledger, build.tables, policy))
+
+
+def _summarise_gate(warehouse: Warehouse) -> None:
+    counts = ", ".join(f"count_if(status = '{s}') AS {s.lower()}_count" for s in gate.STATUSES)
+    warehouse.keep_view(
+        GATE_SUMMARY,
+        f"SELECT checked_at, {counts} FROM {warehouse.full_name(GATE_TABLE)} GROUP BY checked_at",
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import canonical
 from hearthbook.policy import DEFAULT_POLICY, Policy
+from hearthbook.sources.bundle import Bundle
 from hearthbook.sources.inputs import Inputs
-from hearthbook.sources.tables import ReplacedTable
 from hearthbook.sources.warehouse import Warehouse
-from hearthbook.vocabulary import KEY, LEDGER_TABLE
+from hearthbook.vocabulary import BUILD_SUFFIX, BUILDS, CLASSIFIED_TABLE, KEY
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class Setup:
 
     With ``last_build``, reports and checks read the ledger and Gold that the warehouse holds,
     instead of working them out from Silver again. That spares each of them the largest shuffle.
-    Queries that look at the stages before the ledger always read Silver.
+    Queries that look at the copies which were removed always read Silver.
     """
 
     warehouse: Warehouse | None = None
@@ -57,20 +57,28 @@ class Books(Inputs):
     @cached_property
     def deduped(self) -> DataFrame:
         """One copy of each transaction."""
+        if self.setup.last_build:
+            return canonical.as_loaded(self.classified)
         return canonical.build_deduped(self.silver, self.policy)
 
     @cached_property
     def classified(self) -> DataFrame:
         """The ledger with the rules that decided and the values that were loaded."""
+        if self.setup.last_build:
+            return Bundle(self.warehouse, BUILDS).read(CLASSIFIED_TABLE)
         return canonical.classify(self.deduped, self.policy)
 
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger that all reports read."""
-        if self.setup.last_build:
-            return ReplacedTable(self.warehouse, LEDGER_TABLE).read()
         return canonical.as_ledger(self.classified)
 
+    def stored_gold(self, name: str) -> DataFrame | None:
+        """The Gold table with that stable name as it is stored, if the last build is asked for."""
+        if not self.setup.last_build:
+            return None
+        return Bundle(self.warehouse, BUILDS).read(name + BUILD_SUFFIX)
+
     def ledger_values(self, *columns: str) -> DataFrame:
         """The ledger's key with loaded columns that no rule changes, for less than it costs."""
         if self.setup.last_build:

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.operators import gold
 from hearthbook.plans.batch.steps import JOB
 from hearthbook.plans.books import TRIAL, Books, Setup
-from hearthbook.vocabulary import BUILD_SUFFIX
+from hearthbook.sources.bundle import Bundle
+from hearthbook.vocabulary import BUILD_SUFFIX, BUILDS
 
 
 def monthly_cashflow(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
@@ -59,4 +60,5 @@ def transaction_kind_distribution(
 
 def _replace(name: str, books: Books) -> DataFrame:
     with books.warehouse.exclusive(JOB):
-        return books.warehouse.replace(name + BUILD_SUFFIX, gold.TABLES[name].build(books.ledger))
+        rows = gold.TABLES[name].build(books.ledger)
+        return Bundle(books.warehouse, BUILDS).amend(name + BUILD_SUFFIX, rows)

@@ -1,22 +1,27 @@
-"""Batch jobs that work through Silver load by load, merging each into stored tables.
+"""Batch jobs that change stored tables load by load, without a rebuild.
 
-``boundaries`` cut the loads by the day on which a row's run started. A load that ends at one is
-merged once and passed over from then on. The last load is still growing, so every run merges it
-again, which writes only what is new. Add a boundary from time to time to keep that load small.
+``boundaries`` cut the loads by the day on which a row's run started. Each run of a job reads only
+the Silver files that it has not taken in yet, so rows may arrive for any load at any time.
 """
 
-from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Iterator, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthbook.operators.loads import Load, split_by_run_start
+from hearthbook.operators import gold, households, loads
 from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.incremental.stores import DedupedStore, LiveCashflow
-from hearthbook.vocabulary import KEY
+from hearthbook.sources.intake import new_deliveries
+from hearthbook.sources.keyed_table import KeyedTable
+from hearthbook.sources.tables import ReplacedTable
+from hearthbook.vocabulary import KEY, MONTH
 
 DEDUPED_TABLE = "canonical_deduped_store"
 CASHFLOW_TABLE = "household_cashflow"
+RETRACTED_LEDGER = "retracted_ledger"
+RETRACTED_CASHFLOW = "retracted_monthly_cashflow"
 
 
 def canonical_incremental_upsert(
@@ -29,8 +34,8 @@ def canonical_incremental_upsert(
     books = Books(spark, data_dir, setup)
     with books.warehouse.exclusive(DEDUPED_TABLE):
         store = DedupedStore(books.warehouse, DEDUPED_TABLE, books.policy)
-        for load in split_by_run_start(books.silver, books.runs, boundaries):
-            store.absorb(load.rows, load.number, _label(load))
+        for delivery, load in _new_loads(books, DEDUPED_TABLE, boundaries):
+            store.absorb(load.rows, load.number, delivery)
         return store.table.read().select(
             KEY,
             "run_id",
@@ -52,18 +57,62 @@ def gold_incremental_refresh(
 ) -> DataFrame:
     """Update stored household cashflow, and report the months that the last load changed.
 
-    A newer copy can move a transaction to another month or account, so figures can also vanish.
+    A newer copy can move a transaction to another month or account, so figures can also vanish. The
+    state before the last load is a table of its own, because late rows can still change it.
     """
     books = Books(spark, data_dir, setup)
-    *closed, growing = split_by_run_start(books.silver, books.runs, boundaries)
+
+    def caught_up(name: str, last_load: int) -> DataFrame:
+        cashflow = LiveCashflow(books.warehouse, name, books.policy)
+        cashflow.follow(books.accounts)
+        for delivery, load in _new_loads(books, name, boundaries):
+            if load.number <= last_load:
+                cashflow.absorb(load.rows, f"{delivery}-load-{load.number}")
+        return cashflow.table.read()
+
     with books.warehouse.exclusive(CASHFLOW_TABLE):
-        cashflow = LiveCashflow(books.warehouse, CASHFLOW_TABLE, books.policy)
-        for load in (*closed, growing):
-            cashflow.absorb(load.rows, books.accounts, _label(load))
-        return cashflow.restated_since(_label(closed[-1]))
+        old = caught_up(f"{CASHFLOW_TABLE}_before_{max(boundaries):%Y%m%d}", len(boundaries))
+        return households.restatements(old, caught_up(CASHFLOW_TABLE, len(boundaries) + 1))
+
+
+def failed_run_retraction(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
+    """Withdraw what failed runs delivered from a stored ledger and cashflow, and list the changes.
+
+    A copy that a withdrawn row had displaced comes back. Only the keys and months that are hit get
+    worked out again. The stored ledger first catches up with Silver if an input has changed.
+    """
+    books = Books(spark, data_dir, setup)
+    shown = ["run_id", MONTH, "transaction_kind", "is_spend_target", "amount_abs"]
+    with books.warehouse.exclusive(RETRACTED_LEDGER):
+        ledger = KeyedTable(books.warehouse, RETRACTED_LEDGER, books.ledger.schema, [KEY], shown)
+        cashflow = ReplacedTable(books.warehouse, RETRACTED_CASHFLOW)
+        label = ledger.label_for(books.listing("silver_transactions", "ingest_runs"))
+        withdrawal = f"{label}-withdrawn"
+        if not ledger.has(withdrawal):
+            ledger.mirror(books.ledger, label)
+            cashflow.replace(gold.cashflow(ledger.read()))
+            failed = books.runs.where("status = 'failed'")
+            successors = loads.successors(ledger.read(), books.silver, failed, books.policy)
+            ledger.merge(successors, withdrawal, delete_if=F.isnull(MONTH))
+
+        changes = ledger.changes(withdrawal)
+        months = changes.select(F.explode(F.array(MONTH, f"old_{MONTH}")).alias(MONTH)).distinct()
+        corrected = gold.cashflow(ledger.read().join(months, MONTH, "left_semi"))
+        cashflow.replace(cashflow.read().join(months, MONTH, "left_anti").union(corrected))
+
+    def side(name: str, prefix: str) -> list[Column]:
+        run_id, month, kind, is_spend, amount = (F.col(prefix + column) for column in shown)
+        spend = F.when(is_spend, F.zeroifnull(amount)).when(~is_spend, 0)
+        fields = {"run_id": run_id, "month": month, "kind": kind, "spend": spend}
+        return [value.alias(f"{name}_{field}") for field, value in fields.items()]
+
+    action = F.when(F.col("action") == "delete", "removed").otherwise("restored").alias("action")
+    return changes.select(KEY, action, *side("old", "old_"), *side("new", ""))
 
 
-def _label(load: Load) -> str:
-    """What the table records a load under. That of the growing load is new every time."""
-    extent = f"before-{load.end}" if load.end else f"as-of-{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
-    return f"load-{load.number}-{extent}"
+def _new_loads(
+    books: Books, job: str, boundaries: Sequence[date]
+) -> Iterator[tuple[str, loads.Load]]:
+    for delivery, rows in new_deliveries(books, "silver_transactions", books.warehouse, job):
+        for load in loads.split_by_run_start(rows, books.runs, boundaries):
+            yield delivery, load

@@ -5,10 +5,12 @@ are cut into loads or on their order. A table that has finished a label passes i
 table works from what that one stored, so a load can be retried after a stop at any point.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.functions.measures import named, total
+from hearthbook.functions.measures import named, row_count, total
 from hearthbook.functions.transactions import is_kind
 from hearthbook.operators import canonical, review, statements
 from hearthbook.operators.groups import stack
@@ -31,14 +33,16 @@ class DedupedStore:
         schema = self._best_copies(no_rows(warehouse.spark, schemas.SILVER), 0).schema
         self.table = KeyedTable(warehouse, name, schema, [KEY])
 
-    def absorb(self, silver_rows: DataFrame, load_no: int, label: str | None = None) -> None:
+    def absorb(self, silver_rows: DataFrame, load_no: int, delivery: str) -> None:
         """Insert new keys, and replace stored rows by copies that beat them."""
-        self.table.merge(
-            self._best_copies(silver_rows, load_no),
-            label,
-            update={"first_load": stored("first_load")},
-            update_if=canonical.BEST_COPY.beats(STORED),
-        )
+        label, copies = f"{delivery}-load-{load_no}", self._best_copies(silver_rows, load_no)
+        first_load = {"first_load": F.least("first_load", stored("first_load"))}
+        wins = canonical.BEST_COPY.beats(STORED)
+        self.table.merge(copies, label, update=first_load, update_if=wins)
+        # A copy that arrives after a later load may lose, and still be the first of its key.
+        if any(int(done.rpartition("-")[2]) > load_no for done in self.table.labels):
+            as_stored = {name: stored(name) for name in self.table.schema.names}
+            self.table.merge(copies, f"late-{label}", update=as_stored | first_load)
 
     def _best_copies(self, silver_rows: DataFrame, load_no: int) -> DataFrame:
         loads = {"first_load": F.lit(load_no), "winning_load": F.lit(load_no)}
@@ -71,8 +75,8 @@ class LiveCashflow:
     """Income, spend and transaction count per household and month.
 
     A load adds what its winning copies bring and takes back what the copies they replace had
-    brought. The totals are decimals, so taking back leaves no rounding residue. An account must be
-    registered before its rows arrive, and must stay in its household while the table is in use.
+    brought. The totals are decimals, so taking back leaves no rounding residue. Postings go by a
+    stored copy of the register, and move when an account joins, leaves or changes its household.
     """
 
     _MONEY = ("income_amount", "real_spend_amount")
@@ -82,18 +86,25 @@ class LiveCashflow:
         schema = self._contributions(no_rows(warehouse.spark, schemas.SILVER)).schema
         posted = ["source_name", MONTH, *self._MONEY]
         self.copies = KeyedTable(warehouse, f"{name}_copies", schema, [KEY], remember=posted)
-        self.table = KeyedTable(
-            warehouse, name, schemas.RUNNING_CASHFLOW, [HOUSEHOLD, MONTH], remember=self._MONEY
+        self.register = KeyedTable(
+            warehouse, f"{name}_accounts", schemas.MEMBERSHIPS, ["source_name"], [HOUSEHOLD]
         )
+        self.table = KeyedTable(warehouse, name, schemas.RUNNING_CASHFLOW, [HOUSEHOLD, MONTH])
 
-    def absorb(self, silver_rows: DataFrame, accounts: DataFrame, label: str | None = None) -> None:
+    def follow(self, accounts: DataFrame) -> None:
+        """Take in the register, at least once before any rows. Unchanged, it costs one scan."""
+        entries = accounts.select(*schemas.MEMBERSHIPS.names)
+        self._post_pending()
+        if not self.register.has(label := self.register.label_for(entries)):
+            self.register.mirror(entries, label)
+            self._post_pending()
+
+    def absorb(self, silver_rows: DataFrame, label: str | None = None) -> None:
         """Bring the months up to date that the rows touch. A month left empty is removed."""
         wins = canonical.BEST_COPY.beats(STORED)
+        self._post_pending()
         self.copies.merge(self._contributions(silver_rows), label, update_if=wins)
-        added = {name: F.col(name) + stored(name) for name in (*self._MONEY, "txn_count")}
-        for pending in self.copies.labels_missing_in(self.table):
-            movement = self._movement(self.copies.changes(pending), accounts)
-            self.table.merge(movement, pending, update=added, delete_if=F.col("txn_count") == 0)
+        self._post_pending()
 
     def read(self) -> DataFrame:
         """The figures of all rows absorbed so far."""
@@ -106,21 +117,36 @@ class LiveCashflow:
             "txn_count",
         )
 
-    def restated_since(self, label: str, tolerance: float = 0.01) -> DataFrame:
-        """The months that later loads added, removed, or moved by at least ``tolerance``."""
-        moves = [F.abs(F.col(name) - F.col(f"old_{name}")) for name in self._MONEY]
+    def _post_pending(self) -> None:
+        """Called around every write, so only the last write of either table can be waiting."""
+        added = {name: F.col(name) + stored(name) for name in (*self._MONEY, "txn_count")}
+        post = partial(self.table.merge, update=added, delete_if=F.col("txn_count") == 0)
+        for label in self.copies.labels_missing_in(self.table):
+            post(self._movement(self.copies.changes(label), self.register.read()), label)
+        for label in self.register.labels_missing_in(self.table):
+            # The first register came before any copy, so it has nothing to move.
+            if label != self.register.labels[0]:
+                post(self._relocation(self.register.changes(label)), label)
+
+    def _relocation(self, changed_accounts: DataFrame) -> DataFrame:
+        """All that these accounts hold leaves their old household and joins their new one."""
+        joins = F.when(F.col("action") != "delete", F.col(HOUSEHOLD))
+        sides = F.stack(F.lit(2), joins, F.lit(1), F.col(f"old_{HOUSEHOLD}"), F.lit(-1))
+        moves = changed_accounts.select("source_name", sides.alias(HOUSEHOLD, "sign")).dropna()
+        figures = {name: total(F.col(name).cast(schemas.MONEY)) for name in self._MONEY}
+        figures["txn_count"] = row_count()
+
+        def signed(name: str) -> Column:
+            return F.when(F.col("sign") > 0, F.col(name)).otherwise(-F.col(name))
+
         return (
-            self.table.net_changes_after(label)
-            .where((F.col("action") != "update") | (F.greatest(*moves) >= tolerance))
-            .selectExpr(
-                HOUSEHOLD,
-                MONTH,
-                "action",
-                "double(old_income_amount) AS old_income",
-                "double(old_real_spend_amount) AS old_spend",
-                "if(action = 'delete', NULL, double(income_amount)) AS new_income",
-                "if(action = 'delete', NULL, double(real_spend_amount)) AS new_spend",
-            )
+            self.copies.read()
+            .groupBy("source_name", MONTH)
+            .agg(*named(**figures))
+            .join(moves, "source_name")
+            .groupBy(HOUSEHOLD, MONTH)
+            .agg(*(F.sum(signed(name)).alias(name) for name in figures))
+            .to(self.table.schema)
         )
 
     def _contributions(self, silver_rows: DataFrame) -> DataFrame:
@@ -189,17 +215,13 @@ class LiveReceipts:
         self.table = KeyedTable(warehouse, name, schemas.RECEIPTS, ["file_id"])
 
     def absorb(self, lines: DataFrame, files: DataFrame, label: str | None = None) -> None:
-        """Store the lines that are new, and count every write to Bronze that is not counted yet."""
+        """Store the lines, and count anew each file that a write to Bronze has touched since."""
         self.lines.load(lines, files, label)
-        summed = [*(f"{outcome}_count" for outcome in OUTCOMES), "net_amount"]
-        combined = {
-            **{name: F.col(name) + stored(name) for name in summed},
-            "first_date": F.least("first_date", stored("first_date")),
-            "last_date": F.greatest("last_date", stored("last_date")),
-        }
+        is_gone = sum(F.col(f"{outcome}_count") for outcome in OUTCOMES) == 0
         for pending in self.lines.table.labels_missing_in(self.table):
-            receipts = statements.line_receipts(self.lines.table.added_by(pending))
-            self.table.merge(receipts, pending, update=combined)
+            touched = self.lines.table.changes(pending).select("file_id")
+            receipts = statements.line_receipts(stack([self.lines.of_same_files(touched), touched]))
+            self.table.merge(receipts, pending, delete_if=is_gone)
 
     def read(self) -> DataFrame:
         """One receipt per file."""

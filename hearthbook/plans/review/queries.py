@@ -16,14 +16,14 @@ SET_ASIDE_TABLE = "review_decisions_set_aside"
 def review_decisions_merge(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Apply people's decisions to a stored copy of the ledger, and return the decided rows.
 
-    The copy first takes in the ledger's new and changed rows, which keep the decision they had.
+    The copy first follows the ledger: rows come, change and go, and keep the decision they had.
     Decisions that are invalid or match no transaction are set aside with the reason.
     """
     books = Books(spark, data_dir, setup)
     ledger = review.undecided(books.ledger)
     with books.warehouse.exclusive(REVIEWED_LEDGER):
         table = KeyedTable(books.warehouse, REVIEWED_LEDGER, ledger.schema, [KEY])
-        table.merge(ledger, update=review.verdict(STORED))
+        table.mirror(ledger, update=review.verdict(STORED))
         decided = review.decide(table.read(), review.winning_decisions(books.decisions), "inner")
         table.merge(decided, update_if=review.LATEST_DECISION.beats(STORED))
         reviewed = table.read()

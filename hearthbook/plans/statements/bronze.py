@@ -1,44 +1,52 @@
 """Bronze, the table that the batch jobs and the stream load statement lines into."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.statement_parsing import (
-    OUTCOMES,
+    LINE,
     REJECTED_COLUMNS,
     accepted,
     parse_lines,
     rejected,
 )
+from hearthbook.plans.books import Books
 from hearthbook.sources import schemas
-from hearthbook.sources.database import Database
 from hearthbook.sources.folders import materialize
-from hearthbook.sources.tables import AppendTable
+from hearthbook.sources.inputs import Inputs
+from hearthbook.sources.keyed_table import KeyedTable
+from hearthbook.sources.warehouse import Warehouse
 
 
 class LineStore:
-    """Every statement line that ever arrived, once.
+    """Every statement line once, with the outcome of its latest reading.
 
-    The accepted lines and the quarantine are separate partitions of one table. So a load is parsed
-    once, and either both get their share of it or neither does.
+    The accepted lines and the quarantine are one table. So either both get their share of a load or
+    neither does, and a line leaves the quarantine as soon as its file is listed.
     """
 
     JOB = "statements"
-    TABLE = "statement_bronze"
+    TABLE = "statement_bronze_lines"
     QUARANTINE = "statement_quarantine"
 
-    def __init__(self, database: Database):
-        self.table = AppendTable(database, self.TABLE, schemas.PARSED_LINES, {"outcome": OUTCOMES})
-        database.define_view(
-            self.QUARANTINE,
-            f"SELECT {', '.join(REJECTED_COLUMNS)} FROM {database.full_name(self.TABLE)}"
-            " WHERE outcome = 'rejected'",
-        )
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.table = KeyedTable(warehouse, self.TABLE, schemas.PARSED_LINES, LINE)
 
     def load(self, lines: DataFrame, files: DataFrame, label: str | None = None) -> None:
-        """Parse and store those of the lines that are not stored yet."""
-        known = self._stored_of_same_files(lines) if self.table.versions else None
-        self.table.append(parse_lines(lines, files, known), label)
+        """Parse some lines, and store those that are new or now read differently."""
+        self.table.merge(parse_lines(lines, files), label)
+        self._name_quarantine()
+
+    def catch_up(self, inputs: Inputs) -> None:
+        """Hold just the input's lines. Nothing is read or written if no input file has changed."""
+        label = self.table.label_for(inputs.listing("statement_lines", "statement_files"))
+        if not self.table.has(label):
+            self.table.mirror(parse_lines(inputs.lines, inputs.files), label)
+        self._name_quarantine()
 
     def accepted(self) -> DataFrame:
         """The stored lines that could be read."""
@@ -48,12 +56,29 @@ class LineStore:
         """The stored lines that could not."""
         return rejected(self.table.read())
 
-    def _stored_of_same_files(self, lines: DataFrame) -> DataFrame:
-        """The ids are written out first, so that Spark can broadcast them if they are few.
+    def of_same_files(self, lines: DataFrame) -> DataFrame:
+        """All stored lines of the files that these lines belong to.
 
-        Where ids rise with time, their range also lets Parquet skip the older row groups.
+        The ids are written out first, so that Spark can broadcast them if they are few. The table
+        is sorted by file, so their range also lets Parquet skip most of it.
         """
         file_ids = materialize(lines.select("file_id").distinct())
         lowest, highest = file_ids.agg(F.min("file_id"), F.max("file_id")).first()
         nearby = self.table.read().where(F.col("file_id").between(lowest, highest))
         return nearby.join(file_ids, "file_id", "left_semi")
+
+    def _name_quarantine(self) -> None:
+        self.warehouse.keep_view(
+            self.QUARANTINE,
+            f"SELECT {', '.join(REJECTED_COLUMNS)} FROM {self.warehouse.full_name(self.TABLE)}"
+            " WHERE outcome = 'rejected'",
+        )
+
+
+@contextmanager
+def loaded_bronze(books: Books) -> Iterator[LineStore]:
+    """Bronze as the inputs now are, with the other statement jobs kept away."""
+    with books.warehouse.exclusive(LineStore.JOB):
+        bronze = LineStore(books.warehouse)
+        bronze.catch_up(books)
+        yield bronze

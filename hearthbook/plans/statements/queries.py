@@ -1,39 +1,50 @@
 """From uploaded CSV statements through Bronze and Silver to Gold."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hearthbook.operators import canonical, households, statement_checks, statements
+from pyspark.sql import functions as F
+
+from hearthbook.operators import (
+    canonical,
+    gold_checks,
+    households,
+    review,
+    statement_checks,
+    statements,
+)
+from hearthbook.plans.batch import steps
 from hearthbook.plans.books import TRIAL, Books, Setup
-from hearthbook.plans.statements.bronze import LineStore
+from hearthbook.plans.review.queries import SET_ASIDE_TABLE
+from hearthbook.plans.statements.bronze import loaded_bronze
 from hearthbook.sources.folders import materialize
+from hearthbook.sources.intake import new_deliveries
 from hearthbook.sources.schemas import SILVER
 from hearthbook.sources.tables import AppendTable
+from hearthbook.vocabulary import KEY
 
 STATEMENT_SILVER = "statement_silver"
 STATEMENT_CASHFLOW = "statement_monthly_cashflow"
 MERGED_SILVER = "silver_merged"
+PUBLISHED_SILVER = "silver_with_uploads"
 
 
 def statement_csv_ingest(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load bank and card statements of five layouts into one typed table, bad lines set aside."""
-    with _loaded(Books(spark, data_dir, setup)) as bronze:
+    with loaded_bronze(Books(spark, data_dir, setup)) as bronze:
         return bronze.accepted()
 
 
 def statement_rejects(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load the statements, and list the quarantine: each unreadable line with the reason."""
-    with _loaded(Books(spark, data_dir, setup)) as bronze:
+    with loaded_bronze(Books(spark, data_dir, setup)) as bronze:
         return bronze.quarantine()
 
 
 def statement_normalize(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Tell spend and income from moved money in the statement lines, and write them as Silver."""
     books = Books(spark, data_dir, setup)
-    with _loaded(books) as bronze:
+    with loaded_bronze(books) as bronze:
         normalized = statements.normalize(bronze.accepted(), books.accounts)
         books.warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
         return normalized
@@ -44,28 +55,66 @@ def statement_merge_into_silver(
 ) -> DataFrame:
     """Add the uploaded transactions that Silver lacks, each once, and give a receipt per file.
 
-    The rows go to the warehouse's copy of Silver, made on the first run, in a single write. So a
-    later run finds either all of them there or none.
+    The warehouse's copy of Silver first takes in Silver's new files, or starts over if Silver was
+    rewritten. The lines then go to it in a single write, so a later run finds all of them or none.
     """
     books = Books(spark, data_dir, setup)
-    with _loaded(books) as bronze:
+    with loaded_bronze(books) as bronze:
         silver = AppendTable(books.warehouse, MERGED_SILVER, SILVER)
-        silver.append(books.silver, "copied")
+        deliveries = new_deliveries(
+            books, "silver_transactions", books.warehouse, MERGED_SILVER, restart_on_loss=True
+        )
+        for label, rows in deliveries:
+            silver.append(rows, label)
         accepted = bronze.accepted()
         normalized = statements.normalize(accepted, books.accounts)
         unknown = materialize(statements.unknown_lines(normalized, silver.read()))
         inserted = statements.latest_uploads(unknown, books.files)
-        run_id = f"run_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
-        silver.append(statements.as_silver(inserted, run_id), run_id)
+        if not unknown.isEmpty():
+            run_id = f"run_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+            silver.append(statements.as_silver(inserted, run_id), run_id)
         return statements.merge_receipts(books.files, accepted, unknown, inserted)
 
 
+def uploads_to_published_gold(
+    spark: SparkSession, data_dir: str, setup: Setup = TRIAL, enforce_gate: bool = False
+) -> DataFrame:
+    """Publish Gold from Silver, the uploaded lines that it lacks, and people's review decisions.
+
+    Which lines Silver lacks is worked out anew on every run. So a line counts once, also when it is
+    uploaded again or a loader delivers it later. Returns what dashboards then show per month.
+    """
+    books = Books(spark, data_dir, setup)
+    warehouse, loaded = books.warehouse, books.verified("silver_transactions")
+    with warehouse.exclusive(steps.JOB), loaded_bronze(books) as bronze:
+        unknown = statements.unknown_lines(
+            statements.normalize(bronze.accepted(), books.accounts), loaded
+        )
+        run_id = f"{loaded.agg(F.max('run_id')).first()[0] or ''}+uploads"
+        inserted = statements.as_silver(statements.latest_uploads(unknown, books.files), run_id)
+        silver = warehouse.replace(PUBLISHED_SILVER, loaded.unionByName(inserted))
+
+        classified = canonical.build_classified(silver, books.policy)
+        winners = review.winning_decisions(books.decisions)
+        reviewed = review.decide(review.undecided(classified), winners)
+        build = steps.draft_build(reviewed.select(classified.columns), warehouse)
+        warehouse.replace(SET_ASIDE_TABLE, review.unusable_decisions(books.decisions, build.ledger))
+
+        published = steps.publish(build, warehouse, books.policy, enforce_gate)
+        steps.keep_stages(silver, warehouse.full_name(PUBLISHED_SILVER), warehouse, books.policy)
+        return gold_checks.monthly_overview(
+            published,
+            uploaded_rows=build.ledger.where(F.col("run_id") == run_id),
+            decided_rows=build.ledger.join(winners, KEY, "left_semi"),
+        ).withColumn("gate_fail_count", steps.failed_checks(warehouse))
+
+
 def statement_to_monthly_cashflow(
     spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 ) -> DataFrame:
     """Refresh Bronze, Silver and Gold from the uploads alone, down to household cashflow."""
     books = Books(spark, data_dir, setup)
-    with _loaded(books) as bronze:
+    with loaded_bronze(books) as bronze:
         normalized = statements.normalize(bronze.accepted(), books.accounts)
         silver = books.warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
         ledger = canonical.build_ledger(silver, books.policy)
@@ -81,26 +130,18 @@ def statement_reuploads(spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 
 def statement_balance_breaks(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load the statements, and detect lost lines from running balances that don't add up."""
-    with _loaded(Books(spark, data_dir, setup)) as bronze:
+    with loaded_bronze(Books(spark, data_dir, setup)) as bronze:
         return statement_checks.balance_breaks(bronze.accepted())
 
 
 def statement_month_balances(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load the statements, and detect money that went missing between one month and the next."""
-    with _loaded(Books(spark, data_dir, setup)) as bronze:
+    with loaded_bronze(Books(spark, data_dir, setup)) as bronze:
         return statement_checks.month_balances(bronze.accepted())
 
 
 def unbacked_transactions(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Load the statements, and list the ledger rows that the account's own statement lacks."""
     books = Books(spark, data_dir, setup)
-    with _loaded(books) as bronze:
+    with loaded_bronze(books) as bronze:
         return statement_checks.unbacked_rows(books.ledger, bronze.accepted())
-
-
-@contextmanager
-def _loaded(books: Books) -> Iterator[LineStore]:
-    with books.warehouse.exclusive(LineStore.JOB):
-        bronze = LineStore(books.warehouse)
-        bronze.load(books.lines, books.files)
-        yield bronze

@@ -1,12 +1,14 @@
-"""Validation of Silver, of the ledger and of Gold."""
+"""Validation of Silver, of the ledger and of Gold.
+
+With ``last_build``, the checks read the stored ledger and Gold tables, so they notice damage to
+them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.operators import gold, gold_checks, ledger_checks, silver_checks
 from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.gold import queries as gold_queries
-from hearthbook.sources.tables import ReplacedTable
-from hearthbook.vocabulary import BUILD_SUFFIX
 
 
 def silver_contract_violations(
@@ -21,7 +23,8 @@ def silver_contract_violations(
 def val_scope_range(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Check that Gold starts with the analysis window although Silver holds older months."""
     books = Books(spark, data_dir, setup)
-    return silver_checks.scope_range(books.silver, gold.cashflow(books.ledger))
+    cashflow = books.stored_gold("monthly_cashflow") or gold.cashflow(books.ledger)
+    return silver_checks.scope_range(books.silver, cashflow)
 
 
 def val_duplicate_key_count(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
@@ -47,22 +50,23 @@ def val_spend_exclusion(spark: SparkSession, data_dir: str, setup: Setup = TRIAL
 
 def val_cashflow_recomputed(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Check the net of the written monthly cashflow against its income minus its spend."""
-    if setup.last_build:
-        warehouse = Books(spark, data_dir, setup).warehouse
-        stored = ReplacedTable(warehouse, f"monthly_cashflow{BUILD_SUFFIX}").read()
-    else:
-        stored = gold_queries.monthly_cashflow(spark, data_dir, setup)
-    return gold_checks.recomputed_cashflow(stored)
+    stored = Books(spark, data_dir, setup).stored_gold("monthly_cashflow")
+    cashflow = stored or gold_queries.monthly_cashflow(spark, data_dir, setup)
+    return gold_checks.recomputed_cashflow(cashflow)
 
 
 def val_other_share(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each month's share of spend in the catch-all category, before and after the rules."""
-    return ledger_checks.catch_all_share(Books(spark, data_dir, setup).classified)
+    books = Books(spark, data_dir, setup)
+    stored = books.stored_gold("monthly_spend_by_category")
+    return ledger_checks.catch_all_share(books.classified, stored)
 
 
 def val_review_distribution(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Each month's review reasons, ranked, and how far the rules shrank the queue."""
-    return ledger_checks.review_distribution(Books(spark, data_dir, setup).classified)
+    books = Books(spark, data_dir, setup)
+    stored = books.stored_gold("review_queue_count")
+    return ledger_checks.review_distribution(books.classified, stored)
 
 
 def suspect_spend(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:

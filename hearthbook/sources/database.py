@@ -60,7 +60,8 @@ class Database:
         """Make the name a partitioned table, unless it already is. It starts without partitions."""
         layout = f"PARTITIONED BY ({quoted(partition_by)})"
         if bucket_by:
-            layout += f" CLUSTERED BY ({quoted(bucket_by)}) INTO {buckets} BUCKETS"
+            key = quoted(bucket_by)
+            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
         if not self._claim(name, schema):
             self._create_table(name, schema, location, layout)
 

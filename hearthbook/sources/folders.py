@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, and scratch space in the shared one."""
 
 import os
+from contextlib import closing
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -46,8 +47,21 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Write an empty file into the folder."""
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file into the folder."""
+        file_system, path = self.child(name).hadoop()
+        with closing(file_system.create(path)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The text of a small file in the folder, empty if there is no such file."""
         file_system, path = self.child(name).hadoop()
-        file_system.create(path).close()
+        if not file_system.exists(path):
+            return ""
+        with closing(file_system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def hadoop(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""

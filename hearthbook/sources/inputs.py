@@ -1,10 +1,12 @@
 """The input tables in a folder, each a Parquet file or folder called ``<table>.parquet``."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.sources import schemas
+from hearthbook.sources.database import quoted
 from hearthbook.sources.folders import Folder
 
 
@@ -19,9 +21,22 @@ class Inputs:
         """Where the table is expected."""
         return self.folder.child(f"{table}.parquet")
 
-    def read(self, table: str) -> DataFrame:
-        """The whole table. No file is opened until the rows are needed."""
-        return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.location(table).path)
+    def read(self, table: str, files: Sequence[str] = ()) -> DataFrame:
+        """The whole table, or some of its files. None is opened until the rows are needed."""
+        reader, location = self.spark.read.schema(schemas.INPUTS[table]), self.location(table)
+        if files and not location.is_file():
+            return reader.option("basePath", location.path).parquet(*files)
+        return reader.parquet(location.path)
+
+    def in_sql(self, table: str) -> str:
+        """How a query names the table, in any session and from any working directory."""
+        return f"parquet.{quoted([self.location(table).qualified().path])}"
+
+    def listing(self, *tables: str) -> DataFrame:
+        """The path, size and time of each file of the tables. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.location(table).path for table in tables])
+        return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
 
     def verified(self, table: str) -> DataFrame:
         """Like ``read``, but fails on a mistyped or missing column, which would read as nulls."""

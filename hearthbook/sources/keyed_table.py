@@ -1,7 +1,6 @@
 """``MERGE`` for plain Parquet: a table with one row per key, kept as a bucketed log of changes."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from hearthbook.sizes import input_bytes, partitions_for
 from hearthbook.sources.database import Database, quoted
-from hearthbook.sources.tables import WHOLE, WRITE_ID, Table, Version, no_rows
+from hearthbook.sources.folders import Folder
+from hearthbook.sources.tables import FOLDED, WHOLE, WRITE_ID, Table, Version, no_rows
 
 # During a merge, the key's present row stands beside the incoming one, under this prefix.
 STORED = "stored_"
@@ -17,6 +17,9 @@ STORED = "stored_"
 # The keys from this much compressed input fit in a task's memory. A hash join cannot spill.
 _HASHED_BYTES_PER_BUCKET = 32 * 2**20
 
+# Up to this many keys are named in the scan, which then skips the buckets and pages without them.
+_NAMED_KEYS = 256
+
 _IS_PRESENT = "recency = 1 AND action != 'delete'"
 
 
@@ -28,9 +31,10 @@ def stored(column: str) -> Column:
 class KeyedTable(Table):
     """A table that is changed row by row, and shown by a view under its name.
 
-    A merge writes only the rows that it changes. All writes are bucketed by the key, so the stored
-    rows are never shuffled, neither to be read nor to meet incoming ones. The table is written
-    whole again after ``max_changes`` merges, and before a load that calls for many more buckets.
+    A merge writes only the rows that it changes. All writes are bucketed and sorted by the key, so
+    the stored rows are never shuffled, neither to be read nor to meet incoming ones. After
+    ``max_changes`` merges, their changes are folded into one write. The table is written whole
+    again once they have grown to a quarter of it, and before a load that calls for more buckets.
 
     Key columns must not be null. For the columns in ``remember``, a change also keeps the value
     that it replaced, as ``old_<column>``.
@@ -50,6 +54,7 @@ class KeyedTable(Table):
         self._old = {name: StructField(f"old_{name}", schema[name].dataType) for name in remember}
         self._change = StructType([*schema, *self._old.values()]).add("action", StringType())
         self._declared: dict[int, set[str]] = {}
+        self._keep_layout(schema, key=key, remember=remember)
         if self.versions:
             self._define_view()
 
@@ -68,7 +73,11 @@ class KeyedTable(Table):
         wanted = self._by_bucket(keys.select(*self.key))
         if input_bytes(keys) <= self.versions[-1].buckets * _HASHED_BYTES_PER_BUCKET:
             wanted = wanted.hint("shuffle_hash")
-        found = self._logged(self.live_versions).join(wanted, self.key, "left_semi")
+        logged, leading = self._logged(self.live_versions), self.key[0]
+        named = [value for (value,) in keys.select(leading).distinct().take(_NAMED_KEYS + 1)]
+        if len(named) <= _NAMED_KEYS:
+            logged = logged.where(F.col(leading).isin(named))
+        found = logged.join(wanted, self.key, "left_semi")
         latest = found.selectExpr("*", self._recency()).where(_IS_PRESENT)
         return latest.selectExpr(*self.schema.names)
 
@@ -76,20 +85,6 @@ class KeyedTable(Table):
         """The rows that one merge wrote, each with the ``action`` insert, update or delete."""
         return self._logged([self._by_label[label]])
 
-    def net_changes_after(self, label: str) -> DataFrame:
-        """The ``changes`` of all later merges taken together, in the remembered columns."""
-        later = [v.label for v in self.versions[self._by_label[label].number :] if v.label != WHOLE]
-        changes = reduce(DataFrame.union, map(self.changes, later), self.changes(label).limit(0))
-        existed = F.min_by("action", WRITE_ID.name) != "insert"
-        exists = F.max_by("action", WRITE_ID.name) != "delete"
-        action = F.when(existed & exists, "update").when(existed, "delete").when(exists, "insert")
-        net = changes.groupBy(*self.key).agg(
-            *(F.max_by(column, WRITE_ID.name).alias(column) for column in self._old),
-            *(F.min_by(old.name, WRITE_ID.name).alias(old.name) for old in self._old.values()),
-            action.alias("action"),
-        )
-        return net.where("action IS NOT NULL")
-
     def merge(
         self,
         rows: DataFrame,
@@ -117,13 +112,33 @@ class KeyedTable(Table):
         changes = self._as_changes(rows, update or {}, update_if, unwanted)
         self._write(changes, label, self.versions[-1].buckets)
 
+    def mirror(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        update: Mapping[str, Column] | None = None,
+    ) -> None:
+        """Merge the rows, and in the same write remove the keys that they lack."""
+        gone = self.read().select(*self.key).join(rows, self.key, "left_anti")
+        marked = rows.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+        self.merge(marked, label, update=update, delete_if=F.col("_gone"))
+
     def _compact_if_due(self, buckets_wanted: int) -> None:
-        buckets = self.versions[-1].buckets
-        if len(self.live_versions) > self.max_changes or buckets_wanted >= 2 * buckets:
+        base, *later = self.live_versions
+        buckets, is_outgrown = base.buckets, buckets_wanted >= 2 * base.buckets
+        if len(later) < self.max_changes and not is_outgrown:
+            return
+        if not is_outgrown and 4 * self._bytes(later) < self._bytes([base]):
+            changes = self._logged(later).selectExpr("*", self._recency())
+            self._write(changes.where("recency = 1"), FOLDED, buckets)
+        else:
             rows = self.read()
             buckets = max(buckets, buckets_wanted, partitions_for(rows))
             self._write(self._as_inserts(rows), WHOLE, buckets)
 
+    def _bytes(self, versions: Sequence[Version]) -> int:
+        return input_bytes(self._logged(versions))
+
     def _as_inserts(self, rows: DataFrame) -> DataFrame:
         nothing_replaced = {field.name: F.lit(None) for field in self._old.values()}
         return rows.withColumns({**nothing_replaced, "action": F.lit("insert")})
@@ -155,13 +170,14 @@ class KeyedTable(Table):
         )
 
     def _write(self, changes: DataFrame, label: str | None, buckets: int) -> None:
-        write_id = self._new_write_id()
+        write_id = self.new_write_id()
         one_file_each = self._by_bucket(changes, buckets)
         writer = one_file_each.selectExpr(*self._change.names, f"'{write_id}'").write
         writer.insertInto(self.database.full_name(self._log_table(buckets)))
-        self._declared[buckets].add(write_id)
-        self._commit(write_id, label, buckets)
-        self._define_view()
+        if label or not self.versions or Folder(self.spark, self._location(write_id)).listing():
+            self._declared[buckets].add(write_id)
+            self._commit(write_id, label, buckets)
+            self._define_view()
 
     def _by_bucket(self, rows: DataFrame, buckets: int | None = None) -> DataFrame:
         """Spark drops this shuffle where the rows already lie that way."""

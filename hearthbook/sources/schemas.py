@@ -93,6 +93,8 @@ PARSED_LINES = _schema(
     outcome=STRING,
 )
 
+MEMBERSHIPS = _schema(source_name=STRING, household_id=BIGINT)
+
 RUNNING_CASHFLOW = _schema(
     household_id=BIGINT,
     year_month=STRING,

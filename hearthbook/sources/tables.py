@@ -7,10 +7,11 @@ be brought back. A write can carry a label, by which a restarted job sees that i
 A table has one writer at a time: jobs hold ``Warehouse.exclusive`` while they open and write one.
 """
 
+import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import product, takewhile
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,14 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hearthbook.sources.database import Database
+from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.lock import RunInProgress
 
 WRITE_ID = StructField("write_id", StringType())
 
-# The label of a write that holds the whole table, so that those before it are no longer read.
+# Starts the label of a write that holds the whole table, so that those before it are no longer
+# read.
 WHOLE = "whole"
 
+# The label of a write that stands for all since the last whole one.
+FOLDED = "folded"
+
+# The file that holds what it takes to open the table in a later session.
+LAYOUT = "_layout"
+
 _MARKERS = "_versions"
 
 
@@ -67,13 +75,32 @@ class Table:
         """The writes that make up the present content."""
         return _content_of(self.versions)
 
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the writes, oldest first, but for those that only rewrote others."""
+        return [label for label in self._by_label if label not in (WHOLE, FOLDED)]
+
     def has(self, label: str | None) -> bool:
         """Whether a write with this label was finished."""
         return label in self._by_label
 
     def labels_missing_in(self, follower: "Table") -> list[str]:
         """The writes, oldest first, that a table derived from this one has yet to take in."""
-        return [label for label in self._by_label if label != WHOLE and not follower.has(label)]
+        return [label for label in self.labels if not follower.has(label)]
+
+    def label_for(self, state: DataFrame) -> str:
+        """The label of a write that depends on these rows. It is new once they have changed."""
+        (digest,) = state.agg(F.hex(F.bit_xor(F.xxhash64(*state.columns)))).first()
+        same = re.match(rf"\d+-{digest}\b", self.labels[-1]) if self.labels else None
+        return same[0] if same else f"{len(self.versions) + 1}-{digest}"
+
+    def mark(self, label: str) -> None:
+        """Record the label as finished, without any rows."""
+        self._commit(self.new_write_id(), label)
+
+    def new_write_id(self) -> str:
+        """Unique, and sorting after those of all finished writes."""
+        return f"v{len(self.versions) + 1:010d}_{uuid4().hex[:12]}"
 
     def unused_folders(self) -> list[str]:
         """The writes that belong neither to the present content nor to the one before."""
@@ -86,9 +113,9 @@ class Table:
         start = self.live_versions[0].write_id if self.versions else None
         return list(takewhile(lambda version: version.write_id != start, self.versions))
 
-    def _new_write_id(self) -> str:
-        """Unique, and sorting after those of all finished writes."""
-        return f"v{len(self.versions) + 1:010d}_{uuid4().hex[:12]}"
+    def _keep_layout(self, schema: StructType, **arguments: Sequence[str]) -> None:
+        if not self.versions:
+            self.folder.write_text(LAYOUT, json.dumps({"schema": schema.jsonValue(), **arguments}))
 
     def _location(self, write_id: str) -> str:
         return self.folder.child(f"{WRITE_ID.name}={write_id}").path
@@ -111,7 +138,7 @@ class ReplacedTable(Table):
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write the rows without making them the table's content yet."""
-        write_id = self._new_write_id()
+        write_id = self.new_write_id()
         rows.write.parquet(self._location(write_id))
         stored = self.spark.read.schema(rows.schema).parquet(self._location(write_id))
         return Draft(stored, partial(self._switch_to, write_id, rows.schema))
@@ -150,57 +177,50 @@ class ReplacedTable(Table):
 
 
 class AppendTable(Table):
-    """A table that holds the rows of all its writes, each of which is a partition.
-
-    ``split_by`` gives columns, with all their values, by which each write is partitioned further.
-    """
-
-    def __init__(
-        self,
-        database: Database,
-        name: str,
-        schema: StructType,
-        split_by: Mapping[str, Sequence[str]] | None = None,
-    ):
+    """A table that holds the rows of all its writes since the last whole one, each a partition."""
+
+    def __init__(self, database: Database, name: str, schema: StructType):
         super().__init__(database, name)
-        self.schema, self.split_by = schema, dict(split_by or {})
-        fields = [field for field in schema if field.name not in self.split_by]
-        partitioning = [WRITE_ID, *(schema[column] for column in self.split_by)]
+        self.schema = schema.toNullable()
+        self._keep_layout(schema)
+        columns = StructType([*schema, WRITE_ID])
         database.declare_partitioned_table(
-            name,
-            StructType(fields + partitioning),
-            self.folder.path,
-            partition_by=[field.name for field in partitioning],
+            f"{name}_writes", columns, self.folder.path, [WRITE_ID.name]
         )
-        self._add_partitions(self.versions)
+        self._add_partitions(self.live_versions)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add the rows, all or none. Does nothing if ``label`` is done."""
         if not self.has(label):
-            write_id = self._new_write_id()
-            writer = rows.to(self.schema).write
-            writer.parquet(self._location(write_id), partitionBy=list(self.split_by) or None)
+            write_id = self.new_write_id()
+            rows.to(self.schema).write.parquet(self._location(write_id))
             self._add_partitions([self._commit(write_id, label)])
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned frame."""
-        last = self.versions[-1].write_id if self.versions else ""
-        return self.database.read(self.name).where(F.col(WRITE_ID.name) <= last).drop(WRITE_ID.name)
+        return self.database.read(self.name)
 
     def added_by(self, label: str) -> DataFrame:
         """The rows of one write."""
-        of_write = F.col(WRITE_ID.name) == self._by_label[label].write_id
-        return self.database.read(self.name).where(of_write).drop(WRITE_ID.name)
+        location = self._location(self._by_label[label].write_id)
+        return self.spark.read.schema(self.schema).parquet(location)
 
     def _add_partitions(self, versions: Sequence[Version]) -> None:
-        values = {WRITE_ID.name: [version.write_id for version in versions], **self.split_by}
-        partitions = (dict(zip(values, partition)) for partition in product(*values.values()))
-        self.database.add_partitions(self.name, partitions)
+        writes, live = f"{self.name}_writes", self.live_versions
+        self.database.add_partitions(writes, ({WRITE_ID.name: new.write_id} for new in versions))
+        first, last = (live[0].write_id, live[-1].write_id) if live else ("", "")
+        self.database.define_view(
+            self.name,
+            f"SELECT {quoted(self.schema.names)} FROM {self.database.full_name(writes)}"
+            f" WHERE write_id BETWEEN '{first}' AND '{last}'",
+        )
 
 
 def _content_of(history: list[Version]) -> list[Version]:
-    starts = [at for at, version in enumerate(history) if version.label == WHOLE]
-    return history[max(starts, default=0) :]
+    starts = [at for at, version in enumerate(history) if version.label.startswith(WHOLE)]
+    since = history[max(starts, default=0) :]
+    folds = [at for at, version in enumerate(since) if version.label == FOLDED]
+    return since[:1] + since[max(folds, default=1) :]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,16 +1,26 @@
 """Where the jobs keep their output: a shared folder, and a catalog database that names it."""
 
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+import json
+import logging
 from contextlib import AbstractContextManager
 
-from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hearthbook.sources.database import Database
+from hearthbook.sources.bundle import MANIFESTS, Bundle
+from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.folders import new_scratch_folder
+from hearthbook.sources.keyed_table import KeyedTable
 from hearthbook.sources.lock import run_lock
-from hearthbook.sources.tables import WHOLE, Draft, ReplacedTable, Table
+from hearthbook.sources.tables import LAYOUT, WHOLE, AppendTable, ReplacedTable, Table
+
+_VIEWS = "_views"
+
+# Stands for the database in a kept view, since a later session may call it something else.
+_THIS_DATABASE = "{database}."
+
+_log = logging.getLogger(__name__)
 
 
 class Warehouse(Database):
@@ -34,27 +44,44 @@ class Warehouse(Database):
         """Write the rows, then switch the name over to them, and return them as stored."""
         return ReplacedTable(self, name).replace(rows)
 
-    def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
-        """Write several tables side by side, so that small writes don't leave the cluster idle."""
-
-        def draft(name: str) -> Draft:
-            return ReplacedTable(self, name).draft(tables[name])
-
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(draft), name)
-                for name in tables
-            }
-        return {name: write.result() for name, write in writes.items()}
+    def keep_view(self, name: str, query: str) -> None:
+        """Define a view of stored tables, such that ``restore_names`` defines it again."""
+        self.define_view(name, query)
+        views, portable = self.root.child(_VIEWS), query.replace(self._prefix(), _THIS_DATABASE)
+        if views.read_text(name) != portable:
+            views.write_text(name, portable)
 
     def restore_names(self) -> None:
-        """Name the replaced tables again, for a session whose catalog did not see them written."""
-        for name in self.tables_folder.listing():
-            table = ReplacedTable(self, name)
-            if table.versions and table.versions[0].label == WHOLE and not self.has(name):
+        """Name all tables and views for a session whose catalog lacks them. Nothing is written."""
+        for table in self._tables():
+            if not table.versions:
+                continue
+            if isinstance(table, Bundle):
                 table.reopen()
+            elif layout := json.loads(table.folder.read_text(LAYOUT) or "{}"):
+                schema = StructType.fromJson(layout.pop("schema"))
+                (KeyedTable if layout else AppendTable)(self, table.name, schema, **layout)
+            elif table.versions[0].label == WHOLE:
+                ReplacedTable(self, table.name).reopen()
+        views = self.root.child(_VIEWS)
+        for name in views.listing():
+            query = views.read_text(name).replace(_THIS_DATABASE, self._prefix())
+            try:
+                self.define_view(name, query)
+            except AnalysisException as problem:
+                # A view may read an input that has gone, which must not keep the others from use.
+                _log.warning("The view %s was not restored: %s", name, problem.getMessage())
 
     def unused_folders(self) -> list[str]:
         """The superseded and the unfinished writes. They can be removed while no job is running."""
-        tables = [Table(self, name) for name in sorted(self.tables_folder.listing())]
-        return [path for table in tables for path in table.unused_folders()]
+        return [path for table in self._tables() for path in table.unused_folders()]
+
+    def _tables(self) -> list[Table]:
+        """Bundles come last, so that their names win over any single table's."""
+        names = sorted(self.tables_folder.listing())
+        bundles = [name for name in names if MANIFESTS in self.tables_folder.child(name).listing()]
+        singles = [Table(self, name) for name in names if name not in bundles]
+        return [*singles, *(Bundle(self, name) for name in bundles)]
+
+    def _prefix(self) -> str:
+        return quoted(self.name.split("."), ".") + "."

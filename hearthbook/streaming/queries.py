@@ -73,7 +73,8 @@ def stream_monthly_cashflow(
         cashflow = stores.LiveCashflow(books.warehouse, CASHFLOW, books.policy)
 
         def absorb(silver_rows: DataFrame, label: str) -> None:
-            cashflow.absorb(silver_rows, books.read("source_accounts"), label)
+            cashflow.follow(books.read("source_accounts"))
+            cashflow.absorb(silver_rows, label)
 
         feed(_recent_silver(books, pace), absorb, books.warehouse, CASHFLOW, pace)
         return cashflow.read()

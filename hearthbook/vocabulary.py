@@ -33,4 +33,7 @@ QA_ISSUES = (INFLOW_AS_EXPENSE, NON_SPEND_AS_SPEND)
 
 # Builds write under the stable name plus this suffix; the cutover points the stable name there.
 BUILD_SUFFIX = "_v2"
-LEDGER_TABLE = f"canonical_reclassified{BUILD_SUFFIX}"
+
+# The bundle of tables that builds are stored in, and its ledger with the evidence of the rules.
+BUILDS = "gold_build"
+CLASSIFIED_TABLE = f"canonical_classified{BUILD_SUFFIX}"

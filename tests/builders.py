@@ -50,6 +50,11 @@ def account(source_name: str, household_id: int = 1, **columns) -> dict:
     return {**keys, "source_type": source_name[:4], **columns}
 
 
+def ingest_run(run_id: str, started_at: datetime, status: str = "succeeded") -> dict:
+    """An entry in the log of loading runs."""
+    return {"run_id": run_id, "started_at": started_at, "status": status}
+
+
 def upload(file_id: int, layout: str = "bank_a", source_name: str = "bank_1", day: int = 1) -> dict:
     """A statement file, uploaded on that day of February 2026."""
     return {

@@ -68,14 +68,15 @@ def test_an_enforced_gate_keeps_a_failing_build_from_the_dashboards(spark, wareh
     with pytest.raises(steps.GateFailed, match="max_unclassified_share=1.0"):
         steps.refresh(vague, warehouse, enforce_gate=True)
     assert published_spend(warehouse) == {"2025-10": 1000}
-    assert rows_of(warehouse.read(steps.GATE_SUMMARY), "fail_count") == [(1,)]
+    assert rows_of(warehouse.read(steps.GATE_SUMMARY), "fail_count") == [(0,)]
+    assert warehouse.read(steps.REJECTED_GATE).where("status = 'FAIL'").count() == 1
 
 
 def test_a_refresh_survives_stops_and_lost_sessions(spark, messy_dir, warehouse):
     def refresh(at):
         return queries.manual_batch_refresh(spark, messy_dir, Setup(at))
 
-    result = survive(refresh, warehouse, stops=[(1, False), (4, True), (9, True)])
+    result = survive(refresh, warehouse, stops=[(1, False), (1, True)])
     assert_matches_sql(result, "manual_batch_refresh", messy_dir)
 
 

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from hearthbook import catalogue
+from hearthbook.operators.households import restatements
 from hearthbook.plans.books import Books, Setup
 from hearthbook.plans.incremental import queries, stores
 from hearthbook.sources.tables import Table
@@ -42,8 +43,9 @@ def test_streams_in_several_batches_with_stops(spark, messy_dir, warehouse, name
     ("name", "stops"),
     [
         ("canonical_incremental_upsert", [(1, AFTER), (1, BEFORE), (2, AFTER)]),
-        ("gold_incremental_refresh", [(1, AFTER), (2, AFTER), (2, AFTER)]),
-        ("review_decisions_merge", [(1, AFTER), (2, BEFORE), (2, AFTER)]),
+        ("gold_incremental_refresh", [(1, AFTER), (2, AFTER), (5, AFTER), (2, AFTER)]),
+        ("failed_run_retraction", [(1, AFTER), (2, BEFORE), (2, AFTER)]),
+        ("review_decisions_merge", [(1, AFTER), (1, BEFORE), (1, AFTER)]),
     ],
 )
 def test_batch_merges_with_stops(spark, messy_dir, warehouse, name, stops):
@@ -69,9 +71,7 @@ def test_a_new_boundary_merges_no_closed_load_again(spark, messy_dir, kept):
     queries.canonical_incremental_upsert(spark, messy_dir, kept, [march])
     queries.canonical_incremental_upsert(spark, messy_dir, kept, [march, april])
     table = stores.DedupedStore(kept.warehouse, queries.DEDUPED_TABLE).table
-    labels = [version.label for version in table.versions]
-    assert [label.split("-")[1] for label in labels] == ["1", "2", "2", "3"]
-    assert [table.changes(label).isEmpty() for label in labels] == [False, False, True, True]
+    assert table.labels == ["delivery-1-load-1", "delivery-1-load-2"]
 
 
 def test_a_stream_that_lost_its_checkpoint_misses_nothing(spark, tmp_path, warehouse):
@@ -119,12 +119,14 @@ def test_a_replaced_copy_is_taken_back_exactly(spark, warehouse):
     accounts = frame(spark, "source_accounts", [account("card_1", 1), account("card_2", 2)])
     cashflow = stores.LiveCashflow(warehouse, "cashflow")
     first = [txn("a", amount=0.1), txn("b", amount=1e15 / 3), txn("c", txn_date="2025-12-01")]
-    cashflow.absorb(silver_of(spark, *first), accounts, "first")
+    cashflow.follow(accounts)
+    cashflow.absorb(silver_of(spark, *first), "first")
+    before = cashflow.table.read()
     moved = {"run_id": "run_2", "source_name": "card_2", "txn_date": "2025-11-01", "amount": 2.0}
     corrections = [txn("b", **moved), txn("c", direction="inflow", **moved)]
-    cashflow.absorb(silver_of(spark, *corrections), accounts)
+    cashflow.absorb(silver_of(spark, *corrections))
     assert rows_of(cashflow.read()) == [(1, "2025-10", 0, 0.1, -0.1, 1), (2, "2025-11", 2, 2, 0, 2)]
-    restated = mapping_of(cashflow.restated_since("first"), "year_month", "action")
+    restated = mapping_of(restatements(before, cashflow.table.read()), "year_month", "action")
     assert restated == {"2025-10": "update", "2025-11": "insert", "2025-12": "delete"}
 
 

@@ -83,6 +83,19 @@ def test_small_and_large_loads_merge_without_shuffling_the_table(
     assert rows_of(totals) == [(max(1000, load_size), load_size)]
 
 
+def test_ten_keys_read_a_small_part_of_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("hearthbook.sources.keyed_table.partitions_for", lambda _: 64)
+    rows = spark.range(100_000).selectExpr("string(id) AS k", "id AS v")
+    table = KeyedTable(warehouse, "t", rows.schema, ["k"])
+    table.merge(rows)
+    with patch.object(table, "_write", wraps=table._write) as write:
+        table.merge(spark.range(10).selectExpr("string(id) AS k", "-1L AS v"))
+    text = plan(write.call_args.args[0], "formatted")
+    assert int(re.search(r"SelectedBucketsCount: (\d+) out of 64", text)[1]) <= 10
+    assert re.search(r"PushedFilters: .*In\(k,", text)
+    assert table.read().where("v < 0").count() == 10
+
+
 def test_a_group_that_holds_all_rows_stays_spread_out(spark):
     rows = spark.range(80_000).selectExpr("id", "id DIV 100000 AS only_group")
     summarised = with_group_summary(rows, ["only_group"], "id", {"size": F.count("id")})

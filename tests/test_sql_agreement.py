@@ -10,18 +10,22 @@ from tests.compare import assert_matches_sql, sql_rows
 
 WITH_SQL = [name for name in catalogue.queries() if name in catalogue.sql_files()]
 
-# These are held against brute force, error bounds or held-out rows in their own test modules. Each
-# stands here with the number of rows that it makes of empty tables.
+# These are held against hand-worked cases, brute force, error bounds or held-out rows elsewhere.
+# Each stands here with the number of rows that it makes of empty tables.
 WITHOUT_SQL = {
     "approx_duplicate_factor": 1,
     "approx_spend_quantiles": 0,
     "category_suggestion_model": 0,
+    "gold_build_diff": 0,
+    "gold_build_rollback": 24,
     "household_spend_forecast": 0,
     "internal_transfer_pairs": 0,
     "matched_group_assignment": 0,
     "merchant_alias_groups": 0,
     "review_kind_model": 0,
     "rule_candidate_merchants": 0,
+    "stored_build_validation": 24,
+    "uploads_to_published_gold": 0,
     "val_schema_contract": 21,
 }
 

@@ -98,7 +98,7 @@ def test_loading_again_adds_only_new_lines(spark, tmp_path, kept):
     assert kept.warehouse.read(queries.STATEMENT_SILVER).schema == SILVER
 
 
-@pytest.mark.parametrize("stops", [[], [(1, True), (2, False), (3, False), (2, True)]])
+@pytest.mark.parametrize("stops", [[], [(1, True), (2, False), (1, True), (2, False), (1, True)]])
 def test_a_line_enters_silver_once_whatever_happens(spark, tmp_path, warehouse, stops):
     texts = ["2026/1/5,1000,,known,1", "2026/1/6,20,,new,1"]
     data = write_tables(
@@ -125,5 +125,5 @@ def test_the_flow_to_cashflow_survives_stops(spark, messy_dir, warehouse):
     def flow(at):
         return queries.statement_to_monthly_cashflow(spark, messy_dir, Setup(at))
 
-    result = survive(flow, warehouse, stops=[(1, False), (1, True), (2, True), (3, False)])
+    result = survive(flow, warehouse, stops=[(1, False), (1, True), (1, True), (2, False)])
     assert_matches_sql(result, "statement_to_monthly_cashflow", messy_dir)

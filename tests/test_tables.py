@@ -14,7 +14,7 @@ from hearthbook.sizes import partitions_for
 from hearthbook.sources.folders import Folder, materialize, new_scratch_folder
 from hearthbook.sources.keyed_table import KeyedTable, stored
 from hearthbook.sources.lock import RunInProgress, run_lock
-from hearthbook.sources.tables import AppendTable, NoSuchVersion, ReplacedTable
+from hearthbook.sources.tables import FOLDED, AppendTable, NoSuchVersion, ReplacedTable
 from hearthbook.sources.warehouse import Warehouse
 from tests.compare import mapping_of, rows_of
 from tests.stops import in_new_session, stop_at_write
@@ -135,8 +135,20 @@ def test_a_merge_writes_only_what_changes(warehouse, pairs):
         (5, "insert", None),
     ]
     table.merge(pairs({3: 31, 4: 40, 5: -1}), "third", delete_if=negative)
-    net = rows_of(table.net_changes_after("first"), "k", "action", "old_v", "v")
-    assert net == [(3, "update", 3, 31), (4, "update", 4, 40)]
+    assert content(table.read()) == {1: 1, 2: None, 3: 31, 4: 40}
+    table.merge(pairs({3: 31}))
+    assert table.labels == ["first", "second", "third"]
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, warehouse, pairs):
+    table = keyed(warehouse, max_changes=2)
+    table.merge(spark.range(50_000).selectExpr("id AS k", "xxhash64(id) AS v"), "base")
+    for load in ({1: -1}, {2: 2}, {2: 20}, {3: 3}, {-4: 4}):
+        table.merge(pairs(load), delete_if=F.col("v") == -1)
+    assert [version.label for version in table.live_versions[:-1]] == ["base", FOLDED]
+    restarted = in_new_session(warehouse)
+    restarted.restore_names()
+    assert content(restarted.read("t").where("k < 4 AND k != 0")) == {-4: 4, 2: 20, 3: 3}
 
 
 def test_changes_of_several_merges_can_be_grouped_together(warehouse, pairs):
@@ -187,10 +199,7 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
 
 def cluster_session(catalog_folder: str) -> SimpleNamespace:
     """Stands in for a session on a cluster that names no checkpoint folder."""
-    chosen = [None]
-    context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.sql.warehouse.dir": catalog_folder}, sparkContext=context)
 
 
