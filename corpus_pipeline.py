@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the last
-return the columns of ``documents``. What a stage does with nulls, repeats and empty input is stated
-in the module of its operator.
+Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
+last return the columns of ``documents``. What a stage does with nulls, repeats and empty input is
+stated in the module of its operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession
