@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import count
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +45,15 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     # Of the roots that tasks gave a node, the one from the task that held the node's own edges.
     home_root = F.min_by("root", F.struct("away", "root"))
-    parents = []
+    parents, tasks = [], None
     for level in count():
-        stars = materialize(_contract(edges, level, edges_per_chunk))
-        is_torn = F.min("root") != F.max("root")
-        if stars.groupBy("node").agg(is_torn.alias("is_torn")).where("is_torn").isEmpty():
+        stars = materialize(_contract(edges, level, edges_per_chunk, tasks))
+        torn = F.when(F.min("root") != F.max("root"), F.count("root")).alias("torn")
+        (open_ends,) = stars.groupBy("node").agg(torn).agg(F.sum("torn")).first()
+        if not open_ends:
             break
+        # The fuller a task's chunk, the more it merges, and the fewer levels follow.
+        tasks = ceil(2 * open_ends / edges_per_chunk)
         parents.append(stars.groupBy("node").agg(home_root.alias("parent")))
         edges = edges_between_sharers(stars, "root", "node", hub=home_root)
 
@@ -70,13 +74,14 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     return rows.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
+def _contract(edges: DataFrame, level: int, edges_per_chunk: int, tasks: int | None) -> DataFrame:
     """Rebalancing keeps a node's edges together, but splits them if they are too many."""
     contract = partial(in_task.contract_edges, seed=level, max_edges=edges_per_chunk)
     kind = edges.schema["node"].dataType.simpleString()
+    both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+    dealt = both_ways.hint("rebalance", "node")
     return (
-        edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-        .hint("rebalance", "node")
+        (dealt.coalesce(tasks) if tasks else dealt)
         .sortWithinPartitions("node")
         .mapInPandas(contract, f"node {kind}, root {kind}, away boolean")
     )
