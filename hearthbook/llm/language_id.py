@@ -33,13 +33,12 @@ DOCS_PER_LANGUAGE = 1000
 
 _NGRAM_LENGTHS = (3, 5)
 _HASHES = 2
-_SLOT_BITS = 20
 
-# A filter with this many n-grams errs on 5 % of the others.
-_NGRAMS_PER_LANGUAGE = 2**_SLOT_BITS // 8
+# A filter holds all the n-grams that it is given. With 250,000 it errs on 5 % of the others.
+_SLOT_BITS = 21
 
 # The broadcast takes a bit per slot and language, so this holds it to 256 MB.
-_MAX_LANGUAGES = 2048
+_MAX_LANGUAGES = 1024
 
 # An n-gram is left out of a language that uses it this much less than another does. So quotations
 # and mislabelled documents do not put one language's n-grams into all filters.
@@ -150,8 +149,7 @@ def _filters(sample: DataFrame) -> DataFrame:
         .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
         .where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("top_rate"))
     )
-    usual = top_per_group(rates, ["lang"], [F.desc("count"), "gram"], _NGRAMS_PER_LANGUAGE, "rank")
-    return usual.groupBy("lang").applyInArrow(_set_bits, "lang string, bits binary")
+    return rates.groupBy("lang").applyInArrow(_set_bits, "lang string, bits binary")
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,11 +65,11 @@ def placements(
 ) -> DataFrame:
     """One row per piece: id, ``source``, ``copy``, ``piece``, ``n_words``, ``bin_id``, ``offset``.
 
-    No bin holds two documents of one ``cluster``, which by default means equal texts. A document
-    without words has one row, with no bin.
+    No bin holds two documents of one ``cluster``, which by default means equal texts; its hash is
+    the last column. A document without words has one row, with no bin.
     """
     placed = _placed(docs, doc_id, text, source, cluster, limits)
-    columns = ["source", "copy", "piece", "n_words", "bin_id", "offset"]
+    columns = ["source", "copy", "piece", "n_words", "bin_id", "offset", "cluster"]
     return placed.select(F.col("key.id").alias(doc_id), *columns)
 
 
