@@ -1,15 +1,14 @@
 """Tables that are replaced, and rolled back, all in one step."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from hearthbook.sources.database import quoted
+from hearthbook.sources.parallel import side_by_side
 from hearthbook.sources.tables import WHOLE, WRITE_ID, NoSuchVersion, Table, Version
 
 MANIFESTS = "_manifests"
@@ -35,7 +34,7 @@ class Bundle(Table):
         def write(name: str) -> None:
             tables[name].write.parquet(self._path(name, write_id))
 
-        self._for_each(tables, write)
+        side_by_side(self.spark, tables, write)
         return {name: Part(write_id, rows.schema) for name, rows in tables.items()}
 
     def publish(self, parts: Mapping[str, Part]) -> None:
@@ -83,10 +82,10 @@ class Bundle(Table):
             columns, writes = quoted(parts[name].schema.names), database.full_name(f"{name}_writes")
             database.define_view(name, f"SELECT {columns} FROM {writes} WHERE write_id = ({shown})")
 
-        self._for_each(parts, declare_write)
+        side_by_side(self.spark, parts, declare_write)
         entries = ", ".join(f"'{name}', '{part.write_id}'" for name, part in parts.items())
         database.define_view(self.name, f"SELECT map({entries}) AS write_ids")
-        self._for_each(parts, define_view)
+        side_by_side(self.spark, parts, define_view)
 
     def unused_folders(self) -> list[str]:
         """The writes that belong neither to the present content nor to the one before."""
@@ -109,11 +108,3 @@ class Bundle(Table):
 
     def _path(self, name: str, write_id: str) -> str:
         return self.folder.child(f"{name}/{WRITE_ID.name}={write_id}").path
-
-    def _for_each(self, names: Iterable[str], work: Callable[[str], None]) -> None:
-        """In threads, so that small writes don't leave the cluster idle."""
-        in_session = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            runs = [pool.submit(in_session(work), name) for name in names]
-        for run in runs:
-            run.result()

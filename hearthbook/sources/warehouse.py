@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
@@ -13,7 +14,8 @@ from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.folders import new_scratch_folder
 from hearthbook.sources.keyed_table import KeyedTable
 from hearthbook.sources.lock import run_lock
-from hearthbook.sources.tables import LAYOUT, WHOLE, AppendTable, ReplacedTable, Table
+from hearthbook.sources.parallel import side_by_side
+from hearthbook.sources.tables import LAYOUT, WHOLE, AppendTable, Draft, ReplacedTable, Table
 
 _VIEWS = "_views"
 
@@ -44,6 +46,14 @@ class Warehouse(Database):
         """Write the rows, then switch the name over to them, and return them as stored."""
         return ReplacedTable(self, name).replace(rows)
 
+    def draft_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Draft]:
+        """Write several tables at once, without showing them."""
+
+        def draft(name: str) -> Draft:
+            return ReplacedTable(self, name).draft(tables[name])
+
+        return side_by_side(self.spark, tables, draft)
+
     def keep_view(self, name: str, query: str) -> None:
         """Define a view of stored tables, such that ``restore_names`` defines it again."""
         self.define_view(name, query)
