@@ -8,7 +8,7 @@ term that discloses too much is generalised to its first letters if those pass t
 removed otherwise, throughout each document in which it stands near the entity. A document without
 an entity is never changed. Everything runs on built-in functions.
 
-A null text has no spans and stays null. Long texts are searched whole, in linear time. Every input
+A null text has no spans and stays null. Long texts are searched whole. Every input
 row gets a result, repeated rows the same one, and ids may be null or repeated. An empty table stays
 empty. Other columns are carried along whatever their names.
 """
@@ -26,7 +26,8 @@ from hearthbook.llm.support.text import ascii_lower, document_key
 from hearthbook.operators.groups import first_per_group
 from hearthbook.sources.folders import materialize
 
-_TERM = r"[\p{L}\p{M}\p{N}]++"
+_IN_TERM = r"[\p{L}\p{M}\p{N}]"
+_TERM = f"{_IN_TERM}++"
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 
 
@@ -75,8 +76,8 @@ def _is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(9, 15)
 
 
-# Possessive quantifiers and look-behinds change no match. They keep the search linear, and its stack
-# flat, on very long runs of letters or digits.
+# Possessive quantifiers and look-behinds change no match. They keep the search linear, and its
+# stack flat, on very long runs of letters or digits.
 _KINDS = {
     "email": _Kind(
         "@",
@@ -98,11 +99,13 @@ def sanitise(
     """Add ``spans`` and the ``sanitised`` text, in place of any columns of those names.
 
     A span is (kind, start, end, replacement). Entities come first, by kind and then by start, and
-    are followed by the revealing terms, of the kinds ``generalised`` and ``removed``. A Bloom filter
-    lets the documents without any pass without a shuffle.
+    are followed by the revealing terms, of the kinds ``generalised`` and ``removed``. A Bloom
+    filter lets the documents without any pass without a shuffle.
     """
     keyed = docs.select(
-        F.struct("*").alias("row"), document_key(doc_id, text).alias("key"), F.col(text).alias("text")
+        F.struct("*").alias("row"),
+        document_key(doc_id, text).alias("key"),
+        F.col(text).alias("text"),
     )
     findings = materialize(_findings(keyed.select("key", "text"), limits))
     clean, suspects = bloom.split(keyed.drop("text"), "key", bloom.of_values(findings, "key"))
@@ -123,8 +126,11 @@ def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
     mentions = materialize(_mentions(texts, limits.reach))
     revealing = materialize(_revealing_terms(texts, mentions, limits))
     _, affected = bloom.split(texts, "key", bloom.of_values(revealing, "key"))
+    # A document is searched for its own terms only, so that no other word of it is shuffled.
+    any_term = F.format_string(f"(?<!{_IN_TERM})(?i:%s)(?!{_IN_TERM})", F.listagg("term", "|"))
+    patterns = revealing.groupBy("key").agg(any_term.alias("pattern"))
     term_spans = (
-        _matches(affected, {"term": (F.lit(True), _TERM)})
+        _matches(affected.join(patterns, "key"), {"term": (F.lit(True), F.col("pattern"))})
         .withColumn("term", ascii_lower("value"))
         .drop("kind")
         .join(revealing, ["key", "term"])
@@ -142,11 +148,11 @@ def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
 
 
 def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Each valid match, with its ``entity`` and the distinct ``terms`` that lie wholly within reach."""
+    """Each valid match, with its ``entity`` and the distinct ``terms`` wholly within reach."""
 
     def by_kind(of_value: Callable[[_Kind], Callable[[Column], Column]]) -> Column:
-        cases = _KINDS.items()
-        return first_match((F.col("kind") == n, of_value(kind)(F.col("value"))) for n, kind in cases)
+        results = {name: of_value(kind)(F.col("value")) for name, kind in _KINDS.items()}
+        return first_match((F.col("kind") == name, result) for name, result in results.items())
 
     def whole_terms(side: str, cut_term: str) -> Column:
         return F.when(F.length(side) > reach, F.regexp_replace(side, cut_term, "")).otherwise(
@@ -155,7 +161,9 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
 
     before = whole_terms("before", rf"\A{_TERM}")
     after = whole_terms("after", rf"{_TERM}\z")
-    searches = {name: (F.col("text").rlike(kind.hint), kind.pattern) for name, kind in _KINDS.items()}
+    searches = {
+        name: (F.col("text").rlike(kind.hint), F.lit(kind.pattern)) for name, kind in _KINDS.items()
+    }
     return (
         _matches(texts, searches, margin=reach + 1)
         .where(by_kind(lambda kind: kind.is_valid))
@@ -165,16 +173,18 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _matches(texts: DataFrame, searches: dict[str, tuple[Column, str]], margin: int = 0) -> DataFrame:
+def _matches(
+    texts: DataFrame, searches: dict[str, tuple[Column, Column]], margin: int = 0
+) -> DataFrame:
     """One row per distinct document and match of each kind's (condition, pattern).
 
-    Spark gives no offsets, so they are summed from the lengths of the matches and of the gaps between
-    them. ``before`` and ``after`` are the nearest ``margin`` characters of those gaps, and ``copies``
-    says how often the document's row is repeated.
+    Spark gives no offsets, so they are summed from the lengths of the matches and of the gaps
+    between them. ``before`` and ``after`` are the nearest ``margin`` characters of those gaps, and
+    ``copies`` says how often the document's row is repeated.
     """
 
-    def search(kind: str, condition: Column, pattern: str) -> Column:
-        values = F.regexp_extract_all("text", F.lit(pattern), 0).alias("value")
+    def search(kind: str, condition: Column, pattern: Column) -> Column:
+        values = F.regexp_extract_all("text", pattern, 0).alias("value")
         gaps = F.split("text", pattern).alias("before")
         return F.when(condition, F.struct(F.lit(kind).alias("kind"), values, gaps))
 
