@@ -1,10 +1,11 @@
 """Batch jobs that change stored tables load by load, without a rebuild.
 
 ``boundaries`` cut the loads by the day on which a row's run started. Each run of a job reads only
-the Silver files that it has not taken in yet, so rows may arrive for any load at any time.
+the Silver files that it has not taken in yet, so rows may arrive for any load at any time. If a
+file that it has taken in was removed or rewritten, it starts over.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from hearthbook.plans.books import TRIAL, Books, Setup
 from hearthbook.plans.incremental.stores import DedupedStore, LiveCashflow
 from hearthbook.sources.intake import new_deliveries
 from hearthbook.sources.keyed_table import KeyedTable
-from hearthbook.sources.tables import ReplacedTable
+from hearthbook.sources.tables import WHOLE, ReplacedTable
 from hearthbook.vocabulary import KEY, MONTH
 
 DEDUPED_TABLE = "canonical_deduped_store"
@@ -34,7 +35,7 @@ def canonical_incremental_upsert(
     books = Books(spark, data_dir, setup)
     with books.warehouse.exclusive(DEDUPED_TABLE):
         store = DedupedStore(books.warehouse, DEDUPED_TABLE, books.policy)
-        for delivery, load in _new_loads(books, DEDUPED_TABLE, boundaries):
+        for delivery, load in _new_loads(books, DEDUPED_TABLE, boundaries, store.table.clear):
             store.absorb(load.rows, load.number, delivery)
         return store.table.read().select(
             KEY,
@@ -65,7 +66,7 @@ def gold_incremental_refresh(
     def caught_up(name: str, last_load: int) -> DataFrame:
         cashflow = LiveCashflow(books.warehouse, name, books.policy)
         cashflow.follow(books.accounts)
-        for delivery, load in _new_loads(books, name, boundaries):
+        for delivery, load in _new_loads(books, name, boundaries, cashflow.clear):
             if load.number <= last_load:
                 cashflow.absorb(load.rows, f"{delivery}-load-{load.number}")
         return cashflow.table.read()
@@ -111,8 +112,12 @@ def failed_run_retraction(spark: SparkSession, data_dir: str, setup: Setup = TRI
 
 
 def _new_loads(
-    books: Books, job: str, boundaries: Sequence[date]
+    books: Books, job: str, boundaries: Sequence[date], clear: Callable[[str], None]
 ) -> Iterator[tuple[str, loads.Load]]:
-    for delivery, rows in new_deliveries(books, "silver_transactions", books.warehouse, job):
+    """The loads of each new delivery. ``clear`` is given a label before one that starts over."""
+    for label, rows in new_deliveries(books, "silver_transactions", books.warehouse, job):
+        delivery = label.removeprefix(f"{WHOLE}-")
+        if delivery != label:
+            clear(f"{delivery}-load-0")
         for load in loads.split_by_run_start(rows, books.runs, boundaries):
             yield delivery, load

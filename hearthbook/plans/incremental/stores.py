@@ -106,6 +106,12 @@ class LiveCashflow:
         self.copies.merge(self._contributions(silver_rows), label, update_if=wins)
         self._post_pending()
 
+    def clear(self, label: str) -> None:
+        """Take back all rows."""
+        self._post_pending()
+        self.copies.clear(label)
+        self._post_pending()
+
     def read(self) -> DataFrame:
         """The figures of all rows absorbed so far."""
         return self.table.read().selectExpr(

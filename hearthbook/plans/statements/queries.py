@@ -61,9 +61,7 @@ def statement_merge_into_silver(
     books = Books(spark, data_dir, setup)
     with loaded_bronze(books) as bronze:
         silver = AppendTable(books.warehouse, MERGED_SILVER, SILVER)
-        deliveries = new_deliveries(
-            books, "silver_transactions", books.warehouse, MERGED_SILVER, restart_on_loss=True
-        )
+        deliveries = new_deliveries(books, "silver_transactions", books.warehouse, MERGED_SILVER)
         for label, rows in deliveries:
             silver.append(rows, label)
         accepted = bronze.accepted()

@@ -11,22 +11,22 @@ from hearthbook.sources.tables import WHOLE, AppendTable, Table
 
 
 def new_deliveries(
-    inputs: Inputs, table: str, database: Database, job: str, restart_on_loss: bool = False
+    inputs: Inputs, table: str, database: Database, job: str
 ) -> Iterator[tuple[str, DataFrame]]:
     """The rows of the files that the job has not taken in yet, under a label. No others are opened.
 
     A delivery's files are recorded before it is handed out, and it counts as taken in once the next
     is asked for. So after a stop it comes again, with the same label and the same rows.
 
-    With ``restart_on_loss``, a file that was removed or rewritten makes the next delivery the whole
-    table, under a label that replaces what an ``AppendTable`` held.
+    A file that was removed or rewritten makes the next delivery the whole table. Its label then
+    starts with ``WHOLE``, and the job must forget what it took in before.
     """
     present = inputs.listing(table)
     recorded = AppendTable(database, f"{job}_files", present.schema)
     taken_in = Table(database, f"{job}_deliveries")
 
     label = f"delivery-{len(recorded.versions) + 1}"
-    if restart_on_loss and not recorded.read().subtract(present).isEmpty():
+    if not recorded.read().subtract(present).isEmpty():
         recorded.append(present, f"{WHOLE}-{label}")
     elif not (arrived := present.subtract(recorded.read())).isEmpty():
         recorded.append(arrived, label)

@@ -123,6 +123,10 @@ class KeyedTable(Table):
         marked = rows.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
         self.merge(marked, label, update=update, delete_if=F.col("_gone"))
 
+    def clear(self, label: str) -> None:
+        """Remove all rows, as changes that a derived table can take back."""
+        self.mirror(no_rows(self.spark, self.schema), label)
+
     def _compact_if_due(self, buckets_wanted: int) -> None:
         base, *later = self.live_versions
         buckets, is_outgrown = base.buckets, buckets_wanted >= 2 * base.buckets

@@ -52,7 +52,7 @@ def test_late_rows_of_a_closed_load_are_merged_and_only_new_files_are_read(spark
     assert [Path(file).name for file in call.args[0].inputFiles()] == ["part-001.parquet"]
 
 
-def test_cashflow_follows_late_rows_and_late_or_moved_accounts(spark, tmp_path, kept):
+def test_cashflow_follows_late_or_removed_rows_and_late_or_moved_accounts(spark, tmp_path, kept):
     data = write_tables(
         tmp_path,
         ingest_runs=[CLOSED_RUN],
@@ -79,6 +79,12 @@ def test_cashflow_follows_late_rows_and_late_or_moved_accounts(spark, tmp_path,
         (3, "2025-10", 0, 7, 1),
     ]
 
+    empty_first_file(data, "silver_transactions")
+    report = incremental.gold_incremental_refresh(spark, data, kept)
+    assert rows_of(report) == [(1, "2025-11", "insert", None, None, 0, 1000)]
+    stored = kept.warehouse.read(incremental.CASHFLOW_TABLE)
+    assert rows_of(stored) == [(1, "2025-10", 0, 30, 1), (1, "2025-11", 0, 1000, 1)]
+
 
 def test_late_file_rows_and_late_or_removed_silver_rows_are_noticed(spark, tmp_path, kept):
     lines = lines_of(1, "2026/1/5,1000,,known,1")
