@@ -6,11 +6,12 @@ until its target is reached. A splitting tree divides those exact block quotas a
 each shard draws its own permuted blocks and shuffles them locally. Everything runs on built-in
 functions.
 
-Documents are taken whole, however long, and belong where their middle falls. So a source misses its
-target by at most half a document. A null text has no words, and a document without words is never
-taken. A null source is a source of its own, ranked last. Rows equal in id, text and source count as
-one document; ids may otherwise be null or repeated. An empty table gives an empty mix. Other
-columns are carried along whatever their names. Reruns agree, however the input is partitioned.
+Documents are taken whole, however long, and belong to the block in which their middle falls. A
+source's last one is picked by its size, so that it misses its target by very little, and at most by
+half a document. A null text has no words, and a document without words is never taken. A null
+source is a source of its own, ranked last. Rows equal in id, text and source count as one document;
+ids may otherwise be null or repeated. An empty table gives an empty mix. Other columns are carried
+along whatever their names. Reruns agree, however the input is partitioned.
 
 One row per source, but nothing per document, passes through a single task.
 """
@@ -26,6 +27,7 @@ from hearthbook.functions.choices import look_up
 from hearthbook.llm.support.splitting_tree import deal_blocks
 from hearthbook.llm.support.text import document_key, word_count
 from hearthbook.operators.groups import first_per_group
+from hearthbook.operators.joins import join_register
 from hearthbook.sources.folders import materialize
 
 # A source's order is cut into this power of two of stretches, so no task sorts a whole source.
@@ -104,7 +106,7 @@ def usage(
 def _draws(
     docs: DataFrame, weights: Column, doc_id: str, text: str, source: str, recipe: Recipe
 ) -> DataFrame:
-    """A row for each ``epoch`` in which a document is taken, or one with no ``shard`` if never."""
+    """Each document once without a ``shard``, and with one for each ``epoch`` that takes it."""
     sized = materialize(
         docs.select(
             document_key(doc_id, text, source).alias("key"),
@@ -117,20 +119,34 @@ def _draws(
     blocks = sources.agg(F.sum("quota")).first()[0] or 0
     shards = max(1, ceil(blocks / recipe.blocks_per_shard))
 
-    def middle(epoch: Column) -> Column:
-        return epoch * F.col("source_size") + F.col("offset") + F.col("size") / 2
+    placed = materialize(_in_seeded_order(sized, sources, recipe.seed))
+    middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
+    dealt = (
+        _taken(placed)
+        .withColumn("block", F.least(F.floor(middle / recipe.block_words), F.col("quota") - 1))
+        .join(deal_blocks(sources, blocks, shards, recipe.seed), ["rank", "block"])
+    )
+    return dealt.unionByName(placed, allowMissingColumns=True)
 
-    def is_taken(epoch: Column) -> Column:
-        return (F.col("size") > 0) & (middle(epoch) < F.col("target"))
 
-    epochs = F.filter(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)), is_taken)
-    placed = _in_seeded_order(sized, sources, recipe.seed).withColumn("epochs", epochs)
-    taken = (
-        placed.withColumn("epoch", F.explode("epochs"))
-        .withColumn("block", F.floor(middle(F.col("epoch")) / recipe.block_words))
-        .join(deal_blocks(sources, blocks, shards, recipe.seed), ["rank", "block"])
+def _taken(placed: DataFrame) -> DataFrame:
+    """Each document once for every ``epoch`` that takes it.
+
+    A source's last epoch takes documents in their order as long as they fit its target, and then
+    the one that brings it closest.
+    """
+    whole_epochs = F.floor(F.try_divide("target", "source_size"))
+    rest, size = F.col("target") - whole_epochs * F.col("source_size"), F.col("size")
+    fits, worded = F.col("offset") + size <= rest, placed.where(size > 0)
+    epochs = whole_epochs + fits.cast("int")
+    in_order = worded.where(epochs > 0).withColumn(
+        "epoch", F.explode(F.sequence(F.lit(0), epochs - 1))
     )
-    return taken.unionByName(placed.where("size(epochs) = 0"), allowMissingColumns=True)
+    left_out = worded.where(~fits)
+    gaps = materialize(left_out.groupBy("rank").agg(F.max(rest - F.col("offset")).alias("gap")))
+    helpful = join_register(left_out, gaps, "rank", "inner").where(size < 2 * F.col("gap"))
+    closest = first_per_group(helpful, ["rank"], [F.abs(size - F.col("gap")), "offset"])
+    return in_order.unionByName(closest.drop("gap").withColumn("epoch", whole_epochs))
 
 
 def _targets(sized: DataFrame, weights: Column, recipe: Recipe) -> DataFrame:
