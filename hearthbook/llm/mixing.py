@@ -6,12 +6,12 @@ until its target is reached. A splitting tree divides those exact block quotas a
 each shard draws its own permuted blocks and shuffles them locally. Everything runs on built-in
 functions.
 
-Documents are taken whole, however long, and belong to the block in which their middle falls. A
-source's last one is picked by its size, so that it misses its target by very little, and at most by
-half a document. A null text has no words, and a document without words is never taken. A null
-source is a source of its own, ranked last. Rows equal in id, text and source count as one document;
-ids may otherwise be null or repeated. An empty table gives an empty mix. Other columns are carried
-along whatever their names. Reruns agree, however the input is partitioned.
+Documents are taken whole, however long. Short ones make up for what the long ones miss, so a source
+usually comes within half a short document of its target, and always within one document. A null
+text has no words, and a document without words is never taken. A null source is a source of its
+own, ranked last. Rows equal in id, text and source count as one document; ids may otherwise be null
+or repeated. An empty table gives an empty mix. Other columns are carried along whatever their
+names. Reruns agree, however the input is partitioned.
 
 One row per source, but nothing per document, passes through a single task.
 """
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import look_up
+from hearthbook.functions.measures import total
 from hearthbook.llm.support.splitting_tree import deal_blocks
 from hearthbook.llm.support.text import document_key, word_count
 from hearthbook.operators.groups import first_per_group
@@ -116,37 +117,48 @@ def _draws(
         ).distinct()
     )
     sources = materialize(_targets(sized, weights, recipe))
-    blocks = sources.agg(F.sum("quota")).first()[0] or 0
+    blocks, words = sources.agg(total("quota"), total("source_size")).first()
     shards = max(1, ceil(blocks / recipe.blocks_per_shard))
 
-    placed = materialize(_in_seeded_order(sized, sources, recipe.seed))
-    middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
+    classed = sized.withColumn("is_long", F.col("size") > words / max(sized.count(), 1))
+    placed = materialize(_in_seeded_order(classed, sources, recipe.seed))
+    block = F.least(F.floor(F.col("position") / recipe.block_words), F.col("quota") - 1)
     dealt = (
         _taken(placed)
-        .withColumn("block", F.least(F.floor(middle / recipe.block_words), F.col("quota") - 1))
+        .withColumn("block", block)
         .join(deal_blocks(sources, blocks, shards, recipe.seed), ["rank", "block"])
     )
     return dealt.unionByName(placed, allowMissingColumns=True)
 
 
 def _taken(placed: DataFrame) -> DataFrame:
-    """Each document once for every ``epoch`` that takes it.
+    """Each document once per ``epoch`` that takes it, with its ``position`` in the source's words.
 
-    A source's last epoch takes documents in their order as long as they fit its target, and then
-    the one that brings it closest.
+    The last epoch takes about the same share of the long documents and of the short ones. The short
+    ones make up for what the long ones miss, which err to the side where that is easier.
     """
+    offset, size, is_long = F.col("offset"), F.col("size"), F.col("is_long")
     whole_epochs = F.floor(F.try_divide("target", "source_size"))
-    rest, size = F.col("target") - whole_epochs * F.col("source_size"), F.col("size")
-    fits, worded = F.col("offset") + size <= rest, placed.where(size > 0)
-    epochs = whole_epochs + fits.cast("int")
-    in_order = worded.where(epochs > 0).withColumn(
-        "epoch", F.explode(F.sequence(F.lit(0), epochs - 1))
+    rest = F.col("target") - whole_epochs * F.col("source_size")
+    share, middle = F.try_divide(rest, "source_size"), offset + size / 2
+
+    long_aim = share * F.col("class_size")
+    is_long_and_taken = is_long & (offset + size * (1 - share) < long_aim)
+    short_aim = F.max(rest) - total("size", where=is_long_and_taken)
+    aims = materialize(placed.groupBy("rank").agg(short_aim.alias("short_aim")))
+    aim = F.when(is_long, long_aim).otherwise(F.col("short_aim"))
+    epochs = whole_epochs + (is_long_and_taken | (~is_long & (middle < aim))).cast("int")
+
+    # Both classes are spread over the whole epoch, so that its blocks are alike.
+    in_epoch = F.when(F.col("epoch") == whole_epochs, middle * rest / aim).otherwise(
+        middle * F.col("source_size") / F.col("class_size")
+    )
+    return (
+        join_register(placed, aims, "rank", "inner")
+        .where((size > 0) & (epochs > 0))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
+        .withColumn("position", F.col("epoch") * F.col("source_size") + in_epoch)
     )
-    left_out = worded.where(~fits)
-    gaps = materialize(left_out.groupBy("rank").agg(F.max(rest - F.col("offset")).alias("gap")))
-    helpful = join_register(left_out, gaps, "rank", "inner").where(size < 2 * F.col("gap"))
-    closest = first_per_group(helpful, ["rank"], [F.abs(size - F.col("gap")), "offset"])
-    return in_order.unionByName(closest.drop("gap").withColumn("epoch", whole_epochs))
 
 
 def _targets(sized: DataFrame, weights: Column, recipe: Recipe) -> DataFrame:
@@ -160,8 +172,8 @@ def _targets(sized: DataFrame, weights: Column, recipe: Recipe) -> DataFrame:
     so_far = by_filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     cap, weight = F.col("cap"), F.col("weight")
-    total = F.sum("source_size").over(everything) * recipe.share
-    words_left = total - (F.sum(cap).over(so_far) - cap)
+    words = F.sum("source_size").over(everything) * recipe.share
+    words_left = words - (F.sum(cap).over(so_far) - cap)
     weight_left = F.sum(weight).over(everything) - (F.sum(weight).over(so_far) - weight)
     return (
         sized.groupBy("source")
@@ -176,21 +188,26 @@ def _targets(sized: DataFrame, weights: Column, recipe: Recipe) -> DataFrame:
 
 
 def _in_seeded_order(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Add the source's figures, and the ``offset``: the words of the source's earlier documents."""
+    """Add the source's figures, and the ``offset`` in words among its documents of the same class.
+
+    The classes are the long and the short documents, and hold ``class_size`` words.
+    """
 
     def words_before(group: list[str], *order: str) -> Column:
         in_order = Window.partitionBy(*group).orderBy(*order)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.zeroifnull(F.sum("size").over(earlier))
 
-    stretch = ["source", "stretch"]
+    same_class = ["source", "is_long"]
+    stretch = [*same_class, "stretch"]
+    class_size = F.sum("size").over(Window.partitionBy(*same_class)).alias("class_size")
     ordered = sized.withColumn("lot", F.xxhash64("key", F.lit(seed))).withColumn(
         "stretch", F.shiftright("lot", 64 - _STRETCH_BITS)
     )
     starts = (
         ordered.groupBy(*stretch)
         .agg(F.sum("size").alias("size"))
-        .select(*stretch, words_before(["source"], "stretch").alias("start"))
+        .select(*stretch, words_before(same_class, "stretch").alias("start"), class_size)
         .join(sources, "source")
     )
     offset = F.col("start") + words_before(stretch, "lot", "key")

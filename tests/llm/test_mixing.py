@@ -46,12 +46,13 @@ def test_the_mix_holds_the_planned_rows_however_the_input_lies(spark, usage):
     assert mixed.columns == docs.columns and not runs_python(mixed)
 
 
-def test_a_few_very_long_documents_do_not_carry_a_source_past_its_target(spark):
+@pytest.mark.parametrize("share", [0.05, 0.54, 1.95])
+def test_short_documents_make_up_for_what_very_long_ones_miss(spark, share):
     lengths = [*range(1, 200, 2), *[5000] * 10]
     rows = [(number, "word " * length, None, "web") for number, length in enumerate(lengths)]
-    tiny_share = mixing.Recipe(share=150 / sum(lengths))
-    usage = mixing.usage(documents(spark, rows), mixing.cycling_weights(1), recipe=tiny_share)
-    assert sum(row.taken for row in usage.collect()) == pytest.approx(150, abs=2)
+    recipe = mixing.Recipe(share=share)
+    usage = mixing.usage(documents(spark, rows), mixing.cycling_weights(1), recipe=recipe)
+    assert sum(row.taken for row in usage.collect()) == pytest.approx(share * 60_000, abs=100)
 
 
 def test_the_tree_deals_every_block_once_and_like_a_shuffled_deck(spark):
