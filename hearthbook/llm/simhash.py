@@ -112,7 +112,7 @@ def spanning_links(
     return (
         in_tiles(members, ["choice", "blocks"], "node", piece_size)
         .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
+        .sortWithinPartitions(*_TILE, "node")
         .mapInArrow(partial(_verify, max_distance=max_distance), "node long, neighbour long")
     )
 

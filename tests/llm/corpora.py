@@ -12,7 +12,7 @@ DOCUMENT = pa.schema(
 
 # Names that the operators give to columns of their own.
 CLASHING_NAMES = (
-    "id key row node size count score spans shard text_sha256 _word _bits _salt _rank lang_pred"
+    "id key row node size count score spans shard text_sha256 _hash _bits _salt _rank lang_pred"
 ).split()
 
 SYLLABLES = {
