@@ -68,9 +68,11 @@ def publish_stable_names(spark: SparkSession, data_dir: str, setup: Setup = TRIA
 
 def val_schema_contract(spark: SparkSession, data_dir: str, setup: Setup = TRIAL) -> DataFrame:
     """Check the stored columns and types against those that dashboards rely on."""
-    with _build(Books(spark, data_dir, setup)) as build:
-        files = {name: rows.inputFiles() for name, rows in build.tables.items()}
-        as_written = {name: spark.read.parquet(*paths) for name, paths in files.items()}
+    books = Books(spark, data_dir, setup)
+    with _build(books) as build:
+        builds = Bundle(books.warehouse, BUILDS)
+        folders = {name: builds.location(name + BUILD_SUFFIX, build.parts) for name in gold.TABLES}
+        as_written = {name: spark.read.parquet(folder) for name, folder in folders.items()}
         return gold_checks.stored_columns(as_written)
 
 

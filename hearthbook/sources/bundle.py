@@ -61,10 +61,15 @@ class Bundle(Table):
 
     def read(self, name: str, parts: Mapping[str, Part] | None = None) -> DataFrame:
         """A table of the present content, or of drafts. This needs no catalog and no lock."""
-        part = (parts or self.parts()).get(name)
-        if part is None or not part.write_id:
+        parts = parts or self.parts()
+        location = self.location(name, parts)
+        return self.spark.read.schema(parts[name].schema).parquet(location)
+
+    def location(self, name: str, parts: Mapping[str, Part]) -> str:
+        """The folder of one of the parts."""
+        if name not in parts or not parts[name].write_id:
             raise NoSuchVersion(f"{name} has not been written to {self.folder.path} yet.")
-        return self.spark.read.schema(part.schema).parquet(self._path(name, part.write_id))
+        return self._path(name, parts[name].write_id)
 
     def reopen(self) -> None:
         """Set the names, also for a catalog that has missed or lost them."""
