@@ -13,6 +13,7 @@ from hearthbook.operators import canonical, gate, gold
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources import schemas
 from hearthbook.sources.bundle import Bundle, Part
+from hearthbook.sources.parallel import side_by_side
 from hearthbook.sources.warehouse import Warehouse
 from hearthbook.vocabulary import BUILD_SUFFIX, BUILDS, CLASSIFIED_TABLE
 
@@ -87,14 +88,13 @@ def keep_stages(
     Three of them read the build. The typed stage is as large as Silver, so it is not stored but
     reads ``silver_name``, Silver as SQL knows it. Without one it lasts only for this session.
     """
-    _, *later_stages = STAGES
-    queries = canonical.stages_in_sql(warehouse.full_name(CLASSIFIED_TABLE))
-    for name, query in zip(later_stages, queries):
-        warehouse.keep_view(name, query)
+    typed, *later = STAGES
+    queries = dict(zip(later, canonical.stages_in_sql(warehouse.full_name(CLASSIFIED_TABLE))))
     if silver_name is None:
         expose_stages(silver, policy)
     else:
-        warehouse.keep_view(STAGES[0], canonical.typed_in_sql(silver_name, policy))
+        queries[typed] = canonical.typed_in_sql(silver_name, policy)
+    side_by_side(warehouse.spark, queries, lambda name: warehouse.keep_view(name, queries[name]))
 
 
 def expose_stages(silver: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
@@ -122,9 +122,14 @@ def cut_over(warehouse: Warehouse) -> dict[str, DataFrame]:
 
     A legacy table under such a name is renamed, not dropped, so there is a way back.
     """
-    for name in [*gold.TABLES, *([STABLE_GATE] if warehouse.has(GATE_TABLE) else [])]:
+
+    def alias(name: str) -> DataFrame:
         warehouse.keep_view(name, f"SELECT * FROM {warehouse.full_name(name + BUILD_SUFFIX)}")
-    return {name: warehouse.read(name) for name in gold.TABLES}
+        return warehouse.read(name)
+
+    if warehouse.has(GATE_TABLE):
+        alias(STABLE_GATE)
+    return side_by_side(warehouse.spark, gold.TABLES, alias)
 
 
 def publish(

@@ -26,7 +26,9 @@ def new_deliveries(
     taken_in = Table(database, f"{job}_deliveries")
 
     label = f"delivery-{len(recorded.versions) + 1}"
-    if not recorded.read().subtract(present).isEmpty():
+    if not recorded.versions:
+        recorded.append(present, label)
+    elif not recorded.read().subtract(present).isEmpty():
         recorded.append(present, f"{WHOLE}-{label}")
     elif not (arrived := present.subtract(recorded.read())).isEmpty():
         recorded.append(arrived, label)
