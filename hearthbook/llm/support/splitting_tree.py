@@ -26,6 +26,8 @@ def deal_blocks(quotas: DataFrame, blocks: int, shards: int, seed: int) -> DataF
         shard_quotas(quotas, blocks, shards, seed)
         .select("shard", "rank", "quota", run)
         .select("shard", "rank", F.pmod(shifted, "quota").cast("long").alias("block"))
+        # All rows grow from the root, so Spark takes them for one and would broadcast them.
+        .hint("merge")
     )
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 
 from hearthbook.llm import mixing
 from hearthbook.llm.support.splitting_tree import deal_blocks
-from tests.llm.corpora import ODD_ROWS, documents, ids, prose, runs_python, words_of
+from tests.llm.corpora import ODD_ROWS, documents, ids, plan, prose, runs_python, words_of
 
 SMALL_SHARDS = mixing.Recipe(block_words=20, blocks_per_shard=25)
 
@@ -44,6 +45,7 @@ def test_the_mix_holds_the_planned_rows_however_the_input_lies(spark, usage):
     sizes = Counter(shard for _, shard in placed)
     assert sorted(sizes) == list(range(7)) and all(40 <= size <= 44 for size in sizes.values())
     assert mixed.columns == docs.columns and not runs_python(mixed)
+    assert re.search(r"SortMergeJoin \[rank#\d+, block", plan(mixed))
 
 
 @pytest.mark.parametrize("share", [0.05, 0.54, 1.95])
