@@ -54,6 +54,21 @@ def test_sql_sees_the_tables_of_an_earlier_session(tmp_path, data, capsys):
     assert "2000.0/2" in capsys.readouterr().out
 
 
+def test_one_command_takes_a_build_back_for_later_sessions(tmp_path, data, capsys):
+    place = ["--warehouse", f"{tmp_path}/books"]
+    refresh = ["run", "manual_batch_refresh", *data, *place, "--database", "building"]
+    main(refresh)
+    write_tables(tmp_path / "data", silver_transactions=[txn("c", amount=5.0)])
+    main(refresh)
+    assert main(["roll-back-gold", *place, "--database", "undoing"]) == 0
+    statement = """
+        SELECT concat(sum(real_spend_amount), '/', (SELECT count(*) FROM acceptance_gate))
+        FROM monthly_cashflow
+    """
+    assert main(["sql", statement, *place, "--database", "reading"]) == 0
+    assert "2000.0/10" in capsys.readouterr().out
+
+
 def test_an_enforced_gate_sets_the_exit_status(data, caplog):
     assert main(["run", "manual_batch_refresh", *data, "--enforce-gate"]) == 1
     assert "E1_unclassified_ratio_le_20pct" in caplog.text
