@@ -31,4 +31,6 @@ def content_digest(text: Column | str) -> Column:
 
 def document_key(doc_id: Column | str, *content: Column | str) -> Column:
     """A narrow join key that still tells documents apart when their ids are null or repeated."""
-    return F.named_struct(F.lit("id"), doc_id, F.lit("content"), F.xxhash64(*content))
+    # Nullable like a stored key. Otherwise Spark casts it for a join, and shuffles the texts again.
+    digest = F.try_add(F.xxhash64(*content), F.lit(0))
+    return F.named_struct(F.lit("id"), doc_id, F.lit("content"), digest)
