@@ -12,8 +12,8 @@ that has its shard mapped, and adds up the shards' answers per document. A frequ
 sliced over several shards by its second word.
 
 A null text is empty, and so has just the end token. Long texts are read whole. Repeated rows all
-count in training. In scoring, the rows that share an id, or have none, are added up as one
-document. An empty table gives an empty result, and a model fitted on one gives every text
+count in training. In scoring, every row gets the result of its own text, also where ids are null or
+repeated. An empty table gives an empty result, and a model fitted on one gives every text
 probability 1. Other columns do not matter, whatever their names.
 """
 
@@ -28,11 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.support import packets
+from hearthbook.llm.support import bloom, packets
 from hearthbook.llm.support.ngram_trie import STEPS_PER_DECADE, Trie, cost_of
 from hearthbook.llm.support.ngrams import Ragged, chunks, slots, word_hashes
 from hearthbook.llm.support.packets import Columns, Route
 from hearthbook.llm.support.sharing import Shared
+from hearthbook.operators.joins import join_register
 from hearthbook.sizes import partitions_for
 from hearthbook.sources.folders import materialize, new_scratch_folder
 
@@ -59,7 +60,8 @@ _NO_ID = -(2**63)
 
 # Where the documents' ids stand among the columns of a question, and the columns of an answer.
 _IDS = 2
-_SUMS = ["id", "tokens", "unknown", "log_counts", "cost"]
+_DOCUMENT = ["id", "variant"]
+_SUMS = [*_DOCUMENT, "tokens", "unknown", "log_counts", "cost"]
 
 
 @dataclass(frozen=True)
@@ -138,25 +140,22 @@ def fit(
 
 
 def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each integer id: ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
+    """Each row's integer id, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
 
     A token is known if training saw it. The scores are log10 probabilities of the text, by the
     exact unigram counts and by the quantised bigram model.
     """
-    shared = Shared(docs.sparkSession, model)
-    ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(_NO_ID))
-    texts = docs.select(ids.alias("id"), F.col(text).alias("text"))
-    questions = texts.mapInArrow(partial(_ask, shared), packets.SCHEMA)
-    by_id = Route(partitions_for(docs))
-    answers = model.lexicon.route(_IDS).gather(
-        questions, partial(_answer, shared, by_id), whole=False
-    )
-    sums = by_id.gather(answers, _add_up, ", ".join(f"{name} long" for name in _SUMS))
+    rows = docs.select(F.col(doc_id).cast("long").alias("given_id"), F.col(text).alias("text"))
+    alone, suspects = _told_apart(rows.withColumn("id", F.coalesce("given_id", F.lit(_NO_ID))))
+    texts = alone.union(suspects.distinct()).select(*_DOCUMENT, "text")
+    key = F.struct(*_DOCUMENT).alias("key")
+    sums = materialize(_sums(texts, model, Route(partitions_for(docs))).select(key, "*"))
+    scored = join_register(alone.union(suspects).select("given_id", key), sums, "key", "inner")
 
     tokens = F.col("tokens")
     normaliser = log10(model.lexicon.tokens + model.lexicon.distinct + 1)
-    return sums.select(
-        F.nullif("id", F.lit(_NO_ID)).alias(doc_id),
+    return scored.select(
+        F.col("given_id").alias(doc_id),
         tokens.alias("n_tokens"),
         (tokens - F.col("unknown")).alias("n_known"),
         (F.col("log_counts") / _FIXED_POINT - tokens * normaliser).alias("unigram_score"),
@@ -164,6 +163,25 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
     )
 
 
+def _told_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``id`` surely occurs once, and the rest, each with its text's ``variant``.
+
+    Only the rest need a hash for that. The others get zero, which takes no room in a packet.
+    """
+    alone, suspects = bloom.split(rows, "id", bloom.of_repeats(rows, "id", rows.count()))
+    content = F.xxhash64("given_id", "text")
+    return alone.withColumn("variant", F.lit(0)), suspects.withColumn("variant", content)
+
+
+def _sums(texts: DataFrame, model: Model, by_document: Route) -> DataFrame:
+    """The ``_SUMS`` of each document, over the answers of all shards."""
+    shared = Shared(texts.sparkSession, model)
+    questions = texts.mapInArrow(partial(_ask, shared), packets.SCHEMA)
+    answer = partial(_answer, shared, by_document)
+    answers = model.lexicon.route(_IDS).gather(questions, answer, whole=False)
+    return by_document.gather(answers, _add_up, ", ".join(f"{name} long" for name in _SUMS))
+
+
 def _lexicon(texts: DataFrame, tokens_per_shard: int) -> Lexicon:
     words = materialize(
         texts.mapInArrow(_count_words, "hash long, count long")
@@ -250,40 +268,43 @@ def _file_of(folder: str, shard: int) -> str:
 
 
 def _ask(shared: Shared, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of (context, second word, id, times), to the context's shard."""
+    """Rows of (context, second word, id, variant, times), to the context's shard."""
     lexicon = shared.value.lexicon
     for batch in batches:
-        ids = batch["id"].to_numpy()
+        documents = np.array([batch[name].to_numpy() for name in _DOCUMENT])
         for texts in chunks(batch["text"], _CHUNK_BYTES):
             tokens = _tokens(texts)
-            contexts, owners = lexicon.codes(tokens.values), ids[tokens.owners()]
-            rows = [contexts, np.roll(contexts, -1), owners, np.ones_like(owners)]
-            rows = packets.summed(rows, keys=3)
-            yield lexicon.dealt(rows, _IDS)
-            ids = ids[len(texts) :]
+            contexts = lexicon.codes(tokens.values)
+            rows = [contexts, np.roll(contexts, -1), tokens.owners(), np.ones_like(contexts)]
+            *bigrams, owners, times = packets.summed(rows, keys=3)
+            yield lexicon.dealt([*bigrams, *documents.take(owners, axis=1), times], _IDS)
+            documents = documents[:, len(texts) :]
 
 
 def _answer(
-    shared: Shared, by_id: Route, shard: int, received: Iterator[Columns]
+    shared: Shared, by_document: Route, shard: int, received: Iterator[Columns]
 ) -> list[pa.RecordBatch]:
-    """Rows of ``_SUMS`` over the bigrams that this shard was asked about, dealt by id."""
+    """Rows of ``_SUMS`` over the bigrams that this shard was asked about, dealt by document."""
     model = shared.value
     trie = Trie.open(_file_of(model.folder, shard)) if model.is_filled[shard] else None
     unknown_cost = int(cost_of(model.lexicon.probabilities(0)))
 
     def sums(question: Columns) -> Columns:
-        contexts, seconds, owners, times = question
-        numbers, ids = pd.factorize(owners)
+        contexts, seconds, ids, variants, times = question
+        numbers, documents = pd.factorize(ids ^ variants)
+        one_of_each = np.empty_like(documents)
+        one_of_each[numbers] = np.arange(len(numbers))
         counts, costs = _look_up(trie, contexts, seconds) if trie else (0 * times, 0 * times)
         log_counts = np.rint(np.log10(counts + 1) * _FIXED_POINT).astype(np.int64)
-        totals = np.zeros((4, len(ids)), np.int64)
+        totals = np.zeros((4, len(documents)), np.int64)
         measures = 1, counts == 0, log_counts, np.where(counts == 0, unknown_cost, costs)
         for total, measure in zip(totals, measures):
             np.add.at(total, numbers, measure * times)
-        return [ids, *totals]
+        return [ids[one_of_each], variants[one_of_each], *totals]
 
-    rows = packets.merged(map(sums, packets.joined(received, _LOOK_UPS_AT_A_TIME)), keys=1)
-    return [by_id.dealt(slots(rows[0].view(np.uint64), 32) % by_id.shards, rows)]
+    rows = packets.merged(map(sums, packets.joined(received, _LOOK_UPS_AT_A_TIME)), keys=2)
+    homes = slots((rows[0] ^ rows[1]).view(np.uint64), 32) % by_document.shards
+    return [by_document.dealt(homes, rows)]
 
 
 def _look_up(trie: Trie, contexts: np.ndarray, seconds: np.ndarray) -> Columns:
@@ -311,4 +332,4 @@ def _look_up(trie: Trie, contexts: np.ndarray, seconds: np.ndarray) -> Columns:
 
 
 def _add_up(_: int, received: Iterator[Columns]) -> list[pa.RecordBatch]:
-    return [pa.record_batch(packets.merged(received, keys=1), _SUMS)]
+    return [pa.record_batch(packets.merged(received, keys=2), _SUMS)]

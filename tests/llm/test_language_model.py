@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import pairwise
 from math import log10
 
@@ -24,7 +24,7 @@ def tokens(text: str | None) -> list[str]:
     return [*words_of(ascii_lower(text)), ""]
 
 
-def plain_scores(training: list[tuple], rows: list[tuple]) -> dict:
+def plain_scores(training: list[tuple], rows: list[tuple]) -> list[tuple]:
     counts = Counter(token for row in training for token in tokens(row[1]))
     bigrams = Counter(pair for row in training for pair in pairwise(["", *tokens(row[1])]))
     successors = Counter(context for context, _ in bigrams)
@@ -33,16 +33,28 @@ def plain_scores(training: list[tuple], rows: list[tuple]) -> dict:
     def quantised(probability: float) -> float:
         return round(16 * log10(probability)) / 16
 
-    sums = defaultdict(lambda: np.zeros(4))
-    for doc_id, text, *_ in rows:
+    def figures(text: str | None) -> np.ndarray:
+        sums = np.zeros(4)
         for context, word in pairwise(["", *tokens(text)]):
             alone = (counts[word] + 1) / total
             backoff = discount * successors[context] / counts[context] if counts[context] else 1
             score = quantised(backoff) + quantised(alone)
             if seen := bigrams[context, word]:
                 score = quantised((seen - discount) / counts[context] + backoff * alone)
-            sums[doc_id] += 1, word in counts, log10(alone), score
-    return sums
+            sums += 1, word in counts, log10(alone), score
+        return sums
+
+    return [(doc_id, figures(text)) for doc_id, text, *_ in rows]
+
+
+def assert_scored_one_by_one(spark, model: language_model.Model, rows: list[tuple]) -> None:
+    def order(row: tuple) -> tuple:
+        return str(row[0]), row[1], round(row[3], 6)
+
+    found = language_model.score(documents(spark, rows), model).collect()
+    expected = [(doc_id, *figures) for doc_id, figures in plain_scores(TRAINING, rows)]
+    for row, plain in zip(sorted(found, key=order), sorted(expected, key=order), strict=True):
+        assert row.doc_id == plain[0] and row[1:] == pytest.approx(plain[1:], rel=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -52,14 +64,17 @@ def model(spark) -> language_model.Model:
 
 def test_scores_equal_brute_force_with_a_hot_word_sliced_over_all_shards(spark, model):
     assert model.lexicon.slices(np.array([0]))[0] == model.lexicon.shards > 10
-    expected = plain_scores(TRAINING, TRAINING + HELD_OUT)
-    rows = language_model.score(documents(spark, TRAINING + HELD_OUT), model).collect()
-    assert Counter(row.doc_id for row in rows) == Counter(list(expected))
-    for doc_id, *figures in rows:
-        assert figures == pytest.approx(expected[doc_id].tolist(), rel=1e-9)
+    assert_scored_one_by_one(spark, model, TRAINING + HELD_OUT)
+    expected = dict(plain_scores(TRAINING, HELD_OUT))
     assert expected[500][3] > expected[500][2] + 5 and expected[501][3] < expected[501][2]
 
 
+def test_rows_that_share_an_id_or_lack_one_keep_their_own_scores(spark, model):
+    shared_ids = [None, 7, -(2**63)]
+    rows = [(shared_ids[number % 3], prose(number, number)) for number in range(60)]
+    assert_scored_one_by_one(spark, model, rows + [(doc_id, PHRASE) for doc_id in shared_ids] * 20)
+
+
 def test_relaying_packets_changes_no_score(spark, model, monkeypatch):
     docs = documents(spark, TRAINING)
     direct = language_model.score(docs, model).collect()

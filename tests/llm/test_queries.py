@@ -58,7 +58,7 @@ def test_fingerprints_are_sixteen_hex_digits(spark, sample_dir, docs):
 def test_the_bigram_model_beats_unigrams_on_held_out_texts(spark, sample_dir, docs):
     texts = [(key, doc["text"]) for key, doc in docs.items()]
     training = [row for row in texts if fold(row[0], 7) != 2]
-    expected = plain_scores(training, texts)
+    expected = dict(plain_scores(training, texts))
     rows = queries.language_model_scores(spark, sample_dir).collect()
     assert {row.train_tokens for row in rows} == {sum(len(tokens(text)) for _, text in training)}
     for row in rows:
