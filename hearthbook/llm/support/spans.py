@@ -1,8 +1,14 @@
 """Arrays of spans, which are structs of kind, start and end in code points, end exclusive."""
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Its decoder drops a leading byte order mark. Each piece is given one, so that the text's own stay.
+_FIXED_WIDTH = "UTF-32"
+_WIDTH = 4
+
 
 def tag(kind: Column) -> Column:
     """What stands in a text for a removed span of this kind, such as ``<email>``."""
@@ -23,18 +29,21 @@ def listed(spans: Column | str) -> Column:
 def rewritten(text: Column, spans: Column) -> Column:
     """The text with each span, in order of start, exchanged for its ``replacement``.
 
-    Spans may overlap: all that any of them covers goes, and one inside another leaves no trace.
+    Spans that overlap go together, for the replacement of the first. With the ends sorted by
+    themselves, what stays is exactly what lies between one end and the next start. The text is cut
+    in an encoding of fixed width, so that many spans do not each cost a pass over it.
     """
 
-    def exchange(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], before, span["replacement"])
-        return F.when(span["end"] > done["end"], progress(longer, span["end"])).otherwise(done)
-
-    def progress(so_far: Column, end: Column) -> Column:
-        return F.struct(so_far.alias("text"), end.cast("long").alias("end"))
+    def joined(wide: Column) -> Column:
+        def up_to_and_for(end: Column, span: Column) -> Column:
+            first, last = _WIDTH * end, F.coalesce(_WIDTH * span["start"], F.length(wide))
+            marked = F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, first + 1, last - first))
+            piece = F.concat_ws("", F.decode(marked, _FIXED_WIDTH), span["replacement"])
+            return F.when(first <= last, piece)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+        ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+        return F.array_join(F.zip_with(ends, spans, up_to_and_for), "")
 
-    return F.aggregate(spans, progress(F.lit(""), F.lit(0)), exchange, finish)
+    # A lambda's argument is computed once, however often the lambda uses it.
+    once = F.transform(F.array(F.encode(text, _FIXED_WIDTH)), joined)[0]
+    return F.when(F.size(spans) > 0, once).otherwise(text)

@@ -55,6 +55,13 @@ def test_tokens_count_only_with_the_right_checksum_and_overlaps_are_redacted_onc
     assert dict(found.select("text", "redacted").collect()) == expected
 
 
+def test_a_long_log_full_of_secrets_keeps_every_other_character(spark):
+    lines = [f"\ufeff😀 é {number} %s\n" for number in range(20_000)]
+    log = "".join(line % f"{number:032x}" for number, line in enumerate(lines))
+    (found,) = secret_scan.redact(documents(spark, [(1, log)])).select("redacted").first()
+    assert found == "".join(line % "<hex>" for line in lines)
+
+
 def test_bech32_agrees_with_its_published_examples():
     assert secret_scan.is_bech32("A12UEL5L")
     assert secret_scan.is_bech32("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw")
