@@ -28,6 +28,7 @@ from hearthbook.sources.folders import materialize
 
 _IN_TERM = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_IN_TERM}++"
+_BRANCHING_LETTERS = 2
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 
 
@@ -127,8 +128,7 @@ def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
     revealing = materialize(_revealing_terms(texts, mentions, limits))
     _, affected = bloom.split(texts, "key", bloom.of_values(revealing, "key"))
     # A document is searched for its own terms only, so that no other word of it is shuffled.
-    any_term = F.format_string(f"(?<!{_IN_TERM})(?i:%s)(?!{_IN_TERM})", F.listagg("term", "|"))
-    patterns = revealing.groupBy("key").agg(any_term.alias("pattern"))
+    patterns = _patterns(revealing)
     term_spans = (
         _matches(affected.join(patterns, "key"), {"term": (F.lit(True), F.col("pattern"))})
         .withColumn("term", ascii_lower("value"))
@@ -147,6 +147,21 @@ def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
     )
 
 
+def _patterns(revealing: DataFrame) -> DataFrame:
+    """For each ``key``, a ``pattern`` that matches any of its terms as a whole word.
+
+    The pattern branches on each of the first letters, so a word is held against few of the terms.
+    """
+    branches = revealing.repartition("key").select("key", "term", F.lit("").alias("rest"))
+    for shared in range(_BRANCHING_LETTERS, -1, -1):
+        choices = F.listagg(F.concat(F.substr("term", F.lit(shared + 1)), "rest"), "|")
+        branches = branches.groupBy("key", F.left("term", F.lit(shared)).alias("term")).agg(
+            F.concat(F.lit("(?:"), choices, F.lit(")")).alias("rest")
+        )
+    whole_word = F.format_string(f"(?<!{_IN_TERM})(?i:%s)(?!{_IN_TERM})", "rest")
+    return branches.select("key", whole_word.alias("pattern"))
+
+
 def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     """Each valid match, with its ``entity`` and the distinct ``terms`` wholly within reach."""
 

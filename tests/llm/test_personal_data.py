@@ -73,5 +73,14 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     }
 
 
+def test_a_long_log_full_of_entities_and_revealing_terms_is_sanitised_whole(spark):
+    padding = "and so on " * 13
+    numbers = range(4000)
+    log = "".join(f"zq{n}x at 10.0.{n // 256}.{n % 256} é {padding}" for n in numbers)
+    rows = [(0, log), *((number, "at é and so on") for number in range(1, 50))]
+    found = personal_data.sanitise(documents(spark, rows)).where("doc_id = 0").first()
+    assert found.sanitised == f"<removed> at <ip> é {padding}" * len(numbers)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert personal_data.sanitise(documents(spark, [])).isEmpty()
