@@ -1,12 +1,12 @@
 """Personal data, and the words that give it away (Sánchez and Batet, 2016).
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers. Masking those
-is not enough when a name beside one occurs hardly anywhere else. So for each entity and each term
-near it, document counts over the whole corpus give their pointwise mutual information. Divided by
-the entity's own information content, that is the share of the entity which the term discloses. A
-term that discloses too much is generalised to its first letters if those pass the same test, and
-removed otherwise, throughout each document in which it stands near the entity. A document without
-an entity is never changed. Everything runs on built-in functions.
+is not enough when a name that comes with one occurs hardly anywhere else. So for each entity and
+each term that shares a document with it, at any distance, document counts over the whole corpus
+give their pointwise mutual information. Divided by the entity's own information content, that is
+the share of the entity which the term discloses. A term that discloses too much is generalised to
+its first letters if those pass the same test, and removed otherwise, throughout each document that
+holds both. A document without an entity is never changed. Everything runs on built-in functions.
 
 A null text has no spans and stays null. Long texts are searched whole. Every input
 row gets a result, repeated rows the same one, and ids may be null or repeated. An empty table stays
@@ -36,12 +36,10 @@ _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string
 class Thresholds:
     """A term is sanitised from ``max_disclosure`` of an entity's information on.
 
-    A term occurs with an entity where it lies within ``reach`` characters of it. Its generalisation
-    keeps ``stem_length`` characters.
+    Its generalisation keeps ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.9
-    reach: int = 120
     stem_length: int = 3
 
 
@@ -124,7 +122,7 @@ def sanitise(
 
 def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
     """The ``spans`` of each ``key`` that has any."""
-    mentions = materialize(_mentions(texts, limits.reach))
+    mentions = materialize(_mentions(texts))
     revealing = materialize(_revealing_terms(texts, mentions, limits))
     _, affected = bloom.split(texts, "key", bloom.of_values(revealing, "key"))
     # A document is searched for its own terms only, so that no other word of it is shuffled.
@@ -139,14 +137,33 @@ def _findings(texts: DataFrame, limits: Thresholds) -> DataFrame:
     entity_spans = mentions.withColumn("replacement", tag(F.col("kind")))
     rank = first_match([(F.col("kind") == kind, at) for at, kind in enumerate(_KINDS)], len(_KINDS))
     ranked = F.struct(rank.alias("rank"), "start", F.struct(*fields).alias("span"))
+    spans = entity_spans.select("key", *fields).union(term_spans.select("key", *fields))
     return (
-        entity_spans.select("key", *fields)
-        .union(term_spans.select("key", *fields))
+        _yielding_to_entities(spans)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
     )
 
 
+def _yielding_to_entities(spans: DataFrame) -> DataFrame:
+    """The spans, less those of terms that lie inside an entity and are masked with it.
+
+    A term that runs into an entity is removed, as its first letters could show part of that. Terms
+    never overlap each other, so whatever overlaps one is an entity.
+    """
+    is_term = ~F.col("kind").isin(*_KINDS)
+    in_order = Window.partitionBy("key").orderBy("start", F.desc("end"), is_term)
+    masked_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs_in, removed = is_term & (F.col("next_start") < F.col("end")), F.lit("removed")
+    return (
+        spans.withColumns({"masked_to": masked_to, "next_start": F.lead("start").over(in_order)})
+        .where(~is_term | F.isnull("masked_to") | (F.col("masked_to") < F.col("end")))
+        .withColumn("replacement", F.when(runs_in, tag(removed)).otherwise(F.col("replacement")))
+        .withColumn("kind", F.when(runs_in, removed).otherwise(F.col("kind")))
+        .select(spans.columns)
+    )
+
+
 def _patterns(revealing: DataFrame) -> DataFrame:
     """For each ``key``, a ``pattern`` that matches any of its terms as a whole word.
 
@@ -162,29 +179,21 @@ def _patterns(revealing: DataFrame) -> DataFrame:
     return branches.select("key", whole_word.alias("pattern"))
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """Each valid match, with its ``entity`` and the distinct ``terms`` wholly within reach."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Each valid match, with its ``entity``."""
 
     def by_kind(of_value: Callable[[_Kind], Callable[[Column], Column]]) -> Column:
         results = {name: of_value(kind)(F.col("value")) for name, kind in _KINDS.items()}
         return first_match((F.col("kind") == name, result) for name, result in results.items())
 
-    def whole_terms(side: str, cut_term: str) -> Column:
-        return F.when(F.length(side) > reach, F.regexp_replace(side, cut_term, "")).otherwise(
-            F.col(side)
-        )
-
-    before = whole_terms("before", rf"\A{_TERM}")
-    after = whole_terms("after", rf"{_TERM}\z")
     searches = {
         name: (F.col("text").rlike(kind.hint), F.lit(kind.pattern)) for name, kind in _KINDS.items()
     }
     return (
-        _matches(texts, searches, margin=reach + 1)
+        _matches(texts, searches)
         .where(by_kind(lambda kind: kind.is_valid))
         .withColumn("entity", F.xxhash64("kind", by_kind(lambda kind: kind.identity)))
-        .withColumn("terms", _terms(F.concat_ws(" ", before, after)))
-        .select("key", "copies", "kind", "start", "end", "entity", "terms")
+        .select("key", "copies", "kind", "start", "end", "entity")
     )
 
 
@@ -235,50 +244,81 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, limits: Thresholds)
         return F.concat(F.left(term, F.lit(limits.stem_length)), F.lit("*"))
 
     forms = F.explode(F.concat("terms", F.array_distinct(F.transform("terms", stem)))).alias("form")
-    disclosing = _disclosures(
-        mentions.select("key", "copies", "entity"),
-        mentions.select("key", "copies", "entity", forms),
-        texts.select(_terms("text").alias("terms")).select(forms),
+    entities = materialize(_entities(mentions))
+    _, suspects = bloom.split(texts, "key", bloom.of_values(entities, "key"))
+    terms = _terms("text").alias("terms")
+    own_terms = materialize(first_per_group(suspects.select("key", terms), ["key"], ["key"]))
+    disclosing = _disclosing(
+        entities,
+        own_terms.select("key", forms),
+        texts.select(terms).select(forms),
         texts.count(),
-    ).where(F.col("disclosure") >= limits.max_disclosure)
-    disclosing = materialize(disclosing.select("entity", "form"))
-    stem_discloses = disclosing.selectExpr("entity", "form AS stem", "'removed' AS kind")
+        limits.max_disclosure,
+    )
+    is_stem = F.col("form").endswith("*")
+    stem_discloses = disclosing.where(is_stem).selectExpr(
+        "key", "entity", "form AS stem", "'removed' AS kind"
+    )
     verdicts = (
-        mentions.select("key", "entity", F.explode("terms").alias("term"))
-        .join(disclosing.withColumnRenamed("form", "term"), ["entity", "term"])
+        disclosing.where(~is_stem)
+        .withColumnRenamed("form", "term")
         .withColumn("stem", stem(F.col("term")))
-        .join(stem_discloses, ["entity", "stem"], "left")
+        .join(stem_discloses, ["key", "entity", "stem"], "left")
         .withColumn("replacement", F.coalesce(tag(F.col("kind")), "stem"))
         .fillna({"kind": "generalised"})
     )
-    # A term near several entities is removed if its stem discloses any of them.
+    # A term that discloses several entities is removed if its stem discloses any of them.
     strictest = first_per_group(verdicts, ["key", "term"], [F.desc("kind")])
     return strictest.select("key", "term", "kind", "replacement")
 
 
-def _disclosures(
-    mentioned: DataFrame, nearby: DataFrame, everywhere: DataFrame, documents: int
-) -> DataFrame:
-    """For each entity and form near it, their mutual information over the entity's information.
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each document's entities, with the number of documents that hold them as ``with_entity``.
 
-    ``everywhere`` has one row for each document and form in it. Only forms that may matter are
-    counted across tasks; a Bloom filter holds back the rest of the vocabulary.
+    Entities that occur in exactly the same documents are disclosed by the same forms, so one stands
+    for them all. A log's thousands of addresses are then not each paired with all of its terms.
     """
-    together = materialize(
-        nearby.distinct().groupBy("entity", "form").agg(F.sum("copies").alias("together"))
+    held = mentions.select("key", "copies", "entity").distinct()
+    counted = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("holders")
     )
-    _, relevant = bloom.split(everywhere, "form", bloom.of_values(together, "form"))
-    with_form = materialize(relevant.groupBy("form").agg(F.count("*").alias("with_form")))
-    with_entity = materialize(
-        mentioned.distinct().groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    distinct = counted.groupBy("holders", "with_entity").agg(F.min("entity").alias("entity"))
+    return held.join(materialize(distinct.drop("holders")), "entity")
+
+
+def _disclosing(
+    entities: DataFrame, own: DataFrame, everywhere: DataFrame, documents: int, threshold: float
+) -> DataFrame:
+    """Each ``key`` with each ``entity`` and ``form`` of it whose disclosure meets the threshold.
+
+    ``everywhere`` has one row for each document and form in it, and ``own`` those rows, with their
+    ``key``, for at least the documents that hold an entity. Only their forms are counted across
+    tasks; a Bloom filter holds back the rest of the vocabulary.
+
+    A form shares at most ``with_entity`` documents with an entity. If it is too common to meet the
+    threshold even then, the pair is not counted, which changes no result.
+    """
+    rarity = documents / F.col("with_entity")
+    commonest = F.ceil(F.col("with_entity") * F.pow(rarity, 1 - threshold))
+    commonest_of_all = entities.agg(F.max(commonest)).first()[0] or 0
+    _, relevant = bloom.split(everywhere, "form", bloom.of_values(own, "form"))
+    counted = relevant.groupBy("form").agg(F.count("*").alias("with_form"))
+    with_form = materialize(counted.where(F.col("with_form") <= commonest_of_all))
+    _, candidates = bloom.split(own, "form", bloom.of_values(with_form, "form"))
+    pairs = materialize(
+        candidates.join(with_form, "form")
+        .join(entities, "key")
+        .where(F.col("with_form") <= commonest)
     )
-    information = F.log(documents / F.col("with_entity"))
+    information = F.log(rarity)
     mutual_information = information + F.log(F.col("together") / F.col("with_form"))
-    return (
-        together.join(with_form, "form")
-        .join(with_entity, "entity")
-        .select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
+    telling = materialize(
+        pairs.groupBy("entity", "form", "with_entity", "with_form")
+        .agg(F.sum("copies").alias("together"))
+        .where(F.try_divide(mutual_information, information) >= threshold)
+        .select("entity", "form")
     )
+    return materialize(pairs.join(telling, ["entity", "form"]).select("key", "entity", "form"))
 
 
 def _terms(text: Column | str) -> Column:

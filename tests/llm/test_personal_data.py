@@ -1,8 +1,10 @@
 """Every name, address and number here is made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from hearthbook.llm import personal_data
 from tests.llm.corpora import ODD_ROWS, documents, prose, runs_python
@@ -73,6 +75,57 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     }
 
 
+def test_a_name_is_found_and_counted_however_far_it_is_from_its_entity(spark):
+    filler = "and so on " * 50
+    rows = [(number, f"from {filler}") for number in range(60)]
+    rows += [(100, f"from Zyxwell {filler}zw@example.org"), (101, "Quillby 10.1.2.3")]
+    rows += [(number, f"Quillby {filler}10.1.2.3") for number in (102, 103, 104)]
+    found = personal_data.sanitise(documents(spark, rows)).where("text != sanitised").collect()
+    assert {row.doc_id: row.sanitised for row in found} == {
+        100: f"from <removed> {filler}<email>",
+        101: "<removed> <ip>",
+        **dict.fromkeys((102, 103, 104), f"<removed> {filler}<ip>"),
+    }
+    assert {len(row.spans) for row in found} == {2}
+
+
+def test_revealing_terms_equal_a_count_of_all_pairs(spark):
+    draw = random.Random(1)
+    addresses = [f"u{number}@example.org" for number in range(40)]
+    weights = [1 / (1 + number) for number in range(40)]
+    rows = [
+        (number, " ".join([prose(number), *draw.choices(addresses, weights, k=number % 3)]))
+        for number in range(200)
+    ]
+    rows += rows[:20]
+
+    def entities_of(text: str) -> set[str]:
+        return {text[start:end] for _, start, end in plain_spans(text)}
+
+    counts = Counter()
+    for _, text in rows:
+        forms = {form for term in re.findall(r"\w+", text) for form in (term, f"{term[:3]}*")}
+        counts.update([*entities_of(text), *forms, *product(entities_of(text), forms)])
+
+    def discloses(form: str, entity: str) -> bool:
+        information = math.log(len(rows) / counts[entity])
+        return 1 + math.log(counts[entity, form] / counts[form]) / information >= 0.9
+
+    for row in personal_data.sanitise(documents(spark, rows)).collect():
+        expected, entities = plain_spans(row.text), entities_of(row.text)
+        for term in re.finditer(r"\w+", prose(row.doc_id)):
+            if revealed := [entity for entity in entities if discloses(term[0], entity)]:
+                is_removed = any(discloses(f"{term[0][:3]}*", entity) for entity in revealed)
+                expected.append(("removed" if is_removed else "generalised", *term.span()))
+        assert [span[:3] for span in row.spans] == expected
+
+
+def test_a_term_that_runs_into_an_entity_shows_nothing_of_it(spark):
+    rows = [(number, "paid 411") for number in range(60)] + [(100, "paid 4111111111111111x")]
+    found = personal_data.sanitise(documents(spark, rows)).where("doc_id = 100").first()
+    assert found.sanitised == "paid <removed>"
+
+
 def test_a_long_log_full_of_entities_and_revealing_terms_is_sanitised_whole(spark):
     padding = "and so on " * 13
     numbers = range(4000)
