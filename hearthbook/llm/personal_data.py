@@ -197,14 +197,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
     )
 
 
-def _matches(
-    texts: DataFrame, searches: dict[str, tuple[Column, Column]], margin: int = 0
-) -> DataFrame:
+def _matches(texts: DataFrame, searches: dict[str, tuple[Column, Column]]) -> DataFrame:
     """One row per distinct document and match of each kind's (condition, pattern).
 
     Spark gives no offsets, so they are summed from the lengths of the matches and of the gaps
-    between them. ``before`` and ``after`` are the nearest ``margin`` characters of those gaps, and
-    ``copies`` says how often the document's row is repeated.
+    between them. ``copies`` says how often the document's row is repeated.
     """
 
     def search(kind: str, condition: Column, pattern: Column) -> Column:
@@ -215,18 +212,9 @@ def _matches(
     results = F.array_compact(F.array(*(search(kind, *how) for kind, how in searches.items())))
     found = (
         texts.select("key", F.inline(results))
-        .withColumn("after", F.slice("before", 2, F.size("value")))
-        .select("key", "kind", F.posexplode(F.arrays_zip("value", "before", "after")))
+        .select("key", "kind", F.posexplode(F.arrays_zip("value", "before")))
         .where("col.value IS NOT NULL")
-        .select(
-            "key",
-            "kind",
-            "pos",
-            "col.value",
-            F.length("col.before").alias("gap"),
-            F.right("col.before", F.lit(margin)).alias("before"),
-            F.left("col.after", F.lit(margin)).alias("after"),
-        )
+        .select("key", "kind", "pos", "col.value", F.length("col.before").alias("gap"))
     )
     in_order = Window.partitionBy("key", "kind").orderBy("pos")
     return (

@@ -126,6 +126,19 @@ def test_a_term_that_runs_into_an_entity_shows_nothing_of_it(spark):
     assert found.sanitised == "paid <removed>"
 
 
+def test_numbers_that_are_no_entity_do_not_hide_a_name(spark):
+    rows = [(number, "exp 12/27, card via 999.1.1.1") for number in range(60)]
+    rows += [
+        (100, "Zyxwell, exp 12/27, card 4111 1111 1111 1111"),
+        (101, "10.1.2.3 via 999.1.1.1 Quillby"),
+    ]
+    found = personal_data.sanitise(documents(spark, rows)).where("text != sanitised")
+    assert dict(found.select("doc_id", "sanitised").collect()) == {
+        100: "<removed>, exp 12/27, card <card>",
+        101: "<ip> via 999.1.1.1 <removed>",
+    }
+
+
 def test_a_long_log_full_of_entities_and_revealing_terms_is_sanitised_whole(spark):
     padding = "and so on " * 13
     numbers = range(4000)
