@@ -1,12 +1,13 @@
 """The few helpers that run inside tasks, on Arrow batches, because Spark has no such built-in."""
 
 import sys
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pandas as pd
@@ -188,3 +189,73 @@ def _serve(seekers: list[_Bundle], offers: _Offers) -> Iterator[tuple]:
 
 def _open(stretch: list[_Bundle], but_of: str | None = None) -> list[_Bundle]:
     return [bundle for bundle in stretch if bundle.used < bundle.size and bundle.account != but_of]
+
+
+class _OffersOfDay:
+    """One day's offers, in a segment tree over their amounts, so that a search takes log time.
+
+    A node holds the numbers of its first free offer and of the first of any other account. One of
+    the two is the first that a seeker may take, whichever account is its own.
+    """
+
+    def __init__(self, offers: list[tuple]) -> None:
+        self.offers, self.day, self.size = offers, offers[0].day, len(offers)
+        by_amount = sorted(range(self.size), key=lambda number: offers[number].amount)
+        self.amounts = [offers[number].amount for number in by_amount]
+        self.leaves = {number: leaf for leaf, number in enumerate(by_amount, self.size)}
+        self.nodes = [[] for _ in offers] + [[number] for number in by_amount]
+        for node in range(self.size - 1, 0, -1):
+            self._refresh(node)
+
+    def take(self, seeker: tuple) -> tuple | None:
+        """Use up the first free offer of another account within the seeker's range, if any."""
+        left = self.size + bisect_left(self.amounts, seeker.lowest)
+        right = self.size + bisect_right(self.amounts, seeker.highest)
+        found = []
+        while left < right:
+            if left % 2:
+                found += self.nodes[left]
+            if right % 2:
+                found += self.nodes[right - 1]
+            left, right = (left + 1) // 2, right // 2
+        if not (allowed := self._not_of(seeker.account, found)):
+            return None
+        node = self.leaves[first := min(allowed)]
+        self.nodes[node] = []
+        while node := node // 2:
+            self._refresh(node)
+        return self.offers[first]
+
+    def _refresh(self, node: int) -> None:
+        free = sorted(self.nodes[2 * node] + self.nodes[2 * node + 1])
+        others = self._not_of(self.offers[free[0]].account, free) if free else []
+        self.nodes[node] = free[:1] + others[:1]
+
+    def _not_of(self, account: str, numbers: list[int]) -> list[int]:
+        return [number for number in numbers if self.offers[number].account != account]
+
+
+def allocate_in_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Let each seeker take the earliest open offer of another account whose amount suits it.
+
+    Legs stream by as bundles do in ``allocate_offers``, and only the days within reach are held.
+    """
+    pairs = _walk_in_range(leg for batch in batches for leg in batch.itertuples(index=False))
+    while some := list(islice(pairs, 10_000)):
+        yield pd.DataFrame(some, columns=["seeker", "offer", "days_apart"])
+
+
+def _walk_in_range(legs: Iterator[tuple]) -> Iterator[tuple]:
+    for _, pool in groupby(legs, attrgetter("pool")):
+        days = deque()
+        for (turn, seeks), members in groupby(pool, attrgetter("turn", "seeks")):
+            while days and days[0].day < turn:
+                days.popleft()
+            if not seeks:
+                days.append(_OffersOfDay(list(members)))
+                continue
+            for seeker in members:
+                for offers in days:
+                    if offer := offers.take(seeker):
+                        yield seeker.leg, offer.leg, offer.day - seeker.day
+                        break

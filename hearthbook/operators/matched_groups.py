@@ -1,6 +1,6 @@
 """``matched_group_id``, which ties a card bill to its debit and a transfer's legs to each other."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import read_date
@@ -10,7 +10,7 @@ from hearthbook.functions.transactions import is_bank, is_card, is_inflow, is_ki
 from hearthbook.operators.groups import stack
 from hearthbook.operators.joins import join_register
 from hearthbook.operators.matching import billed_amount
-from hearthbook.operators.pairing import pair_in_order
+from hearthbook.operators.pairing import pair_in_order, pair_in_range
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import HOUSEHOLD, KEY
 
@@ -50,24 +50,18 @@ def assign(ledger: DataFrame, accounts: DataFrame, max_days: int = 5) -> DataFra
 
     Equal amounts are tied first, and ``matched_by`` calls that ``exact``. What is left may find an
     ``approximate`` partner: a bill takes a debit of 0.8 to 4 times its amount, and a transfer an
-    arrival that is short by less than a fee can be.
+    arrival that is short by less than a fee can be. Each takes the earliest free one that fits,
+    however many others come before it.
     """
     rows = materialize(_with_role(ledger, accounts))
     candidates = rows.where("match_role IS NOT NULL").withColumn("leg", _leg())
     legs = materialize(_legs(candidates))
-
-    def tie(open_legs: DataFrame, amount: Column, matched_by: str) -> DataFrame:
-        pooled = open_legs.withColumn("pool", F.concat_ws(" ", amount, "venue"))
-        return _members(pair_in_order(pooled, max_days), matched_by)
-
     # Adding zero turns the -0.0 of a small negative bill into 0.0.
-    members = materialize(tie(legs, F.rint("amount") + 0.0, "exact"))
-    # An arrival lies in the same thousand as its transfer, or in the one below.
-    for lower in (0, 1):
-        thousand = F.ceil(F.col("amount") / _FEE_LIMIT) - F.col("seeks").cast("int") * lower
-        left_over = materialize(legs.join(members, "leg", "left_anti"))
-        tried = tie(left_over, F.when(F.col("is_transfer"), thousand), "approximate")
-        members = members.unionByName(materialize(_plausible(tried, left_over)))
+    pooled = legs.withColumn("pool", F.concat_ws(" ", F.rint("amount") + 0.0, "venue"))
+    exact = materialize(_members(pair_in_order(pooled, max_days), "exact"))
+    left_over = _with_range(legs.join(exact, "leg", "left_anti")).withColumnRenamed("venue", "pool")
+    approximate = materialize(_members(pair_in_range(left_over, max_days), "approximate"))
+    members = exact.unionByName(approximate)
     tied = candidates.join(members, "leg", "left")
     everything = stack([tied, rows.where("match_role IS NULL")])
     return everything.select(*_SHOWN, "matched_group_id", "matched_by")
@@ -137,11 +131,14 @@ def _members(pairs: DataFrame, matched_by: str) -> DataFrame:
     )
 
 
-def _plausible(members: DataFrame, legs: DataFrame) -> DataFrame:
-    """The members of those groups whose two amounts are close enough."""
-    seeks, group = F.col("seeks"), Window.partitionBy("matched_group_id")
-    sought, found = (F.max(F.when(side, F.col("amount"))).over(group) for side in (seeks, ~seeks))
-    fits = F.when(F.col("is_transfer"), (sought - found).between(0, _FEE_LIMIT)).otherwise(
-        F.try_divide(found, sought).between(*_DEBIT_RANGE)
+def _with_range(legs: DataFrame) -> DataFrame:
+    """The legs that an amount can be close to, with the ``lowest`` and ``highest`` that is."""
+    amount, is_transfer = F.col("amount"), F.col("is_transfer")
+    debits = [amount * factor for factor in _DEBIT_RANGE]
+    is_empty_bill = F.col("seeks") & ~is_transfer & (amount == 0)
+    return legs.where((F.abs(amount) < float("inf")) & ~is_empty_bill).withColumns(
+        {
+            "lowest": F.when(is_transfer, amount - _FEE_LIMIT).otherwise(F.least(*debits)),
+            "highest": F.when(is_transfer, amount).otherwise(F.greatest(*debits)),
+        }
     )
-    return members.join(legs, "leg").withColumn("fits", fits).where("fits").select(members.columns)

@@ -43,6 +43,23 @@ def pair_in_order(legs: DataFrame, max_days: int, legs_per_pool: int = LEGS_PER_
     return pairs.union(_pair_bundles(bundled, max_days))
 
 
+def pair_in_range(legs: DataFrame, max_days: int) -> DataFrame:
+    """Like ``pair_in_order``, but a seeker passes over the offers whose amount does not suit it.
+
+    An offer's ``amount`` must lie from the seeker's ``lowest`` to its ``highest``. Such legs are
+    not interchangeable, so they cannot be bundled: each pool is streamed through one task.
+    """
+    day = F.unix_date("txn_date")
+    turn = F.when(F.col("seeks"), day).otherwise(day - max_days)
+    carried = ["pool", "seeks", "leg", "account", "amount", "lowest", "highest"]
+    return (
+        legs.select(*carried, day.alias("day"), turn.alias("turn"))
+        .repartition("pool")
+        .sortWithinPartitions("pool", "turn", "seeks", "leg")
+        .mapInPandas(in_task.allocate_in_range, "seeker string, offer string, days_apart int")
+    )
+
+
 def _bundled(rows: DataFrame, max_days: int) -> DataFrame:
     """The legs of large pools, each with its bundle and its place in it.
 

@@ -142,6 +142,62 @@ def test_bills_find_their_debits_and_transfers_their_other_leg(spark):
     ]
 
 
+def test_left_over_legs_pass_over_implausible_partners(spark):
+    def debit(key: str, amount: float, day: str) -> dict:
+        return bank_txn(key, amount=amount, txn_date=day, description_raw="カード引落")
+
+    def transfer(key: str, amount: float, day: str, **columns) -> dict:
+        return bank_txn(key, amount=amount, txn_date=day, description_raw="振替", **columns)
+
+    arrives = {"source_name": "bank_2", "direction": "inflow"}
+    ledger = ledger_of(
+        spark,
+        txn("bill", source_name="card_1", amount=10_000.0, payment_due_date="2025-11-27"),
+        *(debit(f"small debit {no}", 500.0 + no, "2025-11-27") for no in range(5)),
+        debit("debit", 11_000.0, "2025-11-28"),
+        debit("later debit", 10_001.0, "2025-11-29"),
+        transfer("sent", 5500.0, "2025-11-10"),
+        transfer("unrelated", 5900.0, "2025-11-10", **arrives),
+        transfer("received", 5280.0, "2025-11-11", **arrives),
+    )
+    accounts = [account("card_1", funding_account="bank_1"), account("bank_1"), account("bank_2")]
+    assigned = matched_groups.assign(ledger, frame(spark, "source_accounts", accounts))
+    groups = defaultdict(list)
+    for key, group in rows_of(assigned.where("matched_by IS NOT NULL"), KEY, "matched_group_id"):
+        groups[group].append(key)
+    assert sorted(groups.values()) == [["bill", "debit"], ["received", "sent"]]
+
+
+def test_pairs_within_a_range_equal_a_brute_force_search(spark):
+    draw = Random(3)
+    legs = [
+        {
+            "leg": f"leg {number}",
+            "pool": draw.choice(["busy", "busy", f"quiet {number % 50}"]),
+            "account": draw.choice("aaabbc"),
+            "txn_date": date(2025, 1, 1) + timedelta(draw.randrange(20)),
+            "seeks": draw.random() < 0.5,
+            "amount": (amount := draw.randrange(100)),
+            "lowest": amount - draw.randrange(20),
+            "highest": amount,
+        }
+        for number in range(3000)
+    ]
+    in_order = sorted(legs, key=lambda leg: (leg["txn_date"], leg["leg"]))
+    free, expected = [leg for leg in in_order if not leg["seeks"]], []
+    for seeker in (leg for leg in in_order if leg["seeks"]):
+        for offer in free:
+            days = (offer["txn_date"] - seeker["txn_date"]).days
+            may_meet = offer["pool"] == seeker["pool"] and offer["account"] != seeker["account"]
+            fits = seeker["lowest"] <= offer["amount"] <= seeker["highest"]
+            if may_meet and fits and 0 <= days <= 5:
+                expected.append((seeker["leg"], offer["leg"], days))
+                free.remove(offer)
+                break
+    found = pairing.pair_in_range(spark.createDataFrame(pa.Table.from_pylist(legs)), max_days=5)
+    assert len(expected) > 500 and sorted(found.collect()) == sorted(expected)
+
+
 def test_assigned_groups_mostly_agree_with_the_loaded_ones(spark, sample_dir):
     ledger = sql_rows("canonical_reclassified", sample_dir)
     result = materialize(matched_group_assignment(spark, sample_dir))
