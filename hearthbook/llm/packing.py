@@ -60,13 +60,15 @@ def placements(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    cluster: str | None = None,
+    cluster: str | DataFrame | None = None,
     limits: Limits = Limits(),
 ) -> DataFrame:
     """One row per piece: id, ``source``, ``copy``, ``piece``, ``n_words``, ``bin_id``, ``offset``.
 
     No bin holds two documents of one ``cluster``, which by default means equal texts; its hash is
-    the last column. A document without words has one row, with no bin.
+    the last column. It is a column of ``docs``, or a table with one ``cluster`` for each ``key``
+    (see ``document_key``), which is joined without moving the texts. A document without words has
+    one row, with no bin.
     """
     placed = _placed(docs, doc_id, text, source, cluster, limits)
     columns = ["source", "copy", "piece", "n_words", "bin_id", "offset", "cluster"]
@@ -78,7 +80,7 @@ def pack(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
-    cluster: str | None = None,
+    cluster: str | DataFrame | None = None,
     limits: Limits = Limits(),
 ) -> DataFrame:
     """Each sequence's ``bin_id`` and ``n_words``, and its ``doc_ids``, ``pieces`` and ``texts``.
@@ -101,16 +103,25 @@ def pack(
 
 
 def _placed(
-    docs: DataFrame, doc_id: str, text: str, source: str, cluster: str | None, limits: Limits
+    docs: DataFrame,
+    doc_id: str,
+    text: str,
+    source: str,
+    cluster: str | DataFrame | None,
+    limits: Limits,
 ) -> DataFrame:
-    key = document_key(doc_id, text)
-    group = content_digest(text) if cluster is None else F.col(cluster)
-    measured = docs.select(
-        key.alias("key"),
+    described = [
+        document_key(doc_id, text).alias("key"),
         F.col(source).cast("string").alias("source"),
-        F.when(F.isnull(group), F.xxhash64(key)).otherwise(F.xxhash64(group)).alias("cluster"),
         word_count(text).alias("size"),
-    )
+    ]
+    if isinstance(cluster, DataFrame):
+        grouped = docs.select(*described).join(cluster, "key", "left")
+    else:
+        group = content_digest(text) if cluster is None else F.col(cluster)
+        grouped = docs.select(*described, group.alias("cluster"))
+    hashed = F.when(F.isnull("cluster"), F.xxhash64("key")).otherwise(F.xxhash64("cluster"))
+    measured = grouped.select("key", "source", hashed.alias("cluster"), "size")
     items = materialize(measured.groupBy(*measured.columns).agg(F.count("*").alias("copies")))
     piece_count = F.ceil(F.col("size") / limits.capacity)
     total = items.agg(F.sum(piece_count * F.col("copies"))).first()[0] or 0

@@ -114,8 +114,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_placements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 words that keep copies apart."""
-    return packing.placements(read_table(spark, data_dir))
+    """Where each document's pieces go in sequences of 2,048 words that keep near copies apart."""
+    docs = read_table(spark, data_dir)
+    return packing.placements(docs, cluster=simhash.near_copy_clusters(docs))
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -25,6 +25,7 @@ from hearthbook.llm.support import bloom
 from hearthbook.llm.support.ngrams import BITS_OF_BYTE, Ragged, chunks
 from hearthbook.llm.support.text import document_key
 from hearthbook.llm.support.tiles import in_tiles, with_classes
+from hearthbook.operators.components import with_component
 from hearthbook.operators.groups import first_per_group
 from hearthbook.operators.joins import join_register
 from hearthbook.sources.folders import materialize
@@ -72,6 +73,24 @@ def near_copy_groups(
     )
 
 
+def near_copy_clusters(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """Each distinct ``document_key`` as ``key``, and its component as ``cluster``.
+
+    A cluster is named after a fingerprint, so null or repeated ids neither split nor merge any.
+    """
+    node = fingerprint(text, shingle_words).alias("node")
+    rows = materialize(docs.select(document_key(doc_id, text).alias("key"), node).distinct())
+    nodes = materialize(rows.select("node").distinct())
+    labelled = materialize(with_component(nodes, "node", spanning_links(nodes, max_distance)))
+    return join_register(rows, labelled, "node", "inner").selectExpr("key", "component AS cluster")
+
+
 def drop_near_copies(
     docs: DataFrame,
     doc_id: str = "doc_id",

@@ -10,6 +10,7 @@ import pytest
 
 from hearthbook.llm import queries
 from tests.llm import test_personal_data, test_secret_scan
+from tests.llm.corpora import documents, prose
 from tests.llm.test_language_model import plain_scores, tokens
 from tests.llm.test_simhash import plain_fingerprint
 
@@ -80,3 +81,16 @@ def test_held_out_quality_is_recognised(spark, sample_dir, docs):
     assert {row.doc_id for row in rows} == {key for key in docs if fold(key, 5) == 0}
     right = [row.predicted == labels[row.doc_id] for row in rows if row.doc_id in labels]
     assert np.mean(right) >= 0.95
+
+
+@pytest.mark.parametrize("doc_ids", [range(4), [None] * 4])
+def test_near_copies_never_share_a_sequence(spark, tmp_path, doc_ids):
+    texts = [f"{prose(seed, 500)} {ending}" for seed in (1, 2) for ending in ("ka", "ro")]
+    marks = list(map(plain_fingerprint, texts))
+    assert all((marks[at] ^ marks[at + 1]).bit_count() <= 4 for at in (0, 2))
+    rows = list(zip(doc_ids, texts, ["aa"] * 4, ["books", "books", "web", "web"]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sequences = {}
+    for row in queries.sequence_placements(spark, str(tmp_path)).collect():
+        sequences.setdefault(row.bin_id, []).append(row.source)
+    assert list(map(sorted, sequences.values())) == [["books", "web"]] * 2
