@@ -14,7 +14,8 @@ def side_by_side(
     spark: SparkSession, names: Iterable[str], work: Callable[[str], R]
 ) -> dict[str, R]:
     """The result of ``work`` for each name."""
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        runs = {name: pool.submit(in_session(work), name) for name in names}
+        # Wrapped anew each time: threads under one wrapper share Spark's local properties, and
+        # overwrite each other's execution id.
+        runs = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
     return {name: run.result() for name, run in runs.items()}
