@@ -20,7 +20,9 @@ from hearthbook.plans.statements.bronze import loaded_bronze
 from hearthbook.sources.folders import materialize
 from hearthbook.sources.intake import new_deliveries
 from hearthbook.sources.schemas import SILVER
+from hearthbook.sources.splits import in_small_splits
 from hearthbook.sources.tables import AppendTable
+from hearthbook.sources.warehouse import Warehouse
 from hearthbook.vocabulary import KEY
 
 STATEMENT_SILVER = "statement_silver"
@@ -90,7 +92,7 @@ def uploads_to_published_gold(
         )
         run_id = f"{loaded.agg(F.max('run_id')).first()[0] or ''}+uploads"
         inserted = statements.as_silver(statements.latest_uploads(unknown, books.files), run_id)
-        silver = warehouse.replace(PUBLISHED_SILVER, loaded.unionByName(inserted))
+        silver = _replace_silver(warehouse, PUBLISHED_SILVER, loaded.unionByName(inserted))
 
         classified = canonical.build_classified(silver, books.policy)
         winners = review.winning_decisions(books.decisions)
@@ -114,7 +116,8 @@ def statement_to_monthly_cashflow(
     books = Books(spark, data_dir, setup)
     with loaded_bronze(books) as bronze:
         normalized = statements.normalize(bronze.accepted(), books.accounts)
-        silver = books.warehouse.replace(STATEMENT_SILVER, statements.as_silver(normalized))
+        rows = statements.as_silver(normalized)
+        silver = _replace_silver(books.warehouse, STATEMENT_SILVER, rows)
         ledger = canonical.build_ledger(silver, books.policy)
         cashflow = households.monthly_cashflow(ledger, books.accounts)
         return books.warehouse.replace(STATEMENT_CASHFLOW, cashflow)
@@ -143,3 +146,9 @@ def unbacked_transactions(spark: SparkSession, data_dir: str, setup: Setup = TRI
     books = Books(spark, data_dir, setup)
     with loaded_bronze(books) as bronze:
         return statement_checks.unbacked_rows(books.ledger, bronze.accepted())
+
+
+def _replace_silver(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store Silver rows, and read them back in the small splits that duplicate removal needs."""
+    warehouse.replace(name, rows)
+    return in_small_splits(warehouse.spark, lambda spark: spark.table(warehouse.full_name(name)))

@@ -1,6 +1,6 @@
 """The input tables in a folder, each a Parquet file or folder called ``<table>.parquet``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthbook.sources import schemas
 from hearthbook.sources.database import quoted
 from hearthbook.sources.folders import Folder
+from hearthbook.sources.splits import in_small_splits
 
 
 class Inputs:
@@ -23,10 +24,15 @@ class Inputs:
 
     def read(self, table: str, files: Sequence[str] = ()) -> DataFrame:
         """The whole table, or some of its files. None is opened until the rows are needed."""
-        reader, location = self.spark.read.schema(schemas.INPUTS[table]), self.location(table)
-        if files and not location.is_file():
-            return reader.option("basePath", location.path).parquet(*files)
-        return reader.parquet(location.path)
+        location = self.location(table)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.read.schema(schemas.INPUTS[table])
+            if files and not location.is_file():
+                return reader.option("basePath", location.path).parquet(*files)
+            return reader.parquet(location.path)
+
+        return self._open(table, scan)
 
     def in_sql(self, table: str) -> str:
         """How a query names the table, in any session and from any working directory."""
@@ -46,14 +52,23 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files."""
-        reader = self.spark.readStream.schema(schemas.INPUTS[table])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         location = self.location(table)
         if location.is_file():
             # The file source takes folders and patterns only, so a lone file is named by a pattern.
             location = self.folder.child(f"{{{table}}}.parquet")
-        return reader.parquet(location.path)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            reader = spark.readStream.schema(schemas.INPUTS[table])
+            if files_per_batch is not None:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            return reader.parquet(location.path)
+
+        return self._open(table, scan)
+
+    def _open(self, table: str, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
+        """Each split of Silver is sorted whole to drop its repeats, so the splits stay small."""
+        is_silver = table == "silver_transactions"
+        return in_small_splits(self.spark, scan) if is_silver else scan(self.spark)
 
     @cached_property
     def silver(self) -> DataFrame:
