@@ -21,6 +21,7 @@ DEDUPLICATING = [
     "acceptance_gate",
     "canonical_incremental_upsert",
     "category_suggestion_model",
+    "failed_run_retraction",
     "stream_canonical_upsert",
 ]
 
