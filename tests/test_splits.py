@@ -22,6 +22,7 @@ DEDUPLICATING = [
     "canonical_incremental_upsert",
     "category_suggestion_model",
     "failed_run_retraction",
+    "household_top_payees",
     "stream_canonical_upsert",
 ]
 
