@@ -19,6 +19,7 @@ FILES, ROWS_PER_FILE, FILE_BYTES = 8, 5, 5 * 2**20
 
 DEDUPLICATING = [
     "acceptance_gate",
+    "acceptance_gate_summary",
     "canonical_incremental_upsert",
     "category_suggestion_model",
     "failed_run_retraction",
