@@ -20,6 +20,7 @@ FILES, ROWS_PER_FILE, FILE_BYTES = 8, 5, 5 * 2**20
 DEDUPLICATING = [
     "acceptance_gate",
     "acceptance_gate_summary",
+    "approx_spend_quantiles",
     "canonical_incremental_upsert",
     "category_suggestion_model",
     "failed_run_retraction",
