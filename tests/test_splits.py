@@ -21,6 +21,7 @@ DEDUPLICATING = [
     "acceptance_gate",
     "acceptance_gate_summary",
     "approx_spend_quantiles",
+    "billing_month_crosswalk",
     "canonical_incremental_upsert",
     "category_suggestion_model",
     "failed_run_retraction",
