@@ -22,6 +22,7 @@ DEDUPLICATING = [
     "acceptance_gate_summary",
     "approx_spend_quantiles",
     "billing_month_crosswalk",
+    "canonical_categories",
     "canonical_incremental_upsert",
     "category_suggestion_model",
     "failed_run_retraction",
