@@ -25,6 +25,7 @@ DEDUPLICATING = [
     "canonical_categories",
     "canonical_deduped",
     "canonical_incremental_upsert",
+    "canonical_qa",
     "category_suggestion_model",
     "failed_run_retraction",
     "household_top_payees",
