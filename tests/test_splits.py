@@ -27,6 +27,7 @@ DEDUPLICATING = [
     "canonical_incremental_upsert",
     "canonical_qa",
     "canonical_reclassified",
+    "card_settlement_reconciliation",
     "category_suggestion_model",
     "failed_run_retraction",
     "household_top_payees",
