@@ -31,6 +31,7 @@ DEDUPLICATING = [
     "cashflow_restatements",
     "category_suggestion_model",
     "failed_run_retraction",
+    "gated_household_publish",
     "household_top_payees",
     "stream_canonical_upsert",
 ]
