@@ -32,6 +32,7 @@ DEDUPLICATING = [
     "category_suggestion_model",
     "failed_run_retraction",
     "gated_household_publish",
+    "gold_rebuild",
     "household_top_payees",
     "stream_canonical_upsert",
 ]
