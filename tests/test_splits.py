@@ -29,6 +29,7 @@ DEDUPLICATING = [
     "canonical_reclassified",
     "card_settlement_reconciliation",
     "cashflow_restatements",
+    "category_rule_hits",
     "category_suggestion_model",
     "failed_run_retraction",
     "gated_household_publish",
