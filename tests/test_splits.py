@@ -36,6 +36,7 @@ DEDUPLICATING = [
     "gated_household_publish",
     "gold_rebuild",
     "household_monthly_report",
+    "household_outflow_breakdown",
     "household_top_payees",
     "stream_canonical_upsert",
 ]
