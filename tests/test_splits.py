@@ -37,6 +37,7 @@ DEDUPLICATING = [
     "gold_rebuild",
     "household_monthly_report",
     "household_outflow_breakdown",
+    "household_savings_trend",
     "household_top_payees",
     "stream_canonical_upsert",
 ]
