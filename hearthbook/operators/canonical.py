@@ -1,6 +1,7 @@
 """The canonical layer: Silver rows are typed, keyed, reduced to one copy each and classified.
 
-The whole chain is one scan and one shuffle, and runs no Python on the executors.
+The whole chain is one scan and one shuffle, and runs no Python on the executors. Only a Silver
+that is too large for the session's shuffle partitions has its keys counted beforehand.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from hearthbook.functions.dates import DATE_FORM, has_date_form, may_be_from, mo
 from hearthbook.functions.preference import Preference
 from hearthbook.functions.reuse import built_once
 from hearthbook.functions.transactions import dedup_key, qa_issue, signed_amount
-from hearthbook.operators.groups import first_per_group
+from hearthbook.operators.groups import first_per_group, shortlist
 from hearthbook.policy import DEFAULT_POLICY, Policy
 from hearthbook.sources.schemas import SILVER
 from hearthbook.vocabulary import INFLOW_AS_EXPENSE, KEY, MONTH, NON_SPEND_AS_SPEND, NON_SPEND_KINDS
@@ -85,12 +86,20 @@ def with_key(typed_rows: DataFrame) -> DataFrame:
     return typed_rows.withColumn(KEY, dedup_key())
 
 
+def best_copies(
+    keyed: DataFrame, group: Sequence[str], order: Sequence[Column] | None = None
+) -> DataFrame:
+    """The best copy of each group. A larger table is sorted by more tasks, not by larger ones."""
+    order = order or BEST_COPY.best_first()
+    return first_per_group(shortlist(keyed, group, order), group, order)
+
+
 def deduplicate(keyed: DataFrame) -> DataFrame:
     """The deduped stage: the best copy of each key, whole.
 
     Derived columns are computed again afterwards, which is cheaper than shuffling them.
     """
-    kept = first_per_group(keyed.drop(*DERIVED), [KEY], BEST_COPY.best_first())
+    kept = best_copies(keyed.drop(*DERIVED), [KEY])
     return with_derived(kept).selectExpr(f"* EXCEPT ({KEY})", KEY)
 
 
@@ -101,7 +110,7 @@ def best_values(keyed: DataFrame, group: Sequence[str], columns: Sequence[str])
     that, so they are left out here, and are then neither read nor shuffled.
     """
     deciding = 1 + max(map((BEST_COPY.highest + BEST_COPY.lowest).index, columns))
-    return first_per_group(keyed, group, BEST_COPY.best_first()[:deciding]).select(*group, *columns)
+    return best_copies(keyed, group, BEST_COPY.best_first()[:deciding]).select(*group, *columns)
 
 
 def classify(deduped: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.measures import named
+from hearthbook.sizes import partitions_to_sort, shuffle_partitions
 
 # The most pieces that one group is cut into when its rows meet a summary of it; a power of two.
 SALTS = 4096
@@ -14,6 +15,9 @@ SALTS = 4096
 # Positions per block of a split window. An int position then gives at most as many blocks.
 BLOCK_SIZE = 65_536
 
+# Groups are counted by hash slot. With this many, few others share the slot of a busy group.
+_SLOTS_PER_PARTITION = 64
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name, with null where a frame lacks a column.
@@ -42,6 +46,23 @@ def first_per_group(
     return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
 
+def shortlist(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Rows that include the first of each group, dealt out so that no task has many to sort.
+
+    Where the session has enough shuffle partitions for them, the rows are left as they are.
+    Otherwise they go to more, by a shuffle ahead of which Spark plans no group limit. So the groups
+    are counted in one pass, and any that would fill a partition is first reduced to its first row.
+    """
+    partitions = partitions_to_sort(rows)
+    if partitions <= shuffle_partitions(rows.sparkSession):
+        return rows
+    slot = F.pmod(F.xxhash64(*group), F.lit(partitions * _SLOTS_PER_PARTITION))
+    if busy := _busy_slots(rows, slot, partitions):
+        firsts = first_per_group(rows.where(slot.isin(busy)), group, order)
+        rows = rows.where(~slot.isin(busy)).unionByName(firsts)
+    return rows.repartition(partitions, *group)
+
+
 def leaders(
     rows: DataFrame, group: Sequence[str], item: str, measures: Mapping[str, Column], limit: int
 ) -> DataFrame:
@@ -118,3 +139,11 @@ def with_previous(
         .where(F.isnotnull(position))
         .drop("_block", "_value")
     )
+
+
+def _busy_slots(rows: DataFrame, slot: Column, partitions: int) -> list[int]:
+    """The slots that hold more than one partition's share of the rows, so fewer than that many."""
+    counts = rows.select(slot.alias("slot")).rollup("slot").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(1 + partitions))
+    share = largest.pop(None, 0) / partitions
+    return [at for at, count in largest.items() if count > share]

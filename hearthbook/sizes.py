@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 # Compressed input below which another partition costs more than it gains.
 _BYTES_PER_PARTITION = 4 * 2**20
 
+# Compressed input whose rows one task can sort in a few hundred megabytes.
+_SORTED_BYTES = 16 * 2**20
+
+# Spark marks an unknown size by a huge one, and may overrate rows that do not come from files.
+_UNKNOWN_BYTES = 2**50
+_MOST_PARTITIONS = 2**14
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the deployment has chosen for its largest data."""
@@ -22,6 +29,12 @@ def partitions_for(rows: DataFrame) -> int:
     return min(most, max(cores, ceil(input_bytes(rows) / _BYTES_PER_PARTITION)))
 
 
+def partitions_to_sort(rows: DataFrame) -> int:
+    """The fewest partitions that keep each task's sort small, or one if the size is unknown."""
+    size = input_bytes(rows)
+    return min(_MOST_PARTITIONS, ceil(size / _SORTED_BYTES)) if 0 < size < _UNKNOWN_BYTES else 1
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows are made from."""
     scans = _optimized_plan(rows).collectLeaves()

@@ -6,13 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook import catalogue
 from hearthbook.operators import groups
 from hearthbook.sources.inputs import Inputs
 from tests.builders import account, ingest_run, txn, write_tables
+from tests.compare import assert_matches_sql, rows_of
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 FILES, ROWS_PER_FILE, FILE_BYTES = 8, 5, 5 * 2**20
@@ -42,6 +43,16 @@ DEDUPLICATING = [
     "stream_canonical_upsert",
 ]
 
+SIZING_THEIR_SHUFFLE = [
+    "canonical_deduped",
+    "canonical_incremental_upsert",
+    "stream_canonical_upsert",
+]
+
+
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+
 
 @pytest.fixture(scope="module")
 def large_dir(tmp_path_factory) -> str:
@@ -83,6 +94,29 @@ def sorted_per_task(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def one_partition(spark) -> SparkSession:
+    """A session with too few shuffle partitions for the large files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    return session
+
+
+@pytest.fixture
+def kept_per_task(monkeypatch) -> list[int]:
+    """Fills with the number of best copies that each task finds after the shuffle."""
+    counts, top_per_group = [], groups.top_per_group
+
+    def counting(rows, *args):
+        best = top_per_group(rows, *args)
+        if "amount_raw" in rows.columns:
+            counts.extend(rows_per_task(best))
+        return best
+
+    monkeypatch.setattr(groups, "top_per_group", counting)
+    return counts
+
+
 @pytest.mark.parametrize("name", DEDUPLICATING)
 def test_a_task_sorts_only_a_small_split(one_core, large_dir, sorted_per_task, name):
     catalogue.queries()[name](one_core, large_dir)
@@ -116,3 +150,32 @@ def test_the_callers_own_scan_settings_still_hold(one_core, large_dir):
     one_core.conf.unset(SPLIT_SETTING)
     one_core.conf.set("spark.sql.files.openCostInBytes", "16m")
     assert Inputs(one_core, large_dir).silver.rdd.getNumPartitions() == FILES
+
+
+@pytest.mark.parametrize("name", SIZING_THEIR_SHUFFLE)
+def test_a_large_table_is_shuffled_to_more_tasks(one_partition, large_dir, kept_per_task, name):
+    catalogue.queries()[name](one_partition, large_dir)
+    assert sum(kept_per_task) == FILES * ROWS_PER_FILE
+    assert max(kept_per_task) <= FILES * ROWS_PER_FILE / 2
+
+
+@pytest.mark.parametrize("name", ["canonical_deduped", "lost_transactions", "run_order_audit"])
+def test_more_tasks_find_the_same_rows(one_partition, messy_dir, monkeypatch, name):
+    monkeypatch.setattr("hearthbook.sizes._SORTED_BYTES", 2**12)
+    assert_matches_sql(catalogue.queries()[name](one_partition, messy_dir), name, messy_dir)
+
+
+@pytest.mark.parametrize("busy_key", ["7", "NULL"])
+def test_a_busy_key_does_not_fill_a_task_of_the_shortlist(one_partition, monkeypatch, busy_key):
+    monkeypatch.setattr("hearthbook.sizes._SORTED_BYTES", 2**12)
+    rows = one_partition.range(6000).selectExpr("id", f"if(id % 3 = 0, id % 500, {busy_key}) AS k")
+    listed = groups.shortlist(rows, ["k"], ["id"])
+    assert max(rows_per_task(listed)) < 300
+    found, expected = (groups.first_per_group(side, ["k"], ["id"]) for side in (listed, rows))
+    assert rows_of(found) == rows_of(expected)
+
+
+def test_few_rows_and_rows_of_unknown_size_are_left_as_they_are(one_partition):
+    few = one_partition.range(10)
+    for rows in (few, one_partition.createDataFrame(few.rdd, few.schema)):
+        assert groups.shortlist(rows, ["id"], ["id"]) is rows
