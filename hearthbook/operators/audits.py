@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.measures import row_count, sums, total
 from hearthbook.functions.transactions import PRINTED_FIELDS, has_id
 from hearthbook.operators import canonical
-from hearthbook.operators.groups import first_per_group, stack
+from hearthbook.operators.groups import stack
 from hearthbook.operators.households import income, spend
 from hearthbook.operators.joins import without_counterpart
 from hearthbook.policy import DEFAULT_POLICY, Policy
@@ -95,7 +95,7 @@ def lost_transactions(keyed: DataFrame) -> DataFrame:
     is_placeholder = ~F.col(KEY).rlike(r"[\p{L}1-9]")
     apart = F.when(is_placeholder, F.struct("txn_date", "amount_abs"))
     rows = keyed.withColumn("apart", apart).drop(*canonical.DERIVED)
-    contenders = first_per_group(rows, [KEY, *IDENTITY, "apart"], canonical.BEST_COPY.best_first())
+    contenders = canonical.best_copies(rows, [KEY, *IDENTITY, "apart"])
     with_id = canonical.with_derived(contenders).where(has_id())
     lost = without_counterpart(with_id, canonical.deduplicate(contenders), PRINTED_FIELDS)
     return lost.select(KEY, *PRINTED_FIELDS, "transaction_kind", "run_id")
@@ -160,9 +160,7 @@ def restatements(keyed: DataFrame, runs: DataFrame, policy: Policy = DEFAULT_POL
         F.row_number().over(Window.orderBy("started_at", "run_id")).alias("step"),
         row_count().over(Window.partitionBy()).cast("int").alias("final_step"),
     )
-    per_run = first_per_group(
-        keyed.drop(*canonical.DERIVED), [KEY, "run_id"], canonical.BEST_COPY.best_first()
-    )
+    per_run = canonical.best_copies(keyed.drop(*canonical.DERIVED), [KEY, "run_id"])
     so_far = Window.partitionBy(KEY).orderBy("step")
     spans = (
         canonical.classify(canonical.with_derived(per_run), policy)
