@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.choices import first_match
 from hearthbook.operators import canonical
+from hearthbook.operators.groups import shortlist
 from hearthbook.policy import Policy
+from hearthbook.sizes import will_be_broadcast
 from hearthbook.sources.folders import materialize
 from hearthbook.vocabulary import KEY
 
@@ -51,9 +53,14 @@ def successors(ledger: DataFrame, silver: DataFrame, runs: DataFrame, policy: Po
     """For each ledger row that one of the runs delivered, the row that it displaced.
 
     That is the best copy which other runs delivered. Where there is none, all but the key is null.
+    The copies found are stored, so that no task has to search Silver and merge at the same time.
     """
     withdrawn = materialize(ledger.join(runs, "run_id", "left_semi").select(KEY))
     remaining = canonical.in_window(silver.join(runs, "run_id", "left_anti"), policy)
-    rivals = canonical.with_key(remaining).join(withdrawn, KEY, "left_semi")
+    copies = canonical.with_key(remaining)
+    if not will_be_broadcast(withdrawn):
+        copies = shortlist(copies, [KEY], canonical.BEST_COPY.best_first())
+    # The keys are unique. Spark would move a semi join ahead of the shortlist's shuffle.
+    rivals = materialize(copies.join(withdrawn, KEY))
     best = canonical.as_ledger(canonical.classify(canonical.deduplicate(rivals), policy))
-    return withdrawn.join(best, KEY, "left")
+    return materialize(withdrawn.join(best, KEY, "left"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hearthbook.sizes import input_bytes, partitions_for
+from hearthbook.sizes import input_bytes, partitions_for, partitions_to_sort
 from hearthbook.sources.database import Database, quoted
 from hearthbook.sources.folders import Folder
 from hearthbook.sources.tables import FOLDED, WHOLE, WRITE_ID, Table, Version, no_rows
@@ -104,9 +104,9 @@ class KeyedTable(Table):
             return
         unwanted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         if not self.versions:
-            self._write(self._as_inserts(rows.where(~unwanted)), label, partitions_for(rows))
+            self._write(self._as_inserts(rows.where(~unwanted)), label, _buckets_for(rows))
             return
-        self._compact_if_due(buckets_wanted=partitions_for(rows))
+        self._compact_if_due(buckets_wanted=_buckets_for(rows))
         if update_if is None:
             update_if = self._whole_row("") != self._whole_row(STORED)
         changes = self._as_changes(rows, update or {}, update_if, unwanted)
@@ -137,7 +137,7 @@ class KeyedTable(Table):
             self._write(changes.where("recency = 1"), FOLDED, buckets)
         else:
             rows = self.read()
-            buckets = max(buckets, buckets_wanted, partitions_for(rows))
+            buckets = max(buckets, buckets_wanted, _buckets_for(rows))
             self._write(self._as_inserts(rows), WHOLE, buckets)
 
     def _bytes(self, versions: Sequence[Version]) -> int:
@@ -227,6 +227,11 @@ class KeyedTable(Table):
         return F.struct(*(F.col(prefix + name).alias(name) for name in self.schema.names))
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    """One task sorts a whole bucket, so large tables get more than the session has partitions."""
+    return max(partitions_for(rows), partitions_to_sort(rows))
+
+
 def _written_by(versions: Sequence[Version]) -> str:
     write_ids = ", ".join(f"'{version.write_id}'" for version in versions)
     return f"write_id IN ({write_ids})"

@@ -1,7 +1,9 @@
 """No task sorts more than a small split of Silver, however large the table is for the cluster."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook import catalogue
-from hearthbook.operators import groups
+from hearthbook.operators import groups, loads
 from hearthbook.sources.inputs import Inputs
+from hearthbook.sources.keyed_table import KeyedTable
 from tests.builders import account, ingest_run, txn, write_tables
 from tests.compare import assert_matches_sql, rows_of
 
@@ -47,6 +50,7 @@ SIZING_THEIR_SHUFFLE = [
     "canonical_deduped",
     "canonical_incremental_upsert",
     "cashflow_restatements",
+    "failed_run_retraction",
     "stream_canonical_upsert",
 ]
 
@@ -180,3 +184,24 @@ def test_few_rows_and_rows_of_unknown_size_are_left_as_they_are(one_partition):
     few = one_partition.range(10)
     for rows in (few, one_partition.createDataFrame(few.rdd, few.schema)):
         assert groups.shortlist(rows, ["id"], ["id"]) is rows
+
+
+def test_a_retraction_stores_and_searches_in_more_tasks(one_partition, large_dir, tmp_path):
+    silver, count = "silver_transactions.parquet", FILES * ROWS_PER_FILE
+    shutil.copytree(Path(large_dir, silver), tmp_path / silver)
+    folder = write_tables(
+        tmp_path,
+        silver_transactions=[txn(f"t{number}", run_id="run_2") for number in range(count)],
+        ingest_runs=[ingest_run("run_2", datetime(2025, 12, 1), "failed")],
+    )
+    one_partition.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    with (
+        patch.object(loads, "materialize", wraps=loads.materialize) as store,
+        patch.object(KeyedTable, "_write", autospec=True, side_effect=KeyedTable._write) as write,
+    ):
+        changes = catalogue.queries()["failed_run_retraction"](one_partition, folder)
+    assert [call.args[-1] for call in write.call_args_list] == [3, 3]
+    _, rivals, _ = (rows_per_task(call.args[0]) for call in store.call_args_list)
+    assert sum(rivals) == count
+    assert max(rivals) <= count / 2
+    assert_matches_sql(changes, "failed_run_retraction", folder)
