@@ -53,6 +53,7 @@ SIZING_THEIR_SHUFFLE = [
     "canonical_categories",
     "canonical_deduped",
     "canonical_incremental_upsert",
+    "canonical_qa",
     "cashflow_restatements",
     "failed_run_retraction",
     "stream_canonical_upsert",
