@@ -62,6 +62,7 @@ SIZING_THEIR_SHUFFLE = [
     "data_completeness",
     "failed_run_retraction",
     "gated_household_publish",
+    "gold_rebuild",
     "stream_canonical_upsert",
 ]
 
