@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import join_register
-from hearthbook.sources.folders import materialize
+from hearthbook.sources.splits import store_in_small_tasks
 
 # Each label is taken to have seen this many possible tokens, each this often, beside its own.
 _POSSIBLE_TOKENS = 2**16
@@ -18,6 +18,9 @@ _SMOOTHING = 0.03
 # Logarithms are added up as whole multiples of one in this, so that their order does not matter.
 _FIXED_POINT = 2**30
 
+# A row's tokens and its scores for each label take several times the room of its text.
+_SCORING_EXPANSION = 4
+
 
 def character_pairs(*columns: str) -> Column:
     """The distinct pairs of neighbouring characters, as Japanese has no spaces between words.
@@ -45,7 +48,8 @@ def fit_and_predict(rows: DataFrame, tokens: Column, label: str, training: Colum
     examples = rows.where(is_example).select(F.col(label).alias("label"), tokens.alias("tokens"))
     # A null token stands for the example itself.
     occurrences = F.explode(F.array_append("tokens", F.lit(None).cast("string"))).alias("token")
-    counts = materialize(examples.select("label", occurrences).groupBy("token", "label").count())
+    seen = examples.select("label", occurrences)
+    counts = store_in_small_tasks(seen.groupBy("token", "label").count())
     labels = counts.groupBy("label").agg(
         F.sum(F.when(F.isnull("token"), F.col("count"))).alias("examples"),
         F.sum(F.when(F.isnull("token"), 0).otherwise(F.col("count"))).alias("label_tokens"),
@@ -56,7 +60,8 @@ def fit_and_predict(rows: DataFrame, tokens: Column, label: str, training: Colum
 
     # Many rows have the same tokens, and are scored once.
     others = rows.where(~is_example).withColumn("_tokens", tokens)
-    verdicts = materialize(_verdicts(others.select("_tokens").distinct(), counts, labels))
+    profiles = others.select("_tokens").distinct()
+    verdicts = store_in_small_tasks(_verdicts(profiles, counts, labels), _SCORING_EXPANSION)
     profiled = others.select(*rows.columns, F.xxhash64("_tokens").alias("_profile"))
     return join_register(profiled, verdicts, "_profile", "left").select(
         *rows.columns,

@@ -9,7 +9,7 @@ from hearthbook.functions.dates import month_number
 from hearthbook.functions.measures import total
 from hearthbook.operators.classifier import character_pairs, fit_and_predict, traits
 from hearthbook.operators.review import winning_decisions
-from hearthbook.sources.folders import materialize
+from hearthbook.sources.splits import in_small_tasks, store_in_small_tasks
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH, OTHER, UNCLASSIFIED
 
 
@@ -24,12 +24,13 @@ def suggest_categories(classified: DataFrame, train_before: date) -> DataFrame:
         KEY, "txn_date", "merchant_raw", "description_raw", "source_type", "amount_abs", label
     )
     booking = traits(account=F.lower("source_type"), size=_size_class())
-    return fit_and_predict(
-        materialize(expenses),
+    suggestions = fit_and_predict(
+        store_in_small_tasks(expenses),
         tokens=F.concat(character_pairs("merchant_raw", "description_raw"), booking),
         label="known_category",
         training=F.col("txn_date") < train_before,
     ).selectExpr(KEY, "known_category", "predicted AS suggested_category", "confidence")
+    return in_small_tasks(suggestions)
 
 
 def predict_review_kinds(ledger: DataFrame, decisions: DataFrame, train_before: date) -> DataFrame:
@@ -49,12 +50,13 @@ def predict_review_kinds(ledger: DataFrame, decisions: DataFrame, train_before:
         reason=F.col("review_reason"),
         case=F.array("current_kind", "review_reason", F.lower("direction")),
     )
-    return fit_and_predict(
-        materialize(flagged),
+    predictions = fit_and_predict(
+        store_in_small_tasks(flagged),
         tokens=F.concat(character_pairs("description_raw"), booking),
         label="decided_kind",
         training=F.col("txn_date") < train_before,
     ).selectExpr(KEY, "current_kind", "decided_kind", "predicted AS predicted_kind", "confidence")
+    return in_small_tasks(predictions)
 
 
 def forecast_spend(cashflow: DataFrame, month: date) -> DataFrame:

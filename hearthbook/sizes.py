@@ -29,9 +29,12 @@ def partitions_for(rows: DataFrame) -> int:
     return min(most, max(cores, ceil(input_bytes(rows) / _BYTES_PER_PARTITION)))
 
 
-def partitions_to_sort(rows: DataFrame) -> int:
-    """The fewest partitions that keep each task's sort small, or one if the size is unknown."""
-    size = input_bytes(rows)
+def partitions_to_sort(rows: DataFrame, expansion: int = 1) -> int:
+    """The fewest partitions that keep each task's sort small, or one if the size is unknown.
+
+    ``expansion`` is how many times larger the input's rows become before they are sorted.
+    """
+    size = input_bytes(rows) * expansion
     return min(_MOST_PARTITIONS, ceil(size / _SORTED_BYTES)) if 0 < size < _UNKNOWN_BYTES else 1
 
 

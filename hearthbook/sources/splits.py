@@ -1,15 +1,19 @@
-"""Reading files in pieces that one task can sort in memory, however large the table is."""
+"""Reading and shuffling in pieces that one task can hold in memory, however large the table is."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.sizes import input_bytes
+from hearthbook.sizes import input_bytes, partitions_to_sort, shuffle_partitions
+from hearthbook.sources.folders import new_scratch_folder
 
 # Transactions that are being sorted take twenty to thirty times the room they have in Parquet.
 _SPLIT_BYTES = 16 * 2**20
 
+# Adaptive execution merges small shuffle partitions again, up to the size in this setting.
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFrame]) -> DataFrame:
     """What ``scan`` reads, as a frame of ``spark`` that gives each task only a few megabytes.
@@ -20,20 +24,56 @@ def in_small_splits(spark: SparkSession, scan: Callable[[SparkSession], DataFram
     rows = scan(spark)
     if not rows.isStreaming and input_bytes(rows) <= _SPLIT_BYTES:
         return rows
+    split_bytes = min(_SPLIT_BYTES, spark._jconf.filesMaxPartitionBytes())
+    opener = _session_like(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    return _handed_to(spark, scan(opener))
+
+
+def in_small_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, grouped, joined and sorted by more tasks as their input grows.
+
+    Where the session has enough shuffle partitions for that input, the rows stay a lazy plan.
+    Otherwise they are computed now, and stored.
+    """
+    if rows.isStreaming or partitions_to_sort(rows) <= shuffle_partitions(rows.sparkSession):
+        return rows
+    return store_in_small_tasks(rows)
+
+
+def store_in_small_tasks(rows: DataFrame, expansion: int = 1) -> DataFrame:
+    """Like ``materialize``, with shuffles sized by the input, and read back in small splits.
+
+    A ``repartition`` would come ahead of Spark's partial sums, and send all rows of a busy key to
+    one task. So a second session with more partitions runs the same plan.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    partitions = partitions_to_sort(rows, expansion)
+    if partitions > shuffle_partitions(spark):
+        rows = _handed_to(_with_partitions(spark, partitions), rows)
+    path = new_scratch_folder(spark, "scratch").path
+    rows.write.parquet(path)
+    return in_small_splits(spark, lambda session: session.read.schema(schema).parquet(path))
+
+
+def _with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    merged = min(_SPLIT_BYTES, as_bytes(spark.conf.get(_MERGED_SIZE)))
+    return _session_like(spark, {"spark.sql.shuffle.partitions": partitions, _MERGED_SIZE: merged})
+
+
+def _session_like(spark: SparkSession, changes: Mapping[str, int]) -> SparkSession:
+    other = spark.newSession()
+    # PySpark ties ``RDD.toDF`` to the session that it wrapped last, which must be the caller's.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    for name, value in (*(spark.conf.getAll.items() - other.conf.getAll.items()), *changes.items()):
+        other.conf.set(name, value)
+    return other
+
+
+def _handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
     view = f"hearthbook_scan_{uuid4().hex}"
-    scan(_with_small_splits(spark)).createGlobalTempView(view)
+    rows.createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-def _with_small_splits(spark: SparkSession) -> SparkSession:
-    opener = spark.newSession()
-    # PySpark ties ``RDD.toDF`` to the session that it wrapped last, which must be the caller's.
-    SparkSession(spark.sparkContext, spark._jsparkSession)
-    for name, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        opener.conf.set(name, value)
-    split_bytes = min(_SPLIT_BYTES, spark._jconf.filesMaxPartitionBytes())
-    opener.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    return opener
