@@ -17,6 +17,7 @@ from hearthbook.functions.measures import named, row_count, share, sums, total
 from hearthbook.functions.reuse import built_once
 from hearthbook.functions.transactions import is_complete, is_kind, is_outflow, payee
 from hearthbook.operators.groups import leaders
+from hearthbook.sources.splits import in_small_tasks
 from hearthbook.vocabulary import HOUSEHOLD, KEY, MONTH
 
 _REPORT_MONEY = ("income_amount", "real_spend_amount", "family_spend", "personal_spend")
@@ -188,7 +189,7 @@ def top_payees(ledger: DataFrame, accounts: DataFrame, limit: int = 5) -> DataFr
         {"spend": total(), "purchases": row_count()},
     )
     measures = {"spend_amount": F.sum("spend"), "txn_count": F.sum("purchases")}
-    return leaders(per_account, [HOUSEHOLD, MONTH], "payee", measures, limit).select(
+    ranked = leaders(per_account, [HOUSEHOLD, MONTH], "payee", measures, limit).select(
         HOUSEHOLD,
         MONTH,
         F.col("rank").alias("payee_rank"),
@@ -196,6 +197,7 @@ def top_payees(ledger: DataFrame, accounts: DataFrame, limit: int = 5) -> DataFr
         *measures,
         share("spend_amount", "group_total").alias("spend_share"),
     )
+    return in_small_tasks(ranked)
 
 
 def account_coverage(

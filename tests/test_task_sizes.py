@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthbook import catalogue
 from hearthbook.sources import splits
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import plan
 
+GROWING_KEYS = [
+    ("household_top_payees", ["source_name", "payee", "household_id"]),
+]
+
 
 @pytest.fixture
 def too_few(spark, monkeypatch) -> SparkSession:
@@ -74,3 +78,11 @@ def test_a_model_scores_in_more_tasks(spark, too_few, messy_dir, written, name):
     for key in ("token", "_tokens", "_profile"):
         assert partition_counts([*written, result], key) == {4}
     assert rows_of(result) == rows_of(catalogue.queries()[name](spark, messy_dir))
+
+
+@pytest.mark.parametrize(("name", "keys"), GROWING_KEYS)
+def test_a_report_is_summed_in_more_tasks(too_few, messy_dir, written, name, keys):
+    result = catalogue.queries()[name](too_few, messy_dir)
+    for key in keys:
+        assert partition_counts([*written, result], key) == {4}
+    assert_matches_sql(result, name, messy_dir)
