@@ -121,7 +121,7 @@ def report_from_totals(totals: DataFrame) -> DataFrame:
     category = F.col("spend_category")
     most_spend_first = F.struct(-F.col("real_spend_amount"), category)
     top_category = F.min_by(category, F.when(category.isNotNull(), most_spend_first))
-    return (
+    return in_small_tasks(
         totals.groupBy(HOUSEHOLD, MONTH, "spend_category")
         .agg(*sums(_REPORT_MONEY + _REPORT_COUNTS))
         .groupBy(HOUSEHOLD, MONTH)
@@ -230,7 +230,7 @@ def unusual_months(
     measures = {"real_spend_amount": spend(), "largest": F.min(expense)}
     history = Window.partitionBy(HOUSEHOLD)
     excess, deviation = F.col("real_spend_amount") - F.col("median_spend"), F.col("deviation")
-    return (
+    return in_small_tasks(
         account_sums(ledger, accounts, [MONTH], measures)
         .groupBy(HOUSEHOLD, MONTH)
         .agg(*sums(["real_spend_amount"]), F.min("largest").alias("largest"))

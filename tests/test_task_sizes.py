@@ -13,6 +13,8 @@ from tests.test_plans import plan
 
 GROWING_KEYS = [
     ("household_top_payees", ["source_name", "payee", "household_id"]),
+    ("household_monthly_report", ["source_name", "household_id"]),
+    ("unusual_spend_months", ["source_name", "household_id"]),
 ]
 
 
