@@ -18,7 +18,7 @@ from hearthbook.functions.transactions import qa_issue
 from hearthbook.operators import households
 from hearthbook.operators.groups import stack
 from hearthbook.policy import DEFAULT_POLICY, Policy
-from hearthbook.sources.folders import materialize
+from hearthbook.sources.splits import in_small_tasks, store_in_small_tasks
 from hearthbook.vocabulary import (
     HOUSEHOLD,
     INFLOW_AS_EXPENSE,
@@ -131,7 +131,8 @@ def household_totals(
         **_category_spend(F.when(is_spend, F.col("amount_abs"))),
     }
     measures = households.report_measures() | {name: F.sum(name) for name in facts}
-    return materialize(households.account_sums(ledger.withColumns(facts), accounts, keys, measures))
+    totals = households.account_sums(ledger.withColumns(facts), accounts, keys, measures)
+    return store_in_small_tasks(totals)
 
 
 def judge_households(
@@ -145,7 +146,7 @@ def judge_households(
         .withColumn("net_cashflow", F.col("income_amount") - F.col("real_spend_amount"))
     )
     evidence = [accounts.select(HOUSEHOLD), months, _statuses(totals, HOUSEHOLD)]
-    return _verdicts(evidence, [HOUSEHOLD], policy).drop("metric")
+    return in_small_tasks(_verdicts(evidence, [HOUSEHOLD], policy).drop("metric"))
 
 
 def failed_checks(household_verdicts: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ GROWING_KEYS = [
     ("household_top_payees", ["source_name", "payee", "household_id"]),
     ("household_monthly_report", ["source_name", "household_id"]),
     ("unusual_spend_months", ["source_name", "household_id"]),
+    ("gated_household_publish", ["source_name", "spend_category", "spend_owner", "status"]),
+    ("household_acceptance_gate", ["source_name", "household_id"]),
 ]
 
 
