@@ -56,7 +56,7 @@ def household_sums(
 ) -> DataFrame:
     """Additive aggregates per household and ``keys``."""
     per_account = account_sums(rows, accounts, keys, measures)
-    return per_account.groupBy(HOUSEHOLD, *keys).agg(*sums(measures))
+    return in_small_tasks(per_account.groupBy(HOUSEHOLD, *keys).agg(*sums(measures)))
 
 
 def restatements(old: DataFrame, new: DataFrame, tolerance: float = 0.01) -> DataFrame:

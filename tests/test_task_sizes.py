@@ -17,6 +17,9 @@ GROWING_KEYS = [
     ("unusual_spend_months", ["source_name", "household_id"]),
     ("gated_household_publish", ["source_name", "spend_category", "spend_owner", "status"]),
     ("household_acceptance_gate", ["source_name", "household_id"]),
+    ("household_outflow_breakdown", ["source_name", "household_id"]),
+    ("month_to_date_spend", ["source_name"]),
+    ("gold_incremental_refresh", ["source_name"]),
 ]
 
 
