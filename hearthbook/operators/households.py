@@ -151,7 +151,7 @@ def savings_trend(cashflow: DataFrame) -> DataFrame:
     """Savings so far, and spend against the months before. Absent months are not filled in."""
     months = Window.partitionBy(HOUSEHOLD).orderBy("month_no")
     month_before = F.max("real_spend_amount").over(months.rangeBetween(-1, -1))
-    return cashflow.withColumn("month_no", month_number(MONTH)).select(
+    trend = cashflow.withColumn("month_no", month_number(MONTH)).select(
         HOUSEHOLD,
         MONTH,
         F.col("net_cashflow").alias("estimated_savings"),
@@ -161,6 +161,7 @@ def savings_trend(cashflow: DataFrame) -> DataFrame:
         (F.col("real_spend_amount") - month_before).alias("spend_change"),
         F.avg("real_spend_amount").over(months.rangeBetween(-2, 0)).alias("spend_3m_average"),
     )
+    return in_small_tasks(trend)
 
 
 def month_to_date(ledger: DataFrame, accounts: DataFrame) -> DataFrame:

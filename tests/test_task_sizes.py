@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthbook import catalogue
+from hearthbook.operators import households
 from hearthbook.sources import splits
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import plan
@@ -20,6 +21,7 @@ GROWING_KEYS = [
     ("household_outflow_breakdown", ["source_name", "household_id"]),
     ("month_to_date_spend", ["source_name"]),
     ("gold_incremental_refresh", ["source_name"]),
+    ("household_savings_trend", ["source_name"]),
 ]
 
 
@@ -93,3 +95,17 @@ def test_a_report_is_summed_in_more_tasks(too_few, messy_dir, written, name, key
     for key in keys:
         assert partition_counts([*written, result], key) == {4}
     assert_matches_sql(result, name, messy_dir)
+
+
+def test_the_trends_of_many_households_are_sorted_in_more_tasks(too_few, written):
+    cashflow = too_few.range(600).selectExpr(
+        "id DIV 3 AS household_id",
+        "concat('2026-0', id % 3 + 1) AS year_month",
+        "5D AS income_amount",
+        "3D AS real_spend_amount",
+        "2D AS net_cashflow",
+    )
+    trend = households.savings_trend(cashflow)
+    assert partition_counts([*written, trend], "household_id") == {4}
+    expected = [(household, saved) for household in range(200) for saved in (2, 4, 6)]
+    assert rows_of(trend, "household_id", "cumulative_savings") == expected
