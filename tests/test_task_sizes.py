@@ -22,6 +22,7 @@ GROWING_KEYS = [
     ("month_to_date_spend", ["source_name"]),
     ("gold_incremental_refresh", ["source_name"]),
     ("household_savings_trend", ["source_name"]),
+    ("card_settlement_reconciliation", ["account_name"]),
 ]
 
 
