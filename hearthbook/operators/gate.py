@@ -108,7 +108,7 @@ def judge_build(
         tables["monthly_spend_by_owner"].selectExpr(MONTH, "1 AS owners"),
         _statuses(tables["data_completeness"]),
     ]
-    return _verdicts(evidence, [], policy)
+    return in_small_tasks(_verdicts(evidence, [], policy))
 
 
 def household_totals(

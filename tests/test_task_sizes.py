@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthbook import catalogue
 from hearthbook.operators import households
+from hearthbook.plans.books import Setup
 from hearthbook.sources import splits
+from hearthbook.sources.warehouse import Warehouse
+from hearthbook.vocabulary import KEY
 from tests.compare import assert_matches_sql, rows_of
 from tests.test_plans import plan
 
@@ -110,3 +113,12 @@ def test_the_trends_of_many_households_are_sorted_in_more_tasks(too_few, written
     assert partition_counts([*written, trend], "household_id") == {4}
     expected = [(household, saved) for household in range(200) for saved in (2, 4, 6)]
     assert rows_of(trend, "household_id", "cumulative_savings") == expected
+
+
+def test_the_gate_counts_the_keys_of_a_build_in_more_tasks(too_few, messy_dir, written):
+    setup = Setup(Warehouse.for_trial(too_few), last_build=True)
+    catalogue.queries()["gold_rebuild"](too_few, messy_dir, setup)
+    written.clear()
+    summary = catalogue.queries()["acceptance_gate_summary"](too_few, messy_dir, setup)
+    assert partition_counts(written, KEY) == {4}
+    assert_matches_sql(summary, "acceptance_gate_summary", messy_dir)
