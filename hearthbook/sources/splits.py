@@ -1,8 +1,10 @@
 """Reading and shuffling in pieces that one task can hold in memory, however large the table is."""
 
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.sizes import input_bytes, partitions_to_sort, shuffle_partitions
@@ -65,7 +67,11 @@ def _session_like(spark: SparkSession, changes: Mapping[str, int]) -> SparkSessi
     other = spark.newSession()
     # PySpark ties ``RDD.toDF`` to the session that it wrapped last, which must be the caller's.
     SparkSession(spark.sparkContext, spark._jsparkSession)
-    for name, value in (*(spark.conf.getAll.items() - other.conf.getAll.items()), *changes.items()):
+    for name, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        # A repeated ``getOrCreate`` can leave launch settings in a session, which none may change.
+        with suppress(AnalysisException):
+            other.conf.set(name, value)
+    for name, value in changes.items():
         other.conf.set(name, value)
     return other
 

@@ -77,6 +77,13 @@ def test_more_tasks_keep_the_partial_sums_and_the_callers_session(too_few, writt
     assert too_few.catalog.listTables("global_temp") == []
 
 
+def test_launch_settings_left_in_the_session_do_not_stop_the_work(too_few, written):
+    too_few._jconf.setConfString("spark.driver.extraJavaOptions", "-Xss4m")
+    too_few.conf.set("parquet.page.size", "4096")
+    assert splits.in_small_tasks(too_few.range(6000)).count() == 6000
+    assert written[0].sparkSession.conf.get("parquet.page.size") == "4096"
+
+
 @pytest.mark.parametrize(("own", "used"), [("1m", 2**20), ("1g", 2**24)])
 def test_small_partitions_are_not_merged_into_large_ones(too_few, written, own, used):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
